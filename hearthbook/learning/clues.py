@@ -1,6 +1,8 @@
 """Facts about a transaction, as 64-bit codes under which a model keeps its statistics."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import ColumnOrName
@@ -15,10 +17,11 @@ def clue(kind: str, *values: ColumnOrName) -> Column:
     return F.xxhash64(F.lit(kind), *values)
 
 
-def with_words(*clues: Column) -> Column:
-    """An array of the given clues and one for every word of the bank's description."""
-    words = keywords(F.coalesce("original_description", F.lit("")), min_length=2)
-    return F.concat(F.array_compact(F.array(*clues)), F.transform(words, lambda word: clue("word", word)))
+def one_row_per_clue(rows: DataFrame, clues: Sequence[Column]) -> DataFrame:
+    """Each row with every ``clue`` it has: the given ones, and one for each of its description's ``words``."""
+    of_words = F.transform("words", lambda word: clue("word", word))
+    with_words = rows.withColumn("words", keywords(F.coalesce("original_description", F.lit("")), min_length=2))
+    return with_words.withColumn("clue", F.explode_outer(F.concat(F.array_compact(F.array(*clues)), of_words)))
 
 
 def size_band(amount: ColumnOrName) -> Column:

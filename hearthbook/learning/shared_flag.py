@@ -7,7 +7,7 @@ clue weighs more the more rows it has been seen on, and the more one-sided they
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.learning.clues import WEIGHT_UNIT, clue, with_words
+from hearthbook.learning.clues import WEIGHT_UNIT, clue, one_row_per_clue
 from hearthbook.operators.joins import lookup
 from hearthbook.schemas import BIGINT, layout
 
@@ -24,7 +24,7 @@ def fit(examples: DataFrame) -> DataFrame:
     weight = seen / (seen + _HALF_WEIGHT_ROWS) / (4 * rate * (1 - rate)) ** 2
     weight = F.least(weight, seen) * WEIGHT_UNIT
     return (
-        examples.select("shared", F.explode(_clues()).alias("clue"))
+        one_row_per_clue(examples, _clues())
         .groupBy("clue")
         .agg(F.ceil(weight).alias("weight"), F.floor(weight * rate).alias("weight_for_shared"))
     )
@@ -35,17 +35,17 @@ def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
     row = ["row_id", "household_id"]
     probability = F.coalesce(F.sum("weight_for_shared") / F.sum("weight"), F.lit(0.5))
     return (
-        lookup(rows.select(*row, F.explode(_clues()).alias("clue")), model, ["clue"], "left")
+        lookup(one_row_per_clue(rows, _clues()), model, ["clue"], "left")
         .groupBy(*row)
         .agg(probability.alias("shared_probability"), (probability >= 0.5).alias("predicted_shared"))
     )
 
 
-def _clues() -> Column:
+def _clues() -> list[Column]:
     labelled = F.isnotnull("subcategory")
-    return with_words(
+    return [
         clue("category", "transaction_type", "category"),
         F.when(labelled, clue("subcategory", "subcategory")),
         F.when(labelled, clue("own subcategory", "household_id", "subcategory")),
         clue("own account", "household_id", "account_name", "transaction_owner"),
-    )
+    ]

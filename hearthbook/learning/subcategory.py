@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import commonest
-from hearthbook.functions.text import payee
-from hearthbook.learning.clues import WEIGHT_UNIT, clue, size_band, with_words
+from hearthbook.learning.clues import WEIGHT_UNIT, clue, one_row_per_clue, size_band
 from hearthbook.operators.joins import lookup
 from hearthbook.schemas import BIGINT, TEXT, layout
 
@@ -23,7 +22,7 @@ def fit(examples: DataFrame) -> DataFrame:
     """The model table, from rows with a trusted ``subcategory``."""
     share = F.max("count") / (F.sum("count") + 1)
     return (
-        examples.select("subcategory", F.explode(F.array_append(_clues(), clue("any"))).alias("clue"))
+        one_row_per_clue(examples, [*_clues(), clue("any")])
         .groupBy("clue", "subcategory")
         .count()
         .groupBy("clue")
@@ -35,19 +34,21 @@ def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
     """Each row's ``predicted_subcategory`` and ``confidence``. Without any known clue it is the commonest label."""
     row = ["row_id", "household_id"]
     fallback = model.where(F.col("clue") == clue("any")).agg(F.min("label")).scalar()
-    votes = lookup(rows.select(*row, F.explode(_clues()).alias("clue")), model, ["clue"], "left")
+    votes = lookup(one_row_per_clue(rows, _clues()), model, ["clue"], "left")
+    confidence = F.max("votes") / (F.sum("votes") + _DOUBT)
     return (
         votes.groupBy(*row, "label")
         .agg(F.zeroifnull(F.sum("vote")).alias("votes"))
         .groupBy(*row)
-        .agg(commonest("label", "votes").alias("label"), (F.max("votes") / (F.sum("votes") + _DOUBT)).alias("confidence"))
+        .agg(commonest("label", "votes").alias("label"), confidence.alias("confidence"))
         .select(*row, F.coalesce("label", fallback).alias("predicted_subcategory"), "confidence")
     )
 
 
-def _clues() -> Column:
-    return with_words(
+def _clues() -> list[Column]:
+    account_if_unnamed = F.when(F.size("words") == 0, F.col("account_name"))
+    return [
         clue("size", "transaction_type", size_band("amount")),
         clue("own amount", "household_id", "transaction_type", "amount"),
-        clue("own payee", "household_id", F.coalesce(payee("original_description"), "account_name")),
-    )
+        clue("own payee", "household_id", "words", account_if_unnamed),
+    ]

@@ -14,7 +14,7 @@ from hearthbook.operators.joins import lookup
 from hearthbook.scratch import checkpoint
 
 
-def with_group_name(names: DataFrame, name: str, links: DataFrame, scope: Sequence[str]) -> DataFrame:
+def with_group_name(names: DataFrame, name: str, links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``group_name``, the least name that can be reached from each row's ``name``.
 
     ``links`` has the ``scope`` columns, ``one`` and ``other``. Links work both ways and never leave

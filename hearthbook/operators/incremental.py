@@ -24,11 +24,13 @@ from hearthbook.scratch import materialize
 
 def new_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str] = MATCH_KEY) -> DataFrame:
     """The incoming rows whose key is unknown. Repeats within the batch and keys with a null are all new."""
-    return missing_from(incoming, existing, keys)
+    return flag_new_rows(incoming, existing, keys).where("is_new").drop("is_new")
 
 
 def flag_new_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str] = MATCH_KEY) -> DataFrame:
     """All incoming rows, with ``is_new`` true on those that :func:`new_rows` returns."""
+    if "transaction_date" in keys:
+        existing = _since_first_date(existing, incoming)
     known = existing.select(*keys).distinct().withColumn("is_new", F.lit(False))
     return lookup(incoming, known, keys, "left").fillna(True, ["is_new"])
 
@@ -80,16 +82,17 @@ def missing_copies(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
     charge pulled twice. ``is_late`` marks transactions older than the household's latest loaded day.
     """
     incoming, ledger = (with_values(side, ["transaction_date", "amount"]) for side in (incoming, ledger))
-    at_bank = (
-        incoming.groupBy(*IDENTITY, "extract_id")
-        .agg(F.count("*").alias("copies"), F.max(F.struct(*ARRIVAL, *BANK_LABELS)).alias("latest"))
-        .groupBy(*IDENTITY)
-        .agg(F.max("copies").alias("bank_count"), F.max("latest").alias("latest"))
+    per_extract = incoming.groupBy(*IDENTITY, "extract_id").agg(
+        F.count("*").alias("copies"), F.max(F.struct(*ARRIVAL, *BANK_LABELS)).alias("latest")
     )
-    in_ledger = ledger.groupBy(*IDENTITY).agg(F.count("*").alias("ledger_count"))
     short = (
-        lookup(at_bank, in_ledger, IDENTITY, "left", null_safe=True)
-        .fillna(0, ["ledger_count"])
+        stack(per_extract, _since_first_date(ledger, incoming).select(*IDENTITY))
+        .groupBy(*IDENTITY)
+        .agg(
+            F.max("copies").alias("bank_count"),
+            F.count_if(F.isnull("copies")).alias("ledger_count"),
+            F.max("latest").alias("latest"),
+        )
         .where("bank_count > ledger_count")
     )
     return lookup(short, last_dates(ledger), HOUSEHOLD, "left").select(
@@ -173,3 +176,8 @@ def coverage_gaps(staged: DataFrame, ledger: DataFrame) -> DataFrame:
         )
         .where("gap_days > 0")
     )
+
+
+def _since_first_date(ledger: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The part of the ledger that a batch can match. The bound reaches the scan, which skips older files."""
+    return ledger.where(F.col("transaction_date") >= incoming.agg(F.min("transaction_date")).scalar())

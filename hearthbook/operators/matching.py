@@ -1,21 +1,18 @@
 """Explaining the rows that an exact match of history and ledger leaves over."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import total
 from hearthbook.operators.frames import stack, with_values
 from hearthbook.operators.history import with_typed_dates
 from hearthbook.operators.joins import key_counts, lookup
-from hearthbook.operators.numbering import number_within
+from hearthbook.operators.numbering import id_block, number_within
 from hearthbook.schemas import MATCH_KEY, MONEY_TOTAL
 from hearthbook.scratch import checkpoint
 
 SPLIT_KEY = ["household_id", "transaction_date", "original_description"]
 
-# Row ids are unique, so at most 2**20 rows agree in all bits above these.
-_ID_BLOCK_BITS = 20
-
 
 def split_items(history: DataFrame) -> DataFrame:
     """The distinct itemized history rows that could be parts of one bank charge."""
@@ -52,7 +49,7 @@ def pair_near_dates(history: DataFrame, ledger: DataFrame, max_days: int = 3) ->
     offered = checkpoint(lookup(rows, _gap_quotas(days, gaps), MATCH_KEY))
     queued = stack(
         offered.where("ledger_rows = 1").withColumn("place", F.lit(1)),
-        number_within(offered.where("ledger_rows > 1"), MATCH_KEY, F.shiftright("row_id", _ID_BLOCK_BITS), "row_id"),
+        number_within(offered.where("ledger_rows > 1"), MATCH_KEY, id_block("row_id"), "row_id"),
     )
     quotas_used_up = F.size(F.filter("paired_through", lambda paired: paired < F.col("place")))
     return (
@@ -74,9 +71,9 @@ def _gap_quotas(days: DataFrame, gaps: list[int]) -> DataFrame:
         .withColumns({"history_free": F.col("left_rows"), "ledger_free": F.col("right_rows")})
     )
 
-    def left_after(own: str, partner: str, offset: int):
-        partners = F.zeroifnull(F.max(partner).over(calendar.rangeBetween(offset, offset))) if offset else F.col(partner)
-        return F.greatest(F.col(own) - partners, F.lit(0))
+    def left_after(own: str, partner: str, offset: int) -> Column:
+        partners = F.max(partner).over(calendar.rangeBetween(offset, offset)) if offset else F.col(partner)
+        return F.greatest(F.col(own) - F.zeroifnull(partners), F.lit(0))
 
     for turn, gap in enumerate(gaps):
         days = days.withColumns(

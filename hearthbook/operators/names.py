@@ -9,11 +9,9 @@ from hearthbook.operators.components import with_group_name
 from hearthbook.operators.frames import stack, with_values
 from hearthbook.operators.history import with_typed_dates
 from hearthbook.operators.joins import lookup
+from hearthbook.operators.numbering import with_position
 from hearthbook.schemas import HOUSEHOLD, MATCH_KEY
-from hearthbook.scratch import checkpoint
-
-# Longer typo patterns are replaced by their digest, so that a long text is not shuffled once per letter.
-_PLAIN_PATTERN_LENGTH = 64
+from hearthbook.scratch import checkpoint, materialize
 
 
 def account_dimension(ledger: DataFrame) -> DataFrame:
@@ -68,37 +66,37 @@ def account_alias_groups(history: DataFrame, ledger: DataFrame, min_witnesses: i
 
 
 def typo_links(spellings: DataFrame, min_length: int = 6) -> DataFrame:
-    """Enough links to connect all of a household's spellings that are one edit apart.
+    """Enough links between ``position`` numbers to connect all of a household's spellings that are one edit apart.
 
     A spelling fits every pattern made by putting a wildcard in place of a character or between two.
     Spellings share a pattern exactly if one edit turns one into the other. Those that share one are
-    all linked to the least of them, not to each other, so no pairs are compared.
+    all linked to the first of them, not to each other, so no pairs are compared. Patterns travel as
+    128-bit hashes, or a long text would be shuffled once per letter.
     """
     spelling, cut = F.col("spelling"), F.col("cut")
     without_character = F.when(cut < F.length(spelling), F.overlay(spelling, F.lit(""), cut + 1, 1))
-    rest = F.col("rest")
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), *HOUSEHOLD, cut, "rest") for seed in (1, 2)}
     patterns = (
         spellings.where(F.length(spelling) >= min_length)
-        .select(*HOUSEHOLD, spelling, F.explode(F.sequence(F.lit(0), F.length(spelling))).alias("cut"))
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(spelling))))
         .withColumn("rest", F.explode(F.array(spelling, without_character)))
-        .where(rest.isNotNull())
-        .withColumn("rest", F.when(F.length(rest) < _PLAIN_PATTERN_LENGTH, rest).otherwise(F.sha2(rest, 256)))
+        .where("rest IS NOT NULL")
+        .withColumns(hashes)
+        .select(*hashes, F.col("position").alias("one"))
     )
-    pattern = [*HOUSEHOLD, "cut", "rest"]
-    shared = patterns.groupBy(*pattern).agg(F.min(spelling).alias("other"), F.count("*").alias("fits")).where("fits > 1")
-    return lookup(patterns, shared, pattern).select(*HOUSEHOLD, spelling.alias("one"), "other")
+    shared = patterns.groupBy(*hashes).agg(F.min("one").alias("other"), F.count("*").alias("fits")).where("fits > 1")
+    return lookup(patterns, materialize(shared), list(hashes)).select("one", "other")
 
 
 def merchant_spelling_groups(ledger: DataFrame, min_length: int = 6) -> DataFrame:
     """Every tidy merchant spelling, with the most used spelling among those it is chained to by typos."""
-    spellings = checkpoint(
+    spellings = with_position(
         ledger.where(F.col("merchant").rlike("[^ ]"))
         .groupBy(*HOUSEHOLD, tidy("merchant").alias("spelling"))
         .agg(F.count("*").alias("row_count"))
     )
-    grouped = with_group_name(spellings, "spelling", typo_links(spellings, min_length), HOUSEHOLD)
-    group = [*HOUSEHOLD, "group_name"]
-    names = grouped.groupBy(*group).agg(
+    grouped = with_group_name(spellings, "position", typo_links(spellings, min_length))
+    names = grouped.groupBy("group_name").agg(
         commonest("spelling", "row_count").alias("canonical_name"), F.count("*").alias("group_size")
     )
-    return lookup(grouped, names, group).drop("group_name")
+    return lookup(grouped, names, ["group_name"]).drop("group_name", "position")

@@ -44,6 +44,11 @@ def last_row_id(rows: DataFrame) -> int:
     return rows.agg(F.max("row_id")).first()[0] or 0
 
 
+def id_block(unique_id: str) -> Column:
+    """A block for :func:`number_within` that keeps ids in order. Ids up to n give √n blocks of at most 2√n rows."""
+    return (F.signum(unique_id) * F.floor(F.sqrt(F.abs(F.col(unique_id).cast("double"))))).cast("bigint")
+
+
 def number_within(rows: DataFrame, keys: Sequence[str], block: ColumnOrName, order: str) -> DataFrame:
     """Add ``place``, a row's number from 1 within its key, and ``group_rows``, the key's size.
 
@@ -91,7 +96,7 @@ def slice_number(rows: DataFrame, order: ColumnOrName, slices: int) -> tuple[Col
     """Cut ``rows`` into up to ``slices`` runs of similar size along ``order``.
 
     Returns the expression for a row's run, from 0, and the number of runs. Rows of equal order
-    always share a run, and no run is empty.
+    always share a run, and those without one belong to the first.
     """
     if slices < 1:
         raise ValueError("slices must be at least 1")
@@ -105,4 +110,4 @@ def slice_number(rows: DataFrame, order: ColumnOrName, slices: int) -> tuple[Col
         return F.lit(0), 0
     inner_cuts = sorted(set(cuts[:-1]) - {greatest})
     number = sum(((order > F.lit(cut).cast(order_type)).cast("int") for cut in inner_cuts), F.lit(0))
-    return number, len(inner_cuts) + 1
+    return F.zeroifnull(number), len(inner_cuts) + 1

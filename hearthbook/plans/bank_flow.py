@@ -36,10 +36,8 @@ def load_bank_exports(warehouse: Warehouse, folder: str, framing: Framing = USUA
     """The whole bank flow: files to staging to silver to the ledger. Returns what each export has added."""
     ingest_bank_exports(warehouse, folder, framing)
     staged, log = warehouse.table(tables.STAGED), warehouse.table(tables.LOAD_LOG)
-    loaded = set(log.labels())
-    for label in staged.labels():
-        if label not in loaded:
-            loads.load_arrivals(warehouse, loads.write_silver(warehouse, staged.written(label), label), label)
+    for label in staged.labels_missing_from(log):
+        loads.load_arrivals(warehouse, loads.write_silver(warehouse, staged.written(label), label), label)
 
     added = log.read().selectExpr(
         "extract_id AS export_id", "loaded_at AS downloaded_at", "inserted_rows AS inserted_count", "inserted_amount"
@@ -87,15 +85,13 @@ def _accepted_lines(warehouse: Warehouse, folder: str, framing: Framing) -> Data
 
 def _finish_intakes(warehouse: Warehouse, skip_copies: bool) -> None:
     landing, manifests, staged = map(warehouse.table, (tables.EXPORT_LINES, tables.EXPORTS, tables.STAGED))
-    finished = set(staged.labels())
-    for label in landing.labels():
-        if label in finished:
-            continue
+    for label in landing.labels_missing_from(staged):
         lines = landing.written(label)
         manifest = exports.extract_manifest(lines)
         manifest = manifests.append(_flag_copies(manifest, manifests.read()) if skip_copies else manifest, label)
         warehouse.table(tables.REJECTED_EXPORTS).append(exports.rejected_exports(manifest), label)
-        staged.append(exports.to_staging(exports.without_files(lines, manifest.where("NOT accepted OR is_copy"))), label)
+        unwanted = manifest.where("NOT accepted OR is_copy")
+        staged.append(exports.to_staging(exports.without_files(lines, unwanted)), label)
 
 
 def _flag_copies(manifest: DataFrame, earlier: DataFrame) -> DataFrame:

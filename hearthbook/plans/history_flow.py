@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthbook.operators import overlap as overlaps
 from hearthbook.operators.frames import stack
 from hearthbook.operators.history import bad_dates, promote_history
-from hearthbook.operators.numbering import assign_row_ids
+from hearthbook.operators.numbering import assign_row_ids, last_row_id
 from hearthbook.plans import loads, tables
 from hearthbook.schemas import HOUSEHOLD
 from hearthbook.sources.warehouse import Warehouse
@@ -20,18 +20,14 @@ def promote(warehouse: Warehouse, raw_history: DataFrame, label: str = "") -> Da
 
 
 def snapshot_overlap(
-    warehouse: Warehouse,
-    history: DataFrame,
-    start: datetime.date | None = None,
-    end: datetime.date | None = None,
-    label: str = "",
+    warehouse: Warehouse, history: DataFrame, start: datetime.date | None = None, end: datetime.date | None = None
 ) -> overlaps.Overlap:
     """Freeze both sides' rows of the shared period as the snapshots ``overlap_history`` and ``overlap_ledger``."""
     found = overlaps.find_overlap(history, warehouse.table(tables.LEDGER).read(), start, end)
     return overlaps.Overlap(
         found.windows,
-        warehouse.snapshot("overlap_history", found.history, label),
-        warehouse.snapshot("overlap_ledger", found.ledger, label),
+        warehouse.snapshot("overlap_history", found.history),
+        warehouse.snapshot("overlap_ledger", found.ledger),
     )
 
 
@@ -41,9 +37,15 @@ def merge_overlap(warehouse: Warehouse, overlap: overlaps.Overlap, label: str =
 
 
 def stitch_ledger(warehouse: Warehouse, raw_history: DataFrame) -> DataFrame:
-    """Store one continuous, freshly numbered ledger beside the current one, which stays in use meanwhile."""
-    stitched = overlaps.stitch(_validated(warehouse, raw_history), warehouse.table(tables.LEDGER).read())
-    return warehouse.table(tables.STITCHED_LEDGER).replace(assign_row_ids(stitched))
+    """Store one continuous ledger beside the current one, which stays in use meanwhile.
+
+    Bank rows that pass unchanged keep their id. Rows from history and merged rows get new ones.
+    """
+    ledger = warehouse.table(tables.LEDGER).read()
+    stitched = overlaps.stitch(_validated(warehouse, raw_history), ledger)
+    kept = stitched.where("origin = 'ledger'").withColumn("row_id", F.col("ledger_row_id"))
+    numbered = assign_row_ids(stitched.where("origin != 'ledger'"), start_after=last_row_id(ledger))
+    return warehouse.table(tables.STITCHED_LEDGER).replace(kept.unionByName(numbered))
 
 
 def run_layered_flow(warehouse: Warehouse, staged: DataFrame, raw_history: DataFrame, run_id: str) -> DataFrame:
@@ -54,10 +56,11 @@ def run_layered_flow(warehouse: Warehouse, staged: DataFrame, raw_history: DataF
     silver = loads.write_silver(warehouse, staged, run_id)
     inserted = loads.load_ledger(warehouse, silver, label=run_id)
     history = promote(warehouse, raw_history, run_id)
-    overlap = snapshot_overlap(warehouse, history, label=run_id)
+    ledger = warehouse.table(tables.LEDGER).read()
+    overlap = overlaps.find_overlap(history, ledger)
     merge_overlap(warehouse, overlap, run_id)
 
-    sizes = {"inserted_rows": inserted, "ledger_rows": warehouse.table(tables.LEDGER).read(), "promoted_rows": history}
+    sizes = {"inserted_rows": inserted, "ledger_rows": ledger, "promoted_rows": history}
     bounds = ["window_start", "window_end"]
     matches = ["matched_pairs", "history_only", "ledger_only"]
     facts = stack(

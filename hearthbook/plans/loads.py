@@ -13,8 +13,8 @@ from hearthbook.operators.numbering import assign_row_ids, last_row_id, repeat_r
 from hearthbook.operators.quality import check_row_ids, sign_violations
 from hearthbook.operators.silver import staging_to_silver
 from hearthbook.plans import tables
-from hearthbook.schemas import MATCH_KEY
-from hearthbook.sources.warehouse import Warehouse
+from hearthbook.schemas import ARRIVAL, MATCH_KEY
+from hearthbook.sources.warehouse import Table, Warehouse
 
 
 def write_silver(warehouse: Warehouse, staged: DataFrame, label: str = "") -> DataFrame:
@@ -22,28 +22,22 @@ def write_silver(warehouse: Warehouse, staged: DataFrame, label: str = "") -> Da
     return warehouse.table(tables.SILVER).append(staging_to_silver(staged), label)
 
 
-def with_new_ids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Number rows above every id in the ledger."""
-    return assign_row_ids(rows, last_row_id(warehouse.table(tables.LEDGER).read()))
-
-
 def load_ledger(
     warehouse: Warehouse, silver: DataFrame, keys: Sequence[str] = MATCH_KEY, label: str | None = None
 ) -> DataFrame:
     """Insert the rows of one batch whose key the ledger lacks, check the ids, and return the inserted rows."""
-    ledger = warehouse.table(tables.LEDGER)
-    decided = _load(warehouse, lambda: incremental.flag_new_rows(silver, ledger.read(), keys), label)
-    check_row_ids(ledger.read())
-    return _inserted(decided)
+    inserted = _load(warehouse, lambda ledger: incremental.flag_new_rows(silver, ledger, keys), label)
+    check_row_ids(warehouse.table(tables.LEDGER).read())
+    return inserted
 
 
 def load_arrivals(warehouse: Warehouse, silver: DataFrame, label: str | None = None) -> DataFrame:
     """Load overlapping extracts as if one after another by ``loaded_at``, and return the inserted rows."""
 
-    def flag() -> DataFrame:
-        return incremental.flag_first_arrivals(silver, warehouse.table(tables.LEDGER).read(), inserted_rows(warehouse))
+    def flag(ledger: DataFrame) -> DataFrame:
+        return incremental.flag_first_arrivals(silver, ledger, inserted_rows(warehouse))
 
-    return _inserted(_load(warehouse, flag, label))
+    return _load(warehouse, flag, label)
 
 
 def load_backlog(warehouse: Warehouse, staged: DataFrame, loads: int, stop_after: int | None = None) -> int:
@@ -51,7 +45,7 @@ def load_backlog(warehouse: Warehouse, staged: DataFrame, loads: int, stop_after
 
     With ``stop_after``, only so many commits are made and a later run carries on. Returns their number.
     """
-    finish_open_loads(warehouse)
+    settled_ledger(warehouse)
     pending = missing_from(staged, warehouse.table(tables.LOAD_LOG).read(), ["extract_id", "loaded_at"])
     load_no, due = slice_number(pending, "loaded_at", loads)
     commits = due if stop_after is None else min(due, stop_after)
@@ -60,15 +54,17 @@ def load_backlog(warehouse: Warehouse, staged: DataFrame, loads: int, stop_after
     return commits
 
 
-def finish_open_loads(warehouse: Warehouse) -> None:
-    """Carry every journalled decision into the ledger and then the log, unless it is there already."""
-    journal, log = warehouse.table(tables.LOAD_JOURNAL), warehouse.table(tables.LOAD_LOG)
-    finished = set(log.labels())
-    for label in journal.labels():
-        if label not in finished:
-            decided = journal.written(label)
-            warehouse.table(tables.LEDGER).append(_inserted(decided), label)
-            log.append(incremental.load_counts(decided), label)
+def settled_ledger(warehouse: Warehouse) -> Table:
+    """The ledger, once every journalled load has been carried into it and then into the log.
+
+    Every job that adds rows starts here, so the ids that an interrupted load has taken are never reused.
+    """
+    journal, ledger, log = map(warehouse.table, (tables.LOAD_JOURNAL, tables.LEDGER, tables.LOAD_LOG))
+    for label in journal.labels_missing_from(log):
+        decided = journal.written(label)
+        ledger.append(_inserted(decided), label)
+        log.append(incremental.load_counts(decided), label)
+    return ledger
 
 
 def inserted_rows(warehouse: Warehouse) -> DataFrame:
@@ -88,14 +84,11 @@ def backfill(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
     Rows without a date or an amount cannot be recognised later, so they are set aside instead.
     """
-    ledger = warehouse.table(tables.LEDGER)
-    label = ledger.next_label("backfill")
-    warehouse.table(tables.SET_ASIDE).append(staged.where("transaction_date IS NULL OR amount IS NULL"), label)
-    short = warehouse.table(tables.BACKFILLS).append(
-        incremental.missing_copies(staging_to_silver(staged), ledger.read()), label
-    )
-    copies = repeat_rows(short, "added_count").withColumn("itemized", F.lit(False))
-    ledger.append(lambda: with_new_ids(warehouse, copies), label)
+    ledger, set_aside = settled_ledger(warehouse), warehouse.table(tables.SET_ASIDE)
+    incomplete = staged.where("transaction_date IS NULL OR amount IS NULL")
+    set_aside.append(missing_from(incomplete, set_aside.read(), ARRIVAL))
+    short = warehouse.report("backfill", incremental.missing_copies(staging_to_silver(staged), ledger.read()))
+    ledger.append(_with_new_ids(ledger, repeat_rows(short, "added_count").withColumn("itemized", F.lit(False))))
     return short
 
 
@@ -104,16 +97,12 @@ def upsert_repull(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
     Returns the whole ledger, with each row's ``change_kind``: 'inserted', 'updated' or 'kept'.
     """
-    ledger = warehouse.table(tables.LEDGER)
-    label = ledger.next_label("repull")
-
-    def decide() -> DataFrame:
-        found = incremental.repull_changes(staging_to_silver(staged), ledger.read())
-        inserted = F.col("change_kind") == "inserted"
-        return found.where(~inserted).unionByName(with_new_ids(warehouse, found.where(inserted)))
-
-    changes = warehouse.table(tables.REPULL_CHANGES).append(decide, label)
-    updated = ledger.update(lambda rows: incremental.apply_changes(rows, changes), label)
+    ledger = settled_ledger(warehouse)
+    found = incremental.repull_changes(staging_to_silver(staged), ledger.read())
+    inserted = F.col("change_kind") == "inserted"
+    numbered = found.where(~inserted).unionByName(_with_new_ids(ledger, found.where(inserted)))
+    changes = warehouse.report("repull_changes", numbered)
+    updated = ledger.update(lambda rows: incremental.apply_changes(rows, changes))
     return updated.join(changes.select("row_id", "change_kind"), "row_id", "left").fillna("kept", ["change_kind"])
 
 
@@ -126,21 +115,24 @@ def categorize_and_append(
     """
     check_taxonomy(taxonomy)
     warehouse.report("sign_violations", sign_violations(review), label)
-    categorized = categorize(review, taxonomy, aliases)
-    return warehouse.table(tables.LEDGER).append(lambda: with_new_ids(warehouse, categorized), label)
+    ledger = settled_ledger(warehouse)
+    return ledger.append(lambda: _with_new_ids(ledger, categorize(review, taxonomy, aliases)), label)
 
 
-def _load(warehouse: Warehouse, flag: Callable[[], DataFrame], label: str | None) -> DataFrame:
-    """Journal every offered row, with an id if it is new, and then apply the journal."""
-    journal = warehouse.table(tables.LOAD_JOURNAL)
+def _load(warehouse: Warehouse, flag: Callable[[DataFrame], DataFrame], label: str | None) -> DataFrame:
+    """Journal every offered row, with an id if ``flag`` finds it new to the ledger, and then apply the journal."""
+    ledger, journal = settled_ledger(warehouse), warehouse.table(tables.LOAD_JOURNAL)
 
     def decide() -> DataFrame:
-        return with_new_ids(warehouse, flag()).withColumn("row_id", F.when(F.col("is_new"), F.col("row_id")))
+        return _with_new_ids(ledger, flag(ledger.read())).withColumn("row_id", F.when(F.col("is_new"), F.col("row_id")))
 
-    finish_open_loads(warehouse)
     decided = journal.append(decide, label or journal.next_label("load"))
-    finish_open_loads(warehouse)
-    return decided
+    settled_ledger(warehouse)
+    return _inserted(decided)
+
+
+def _with_new_ids(ledger: Table, rows: DataFrame) -> DataFrame:
+    return assign_row_ids(rows, start_after=last_row_id(ledger.read()))
 
 
 def _inserted(decided: DataFrame) -> DataFrame:

@@ -32,13 +32,11 @@ def export_for_review(warehouse: Warehouse, sheets: DataFrame, owners: Owners) -
 
 def load_review_files(warehouse: Warehouse, taxonomy: DataFrame, aliases: Aliases) -> None:
     """Append every set of review files to the ledger that is not yet recorded as loaded."""
-    log = warehouse.table(tables.LOADED_SHEETS)
-    loaded = set(log.labels())
-    for export in warehouse.files(REVIEW_FILES).writes():
-        if export.label not in loaded:
-            rows = missing_from(read_review_csv(warehouse.spark, export.path), log.read(), ["sheet_id"])
-            loads.categorize_and_append(warehouse, to_review_buffer(rows), taxonomy, aliases, export.label)
-            log.append(row_count(rows, per=["sheet_id"]), export.label)
+    files, log = warehouse.files(REVIEW_FILES), warehouse.table(tables.LOADED_SHEETS)
+    for label in files.labels_missing_from(log):
+        rows = _not_loaded(warehouse, read_review_csv(warehouse.spark, files.path_of(label)))
+        loads.categorize_and_append(warehouse, to_review_buffer(rows), taxonomy, aliases, label)
+        log.append(row_count(rows, per=["sheet_id"]), label)
 
 
 def run_sheet_flow(
@@ -55,7 +53,11 @@ def run_sheet_flow(
     Sheets loaded by an earlier or an interrupted run are not appended again. Returns the totals.
     """
     load_review_files(warehouse, taxonomy, aliases)
-    export_for_review(warehouse, missing_from(sheets, warehouse.table(tables.LOADED_SHEETS).read(), ["sheet_id"]), owners)
+    export_for_review(warehouse, _not_loaded(warehouse, sheets), owners)
     load_review_files(warehouse, taxonomy, aliases)
     updates.correct_loan_credits(warehouse, loan_account, as_of)
     return updates.refresh_stats(warehouse, taxonomy)
+
+
+def _not_loaded(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    return missing_from(rows, warehouse.table(tables.LOADED_SHEETS).read(), ["sheet_id"])

@@ -9,7 +9,6 @@ from hearthbook.schemas import BIGINT, BOOLEAN, DATE, MONEY, MONEY_TOTAL, TEXT,
 from hearthbook.sources.warehouse import TableSpec
 
 _EXPORT = layout(export_id=BIGINT, household_id=BIGINT, downloaded_at=TIMESTAMP, path=TEXT, digest=TEXT)
-_BANK_ROW = layout(**{name: schemas.LEDGER[name].dataType for name in [*schemas.IDENTITY, *schemas.BANK_LABELS]})
 
 # Staging: what arrived.
 EXPORT_LINES = TableSpec(
@@ -81,8 +80,4 @@ LOAD_LOG = TableSpec(
         inserted_amount=MONEY_TOTAL,
     ),
 )
-BACKFILLS = TableSpec(
-    "audit.backfills", layout(_BANK_ROW, bank_count=BIGINT, ledger_count=BIGINT, added_count=BIGINT, is_late=BOOLEAN)
-)
-REPULL_CHANGES = TableSpec("audit.repull_changes", layout(layout(row_id=BIGINT), _BANK_ROW, change_kind=TEXT))
 LOADED_SHEETS = TableSpec("audit.loaded_sheets", layout(sheet_id=BIGINT, row_count=BIGINT))

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.operators.transfers import LEGS
 from hearthbook.plans.loads import inserted_rows
 from hearthbook.queries.workspace import open_books
 from hearthbook.schemas import IDENTITY
@@ -65,5 +66,6 @@ def stream_account_freshness(spark: SparkSession, data_dir: str, deliveries: int
 def stream_transfer_matching(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Every proposed match between an outgoing and an incoming transfer, found as ledger rows stream in."""
     warehouse = Warehouse.scratch(spark)
-    replay_rows(LEDGER.read(spark, data_dir), "row_id", deliveries, partial(transactions.match_transfers, warehouse))
+    rows = LEDGER.read(spark, data_dir).select(*LEGS.names, "source_transaction_type")
+    replay_rows(rows, "row_id", deliveries, partial(transactions.match_transfers, warehouse))
     return warehouse.table(transactions.TRANSFER_MATCHES).read()

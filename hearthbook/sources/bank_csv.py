@@ -23,7 +23,7 @@ from hearthbook.functions.csv_fields import split_fields
 from hearthbook.operators.frames import stack
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.numbering import number_within
-from hearthbook.scratch import checkpoint
+from hearthbook.scratch import checkpoint, materialize
 from hearthbook.sources.files import ListedFile, copy_files, list_files, write_files
 from hearthbook.storage import Location
 
@@ -58,13 +58,8 @@ def read_bank_csv(spark: SparkSession, folder: str, framing: Framing = USUAL_FRA
     one row with ``record_no`` 0 and no fields.
     """
     files = list_files(spark, folder)
-    tasks = max(
-        spark.sparkContext.defaultParallelism,
-        math.ceil(len(files) / _FILES_PER_TASK),
-        math.ceil(sum(file.size for file in files) / _BYTES_PER_TASK),
-    )
     scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    lines = _frame_whole(scan, folder, framing).coalesce(tasks)
+    lines = _frame_whole(scan, folder, framing).coalesce(tasks_for(spark, files))
     others = [file for file in files if not framing.reads_whole(file)]
     return stack(lines, read_listed(spark, folder, others, framing)) if others else lines
 
@@ -78,6 +73,12 @@ def stream_bank_csv(
     return _frame_whole(scan, folder, framing)
 
 
+def tasks_for(spark: SparkSession, files: Sequence[ListedFile]) -> int:
+    """The most tasks worth spending on these files. Left to itself, Spark packs only a few small files in one."""
+    by_count, by_size = len(files) / _FILES_PER_TASK, sum(file.size for file in files) / _BYTES_PER_TASK
+    return math.ceil(max(spark.sparkContext.defaultParallelism, by_count, by_size))
+
+
 def listing(spark: SparkSession, files: Sequence[ListedFile]) -> DataFrame:
     """Listed files as a DataFrame."""
     return spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files]))
@@ -103,7 +104,7 @@ def read_listed(
     )
     body = checkpoint(number_within(body, ["path"], "block", "position"))
     headers = body.where("place = 1").selectExpr("path", "line AS header_line", "group_rows - 1 AS records")
-    described = checkpoint(
+    described = materialize(
         described.join(digests, "path", "left")
         .join(headers, "path", "left")
         .withColumn("digest", F.coalesce(F.concat("size", F.lit("/"), "line_digest"), "digest"))

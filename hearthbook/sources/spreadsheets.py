@@ -55,8 +55,14 @@ LEDGER_SHEET = layout(
     **{name: TEXT for name in HISTORY.names if name not in ("household_id", "row_id", "serial_id")},
 )
 
-# Spark's defaults would trim outer spaces and escape quotes with a backslash.
-_DIALECT = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Spark's defaults would escape quotes with a backslash, drop quoted NUL characters and trim outer spaces.
+_DIALECT = {
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = False, folders: Sequence[str] = ()) -> None:

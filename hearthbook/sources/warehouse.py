@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from hearthbook.functions.columns import quoted
-from hearthbook.operators.frames import add_default_columns, require_columns
+from hearthbook.operators.frames import add_default_columns, require_columns, select_columns
 from hearthbook.schemas import layout
 from hearthbook.scratch import scratch_path
 from hearthbook.storage import Location
@@ -29,6 +29,7 @@ from hearthbook.storage import Location
 # Rows to write, or a function that makes them and is called only if the write is still due.
 Rows = DataFrame | Callable[[], DataFrame]
 
+_DEFINITIONS = "_definition-*.json"
 _NAME = re.compile(r"[\w-]+")
 
 
@@ -67,6 +68,15 @@ class WriteSeries:
         """The labels of the finished writes, oldest first."""
         return [write.label for write in self.writes() if write.label]
 
+    def labels_missing_from(self, later_stage: "WriteSeries") -> list[str]:
+        """The labels that a later stage has yet to catch up with, oldest first."""
+        finished = set(later_stage.labels())
+        return [label for label in self.labels() if label not in finished]
+
+    def path_of(self, label: str) -> str:
+        """The folder of the write with this label."""
+        return {write.label: write.path for write in self.writes()}[label]
+
     def next_label(self, prefix: str) -> str:
         """``prefix-n`` for the first n whose write has not finished."""
         return f"{prefix}-{1 + sum(label.rpartition('-')[0] == prefix for label in self.labels())}"
@@ -93,7 +103,7 @@ class Table(WriteSeries):
     def __init__(self, spark: SparkSession, path: str, schema: StructType, opening: str | None, view: str | None):
         super().__init__(spark, path)
         self._view = view
-        if definitions := self.location.find("_definition-*.json"):
+        if definitions := self.location.find(_DEFINITIONS):
             stored = json.loads(self.location.read_text(definitions[-1]))
             self.schema, self._opening = StructType.fromJson(stored["schema"]), stored["opening"]
         else:
@@ -107,10 +117,7 @@ class Table(WriteSeries):
 
     def written(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
-        paths = [write.path for write in self.writes() if write.label == label]
-        if not paths:
-            raise KeyError(f"{self.location.uri} has no write labelled {label!r}")
-        return self._scan(paths)
+        return self._scan([self.path_of(label)])
 
     def append(self, rows: Rows, label: str = "") -> DataFrame:
         """Add rows by column name, with null for the columns they lack. Returns them as stored."""
@@ -139,7 +146,7 @@ class Table(WriteSeries):
         return paths
 
     def _define(self, schema: StructType) -> None:
-        number = len(self.location.find("_definition-*.json")) + 1
+        number = len(self.location.find(_DEFINITIONS)) + 1
         definition = {"schema": schema.jsonValue(), "opening": self._opening}
         self.location.write_text(f"_definition-{number:04d}.json", json.dumps(definition))
         self.schema = schema
@@ -147,7 +154,10 @@ class Table(WriteSeries):
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return add_default_columns(self.spark.range(0).where("false"), self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        if paths[0] == self._opening and paths[1:]:
+            # The opening data may be partitioned, and one scan cannot mix folder layouts.
+            return self._scan(paths[:1]).union(self._scan(paths[1:]))
+        return select_columns(self.spark.read.schema(self.schema).parquet(*paths), self.schema.names)
 
     def _write(self, rows: Rows, label: str, mode: str) -> DataFrame:
         def save(path: str) -> None:
@@ -216,6 +226,12 @@ class Warehouse:
             self._tables[spec.name] = Table(self.spark, self.path(spec.name), spec.schema, opening, view)
         return self._tables[spec.name]
 
+    def read(self, name: str) -> DataFrame:
+        """The rows of any existing table, report or snapshot, by its dotted name."""
+        if not Location(self.spark, self.path(name)).find(_DEFINITIONS):
+            raise KeyError(f"{self.root} has no table {name}")
+        return self.table(TableSpec(name, StructType())).read()
+
     def files(self, name: str) -> WriteSeries:
         """A series of exported folders, such as CSV."""
         return WriteSeries(self.spark, self.path(f"exports.{name}"))

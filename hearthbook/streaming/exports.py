@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthbook.operators.frames import stack
-from hearthbook.operators.joins import found_in, missing_from
 from hearthbook.plans import tables
 from hearthbook.plans.bank_flow import stage_exports
 from hearthbook.schemas import BIGINT, DATE, HOUSEHOLD, layout
-from hearthbook.sources.bank_csv import USUAL_FRAMING, Framing, listing, read_listed, stream_bank_csv
+from hearthbook.sources.bank_csv import USUAL_FRAMING, Framing, listing, read_listed, stream_bank_csv, tasks_for
 from hearthbook.sources.files import ListedFile, list_files
 from hearthbook.sources.warehouse import TableSpec, Warehouse
 from hearthbook.streaming.keyed_table import KeyedTable
@@ -37,33 +36,33 @@ def watch_exports(
     """Stage each distinct export once, list the rejected ones, and keep the intake summary."""
     spark = warehouse.spark
 
-    def overlooked() -> list[DataFrame]:
+    def overlooked(files: list[ListedFile]) -> list[DataFrame]:
         """The lines of new files that the file stream does not yield: empty and oversized ones."""
-        unusual = [file for file in list_files(spark, folder) if not framing.reads_whole(file)]
+        unusual = [file for file in files if not framing.reads_whole(file)]
         if unusual:
             listed = listing(spark, unusual)
-            seen = found_in(warehouse.table(tables.EXPORTS).read(), listed, ["path"])
-            unusual = [ListedFile(*row) for row in missing_from(listed, seen, ["path"]).take(len(unusual))]
+            seen = warehouse.table(tables.EXPORTS).read().join(listed, "path", "left_semi")
+            unusual = [ListedFile(*row) for row in listed.join(seen, "path", "left_anti").collect()]
         return [read_listed(spark, folder, unusual, framing)] if unusual else []
 
-    def take_in(*lines: DataFrame) -> None:
+    def take_in(lines: list[DataFrame]) -> None:
         stage_exports(warehouse, stack(*lines), skip_copies=True)
         _summarize_intakes(warehouse)
 
-    stream = stream_bank_csv(spark, folder, files_per_batch, framing)
-    query = run_stream(warehouse, "exports", stream, lambda batch, _: take_in(batch, *overlooked()), interval)
-    if not interval and (lines := overlooked()):
-        take_in(*lines)
+    def store(batch: DataFrame, _label: str) -> None:
+        files = list_files(spark, folder)
+        take_in([batch.coalesce(tasks_for(spark, files)), *overlooked(files)])
+
+    query = run_stream(warehouse, "exports", stream_bank_csv(spark, folder, files_per_batch, framing), store, interval)
+    if not interval and (lines := overlooked(list_files(spark, folder))):
+        take_in(lines)
     return query
 
 
 def _summarize_intakes(warehouse: Warehouse) -> None:
     manifests, summary = warehouse.table(tables.EXPORTS), intake_summary(warehouse)
-    counted = set(summary.table.labels())
     distinct = ~F.col("is_copy").eqNullSafe(True)
-    for label in manifests.labels():
-        if label in counted:
-            continue
+    for label in manifests.labels_missing_from(summary.table):
         files = manifests.written(label).select(
             *HOUSEHOLD,
             F.lit(1).alias("files_seen"),

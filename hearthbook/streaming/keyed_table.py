@@ -32,8 +32,12 @@ class KeyedTable:
         """The current rows that share their key, or the part ``on`` of it, with any of ``rows``."""
         return self._latest(found_in(self.table.read(), rows, on or self.keys, null_safe=True))
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows``, at most one per key, current. A label takes effect once."""
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Make ``rows``, at most one per key, current.
+
+        Rows worked out from this table's own need a ``label``, which takes effect once. Rows from Spark's
+        state store do not: a replayed batch gives the same ones, and has to run for its state to be saved.
+        """
         self.table.append(rows.withColumn("revision", F.lit(len(self.table.writes()))), label)
         if len(self.table.live_paths()) > self.max_revisions:
             self.table.replace(self.read().withColumn("revision", F.lit(0)))

@@ -20,14 +20,15 @@ def replay_rows(rows: DataFrame, order: ColumnOrName, deliveries: int, job: Call
     """Stream all ``rows`` to ``job``, in ascending ``order`` from one delivery to the next."""
     spark = rows.sparkSession
     feed = Location(spark, scratch_path(spark, "feed"))
-    delivery, count = slice_number(rows, order, deliveries)
+    delivery, _ = slice_number(rows, order, deliveries)
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{feed.uri}/waiting")
     Location(spark, f"{feed.uri}/arrived").create()
     stream = parquet_stream(spark, f"{feed.uri}/arrived", rows.schema)
-    for number in range(count):
+    numbers = sorted(int(folder.rpartition("=")[2]) for folder in feed.find("waiting/delivery=*"))
+    for number in numbers:
         feed.rename(f"waiting/delivery={number}", f"arrived/{number}")
         job(stream)
-    if not count:
+    if not numbers:
         job(stream)
 
 

@@ -47,7 +47,9 @@ def run_stream(
         .foreachBatch(on_batch)
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _default_settings(stream.sparkSession, STATE_SETTINGS):
+    # Spark looks up each file of a batch again, by default in a task of its own.
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(context.defaultParallelism)}
+    with _default_settings(stream.sparkSession, STATE_SETTINGS | listing_tasks):
         query = writer.start()
     if not interval:
         query.awaitTermination()

@@ -73,7 +73,7 @@ def track_subcategory_totals(
         .groupBy(*totals.keys)
         .agg(total(ALL_TIME).alias(ALL_TIME), F.count("streamed").alias("streamed_rows"))
     )
-    return run_stream(warehouse, "subcategory_totals", revised, totals.upsert, interval)
+    return run_stream(warehouse, "subcategory_totals", revised, lambda batch, _: totals.upsert(batch), interval)
 
 
 def weekly_totals(warehouse: Warehouse) -> KeyedTable:

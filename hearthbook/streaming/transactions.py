@@ -50,7 +50,8 @@ def track_repulls(warehouse: Warehouse, staged: DataFrame, interval: str | None
         latest["extract_id"].alias("last_extract_id"),
         F.count("*").alias("times_seen"),
     )
-    return run_stream(warehouse, "repulls", revised, current_transactions(warehouse).upsert, interval)
+    current = current_transactions(warehouse)
+    return run_stream(warehouse, "repulls", revised, lambda batch, _: current.upsert(batch), interval)
 
 
 def match_transfers(warehouse: Warehouse, ledger_rows: DataFrame, interval: str | None = None) -> StreamingQuery:
