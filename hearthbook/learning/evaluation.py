@@ -17,7 +17,7 @@ def split_at(ledger: DataFrame, cutoff: datetime.date, labelled: Column) -> tupl
 def accuracy(predictions: DataFrame, truth: str, guess: str) -> DataFrame:
     """One row: how many rows have a ``truth``, and the share of them guessed right. No guess is a wrong one."""
     right = F.col(guess).eqNullSafe(F.col(truth)).cast("int")
-    return predictions.where(F.isnotnull(truth)).agg(F.count("*").alias("judged_rows"), F.avg(right).alias("accuracy"))
+    return predictions.where(F.isnotnull(truth)).agg(F.count("*").alias("scored_rows"), F.avg(right).alias("accuracy"))
 
 
 def ranking_quality(predictions: DataFrame, truth: str, probability: str) -> DataFrame:
@@ -42,10 +42,11 @@ def ranking_quality(predictions: DataFrame, truth: str, probability: str) -> Dat
         return F.array(seen[0] + next_bin["no"], ordered_pairs)
 
     histogram = F.sort_array(F.collect_list(F.struct("bin", "yes", "no")))
-    judged = F.sum("yes") + F.sum("no")
+    area = F.try_divide(F.aggregate(histogram, F.lit([0.0, 0.0]), add_bin)[1], F.sum("yes") * F.sum("no"))
+    scored = F.sum("yes") + F.sum("no")
     return bins.agg(
-        F.zeroifnull(judged).cast("bigint").alias("judged_rows"),
-        (F.sum("right") / judged).alias("accuracy"),
-        (F.sum("squared_error") / judged).alias("brier_score"),
-        F.try_divide(F.aggregate(histogram, F.lit([0.0, 0.0]), add_bin)[1], F.sum("yes") * F.sum("no")).alias("roc_auc"),
+        F.zeroifnull(scored).cast("bigint").alias("scored_rows"),
+        (F.sum("right") / scored).alias("accuracy"),
+        (F.sum("squared_error") / scored).alias("brier_score"),
+        area.alias("roc_auc"),
     )

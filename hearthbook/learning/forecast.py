@@ -21,7 +21,7 @@ TRIAL_MONTHS = 3
 
 
 def forecast_month(ledger: DataFrame, target: datetime.date) -> DataFrame:
-    """The ``forecast_amount`` for ``target``'s month, from earlier rows only, beside last month's and the actual one."""
+    """The ``forecast_amount`` for ``target``'s month, from earlier rows only, beside what was really spent."""
     series = checkpoint(_monthly_series(ledger, target.replace(day=1)))
 
     def trial_error(months: int) -> Column:

@@ -35,9 +35,7 @@ def propose_items(history: DataFrame, ledger: DataFrame, min_split_rate: float =
         "row_id", *SPLIT_KEY, payee("original_description").alias("payee"), F.col("amount").alias("purchase_amount")
     )
     new = lookup(lookup(purchases, shops, _SHOP), households, HOUSEHOLD).where("transaction_date > history_end")
-    band = size_band("purchase_amount")
-    nearest = F.array_min(F.transform("splits", lambda past: F.struct(F.abs(past["band"] - band), past["split"].alias("split"))))
-    items = lookup(new.withColumn("split", nearest["split"]), templates.drop("payee"), [*HOUSEHOLD, "split"])
+    items = lookup(new.withColumn("split", _nearest_split()), templates.drop("payee"), [*HOUSEHOLD, "split"])
 
     def cents_up_to(part: str) -> Column:
         return to_money(F.col("purchase_amount") * F.col(part))
@@ -58,6 +56,13 @@ def propose_items(history: DataFrame, ledger: DataFrame, min_split_rate: float =
     )
 
 
+def _nearest_split() -> Column:
+    def by_distance(past: Column) -> Column:
+        return F.struct(F.abs(past["band"] - size_band("purchase_amount")), past["split"].alias("split"))
+
+    return F.array_min(F.transform("splits", by_distance))["split"]
+
+
 def _partner_share(priced: Column) -> Column:
     """Aggregate: the part of the priced rows' amounts that is owed to the partner, between 0 and 1."""
     share = F.sum(F.when(priced, F.col("amount_owed_to_partner"))) / F.sum(F.when(priced, F.col("amount")))
@@ -71,6 +76,7 @@ def _templates(paid: DataFrame) -> DataFrame:
     in_order = split.orderBy(F.desc("amount"), *item)
     whole = F.sum("amount").over(split)
     through = F.sum("amount").over(in_order)
+    partner_share = _partner_share(F.isnotnull("amount_owed_to_partner"))
 
     def part(amount: Column) -> Column:
         return (amount.cast("double") / whole.cast("double")).cast("decimal(13,12)")
@@ -78,7 +84,7 @@ def _templates(paid: DataFrame) -> DataFrame:
     return (
         split_items(paid.where("subcategory IS NOT NULL"))
         .groupBy(*SPLIT_KEY, *item)
-        .agg(total("amount").alias("amount"), _partner_share(F.isnotnull("amount_owed_to_partner")).alias("partner_share"))
+        .agg(total("amount").alias("amount"), partner_share.alias("partner_share"))
         .select(
             *HOUSEHOLD,
             payee("original_description").alias("payee"),
@@ -97,7 +103,8 @@ def _templates(paid: DataFrame) -> DataFrame:
 
 def _mixed_shops(paid: DataFrame, templates: DataFrame, min_split_rate: float) -> DataFrame:
     """The payees that a household splits often enough, each with its latest split per size band."""
-    visits = paid.select(*SPLIT_KEY).distinct().groupBy(*HOUSEHOLD, payee("original_description").alias("payee")).count()
+    charges = paid.select(*SPLIT_KEY).distinct()
+    visits = charges.groupBy(*HOUSEHOLD, payee("original_description").alias("payee")).count()
     return (
         templates.where("item_no = 1")
         .groupBy(*_SHOP, "band")

@@ -82,7 +82,7 @@ def _records(rows: DataFrame, is_history: bool) -> DataFrame:
         "id",
         *HOUSEHOLD,
         F.unix_date("transaction_date").alias("day"),
-        F.col("amount").cast(MONEY_TOTAL),
+        F.abs("amount").cast(MONEY_TOTAL).alias("amount"),
         "transaction_type",
         "account_name",
         F.lower("original_description").alias("text"),
@@ -96,7 +96,7 @@ def _candidates(records: DataFrame) -> DataFrame:
     Where several rows of one day share it, the n-th of them meets the n-th of each day on the other
     side. Every row thus has partners, and a crowd of like rows does not produce all pairs.
     """
-    whole = [F.when(F.isnotnull(name), clue(name, value)) for name, value in (("amount", F.abs("amount")), ("text", "text"))]
+    whole = [F.when(F.isnotnull(name), clue(name, name)) for name in ("amount", "text")]
     traits = F.concat(F.array_compact(F.array(*whole)), F.transform("words", lambda word: clue("word", word)))
     tagged = records.select("is_history", "id", *HOUSEHOLD, "day", F.explode(traits).alias("trait"))
     slot = [*HOUSEHOLD, "trait", "place", "period"]
@@ -115,15 +115,15 @@ def _candidates(records: DataFrame) -> DataFrame:
 
 def _compare(pairs: DataFrame, records: DataFrame, known_accounts: DataFrame) -> DataFrame:
     """Each pair's distance in days, and its likeness as one of a few grades per field."""
-    ours = records.where("is_history").selectExpr("id AS history_id", *HOUSEHOLD, "account_name AS one", "struct(*) AS h")
+    ours = records.where("is_history").selectExpr("id AS history_id", "account_name AS one", "struct(*) AS h")
     banks = records.where("NOT is_history").selectExpr("id AS ledger_id", "account_name AS other", "struct(*) AS l")
     pairs = lookup(
-        pairs.join(ours, "history_id").join(banks, "ledger_id"),
+        pairs.join(ours, "history_id").join(banks, "ledger_id").select("*", "h.household_id"),
         known_accounts.withColumn("is_alias", F.lit(True)),
         [*HOUSEHOLD, "one", "other"],
         "left",
     )
-    change = F.col("l.amount") - F.abs("h.amount")
+    change = F.col("l.amount") - F.col("h.amount")
     common_words = F.size(F.array_intersect("h.words", "l.words"))
     fewer_words = F.least(F.size("h.words"), F.size("l.words"))
     day_gap = F.col("l.day") - F.col("h.day")

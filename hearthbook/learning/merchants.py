@@ -75,8 +75,8 @@ def _shape(token: str) -> Column:
 def _with_stem(rows: DataFrame, row: list[str], wrappers: DataFrame) -> DataFrame:
     """Per row, the first run of its description's tokens that are not wrappers."""
     tokens = rows.select(*row, F.posexplode_outer(_tokens(tidy("original_description"))).alias("place", "token"))
-    judged = lookup(tokens.withColumn("shape", _shape("token")), wrappers, ["shape"], "left")
+    marked = lookup(tokens.withColumn("shape", _shape("token")), wrappers, ["shape"], "left")
     words = F.sort_array(F.collect_list(F.when(F.isnull("votes"), F.struct("place", "token"))))
     first_run = F.filter("words", lambda word, index: word["place"] - index == F.get("words", 0)["place"])
     stem = F.nullif(F.ltrim(F.array_join(first_run["token"], "")), F.lit(""))
-    return judged.groupBy(*row).agg(words.alias("words")).select(*row, stem.alias("stem"))
+    return marked.groupBy(*row).agg(words.alias("words")).select(*row, stem.alias("stem"))

@@ -131,7 +131,9 @@ def export_columns(lines: DataFrame, commonest: DataFrame) -> DataFrame:
         .agg(filled.alias("non_null_count"), data_type.alias("data_type"))
     )
     summaries = commonest.groupBy(*_FILE_COLUMN).agg(
-        F.max("occurrences").alias("top_count"), F.count("*").alias("mode_count"), F.min("mode_value").alias("first_mode")
+        F.max("occurrences").alias("top_count"),
+        F.count("*").alias("mode_count"),
+        F.min("mode_value").alias("first_mode"),
     )
     return columns.join(summaries, _FILE_COLUMN, "left").fillna(0, ["top_count", "mode_count"])
 

@@ -16,6 +16,14 @@ def date_window(rows: DataFrame, start: datetime.date, end: datetime.date) -> Da
     return rows.where(F.col("transaction_date").between(start, end))
 
 
+def since_start_of(batch: DataFrame, stored: DataFrame, column: str = "transaction_date") -> DataFrame:
+    """The ``stored`` rows from the batch's least value of a column on.
+
+    Tables grow roughly in order of time, so this spares an incremental job most of their files.
+    """
+    return stored.where(F.col(column) >= batch.agg(F.min(column)).scalar())
+
+
 def in_accounts(ledger: DataFrame, accounts: Sequence[str]) -> DataFrame:
     """The rows on any of the accounts, undated ones first and then newest first."""
     chosen = ledger.where(F.col("account_name").isin(list(accounts)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.money import magnitude, total_or_zero
 from hearthbook.operators.corrections import apply_rule
+from hearthbook.operators.filters import since_start_of
 from hearthbook.operators.frames import stack, with_values
 from hearthbook.operators.joins import found_in, lookup, missing_from
 from hearthbook.operators.quality import date_coverage
@@ -29,28 +30,24 @@ def new_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str] = MAT
 
 def flag_new_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str] = MATCH_KEY) -> DataFrame:
     """All incoming rows, with ``is_new`` true on those that :func:`new_rows` returns."""
-    if "transaction_date" in keys:
-        existing = _since_first_date(existing, incoming)
-    known = existing.select(*keys).distinct().withColumn("is_new", F.lit(False))
+    recent = since_start_of(incoming, existing) if "transaction_date" in keys else existing
+    known = recent.select(*keys).distinct().withColumn("is_new", F.lit(False))
     return lookup(incoming, known, keys, "left").fillna(True, ["is_new"])
 
 
-def flag_first_arrivals(
-    incoming: DataFrame, ledger: DataFrame, loaded_before: DataFrame, keys: Sequence[str] = MATCH_KEY
-) -> DataFrame:
+def flag_first_arrivals(incoming: DataFrame, ledger: DataFrame, loaded_before: DataFrame) -> DataFrame:
     """Set ``is_new`` on the rows that arrived first with a key the ledger did not start with.
 
     Rows that arrive together never block each other. ``loaded_before`` holds the key and ``loaded_at``
     of the rows that earlier loads inserted, so this holds even if one arrival is split between loads.
     """
-    stored = stack(ledger.select(*keys), loaded_before.select(*keys, F.col("loaded_at").alias("stored_at")))
-    sightings = stack(
-        found_in(stored, incoming, keys).withColumn("is_stored", F.lit(True)), incoming.select(*keys, "loaded_at")
-    )
+    stored = stack(ledger.select(*MATCH_KEY), loaded_before.select(*MATCH_KEY, F.col("loaded_at").alias("stored_at")))
+    contested = found_in(since_start_of(incoming, stored), incoming, MATCH_KEY)
+    sightings = stack(contested.withColumn("is_stored", F.lit(True)), incoming.select(*MATCH_KEY, "loaded_at"))
     first_at = F.when(F.bool_or("is_stored"), F.min("stored_at")).otherwise(F.min("loaded_at"))
-    firsts = sightings.groupBy(*keys).agg(first_at.alias("_first_at"), F.lit(True).alias("_keyed"))
+    firsts = sightings.groupBy(*MATCH_KEY).agg(first_at.alias("_first_at"), F.lit(True).alias("_keyed"))
     is_new = F.isnull("_keyed") | F.col("loaded_at").eqNullSafe(F.col("_first_at"))
-    return lookup(incoming, firsts, keys, "left").withColumn("is_new", is_new).drop("_first_at", "_keyed")
+    return lookup(incoming, firsts, MATCH_KEY, "left").withColumn("is_new", is_new).drop("_first_at", "_keyed")
 
 
 def load_counts(decided: DataFrame) -> DataFrame:
@@ -86,7 +83,7 @@ def missing_copies(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), F.max(F.struct(*ARRIVAL, *BANK_LABELS)).alias("latest")
     )
     short = (
-        stack(per_extract, _since_first_date(ledger, incoming).select(*IDENTITY))
+        stack(per_extract, since_start_of(incoming, ledger).select(*IDENTITY))
         .groupBy(*IDENTITY)
         .agg(
             F.max("copies").alias("bank_count"),
@@ -176,8 +173,3 @@ def coverage_gaps(staged: DataFrame, ledger: DataFrame) -> DataFrame:
         )
         .where("gap_days > 0")
     )
-
-
-def _since_first_date(ledger: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The part of the ledger that a batch can match. The bound reaches the scan, which skips older files."""
-    return ledger.where(F.col("transaction_date") >= incoming.agg(F.min("transaction_date")).scalar())

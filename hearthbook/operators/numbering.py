@@ -39,11 +39,6 @@ def assign_row_ids(rows: DataFrame, start_after: int = 0, order_by: Sequence[Col
     return placed.withColumn("row_id", F.get(first_ids, partition) + place).drop("position")
 
 
-def last_row_id(rows: DataFrame) -> int:
-    """The id after which new rows are numbered."""
-    return rows.agg(F.max("row_id")).first()[0] or 0
-
-
 def id_block(unique_id: str) -> Column:
     """A block for :func:`number_within` that keeps ids in order. Ids up to n give √n blocks of at most 2√n rows."""
     return (F.signum(unique_id) * F.floor(F.sqrt(F.abs(F.col(unique_id).cast("double"))))).cast("bigint")

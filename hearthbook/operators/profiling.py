@@ -47,23 +47,28 @@ def describe_columns(rows: DataFrame, columns: Sequence[str] | None = None, per:
     columns = columns or [name for name, kind in types.items() if isinstance(kind, NumericType | DateType)]
     dates = [name for name in columns if isinstance(types[name], DateType)]
     numbers = {name: F.unix_date(quoted(name)) if name in dates else F.col(quoted(name)) for name in columns}
-    cells = _cells(rows, per, {name: number.cast("double") for name, number in numbers.items()})
+    numbers = {name: number.cast("double") for name, number in numbers.items()}
+
+    def summary(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(numbers[name]).alias("value_count"),
+            F.avg(numbers[name]).alias("mean_value"),
+            F.when(F.lit(name not in dates), F.stddev_samp(numbers[name])).alias("std_value"),
+            F.min(numbers[name]).alias("min_value"),
+            F.max(numbers[name]).alias("max_value"),
+        )
 
     keys = [*per, "column_name"]
-    moments = cells.groupBy(*keys).agg(
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean_value"),
-        F.when(~F.col("column_name").isin(dates), F.stddev_samp("value")).alias("std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
+    summaries = rows.groupBy(*per).agg(F.array(*map(summary, columns)).alias("summaries"))
+    moments = summaries.select(*per, F.inline("summaries"))
     positions, quartiles = {}, []
     for name, fraction in QUARTILES.items():
         offset = (F.col("value_count") - 1) * fraction
         positions |= {f"{name}_below": F.floor(offset) + 1, f"{name}_above": F.ceil(offset) + 1}
         below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
         quartiles.append((below + (above - below) * (offset - F.floor(offset))).alias(name))
-    neighbours = values_at(cells, keys, "value", positions).drop("value_count")
+    neighbours = values_at(_cells(rows, per, numbers), keys, "value", positions).drop("value_count")
     return lookup(moments, neighbours, keys, "left", null_safe=True).select(
         *keys, "value_count", "mean_value", "std_value", "min_value", *quartiles, "max_value"
     )

@@ -19,8 +19,10 @@ def row_count(rows: DataFrame, where: Column | None = None, per: Sequence[str] =
 
 
 def date_coverage(rows: DataFrame, per: Sequence[str] = (), column: str = "transaction_date") -> DataFrame:
-    """The first and last date of a table or of each group."""
-    return rows.groupBy(*per).agg(F.min(column).alias("first_date"), F.max(column).alias("last_date"))
+    """The size and the first and last date of a table or of each group."""
+    return rows.groupBy(*per).agg(
+        F.count("*").alias("row_count"), F.min(column).alias("first_date"), F.max(column).alias("last_date")
+    )
 
 
 def id_completeness(rows: DataFrame, column: str = "row_id") -> DataFrame:

@@ -1,6 +1,6 @@
 """From a folder of bank exports to the archive, to profile reports, to staging and to the ledger."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.operators import exports
@@ -52,10 +52,13 @@ def archive_exports(warehouse: Warehouse, folder: str, archive: str, framing: Fr
 
     The downloads themselves are left where they are.
     """
-    lines = exports.bind_fields(read_bank_csv(warehouse.spark, folder, framing))
-    manifest = warehouse.report("archive_manifest", exports.extract_manifest(lines))
-    copy_to_archive(manifest, folder, archive)
-    return manifest
+    manifest = materialize(check_exports(warehouse.spark, folder, framing))
+    return warehouse.report("archive_manifest", copy_to_archive(manifest, folder, archive))
+
+
+def check_exports(spark: SparkSession, folder: str, framing: Framing = USUAL_FRAMING) -> DataFrame:
+    """The manifest of a folder: each export's status and the dates it spans. Nothing is stored."""
+    return exports.extract_manifest(exports.bind_fields(read_bank_csv(spark, folder, framing)))
 
 
 def preview_exports(warehouse: Warehouse, folder: str, seed: int = 0, framing: Framing = USUAL_FRAMING) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthbook.operators import overlap as overlaps
 from hearthbook.operators.frames import stack
 from hearthbook.operators.history import bad_dates, promote_history
-from hearthbook.operators.numbering import assign_row_ids, last_row_id
+from hearthbook.operators.numbering import assign_row_ids
 from hearthbook.plans import loads, tables
 from hearthbook.schemas import HOUSEHOLD
 from hearthbook.sources.warehouse import Warehouse
@@ -41,10 +41,10 @@ def stitch_ledger(warehouse: Warehouse, raw_history: DataFrame) -> DataFrame:
 
     Bank rows that pass unchanged keep their id. Rows from history and merged rows get new ones.
     """
-    ledger = warehouse.table(tables.LEDGER).read()
-    stitched = overlaps.stitch(_validated(warehouse, raw_history), ledger)
+    ledger = loads.settled_ledger(warehouse)
+    stitched = overlaps.stitch(_validated(warehouse, raw_history), ledger.read())
     kept = stitched.where("origin = 'ledger'").withColumn("row_id", F.col("ledger_row_id"))
-    numbered = assign_row_ids(stitched.where("origin != 'ledger'"), start_after=last_row_id(ledger))
+    numbered = assign_row_ids(stitched.where("origin != 'ledger'"), start_after=ledger.last_id())
     return warehouse.table(tables.STITCHED_LEDGER).replace(kept.unionByName(numbered))
 
 

@@ -9,7 +9,7 @@ from hearthbook.functions.money import total
 from hearthbook.operators import incremental
 from hearthbook.operators.categories import Aliases, categorize, check_taxonomy
 from hearthbook.operators.joins import missing_from
-from hearthbook.operators.numbering import assign_row_ids, last_row_id, repeat_rows, slice_number
+from hearthbook.operators.numbering import assign_row_ids, repeat_rows, slice_number
 from hearthbook.operators.quality import check_row_ids, sign_violations
 from hearthbook.operators.silver import staging_to_silver
 from hearthbook.plans import tables
@@ -132,7 +132,7 @@ def _load(warehouse: Warehouse, flag: Callable[[DataFrame], DataFrame], label: s
 
 
 def _with_new_ids(ledger: Table, rows: DataFrame) -> DataFrame:
-    return assign_row_ids(rows, start_after=last_row_id(ledger.read()))
+    return assign_row_ids(rows, start_after=ledger.last_id())
 
 
 def _inserted(decided: DataFrame) -> DataFrame:

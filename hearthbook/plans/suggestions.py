@@ -22,8 +22,8 @@ def suggest_subcategories(
     examples, others = split_at(marked, cutoff, F.isnotnull("listed_label"))
     warehouse.table(SUBCATEGORY_MODEL).replace(subcategory.fit(examples))
     suggestions = warehouse.report("subcategory_suggestions", apply_subcategory_model(warehouse, others))
-    judged = _with_truth(suggestions, others, "listed_label", cutoff)
-    warehouse.report("subcategory_accuracy", accuracy(judged, "listed_label", "predicted_subcategory"))
+    scored = _with_truth(suggestions, others, "listed_label", cutoff)
+    warehouse.report("subcategory_accuracy", accuracy(scored, "listed_label", "predicted_subcategory"))
     return suggestions
 
 
@@ -37,8 +37,8 @@ def suggest_shared_flags(warehouse: Warehouse, ledger: DataFrame, cutoff: dateti
     examples, others = split_at(ledger, cutoff, F.isnotnull("shared"))
     model = warehouse.table(SHARED_FLAG_MODEL).replace(shared_flag.fit(examples))
     suggestions = warehouse.report("shared_flag_suggestions", shared_flag.predict(model, others))
-    judged = _with_truth(suggestions, others, "shared", cutoff)
-    warehouse.report("shared_flag_quality", ranking_quality(judged, "shared", "shared_probability"))
+    scored = _with_truth(suggestions, others, "shared", cutoff)
+    warehouse.report("shared_flag_quality", ranking_quality(scored, "shared", "shared_probability"))
     return suggestions
 
 
@@ -47,8 +47,8 @@ def suggest_merchants(warehouse: Warehouse, ledger: DataFrame, cutoff: datetime.
     described = ledger.where("original_description IS NOT NULL")
     examples, others = split_at(described, cutoff, F.col("merchant").rlike("[^ ]"))
     suggestions = warehouse.report("merchant_suggestions", merchants.predict(merchants.fit(examples), others))
-    judged = _with_truth(suggestions, others.withColumn("merchant", tidy("merchant")), "merchant", cutoff)
-    warehouse.report("merchant_accuracy", accuracy(judged, "merchant", "predicted_merchant"))
+    scored = _with_truth(suggestions, others.withColumn("merchant", tidy("merchant")), "merchant", cutoff)
+    warehouse.report("merchant_accuracy", accuracy(scored, "merchant", "predicted_merchant"))
     return suggestions
 
 

@@ -13,7 +13,8 @@ from hearthbook.sources.warehouse import Warehouse
 
 def correct_loan_credits(warehouse: Warehouse, loan_account: str, as_of: datetime.date | None = None) -> DataFrame:
     """Turn the credits on a loan account into unshared transfers. Returns the stored ledger."""
-    return warehouse.table(tables.LEDGER).update(lambda rows: corrections.correct_loan_credits(rows, loan_account, as_of))
+    ledger = warehouse.table(tables.LEDGER)
+    return ledger.update(lambda rows: corrections.correct_loan_credits(rows, loan_account, as_of))
 
 
 def label_loan_payments(warehouse: Warehouse, taxonomy: DataFrame, loan_account: str) -> DataFrame:

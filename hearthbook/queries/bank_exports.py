@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.operators.exports import STAGED_NAMES
+from hearthbook.operators.exports import STAGED_NAMES, rejected_exports
 from hearthbook.plans import bank_flow
 from hearthbook.queries.defaults import SEED
 from hearthbook.queries.workspace import open_books
@@ -29,6 +29,11 @@ def bank_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bank_export_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that have to be downloaded again, with the reason and the first record at fault."""
+    return rejected_exports(bank_flow.check_exports(spark, _export_folder(spark, data_dir))).drop("path")
+
+
 def bank_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """File each sound export under its first and last date, and return the status of every export."""
     warehouse = Warehouse.scratch(spark)

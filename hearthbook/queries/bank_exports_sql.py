@@ -42,6 +42,13 @@ SELECT export_id, record_no, household_id, transaction_date, amount, {_field("De
        {_field("Category")} AS category, {_field("Subcategory")} AS subcategory
 FROM records"""
 
+BANK_EXPORT_REJECTIONS = f"""
+WITH {PARSED_EXPORTS}
+SELECT export_id, household_id, status AS reason,
+       (SELECT min(record_no) FROM typed t
+        WHERE t.export_id = f.export_id AND date_text IS NOT NULL AND transaction_date IS NULL) AS first_bad_record
+FROM files f WHERE NOT accepted"""
+
 BANK_EXPORT_ARCHIVE = f"""
 WITH {PARSED_EXPORTS}
 SELECT export_id, household_id, status, CASE WHEN accepted THEN f.record_count END AS record_count,

@@ -22,7 +22,7 @@ WINDOW_END = datetime.date(2025, 5, 13)
 
 RUN_DATE = datetime.date(2026, 7, 1)
 
-# Models learn from rows dated before this day and are judged on the later ones.
+# Models learn from rows dated before this day and are scored on the later ones.
 TRAINING_CUTOFF = datetime.date(2025, 10, 1)
 
 SEED = 42

@@ -5,10 +5,18 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators import profiling, quality, sketches
 from hearthbook.operators.frames import stack
+from hearthbook.operators.sampling import head_rows, tail_rows
 from hearthbook.schemas import ARRIVAL, HOUSEHOLD
 from hearthbook.sources.inputs import HISTORY, LEDGER, REVIEW, STAGED
 
 
+def staged_preview(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The staged rows that arrived first, as section 'head', and last, as 'tail'."""
+    staged = STAGED.read(spark, data_dir)
+    ends = {"head": head_rows(staged, ARRIVAL, count), "tail": tail_rows(staged, ARRIVAL, count)}
+    return stack(*[rows.select(F.lit(section).alias("section"), "*") for section, rows in ends.items()])
+
+
 def staged_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the staged amounts and dates."""
     return profiling.describe_columns(STAGED.read(spark, data_dir), ["amount", "transaction_date"])

@@ -16,6 +16,11 @@ SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count
 FROM {table}"""
 
 
+STAGED_PREVIEW = """
+(SELECT 'head' AS section, * FROM staged_transactions ORDER BY loaded_at, extract_id, line_no LIMIT 10)
+UNION ALL
+(SELECT 'tail', * FROM staged_transactions ORDER BY loaded_at DESC, extract_id DESC, line_no DESC LIMIT 10)"""
+
 STAGED_DESCRIBE = f"""{_described("amount", "amount", "stddev_samp(x)")}
 UNION ALL {_described("transaction_date", "transaction_date - DATE '1970-01-01'", "NULL")}"""
 

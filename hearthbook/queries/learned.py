@@ -1,4 +1,4 @@
-"""Queries whose answers come from a model. SQL cannot state them, so the tests judge them on held-out rows."""
+"""Queries whose answers come from a model. SQL cannot state them, so the tests score them on held-out rows."""
 
 import datetime
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.operators import incremental, silver
+from hearthbook.operators.quality import date_coverage
 from hearthbook.plans import loads, tables
 from hearthbook.queries.workspace import ROW_SUMMARY, open_books
-from hearthbook.schemas import BANK_LABELS, IDENTITY, MATCH_KEY
+from hearthbook.schemas import BANK_LABELS, HOUSEHOLD, IDENTITY, MATCH_KEY
 from hearthbook.sources.inputs import LEDGER, STAGED
 from hearthbook.sources.warehouse import Warehouse
 
@@ -22,9 +23,14 @@ def direction_from_bank_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows typed by the bank's own word for them. Negative credits also go into a report."""
     typed = silver.direction_from_bank_type(STAGED.read(spark, data_dir))
     Warehouse.scratch(spark).report("negative_credits", typed.where("sign_conflict = 'negative_credit'"))
-    return typed.select(
-        "extract_id", "line_no", "household_id", "amount", "source_transaction_type", "transaction_type", "sign_conflict"
-    )
+    types = ["source_transaction_type", "transaction_type", "sign_conflict"]
+    return typed.select("extract_id", "line_no", "household_id", "amount", *types)
+
+
+def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry run of a load: per household, how many staged rows are new and which dates they span."""
+    staged = silver.staging_to_silver(STAGED.read(spark, data_dir))
+    return date_coverage(incremental.new_rows(staged, LEDGER.read(spark, data_dir)), HOUSEHOLD)
 
 
 def ledger_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:

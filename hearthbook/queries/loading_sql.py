@@ -23,6 +23,11 @@ FROM (SELECT extract_id, line_no, household_id, amount, s.transaction_type AS so
                   ELSE {DIRECTION} END AS transaction_type
       FROM staged_transactions s)"""
 
+LOAD_PREVIEW = f"""
+WITH {SILVER}
+SELECT household_id, count(*) AS row_count, min(transaction_date) AS first_date, max(transaction_date) AS last_date
+FROM silver s ANTI JOIN ledger_transactions l ON {same_key("l", "s")} GROUP BY household_id"""
+
 # Without ``row_id``: which row gets which id is open.
 LEDGER_INCREMENTAL_LOAD = f"""
 WITH {SILVER}

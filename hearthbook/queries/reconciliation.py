@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import matching, names, overlap
-from hearthbook.operators.history import date_conformance
+from hearthbook.operators.history import bad_dates, date_conformance
+from hearthbook.operators.sampling import random_rows
 from hearthbook.plans import history_flow
+from hearthbook.queries.defaults import SEED
 from hearthbook.queries.workspace import open_books
-from hearthbook.schemas import IDENTITY
+from hearthbook.schemas import HOUSEHOLD, IDENTITY
 from hearthbook.sources.inputs import HISTORY, LEDGER, STAGED
 from hearthbook.sources.warehouse import Warehouse
 
@@ -16,6 +18,11 @@ def history_date_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_conformance(HISTORY.read(spark, data_dir))
 
 
+def history_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date texts that each household has to fix before its history can be promoted."""
+    return bad_dates(HISTORY.read(spark, data_dir))
+
+
 def history_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the typed history of the households without a bad date."""
     return history_flow.promote(Warehouse.scratch(spark), HISTORY.read(spark, data_dir))
@@ -32,6 +39,11 @@ def overlap_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).snapshot("overlap_side_by_side", comparison)
 
 
+def overlap_spot_check(spark: SparkSession, data_dir: str, count: int = 10, seed: int = SEED) -> DataFrame:
+    """A repeatable random draw from each household's comparison, to check the merge rules by eye."""
+    return random_rows(overlap.side_by_side(_overlap(spark, data_dir)), count, seed, per=HOUSEHOLD)
+
+
 def overlap_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged rows of the shared period. They and both sides' slices are kept as snapshots."""
     warehouse = open_books(spark, data_dir)

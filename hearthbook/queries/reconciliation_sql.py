@@ -70,6 +70,11 @@ SELECT household_id, count(*) AS row_count, count(*) - count(date_text) AS null_
        count(transaction_date) AS valid_count, count(transaction_date) = count(date_text) AS promotable
 FROM dated GROUP BY household_id"""
 
+HISTORY_BAD_DATES = f"""
+WITH {_DATED}
+SELECT household_id, date_text AS bad_value, count(*) AS row_count
+FROM dated WHERE date_text IS NOT NULL AND transaction_date IS NULL GROUP BY ALL"""
+
 HISTORY_PROMOTE = f"WITH {_PROMOTED} SELECT * FROM promoted"
 
 OVERLAP_WINDOWS = f"WITH {_overlap()} SELECT * FROM windows"

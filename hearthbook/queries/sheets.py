@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthbook import schemas
 from hearthbook.operators import categories
 from hearthbook.operators.sampling import random_rows
-from hearthbook.operators.sheets import settle_pending
+from hearthbook.operators.sheets import rejected_sheets, settle_pending
 from hearthbook.plans import loads, sheet_flow, updates
 from hearthbook.queries.defaults import LOAN_ACCOUNT, RUN_DATE, SEED
 from hearthbook.queries.workspace import open_books
@@ -23,6 +23,11 @@ def sheet_normalize_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_flow.export_for_review(Warehouse.scratch(spark), sheets, owners)
 
 
+def sheet_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets that cannot be loaded until an amount is fixed, with the first cell at fault."""
+    return rejected_sheets(SHEETS.read(spark, data_dir))
+
+
 def pending_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pending sheet row with the posted row that settles it, so that the charge is not counted twice."""
     return settle_pending(SHEETS.read(spark, data_dir))

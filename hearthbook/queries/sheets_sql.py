@@ -25,6 +25,12 @@ SELECT sheet_id, row_no, household_id, transaction_owner, date_text, NULL::VARCH
        NULL::BOOLEAN AS shared, NULL::VARCHAR AS tags, NULL::VARCHAR AS automatic_actions
 FROM readable r LEFT JOIN account_owners USING (household_id, account)"""
 
+SHEET_REJECTIONS = f"""
+WITH {_READABLE_SHEETS}
+SELECT sheet_id, arg_min(household_id, row_no) AS household_id, count(*) AS bad_rows,
+       min(row_no) AS first_bad_row_no, arg_min(amount_text, row_no) AS first_bad_amount
+FROM priced WHERE amount_text IS NOT NULL AND amount IS NULL GROUP BY sheet_id"""
+
 PENDING_SETTLEMENT = f"""
 WITH parsed AS (
     SELECT *, {export_date("date_text")} AS day, {currency("amount_text")} AS amount FROM sheet_rows

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": str(128 * 1024),
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loads and graph passes repeat the same plans, which should not be compiled again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -120,11 +120,16 @@ def write_downloads(downloads: DataFrame, folder: str) -> int:
     return write_files(downloads.select(path.alias("path"), F.col("file_text").alias("content")), folder)
 
 
-def copy_to_archive(manifest: DataFrame, folder: str, archive: str) -> int:
-    """Copy every export that has an ``archive_name``. Each gets a folder of its own, so equal names cannot clash."""
+def copy_to_archive(manifest: DataFrame, folder: str, archive: str) -> DataFrame:
+    """Copy every export that has an ``archive_name``, and return the manifest with each copy's ``archive_path``.
+
+    Each export gets a folder of its own, so equal names cannot clash.
+    """
     path = F.concat(F.lit("household="), "household_id", F.lit("/"), _stamp(), F.lit("/"), "archive_name")
-    named = manifest.where("archive_name IS NOT NULL").select(F.col("path").alias("source"), path.alias("path"))
-    return copy_files(named, folder, archive)
+    placed = manifest.withColumn("archive_path", path)
+    copies = placed.where("archive_path IS NOT NULL").selectExpr("path AS source", "archive_path AS path")
+    copy_files(copies, folder, archive)
+    return placed
 
 
 def _stamp() -> Column:

@@ -60,9 +60,7 @@ class WriteSeries:
 
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
-        folders = [marker.removesuffix("/_SUCCESS") for marker in self.location.find("*.*.*.*/_SUCCESS")]
-        parts = [(folder, *folder.split(".")) for folder in folders]
-        return [Write(int(number), mode, label, f"{self.location.uri}/{name}") for name, number, mode, label, _ in parts]
+        return [self._describe(marker.removesuffix("/_SUCCESS")) for marker in self.location.find("*.*.*.*/_SUCCESS")]
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
@@ -94,7 +92,11 @@ class WriteSeries:
         save(f"{self.location.uri}/{name}")
         if not self.location.find(f"{name}/_SUCCESS"):
             raise RuntimeError("the output committer must be configured to write _SUCCESS markers")
-        return Write(version, mode, label, f"{self.location.uri}/{name}")
+        return self._describe(name)
+
+    def _describe(self, name: str) -> Write:
+        version, mode, label, _ = name.split(".")
+        return Write(int(version), mode, label, f"{self.location.uri}/{name}")
 
 
 class Table(WriteSeries):
@@ -103,6 +105,7 @@ class Table(WriteSeries):
     def __init__(self, spark: SparkSession, path: str, schema: StructType, opening: str | None, view: str | None):
         super().__init__(spark, path)
         self._view = view
+        self._greatest: dict[str, tuple[list[str], int]] = {}
         if definitions := self.location.find(_DEFINITIONS):
             stored = json.loads(self.location.read_text(definitions[-1]))
             self.schema, self._opening = StructType.fromJson(stored["schema"]), stored["opening"]
@@ -119,6 +122,14 @@ class Table(WriteSeries):
         """The rows of the write with this label."""
         return self._scan([self.path_of(label)])
 
+    def last_id(self, column: str = "row_id") -> int:
+        """The id after which to number new rows. Folders never change, so only new ones are scanned for it."""
+        paths = self.live_paths()
+        scanned, greatest = self._greatest.get(column, ([], 0))
+        found = self._scan([path for path in paths if path not in scanned]).agg({column: "max"}).first()[0]
+        self._greatest[column] = paths, max(greatest, found or 0)
+        return self._greatest[column][1]
+
     def append(self, rows: Rows, label: str = "") -> DataFrame:
         """Add rows by column name, with null for the columns they lack. Returns them as stored."""
         return self._write(rows, label, "append")

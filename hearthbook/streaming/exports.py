@@ -36,27 +36,24 @@ def watch_exports(
     """Stage each distinct export once, list the rejected ones, and keep the intake summary."""
     spark = warehouse.spark
 
-    def overlooked(files: list[ListedFile]) -> list[DataFrame]:
-        """The lines of new files that the file stream does not yield: empty and oversized ones."""
-        unusual = [file for file in files if not framing.reads_whole(file)]
-        if unusual:
-            listed = listing(spark, unusual)
-            seen = warehouse.table(tables.EXPORTS).read().join(listed, "path", "left_semi")
-            unusual = [ListedFile(*row) for row in listed.join(seen, "path", "left_anti").collect()]
-        return [read_listed(spark, folder, unusual, framing)] if unusual else []
-
-    def take_in(lines: list[DataFrame]) -> None:
-        stage_exports(warehouse, stack(*lines), skip_copies=True)
-        _summarize_intakes(warehouse)
-
     def store(batch: DataFrame, _label: str) -> None:
         files = list_files(spark, folder)
-        take_in([batch.coalesce(tasks_for(spark, files)), *overlooked(files)])
+        lines = batch.coalesce(tasks_for(spark, files))
+        # Empty and oversized files set off a batch, but bring no rows into it.
+        if overlooked := _unseen(warehouse, [file for file in files if not framing.reads_whole(file)]):
+            lines = stack(lines, read_listed(spark, folder, overlooked, framing))
+        stage_exports(warehouse, lines, skip_copies=True)
+        _summarize_intakes(warehouse)
+
+    return run_stream(warehouse, "exports", stream_bank_csv(spark, folder, files_per_batch, framing), store, interval)
+
 
-    query = run_stream(warehouse, "exports", stream_bank_csv(spark, folder, files_per_batch, framing), store, interval)
-    if not interval and (lines := overlooked(list_files(spark, folder))):
-        take_in(lines)
-    return query
+def _unseen(warehouse: Warehouse, files: list[ListedFile]) -> list[ListedFile]:
+    if not files:
+        return []
+    listed = listing(warehouse.spark, files)
+    seen = warehouse.table(tables.EXPORTS).read().join(listed, "path", "left_semi")
+    return [ListedFile(*row) for row in listed.join(seen, "path", "left_anti").collect()]
 
 
 def _summarize_intakes(warehouse: Warehouse) -> None:

@@ -18,7 +18,9 @@ STATE_SETTINGS = {
 }
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of Parquet files as they appear below a folder. No file is skipped for its age."""
     reader = spark.readStream.schema(schema).options(maxFileAge="36500d")
     if files_per_batch:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hearthbook.functions.dates import week_start
 from hearthbook.functions.money import magnitude, total
 from hearthbook.operators.categories import Aliases, demote_category, recode_values
+from hearthbook.operators.filters import since_start_of
 from hearthbook.operators.frames import stack, with_values
 from hearthbook.operators.joins import found_in, lookup
 from hearthbook.operators.totals import ALL_TIME, gross_volume
@@ -126,8 +127,9 @@ def track_account_freshness(warehouse: Warehouse, staged: DataFrame, interval: s
 
 def _earlier_sightings(batch: DataFrame, known: DataFrame) -> DataFrame:
     identity = STAGED_IDENTITY.names
+    known = found_in(since_start_of(batch, known), batch, MATCH_KEY)
     return (
-        stack(batch.select(*identity, "loaded_at"), found_in(known, batch, MATCH_KEY).select(*identity, "seen_at"))
+        stack(batch.select(*identity, "loaded_at"), known.select(*identity, "seen_at"))
         .groupBy(*identity)
         .agg(F.min("loaded_at").alias("seen_at"), F.min("seen_at").alias("instead_of"))
         .where("instead_of IS NULL OR seen_at < instead_of")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthbook.operators.joins import found_in, missing_from
+from hearthbook.operators.filters import since_start_of
+from hearthbook.operators.joins import missing_from
 from hearthbook.operators.silver import staging_to_silver
 from hearthbook.operators.transfers import LEGS, new_transfer_candidates, transfer_legs
 from hearthbook.plans import tables
@@ -29,7 +30,7 @@ def load_ledger(warehouse: Warehouse, staged: DataFrame, interval: str | None =
     """Insert the staged rows that are first with their day and amount, however old they are."""
 
     def store(batch: DataFrame, label: str) -> None:
-        offered_before = found_in(warehouse.table(tables.LOAD_JOURNAL).read(), batch, ["extract_id"])
+        offered_before = since_start_of(batch, warehouse.table(tables.LOAD_JOURNAL).read(), "loaded_at")
         load_arrivals(warehouse, staging_to_silver(missing_from(batch, offered_before, ARRIVAL)), label)
 
     return run_stream(warehouse, "ledger_load", staged, store, interval)

@@ -37,8 +37,10 @@ ALIASES = {
     "Self": "Self",
     "": "Food",
 }
-LABELS = [*TAXONOMY, *ALIASES, *["Snacks"] * 12, "snacks", "Café, Tea", HIDE_LABEL, HIDE_LABEL.upper(), None, None]
-ACCOUNTS = [LOAN_ACCOUNT, " ".join(LOAN_ACCOUNT.split()), "STDY LN", "Épargne", "ÉPARGNE ", "Card", "Card", " ", "", None]
+LABELS = [*TAXONOMY, *ALIASES, *["Snacks"] * 12, None, None]
+LABELS += ["snacks", "Cafe\u0301, Tea", HIDE_LABEL, HIDE_LABEL.upper()]
+ACCOUNTS = [LOAN_ACCOUNT, LOAN_ACCOUNT.replace("  ", " "), "STDY LN"]
+ACCOUNTS += ["Épargne", "ÉPARGNE ", "Card", "Card", " ", "", None]
 DIRECTIONS = [*["debit"] * 5, *["credit"] * 3, "Debit", "debit ", None]
 BANK_TYPES = ["Expenses", "EXPENSES", "Expenses ", "Income", "Transfers", "Transfers", "Transfers", "", None]
 AMOUNTS = ["5.00", "5.00", "5.00", "7.25", "7.25", "37.59", "0.00", "1234.50", None]
@@ -170,7 +172,15 @@ def _staged(draw):
         | {"account_name": draw.choice(["Card", None]), "description": draw.choice(["CORNER SHOP #12", "", None])}
         for _ in range(240)
     ]
-    return [
+    # One household's extracts nest, touch, leave gaps or have no dates.
+    spans = [(0, 9), (2, 3), (10, 10), (12, 13), (12, 20), (40, 41), (None, None)]
+    ends = [
+        {"extract_id": 10 + number, "line_no": line_no, "household_id": 11, "loaded_at": ARRIVALS[0]}
+        | {"transaction_date": None if day is None else FIRST_DAY + datetime.timedelta(day)}
+        for number, span in enumerate(spans)
+        for line_no, day in enumerate(span, 1)
+    ]
+    return ends + [
         record
         | {"extract_id": draw.randint(1, 4), "line_no": number, "loaded_at": draw.choice(ARRIVALS)}
         | {"transaction_type": draw.choice(BANK_TYPES)}
@@ -196,7 +206,7 @@ def _sheets(draw):
         }
         for number in range(2, 300)
     ]
-    spoilers = [{"sheet_id": 5 + number, "row_no": 1000, "amount_text": text} for number, text in enumerate(BAD_AMOUNTS)]
+    spoilers = [{"sheet_id": sheet, "row_no": 1000, "amount_text": text} for sheet, text in enumerate(BAD_AMOUNTS, 5)]
     return records + [records[0] | spoiler for spoiler in spoilers]
 
 
@@ -226,7 +236,7 @@ def _export(draw, size):
 
 def _downloads(draw):
     texts = [_export(draw, size) for size in (0, 1, 2, 5, 10, 11, 12, 12, 13, 13, 14, 25, 40)]
-    texts += ["", "", "\n", "﻿" + texts[4], "Title\nDate\n2024-03-20\n", export_text(",no date,1")]
+    texts += ["", "", "\n", "\ufeff" + texts[4], "Title\nDate\n2024-03-20\n", export_text(",no date,1")]
     texts += [export_text("2024-03-20", header="date"), export_text(header=""), export_text(USUAL_HEADER, header="")]
     texts += [export_text("2024-03-20,ok,1", f"{text},bad,1") for text in ("02/30/2024", "2024-3-5", " 2024-03-25")]
     return [

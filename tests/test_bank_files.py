@@ -17,7 +17,7 @@ def inbox(tmp_path):
     folder = tmp_path / "in box"
     files = {
         1: export_text(COFFEE, "", WAGES, ending="\r\n"),
-        2: "﻿" + export_text("-4.50,2024-01-05", "--,2024-01-09", header="Amount,Date", final_ending=False),
+        2: "\ufeff" + export_text("-4.50,2024-01-05", "--,2024-01-09", header="Amount,Date", final_ending=False),
         3: export_text(COFFEE, "Processing,Tea,-3.00"),
         4: export_text(COFFEE, header="Posted On,Description,Amount"),
         5: export_text(),
@@ -50,7 +50,7 @@ def test_plainly_named_files_with_another_frame_are_read(spark, tmp_path):
     (tmp_path / "activity (1).csv").write_text("Date\n2024-01-06")
     (tmp_path / ".partial").write_text("")
     records = read_bank_csv(spark, str(tmp_path), Framing(skip_head=0, skip_foot=0)).collect()
-    assert sorted(row.fields for row in records if row.record_no) == [["2024-01-05", "Caf�"], ["2024-01-06"]]
+    assert sorted(row.fields for row in records if row.record_no) == [["2024-01-05", "Caf\ufffd"], ["2024-01-06"]]
     assert len({row.export_id for row in records}) == 2
     assert all(row.household_id == 0 and row.downloaded_at for row in records)
 
@@ -67,7 +67,7 @@ def test_reading_in_blocks_gives_the_same_lines_as_reading_whole(spark, awkward_
         return lines.drop("digest").withColumns({name: F.to_json(name) for name in ("header", "fields")})
 
     def sets_of_copies(lines):
-        return {frozenset(row.ids) for row in lines.groupBy("digest").agg(F.collect_set("export_id").alias("ids")).collect()}
+        return {frozenset(ids) for _, ids in lines.groupBy("digest").agg(F.collect_set("export_id")).collect()}
 
     assert_same_rows(comparable(in_blocks), comparable(whole))
     assert sets_of_copies(in_blocks) == sets_of_copies(whole)
@@ -85,7 +85,8 @@ def test_the_archive_holds_each_sound_file_unchanged_although_names_collide(ware
 
 
 def test_a_profile_has_types_statistics_and_all_tied_modes(warehouse, inbox):
-    profile = {name: rows.where("export_id = 1") for name, rows in bank_flow.profile_exports(warehouse, str(inbox)).items()}
+    reports = bank_flow.profile_exports(warehouse, str(inbox))
+    profile = {name: rows.where("export_id = 1") for name, rows in reports.items()}
     types = dict(values(profile["columns"], "column_name data_type"))
     assert (types["Date"], types["Amount"], types["Category"]) == ("date", "decimal(18,2)", "string")
     assert_rows(profile["modes"].where("column_name = 'Account Name'"), "mode_value", ("Card",), ("Current",))
@@ -105,7 +106,8 @@ def test_only_files_of_twelve_records_get_a_tail_and_a_sample(warehouse, tmp_pat
 
 def test_no_file_is_loaded_twice_across_stops_and_later_runs(monkeypatch, warehouse, inbox):
     log = run_with_stops(monkeypatch, warehouse, lambda reopened: bank_flow.load_bank_exports(reopened, str(inbox)))
-    assert_rows(log.where("inserted_count > 0"), "export_id inserted_count inserted_amount", (1, 2, "1204.50"), (2, 1, "0.00"))
+    added = (1, 2, "1204.50"), (2, 1, "0.00")
+    assert_rows(log.where("inserted_count > 0"), "export_id inserted_count inserted_amount", *added)
 
     (inbox / "household=7/later.csv").write_text(export_text(COFFEE, "2024-03-01,Rent,-900"))
     bank_flow.load_bank_exports(warehouse, str(inbox))

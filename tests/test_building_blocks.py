@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -83,7 +84,8 @@ def test_row_ids_are_consecutive_across_uneven_and_empty_partitions(spark):
 def test_numbering_by_blocks_equals_one_window(spark):
     rows = spark.range(-300, 300).selectExpr("id * id * id AS id", "if(id % 3 = 0, 0, id % 5) AS key")
     group = Window.partitionBy("key")
-    expected = rows.withColumns({"place": F.row_number().over(group.orderBy("id")), "group_rows": F.count("*").over(group)})
+    place = F.row_number().over(group.orderBy("id"))
+    expected = rows.withColumns({"place": place, "group_rows": F.count("*").over(group)})
     assert_same_rows(numbering.number_within(rows, ["key"], numbering.id_block("id"), "id"), expected)
 
 
@@ -126,7 +128,7 @@ def test_order_statistics_equal_those_of_a_sorted_list(frame):
 def test_groups_equal_those_found_by_merging_sets(frame):
     draw = random.Random(5)
     chain = draw.sample(range(100, 160), 60)
-    links = [*zip(chain, chain[1:], strict=False), *[(draw.randrange(90), draw.randrange(90)) for _ in range(60)], (3, 3)]
+    links = [*pairwise(chain), *[(draw.randrange(90), draw.randrange(90)) for _ in range(60)], (3, 3)]
     groups = {name: {name} for name in range(160)}
     for one, other in links:
         merged = groups[one] | groups[other]

@@ -77,7 +77,7 @@ def test_strict_parsers_fail_on_bad_text_but_not_on_null(frame, parse, good, bad
 
 
 def test_a_flag_decides_which_side_goes_first(frame):
-    cases = [(True, "a", "b"), (False, "a", "b"), (None, "a", "b"), (True, None, "b"), (None, "a", None), (True, "", "b")]
+    cases = [(flag, "a", "b") for flag in (True, False, None)] + [(True, None, "b"), (None, "a", None), (True, "", "b")]
     rows = frame(layout(flag=BOOLEAN, one=TEXT, other=TEXT), "flag one other", *cases)
     assert [row[0] for row in values(rows.select(prefer_when("flag", "one", "other")))] == ["a", "b", "b", "b", "a", ""]
 

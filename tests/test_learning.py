@@ -1,11 +1,10 @@
-"""The models, judged on rows they have not seen."""
+"""The models, scored on rows they have not seen."""
 
 import datetime
 import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from hearthbook.learning import merchants
 from hearthbook.learning.forecast import forecast_month
@@ -16,7 +15,7 @@ from hearthbook.plans import suggestions
 from hearthbook.queries import learned
 from hearthbook.queries.defaults import TRAINING_CUTOFF
 from hearthbook.queries.shared_sql import tidy
-from hearthbook.schemas import LEDGER, RAW_HISTORY
+from hearthbook.schemas import IDENTITY, LEDGER, RAW_HISTORY
 from hearthbook.sources import inputs
 from hearthbook.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows, assert_same_rows, duckdb_views, values
@@ -49,17 +48,15 @@ def test_suggested_subcategories_are_mostly_right_and_the_model_lasts(spark, fra
     taxonomy = inputs.TAXONOMY.read(spark, data_dir)
     suggested = suggestions.suggest_subcategories(warehouse, ledger, taxonomy, TRAINING_CUTOFF)
     listed = "CASE WHEN subcategory IN (SELECT subcategory FROM subcategories) THEN subcategory END"
-    judged = beside_truth(suggested, data_dir, listed)
-    right = judged.predicted_subcategory == judged.truth
+    scored = beside_truth(suggested, data_dir, listed)
+    right = scored.predicted_subcategory == scored.truth
     assert right.mean() > 0.8
-    assert judged.confidence.between(0, 1).all()
-    assert right[judged.confidence > 0.6].mean() > right[judged.confidence <= 0.6].mean() + 0.2
-    assert values(warehouse.read("reports.subcategory_accuracy")) == [(len(judged), pytest.approx(right.mean()))]
+    assert scored.confidence.between(0, 1).all()
+    assert right[scored.confidence > 0.6].mean() > right[scored.confidence <= 0.6].mean() + 0.2
+    assert values(warehouse.read("reports.subcategory_accuracy")) == [(len(scored), pytest.approx(right.mean()))]
 
-    blind = ledger.withColumn("subcategory", F.expr(f"if({LATER}, NULL, subcategory)")).select(
-        "row_id", "household_id", "transaction_date", "subcategory", "original_description", "amount", "transaction_type", "account_name"
-    )
-    assert_same_rows(suggestions.suggest_subcategories(warehouse, blind.repartition(5), taxonomy, TRAINING_CUTOFF), suggested)
+    blind = ledger.selectExpr("row_id", *IDENTITY, f"if({LATER}, NULL, subcategory) AS subcategory").repartition(5)
+    assert_same_rows(suggestions.suggest_subcategories(warehouse, blind, taxonomy, TRAINING_CUTOFF), suggested)
 
     loaded_later = frame(LEDGER, "row_id original_description", (1, "NEWCOMER WORKS PAYROLL 1"), (2, None))
     guesses = suggestions.apply_subcategory_model(Warehouse(spark, warehouse.root), loaded_later)
@@ -69,26 +66,28 @@ def test_suggested_subcategories_are_mostly_right_and_the_model_lasts(spark, fra
 
 
 def test_shared_rows_are_ranked_above_the_others(warehouse, data_dir, ledger):
-    judged = beside_truth(suggestions.suggest_shared_flags(warehouse, ledger, TRAINING_CUTOFF), data_dir, "shared")
-    shared = judged.truth.astype(bool)
-    area = (judged.shared_probability.rank()[shared].mean() - (shared.sum() + 1) / 2) / (~shared).sum()
+    scored = beside_truth(suggestions.suggest_shared_flags(warehouse, ledger, TRAINING_CUTOFF), data_dir, "shared")
+    shared = scored.truth.astype(bool)
+    area = (scored.shared_probability.rank()[shared].mean() - (shared.sum() + 1) / 2) / (~shared).sum()
     assert area > 0.85
-    assert judged.shared_probability.between(0, 1).all()
-    assert (judged.predicted_shared == (judged.shared_probability >= 0.5)).all()
+    assert scored.shared_probability.between(0, 1).all()
+    assert (scored.predicted_shared == (scored.shared_probability >= 0.5)).all()
     assert warehouse.read("reports.shared_flag_quality").first().roc_auc == pytest.approx(area, abs=0.002)
 
 
 def test_suggested_merchants_are_mostly_what_people_typed(warehouse, data_dir, ledger):
     suggested = suggestions.suggest_merchants(warehouse, ledger, TRAINING_CUTOFF)
-    judged = beside_truth(suggested, data_dir, tidy("merchant"), "original_description IS NOT NULL")
-    assert (judged.predicted_merchant == judged.truth).mean() > 0.85
+    scored = beside_truth(suggested, data_dir, tidy("merchant"), "original_description IS NOT NULL")
+    assert (scored.predicted_merchant == scored.truth).mean() > 0.85
 
 
 def test_unseen_merchants_are_cut_out_and_usual_renames_are_followed(frame):
-    typed = [("POS 12 ASH CO, HILLTOP", "Ash Co"), ("POS 34 ELM CO, DALE", "elm co"), *[("POS 56 BKSHP", "Bookshop")] * 2]
-    model = merchants.fit(frame(LEDGER, "row_id original_description merchant", *[(n, *row) for n, row in enumerate(typed)]))
-    new = frame(LEDGER, "row_id original_description", *enumerate(["POS 99 Dale  Farm, ASH", "POS 11 BKSHP", "POS 77", ""]))
-    assert_rows(merchants.predict(model, new), "row_id predicted_merchant", *enumerate(["dale farm", "bookshop", None, None]))
+    typed = [(1, "POS 12 ASH CO, HILLTOP", "Ash Co"), (2, "POS 34 ELM CO, DALE", "elm co")]
+    typed += [(row_id, "POS 56 BKSHP", "Bookshop") for row_id in (3, 4)]
+    model = merchants.fit(frame(LEDGER, "row_id original_description merchant", *typed))
+    expected = {"POS 99 Dale  Farm, ASH": "dale farm", "POS 11 BKSHP": "bookshop", "POS 77": None, "": None}
+    new = frame(LEDGER, "row_id original_description", *enumerate(expected))
+    assert_rows(merchants.predict(model, new), "row_id predicted_merchant", *enumerate(expected.values()))
 
 
 def assert_sound_segments(segments, spending):
@@ -133,7 +132,8 @@ def test_forecasts_beat_last_month_and_ignore_later_rows(spark, data_dir, ledger
 def test_links_recover_which_bank_row_each_edited_row_was_made_from(frame, ledger):
     # This history is made up for the test: bank rows with shifted dates, tips, private names and edited text.
     draw = random.Random(7)
-    originals = draw.sample(ledger.dropna(subset=["transaction_date", "amount", "original_description"]).collect(), 3000)
+    complete = ledger.dropna(subset=["transaction_date", "amount", "original_description"])
+    originals = draw.sample(complete.collect(), 3000)
 
     def edited(row):
         day = row.transaction_date + datetime.timedelta(draw.choice([-3, -2, -1, -1, 1, 2]))
@@ -142,8 +142,8 @@ def test_links_recover_which_bank_row_each_edited_row_was_made_from(frame, ledge
         texts = (None, f"{words} - check") if draw.random() < 0.3 else (row.original_description, None)
         return row.row_id, row.household_id, str(day), f"{amount:.2f}", row.transaction_type, "my card", *texts
 
-    cash = [(None, *edited(row)[1:3], f"{draw.uniform(1, 99):.2f}", "debit", "Cash", None, "stall") for row in originals[:300]]
-    names = "serial_id household_id transaction_date amount transaction_type account_name original_description description"
+    cash = [(None, *edited(row)[1:3], draw.randint(1, 99), "debit", "Cash", None, "stall") for row in originals[:300]]
+    names = " ".join(["serial_id", *IDENTITY, "description"])
     links = link_leftovers(frame(RAW_HISTORY, names, *map(edited, originals), *cash), ledger).toPandas()
 
     linked = links.dropna(subset="ledger_row_id")

@@ -29,7 +29,7 @@ def staged(spark, awkward_dir):
 
 def test_loading_a_batch_again_inserts_only_rows_without_a_key(frame, warehouse):
     ledger = warehouse.table(tables.LEDGER)
-    before = ledger.append(frame(LEDGER, "row_id transaction_date amount account_name", (7, "2024-01-05", "4.50", "Card")))
+    before = ledger.append(frame(LEDGER, "transaction_date amount", ("2024-01-05", 4.5), row_id=7, account_name="Card"))
     rows = ("a", "2024-01-05", "-4.50"), ("b", "2024-01-06", "9"), ("c", "2024-01-06", "9"), ("d", None, "1")
     batch = staging_to_silver(frame(STAGED, "description transaction_date amount", *rows, account_name="Current"))
 
@@ -95,7 +95,10 @@ def test_an_update_keeps_the_other_columns_and_is_settled_after_one_run(spark, a
             lambda: updates.correct_loan_credits(books, LOAN_ACCOUNT, RUN_DATE),
             ["subcategory", "shared", "strictly_shared", "date_updated"],
         ),
-        "loan payments": (lambda: updates.label_loan_payments(books, taxonomy, LOAN_ACCOUNT), ["subcategory", "category"]),
+        "loan payments": (
+            lambda: updates.label_loan_payments(books, taxonomy, LOAN_ACCOUNT),
+            ["subcategory", "category"],
+        ),
         "rules": (lambda: updates.apply_category_rules(books, category_rules, taxonomy), ["subcategory", "category"]),
         "hidden flag": (lambda: updates.migrate_hidden_flag(books), ["subcategory", "category"]),
         "text": (lambda: updates.clean_typed_text(books), ["merchant", "labels", "tags"]),

@@ -19,10 +19,9 @@ def data_dir(request, data_root, awkward_dir):
 
 
 def test_a_profile_agrees_with_pandas(frame):
-    schema = layout(line=BIGINT, day=DATE, note=TEXT, unused=BIGINT, **{"net. amount": MONEY})
-    records = [(line, f"2024-01-{line * 2 + 1:02d}", "ab"[line % 2], None, [1, 4, None][line % 3]) for line in range(12)]
-    rows = frame(layout(**dict(zip("abcde", [field.dataType for field in schema], strict=True))), "a b c d e", *records)
-    rows = rows.toDF(*schema.names)
+    schema = layout(line=BIGINT, day=DATE, note=TEXT, unused=BIGINT, amount=MONEY)
+    records = [(line, f"2024-01-{line * 2 + 1:02d}", "ab"[line % 2], [1, 4, None][line % 3]) for line in range(12)]
+    rows = frame(schema, "line day note amount", *records).withColumnRenamed("amount", "net. amount")
     profile = profile_table(rows, order_by=["line"])
 
     expected = rows.toPandas()[["line", "net. amount"]].astype(float).describe()
@@ -67,7 +66,8 @@ def test_estimated_cardinalities_are_within_five_percent(spark, data_dir):
     estimates = inspection.approx_column_cardinality(spark, data_dir).collect()
     assert [row.column_name for row in estimates] == exact.sql("FROM ledger_transactions").columns
     for name, filled, estimate in estimates:
-        [(count, distinct)] = exact.sql(f"SELECT count({name}), count(DISTINCT {name}) FROM ledger_transactions").fetchall()
+        sql = f"SELECT count({name}), count(DISTINCT {name}) FROM ledger_transactions"
+        [(count, distinct)] = exact.sql(sql).fetchall()
         assert filled == count
         assert estimate == pytest.approx(distinct, rel=0.05, abs=2)
 

@@ -1,6 +1,7 @@
 """Each query with a fixed result gives what its SQL statement gives, on ordinary and on awkward books."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -30,14 +31,22 @@ def statement(name):
     return None if module == learned.__name__ else getattr(importlib.import_module(f"{module}_sql"), name.upper(), None)
 
 
-@pytest.fixture(params=["ordinary", "awkward"])
+@pytest.fixture(scope="module", params=["ordinary", "awkward"])
 def data_dir(request, data_root, awkward_dir):
     return awkward_dir if request.param == "awkward" else str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The selected queries, run a few at a time, since on small tables each keeps only one core busy."""
+    names = {item.callspec.params["name"] for item in request.session.items if "runs" in item.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(QUERIES[name], spark, data_dir) for name in sorted(names)}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
-def test_query_matches_its_statement(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+def test_query_matches_its_statement(spark, data_dir, runs, name):
+    result = runs[name].result()
     if name in SHOW_NEW_IDS:
         new_ids = values(result, "row_id")
         assert len(set(new_ids)) == len(new_ids)

@@ -1,6 +1,8 @@
 """Merging history with the ledger, on cases worked out by hand."""
 
 import datetime
+from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -9,11 +11,11 @@ from hearthbook.operators.matching import pair_near_dates
 from hearthbook.operators.quality import check_row_ids
 from hearthbook.operators.transfers import pair_transfers
 from hearthbook.plans import history_flow, tables
-from hearthbook.queries import reconciliation_sql
+from hearthbook.queries import reconciliation, reconciliation_sql
 from hearthbook.queries.workspace import open_books
 from hearthbook.schemas import LEDGER, RAW_HISTORY
 from hearthbook.sources import inputs
-from tests.support import assert_matches_sql, assert_rows, assert_same_rows, run_with_stops, values
+from tests.support import assert_matches_sql, assert_rows, assert_same_rows, duckdb_views, run_with_stops, values
 
 
 @pytest.fixture
@@ -89,7 +91,8 @@ def test_a_stitched_ledger_has_its_own_ids_and_loses_no_hand_edit(warehouse, his
 def test_the_layered_flow_ends_the_same_wherever_it_stops(monkeypatch, spark, awkward_dir):
     books = open_books(spark, awkward_dir)
     staged, history = inputs.STAGED.read(spark, awkward_dir), inputs.HISTORY.read(spark, awkward_dir)
-    audit = run_with_stops(monkeypatch, books, lambda again: history_flow.run_layered_flow(again, staged, history, "may"))
+    flow = partial(history_flow.run_layered_flow, staged=staged, raw_history=history, run_id="may")
+    audit = run_with_stops(monkeypatch, books, flow)
     assert_matches_sql(audit, reconciliation_sql.LAYERED_LOAD_AND_RECONCILE, awkward_dir)
     assert books.table(tables.SILVER).read().count() == staged.count()
     merged_rows = sum(map(sum, values(audit, "matched_pairs history_only ledger_only")))
@@ -116,3 +119,10 @@ def test_transfer_legs_pair_only_with_their_mutual_choice(frame):
         source_transaction_type="Transfers",
     )
     assert_rows(pair_transfers(ledger), "row_id partner_row_id", (1, 4), (4, 1), (2, None), (3, None), (5, None))
+
+
+def test_a_spot_check_draws_from_each_households_comparison(spark, awkward_dir):
+    drawn = reconciliation.overlap_spot_check(spark, awkward_dir, count=3).collect()
+    compared = duckdb_views(awkward_dir).sql(reconciliation_sql.OVERLAP_SIDE_BY_SIDE).fetchall()
+    assert not Counter(map(tuple, drawn)) - Counter(compared)
+    assert Counter(row[0] for row in drawn) == {row[0]: 3 for row in compared}

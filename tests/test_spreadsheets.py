@@ -25,7 +25,7 @@ def records_in(folder):
 @pytest.mark.parametrize("keep_empty_text", [False, True])
 def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, frame, tmp_path, keep_empty_text):
     draw = random.Random(1)
-    texts = ["".join(draw.choices('a ,"\\\n\r\t#\0é😀﻿ ', k=draw.randint(0, 5))) for _ in range(2000)]
+    texts = ["".join(draw.choices('a ,"\\\n\r\t#\0é😀\ufeff ', k=draw.randint(0, 5))) for _ in range(2000)]
     texts += [None, "null", '""', "x" * 100_000]
     schema = layout(first=TEXT, id=BIGINT, last=TEXT)
     rows = [(text, number, text) for number, text in enumerate(texts)]
@@ -54,7 +54,7 @@ def test_sheet_downloads_bind_by_header_and_need_all_eight_columns(spark, tmp_pa
     headers = list(spreadsheets.SHEET_HEADERS.values())
     first = f'{",".join(headers)},Notes\n2024-01-05," two\nlines ",Bank,12,Snacks,No,No,-$4.50,ignored\n01/06/2024\n'
     (tmp_path / "a_household=3.csv").write_text(first)
-    (tmp_path / "b.csv").write_bytes(f"﻿{','.join(reversed(headers))}\r\n9.00,Yes\r\n".encode())
+    (tmp_path / "b.csv").write_bytes(f"\ufeff{','.join(reversed(headers))}\r\n9.00,Yes\r\n".encode())
     assert_rows(
         spreadsheets.read_sheet_export(spark, str(tmp_path)),
         "household_id row_no date_text description is_pending amount_text",

@@ -75,7 +75,8 @@ def test_rows_of_one_arrival_do_not_block_each_other_across_batches(monkeypatch,
 
 
 def test_a_running_stream_loads_a_file_that_is_delivered_twice_once(spark, frame, warehouse, tmp_path):
-    rows = frame(STAGED, "line_no amount", (1, 5), (2, None), extract_id=1, loaded_at="2024-01-02", transaction_date="2024-01-01")
+    lines = (1, "2024-01-01", 5), (2, None, 5)
+    rows = frame(STAGED, "line_no transaction_date amount", *lines, extract_id=1, loaded_at="2024-01-02")
     rows.coalesce(1).write.parquet(str(tmp_path / "feed/first"))
     shutil.copytree(tmp_path / "feed/first", tmp_path / "feed/again")
     stream = parquet_stream(spark, str(tmp_path / "feed"), STAGED, files_per_batch=1)
@@ -100,6 +101,7 @@ def test_copies_are_staged_once_and_empty_files_are_noticed(monkeypatch, warehou
         (inbox / name).write_text(content)
         exports.watch_exports(warehouse, str(inbox))
 
-    assert_rows(exports.intake_summary(warehouse).read(), None, (1, 4, 2, 1, 2, "2024-01-06"), (2, 1, 1, 0, 2, "2024-01-06"))
+    summary = exports.intake_summary(warehouse).read()
+    assert_rows(summary, None, (1, 4, 2, 1, 2, "2024-01-06"), (2, 1, 1, 0, 2, "2024-01-06"))
     assert sorted(values(warehouse.table(tables.STAGED).read(), "household_id")) == [(1,), (1,), (2,), (2,)]
     assert_rows(warehouse.table(tables.REJECTED_EXPORTS).read(), "path reason", ("household=1_d.csv", "no_date_column"))
