@@ -53,7 +53,7 @@ compared AS (
     SELECT *, (SELECT count(*) FROM ledger_transactions l WHERE {_SAME_IDENTITY}) AS ledger_count FROM at_bank s)
 SELECT *, bank_count - ledger_count AS added_count,
        coalesce(transaction_date < (SELECT max(transaction_date) FROM ledger_transactions l
-                                    WHERE l.household_id = c.household_id), false) AS is_late
+                                    WHERE l.household_id = c.household_id AND l.amount IS NOT NULL), false) AS is_late
 FROM compared c WHERE bank_count > ledger_count"""
 
 LEDGER_UPSERT_REPULL = f"""

@@ -116,17 +116,17 @@ def read_listed(
 
 def write_downloads(downloads: DataFrame, folder: str) -> int:
     """Turn a table of downloaded texts into a folder of exports. Returns the number of files."""
-    path = F.concat(F.lit("household="), "household_id", F.lit("_"), _stamp(), F.lit(".csv"))
+    path = F.format_string("household=%d_%s.csv", "household_id", _stamp())
     return write_files(downloads.select(path.alias("path"), F.col("file_text").alias("content")), folder)
 
 
 def copy_to_archive(manifest: DataFrame, folder: str, archive: str) -> DataFrame:
     """Copy every export that has an ``archive_name``, and return the manifest with each copy's ``archive_path``.
 
-    Each export gets a folder of its own, so equal names cannot clash.
+    Each export gets a folder named after its identity and its content, so equal names cannot clash.
     """
-    path = F.concat(F.lit("household="), "household_id", F.lit("/"), _stamp(), F.lit("/"), "archive_name")
-    placed = manifest.withColumn("archive_path", path)
+    own_folder = F.format_string("household=%d/%s_%08x/", "household_id", _stamp(), F.crc32("digest"))
+    placed = manifest.withColumn("archive_path", F.concat(own_folder, "archive_name"))
     copies = placed.where("archive_path IS NOT NULL").selectExpr("path AS source", "archive_path AS path")
     copy_files(copies, folder, archive)
     return placed

@@ -145,6 +145,7 @@ def _ledger(draw):
         for turn in range(9)
     ]
     loners = [{"household_id": 7}, {"household_id": 8, "transaction_date": "2020-02-29", "amount": "999999999.99"}]
+    loners += [{"household_id": 10, "transaction_date": "2030-01-01"}]
     records = _with_repeats(draw, [_transaction(draw) for _ in range(450)]) + rent + loners + _account_chain(0)
     ids = draw.sample(range(-50, 10**12, 10**9 + 7), len(records))
     return [record | {"row_id": row_id} for record, row_id in zip(records, ids, strict=True)]
