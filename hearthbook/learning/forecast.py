@@ -35,7 +35,7 @@ def forecast_month(ledger: DataFrame, target: datetime.date) -> DataFrame:
 
 
 def _monthly_series(ledger: DataFrame, target: datetime.date) -> DataFrame:
-    """Per household and category, its spending by ``age``: the months before the target."""
+    """Per household and category, its ``monthly`` spending, from the month before the target (age 1) backwards."""
     age = F.col("age")
     months_before = F.months_between(F.lit(target), month_start("transaction_date")).cast("int")
     # Months too old to be looked at are pooled, which bounds the size of a series.
@@ -57,17 +57,18 @@ def _monthly_series(ledger: DataFrame, target: datetime.date) -> DataFrame:
     books = series.groupBy(*HOUSEHOLD).agg(
         F.max(F.array_max(ages)).alias("opened_age"), F.min(F.array_min(ages)).alias("closed_age")
     )
-    return lookup(series, books, HOUSEHOLD)
+    open_months = F.sequence(F.lit(1), F.col("opened_age"))
+    monthly = F.transform(open_months, lambda month: F.zeroifnull(F.try_element_at("by_age", month)))
+    return lookup(series, books, HOUSEHOLD).withColumn("monthly", monthly).drop("by_age")
 
 
 def _spent(age: Column) -> Column:
-    return F.zeroifnull(F.try_element_at("by_age", age))
+    return F.zeroifnull(F.try_element_at("monthly", age))
 
 
 def _median_before(age: Column, months: int) -> Column:
     """The forecast for the month of that age. It is zero unless the books were open in the month before."""
-    oldest = F.least(age + months, "opened_age")
-    amounts = F.sort_array(F.transform(F.sequence(age + 1, oldest), _spent))
-    middle = (oldest - age - 1) / 2
+    amounts = F.sort_array(F.slice("monthly", age + 1, months))
+    middle = (F.least(F.col("opened_age") - age, F.lit(months)) - 1) / 2
     median = (F.get(amounts, F.floor(middle).cast("int")) + F.get(amounts, F.ceil(middle).cast("int"))) / 2
     return F.when((age + 1).between(F.col("closed_age"), F.col("opened_age")), median).otherwise(0.0)

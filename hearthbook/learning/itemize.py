@@ -31,8 +31,9 @@ def propose_items(history: DataFrame, ledger: DataFrame, min_split_rate: float =
         F.max("transaction_date").alias("history_end"), _partner_share(priced).alias("usual_partner_share")
     )
 
+    shop = F.coalesce(payee("original_description"), F.lit(""))
     purchases = ledger.where(is_spending() & ~F.col("itemized").eqNullSafe(True)).select(
-        "row_id", *SPLIT_KEY, payee("original_description").alias("payee"), F.col("amount").alias("purchase_amount")
+        "row_id", *SPLIT_KEY, shop.alias("payee"), F.col("amount").alias("purchase_amount")
     )
     new = lookup(lookup(purchases, shops, _SHOP), households, HOUSEHOLD).where("transaction_date > history_end")
     items = lookup(new.withColumn("split", _nearest_split()), templates.drop("payee"), [*HOUSEHOLD, "split"])

@@ -106,7 +106,7 @@ def _candidates(records: DataFrame) -> DataFrame:
     seeking = queued.where("is_history").withColumn("period", F.explode(F.expr("sequence(period - 1, period + 1)")))
     return (
         seeking.selectExpr(*slot, "id AS history_id", "day AS history_day")
-        .join(queued.where("NOT is_history").selectExpr(*slot, "id AS ledger_id", "day"), slot)
+        .join(queued.where("NOT is_history").selectExpr(*slot, "id AS ledger_id", "day").hint("merge"), slot)
         .where(F.abs(F.col("day") - F.col("history_day")) <= SEARCH_DAYS)
         .select("history_id", "ledger_id")
         .distinct()

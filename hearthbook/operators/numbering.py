@@ -64,8 +64,9 @@ def number_within(rows: DataFrame, keys: Sequence[str], block: ColumnOrName, ord
         )
     )
     place_in_block = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(order))
+    # There can be nearly as many blocks as rows, and the numbering needs this shuffle anyway.
     return (
-        rows.join(offsets, [*keys, "_block"])
+        rows.join(offsets.hint("merge"), [*keys, "_block"])
         .withColumn("place", F.col("_before") + place_in_block)
         .drop("_block", "_before")
     )

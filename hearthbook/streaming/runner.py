@@ -53,14 +53,14 @@ def run_stream(
     listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(context.defaultParallelism)}
     with _default_settings(stream.sparkSession, STATE_SETTINGS | listing_tasks):
         query = writer.start()
-    if not interval:
-        query.awaitTermination()
+        if not interval:
+            query.awaitTermination()
     return query
 
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset options while a query starts; it keeps its own copy of them."""
+    """Fill in the options that the session leaves unset, and take them out again afterwards."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -2,6 +2,7 @@
 
 import datetime
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -193,3 +194,25 @@ def test_proposed_items_add_up_to_their_purchase(spark, data_dir):
     assert len(purchases) > 50
     assert (purchases.amount.sum() == purchases.purchase_amount.first()).all()
     assert (purchases.subcategory.nunique() > 1).all()
+
+
+def test_proposed_splits_come_close_to_the_ones_people_made_later(frame):
+    draw = random.Random(2)
+    habits = {household: draw.sample(["Snacks", "Soap", "Toys", "Plants", "Wine"], 2) for household in range(20)}
+    items, purchases = [], []
+    for row_id, (household, month) in enumerate(product(habits, range(1, 13))):
+        day, cost = f"2024-{month:02d}-10", draw.randint(20, 200)
+        main_part = round(cost * draw.uniform(0.6, 0.7))
+        parts = zip(habits[household], (main_part, cost - main_part), strict=True)
+        items += [(row_id, household, day, *part) for part in parts]
+        purchases.append((row_id, household, day, cost))
+    charge = {"transaction_type": "debit", "original_description": "BIG SHOP"}
+    names = "row_id household_id transaction_date"
+    splits = frame(RAW_HISTORY, f"{names} subcategory amount", *items, itemized=True, **charge)
+    ledger = frame(LEDGER, f"{names} amount", *purchases, **charge)
+
+    proposed = propose_items(splits.where("transaction_date < '2024-09'"), ledger).toPandas()
+    held_out = splits.where("transaction_date > '2024-09'").toPandas()
+    both = held_out.merge(proposed, on=["row_id", "subcategory"])
+    assert len(both) == len(held_out) == len(proposed)
+    assert np.minimum(both.amount_x, both.amount_y).sum() / held_out.amount.sum() > 0.9
