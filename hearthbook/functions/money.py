@@ -9,8 +9,7 @@ from hearthbook.schemas import MONEY, MONEY_TOTAL
 CREDIT = "credit"
 DEBIT = "debit"
 
-# What may decorate an amount, and what must be left without it.
-CURRENCY_MARKS = "$,"
+# What an amount must look like once its dollar signs and commas are gone.
 PLAIN_DECIMAL = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 
 
@@ -21,7 +20,8 @@ def to_money(value: ColumnOrName) -> Column:
 
 def try_parse_currency(text: ColumnOrName) -> Column:
     """Text such as ``-$1,234.50`` as money, or null if it is anything else."""
-    return F.regexp_substr(F.translate(text, CURRENCY_MARKS, ""), F.lit(PLAIN_DECIMAL)).try_cast(MONEY)
+    bare = F.replace(F.replace(text, F.lit("$")), F.lit(","))
+    return F.when(bare.rlike(PLAIN_DECIMAL), bare.try_cast(MONEY))
 
 
 def parse_currency(text: ColumnOrName) -> Column:

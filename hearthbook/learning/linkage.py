@@ -25,7 +25,7 @@ from hearthbook.scratch import checkpoint, materialize
 MAX_SHIFT_DAYS = 7
 SEARCH_DAYS = 21
 
-_LIKENESS = ["amounts", "texts", "accounts", "directions"]
+_LIKENESS = ["amounts", "texts", "accounts"]
 
 
 def link_leftovers(history: DataFrame, ledger: DataFrame, min_probability: float = 0.5) -> DataFrame:
@@ -91,30 +91,42 @@ def _records(rows: DataFrame, is_history: bool) -> DataFrame:
 
 
 def _candidates(records: DataFrame) -> DataFrame:
-    """Pairs within ``SEARCH_DAYS`` that share their amount, their text or a word.
+    """Pairs within ``SEARCH_DAYS`` that share a trait: their amount, their text or a word.
 
-    Where several rows of one day share it, the n-th of them meets the n-th of each day on the other
-    side. Every row thus has partners, and a crowd of like rows does not produce all pairs.
+    The rows of one side, day and trait form a queue. Each row meets the row at its own place in every
+    nearby queue of the other side, counting on from the start if that queue is shorter. So no row goes
+    without a partner from any such queue, and a crowd of like rows still does not produce all pairs.
     """
     whole = [F.when(F.isnotnull(name), clue(name, name)) for name in ("amount", "text")]
     traits = F.concat(F.array_compact(F.array(*whole)), F.transform("words", lambda word: clue("word", word)))
     tagged = records.select("is_history", "id", *HOUSEHOLD, "day", F.explode(traits).alias("trait"))
-    slot = [*HOUSEHOLD, "trait", "place", "period"]
-    queued = checkpoint(
-        number_within(tagged, [*HOUSEHOLD, "trait", "day", "is_history"], F.pmod(F.xxhash64("id"), 2**16), "id")
-    ).withColumn("period", F.floor(F.col("day") / SEARCH_DAYS))
-    seeking = queued.where("is_history").withColumn("period", F.explode(F.expr("sequence(period - 1, period + 1)")))
-    return (
-        seeking.selectExpr(*slot, "id AS history_id", "day AS history_day")
-        .join(queued.where("NOT is_history").selectExpr(*slot, "id AS ledger_id", "day").hint("merge"), slot)
-        .where(F.abs(F.col("day") - F.col("history_day")) <= SEARCH_DAYS)
-        .select("history_id", "ledger_id")
-        .distinct()
+    alike = [*HOUSEHOLD, "trait", "is_history"]
+    queued = checkpoint(number_within(tagged, [*alike, "day"], F.pmod(F.xxhash64("id"), 2**16), "id"))
+
+    period = F.floor(F.col("day") / SEARCH_DAYS)
+    queues = queued.where("place = 1").select(*alike, period.alias("period"), "day", "group_rows")
+    seekers = queued.withColumn("is_history", ~F.col("is_history")).select(
+        *alike,
+        F.explode(F.sequence(period - 1, period + 1)).alias("period"),
+        F.struct("id", "day", "place").alias("seeker"),
+    )
+    visits = (
+        lookup(seekers, queues.hint("merge"), [*alike, "period"])
+        .where(F.abs(F.col("day") - F.col("seeker.day")) <= SEARCH_DAYS)
+        .select(*alike, "day", (F.pmod(F.col("seeker.place") - 1, "group_rows") + 1).alias("place"), "seeker")
     )
+    met = lookup(visits, queued.hint("merge"), [*alike, "day", "place"])
+    return met.selectExpr(
+        "if(is_history, id, seeker.id) AS history_id", "if(is_history, seeker.id, id) AS ledger_id"
+    ).distinct()
 
 
 def _compare(pairs: DataFrame, records: DataFrame, known_accounts: DataFrame) -> DataFrame:
-    """Each pair's distance in days, and its likeness as one of a few grades per field."""
+    """Each pair's distance in days, and its likeness as one of a few grades per field.
+
+    Pairs of opposite directions are dropped. The two sides of a transfer are close in time and equal
+    in amount without being one transaction, and the calendar cannot teach that.
+    """
     ours = records.where("is_history").selectExpr("id AS history_id", "account_name AS one", "struct(*) AS h")
     banks = records.where("NOT is_history").selectExpr("id AS ledger_id", "account_name AS other", "struct(*) AS l")
     pairs = lookup(
@@ -127,7 +139,8 @@ def _compare(pairs: DataFrame, records: DataFrame, known_accounts: DataFrame) ->
     common_words = F.size(F.array_intersect("h.words", "l.words"))
     fewer_words = F.least(F.size("h.words"), F.size("l.words"))
     day_gap = F.col("l.day") - F.col("h.day")
-    return pairs.select(
+    opposite = F.lower("h.transaction_type") != F.lower("l.transaction_type")
+    return pairs.where(~opposite.eqNullSafe(True)).select(
         "history_id",
         "ledger_id",
         day_gap.alias("day_gap"),
@@ -148,9 +161,6 @@ def _compare(pairs: DataFrame, records: DataFrame, known_accounts: DataFrame) ->
         .when((F.col("one") == F.col("other")) | F.col("is_alias"), "equal")
         .otherwise("different")
         .alias("accounts"),
-        F.when(F.col("h.transaction_type") != F.col("l.transaction_type"), "different")
-        .otherwise("compatible")
-        .alias("directions"),
     )
 
 
@@ -170,7 +180,8 @@ def _probabilities(compared: DataFrame) -> DataFrame:
 
 def _one_to_one(pairs: DataFrame) -> DataFrame:
     """Take the pairs that are the best of both their rows, and repeat with the rows still free."""
-    order = [F.desc("probability"), "distance", F.abs("amount_change"), F.xxhash64("history_id", "ledger_id")]
+    worded_apart, lot = F.col("texts") == "different", F.xxhash64("history_id", "ledger_id")
+    order = [worded_apart, F.desc("probability"), "distance", F.abs("amount_change"), lot]
     taken = []
     while not taken or not pairs.isEmpty():
         for_history, for_ledger = (top_per_group(pairs, [side], order, 1) for side in ("history_id", "ledger_id"))

@@ -39,7 +39,11 @@ def bind_fields(lines: DataFrame) -> DataFrame:
     """Add the known fields by header name, and the date and amount they stand for."""
     bound = lines.withColumns({name: field_named(F.lit(header)) for name, header in HEADERS.items()})
     return bound.withColumns(
-        {"transaction_date": try_parse_date("date_text"), "amount": try_parse_currency("amount_text")}
+        {
+            "has_date_column": F.array_contains("header", HEADERS["date_text"]).eqNullSafe(True),
+            "transaction_date": try_parse_date("date_text"),
+            "amount": try_parse_currency("amount_text"),
+        }
     )
 
 
@@ -50,9 +54,8 @@ def extract_manifest(lines: DataFrame) -> DataFrame:
     there is nothing to name it by.
     """
     bad_date = F.isnotnull("date_text") & F.isnull("transaction_date")
-    has_date_column = F.array_contains("header", HEADERS["date_text"]).eqNullSafe(True)
     origin = ["export_id", "household_id", "downloaded_at", "path", "digest"]
-    files = lines.groupBy(*origin, "record_count", has_date_column.alias("has_date_column")).agg(
+    files = lines.groupBy(*origin, "record_count", "has_date_column").agg(
         F.min(F.when(bad_date, F.col("record_no"))).alias("first_bad_record"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),

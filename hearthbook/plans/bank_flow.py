@@ -58,19 +58,19 @@ def archive_exports(warehouse: Warehouse, folder: str, archive: str, framing: Fr
 
 def check_exports(spark: SparkSession, folder: str, framing: Framing = USUAL_FRAMING) -> DataFrame:
     """The manifest of a folder: each export's status and the dates it spans. Nothing is stored."""
-    return exports.extract_manifest(exports.bind_fields(read_bank_csv(spark, folder, framing)))
+    return exports.extract_manifest(_bound_lines(spark, folder, framing))
 
 
 def preview_exports(warehouse: Warehouse, folder: str, seed: int = 0, framing: Framing = USUAL_FRAMING) -> DataFrame:
     """Report a few random records of each accepted export, and return its first and last ones."""
-    lines = _accepted_lines(warehouse, folder, framing)
+    lines = _accepted(warehouse, _bound_lines(warehouse.spark, folder, framing).drop("header", "fields"))
     warehouse.report("export_samples", exports.sample_records(lines, seed))
     return exports.preview_records(lines)
 
 
 def profile_exports(warehouse: Warehouse, folder: str, framing: Framing = USUAL_FRAMING) -> dict[str, DataFrame]:
     """Store and return the profile of each accepted export: its 'columns', 'modes' and 'statistics'."""
-    lines = _accepted_lines(warehouse, folder, framing)
+    lines = _accepted(warehouse, _bound_lines(warehouse.spark, folder, framing))
     modes = warehouse.report("export_modes", exports.export_modes(lines))
     statistics = describe_columns(lines, ["amount", "transaction_date"], per=["export_id"])
     return {
@@ -80,8 +80,13 @@ def profile_exports(warehouse: Warehouse, folder: str, framing: Framing = USUAL_
     }
 
 
-def _accepted_lines(warehouse: Warehouse, folder: str, framing: Framing) -> DataFrame:
-    lines = materialize(exports.bind_fields(read_bank_csv(warehouse.spark, folder, framing)))
+def _bound_lines(spark: SparkSession, folder: str, framing: Framing) -> DataFrame:
+    return exports.bind_fields(read_bank_csv(spark, folder, framing))
+
+
+def _accepted(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Read the files once, report the rejected ones, and return the lines of the others."""
+    lines = materialize(lines)
     rejected = warehouse.report("rejected_exports", exports.rejected_exports(exports.extract_manifest(lines)))
     return exports.without_files(lines, rejected)
 

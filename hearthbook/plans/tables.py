@@ -1,7 +1,5 @@
 """The standing tables of a warehouse, by layer."""
 
-from pyspark.sql.types import ArrayType
-
 from hearthbook import schemas
 from hearthbook.operators.exports import HEADERS
 from hearthbook.operators.overlap import STITCHED
@@ -15,7 +13,7 @@ EXPORT_LINES = TableSpec(
     "staging.export_lines",
     layout(
         _EXPORT,
-        header=ArrayType(TEXT),
+        has_date_column=BOOLEAN,
         record_count=BIGINT,
         record_no=BIGINT,
         **dict.fromkeys(HEADERS, TEXT),

@@ -30,7 +30,7 @@ from hearthbook.storage import Location
 Rows = DataFrame | Callable[[], DataFrame]
 
 _DEFINITIONS = "_definition-*.json"
-_NAME = re.compile(r"[\w-]+")
+_LABEL = re.compile(r"[\w-]+")
 
 
 @dataclass(frozen=True)
@@ -57,10 +57,13 @@ class WriteSeries:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
+        self._writes: list[Write] = []
 
     def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        return [self._describe(marker.removesuffix("/_SUCCESS")) for marker in self.location.find("*.*.*.*/_SUCCESS")]
+        """The finished writes, oldest first. They are listed once; later calls only look for newer ones."""
+        while newer := self._finished(f"{self._writes[-1].version + 1:08d}" if self._writes else "*"):
+            self._writes += newer
+        return list(self._writes)
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
@@ -81,7 +84,7 @@ class WriteSeries:
 
     def add(self, save: Callable[[str], None], label: str = "", mode: str = "append") -> Write:
         """Have ``save`` write a new folder, unless a write with this label has finished already."""
-        if label and not _NAME.fullmatch(label):
+        if label and not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, _ and -, not {label!r}")
         writes = self.writes()
         for write in writes:
@@ -94,6 +97,10 @@ class WriteSeries:
             raise RuntimeError("the output committer must be configured to write _SUCCESS markers")
         return self._describe(name)
 
+    def _finished(self, version_pattern: str) -> list[Write]:
+        markers = self.location.find(f"{version_pattern}.*.*.*/_SUCCESS")
+        return [self._describe(marker.removesuffix("/_SUCCESS")) for marker in markers]
+
     def _describe(self, name: str) -> Write:
         version, mode, label, _ = name.split(".")
         return Write(int(version), mode, label, f"{self.location.uri}/{name}")
@@ -108,9 +115,10 @@ class Table(WriteSeries):
         self._greatest: dict[str, tuple[list[str], int]] = {}
         if definitions := self.location.find(_DEFINITIONS):
             stored = json.loads(self.location.read_text(definitions[-1]))
-            self.schema, self._opening = StructType.fromJson(stored["schema"]), stored["opening"]
+            self.schema, self.opening = StructType.fromJson(stored["schema"]), stored["opening"]
         else:
-            self._opening = opening and Location(spark, opening).uri
+            self.schema, self.opening = schema, opening
+            self.read()  # A wrong opening path must fail before it is recorded.
             self._define(schema)
         self._publish()
 
@@ -142,6 +150,10 @@ class Table(WriteSeries):
         """Replace the content by a function of it."""
         return self.replace(lambda: change(self.read()), label)
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, which is quicker to read than many small appends."""
+        self.replace(self.read())
+
     def add_columns(self, **columns: DataType) -> None:
         """Add the columns that the table lacks. They are null in the rows it already holds."""
         if new := {name: data_type for name, data_type in columns.items() if name not in self.schema.names}:
@@ -149,7 +161,7 @@ class Table(WriteSeries):
 
     def live_paths(self, before: str | None = None) -> list[str]:
         """The folders that make up the table. All others are earlier states or failed writes."""
-        paths = [self._opening] if self._opening else []
+        paths = [self.opening] if self.opening else []
         for write in self.writes():
             if write.label == before:
                 break
@@ -158,14 +170,14 @@ class Table(WriteSeries):
 
     def _define(self, schema: StructType) -> None:
         number = len(self.location.find(_DEFINITIONS)) + 1
-        definition = {"schema": schema.jsonValue(), "opening": self._opening}
+        definition = {"schema": schema.jsonValue(), "opening": self.opening}
         self.location.write_text(f"_definition-{number:04d}.json", json.dumps(definition))
         self.schema = schema
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return add_default_columns(self.spark.range(0).where("false"), self.schema)
-        if paths[0] == self._opening and paths[1:]:
+        if paths[0] == self.opening and paths[1:]:
             # The opening data may be partitioned, and one scan cannot mix folder layouts.
             return self._scan(paths[:1]).union(self._scan(paths[1:]))
         return select_columns(self.spark.read.schema(self.schema).parquet(*paths), self.schema.names)
@@ -229,13 +241,17 @@ class Warehouse:
         A new table starts out with the rows of the Parquet data at ``opening``. That data is read in
         place and never changed, so appending to a huge ledger does not begin by copying it.
         """
+        opening = opening and Location(self.spark, opening).uri
         if spec.name not in self._tables:
             view = f"{self.catalog_prefix}_{spec.name}" if self.catalog_prefix else None
             if view:
                 namespace = self.path(spec.name.partition(".")[0]).replace("'", r"\'")
                 self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {view.partition('.')[0]} LOCATION '{namespace}'")
             self._tables[spec.name] = Table(self.spark, self.path(spec.name), spec.schema, opening, view)
-        return self._tables[spec.name]
+        table = self._tables[spec.name]
+        if opening and opening != table.opening:
+            raise ValueError(f"{spec.name} exists already and did not start from {opening}")
+        return table
 
     def read(self, name: str) -> DataFrame:
         """The rows of any existing table, report or snapshot, by its dotted name."""

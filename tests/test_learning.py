@@ -149,8 +149,8 @@ def test_links_recover_which_bank_row_each_edited_row_was_made_from(frame, ledge
 
     linked = links.dropna(subset="ledger_row_id")
     right = (linked.ledger_row_id == linked.history_serial_id).sum()
-    assert right / len(linked) > 0.95
-    assert right / len(originals) > 0.85
+    assert right / len(linked) > 0.97
+    assert right / len(originals) > 0.9
     assert linked.ledger_row_id.is_unique
 
 

@@ -4,7 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from hearthbook import scratch
@@ -62,6 +62,25 @@ def test_opening_data_is_read_in_place_and_never_changed(spark, warehouse, tmp_p
     assert sorted(opening.rglob("*")) == files
 
 
+def test_opening_data_must_exist_and_cannot_be_swapped_later(spark, warehouse, tmp_path):
+    with pytest.raises(AnalysisException):
+        warehouse.table(NOTES, opening=str(tmp_path / "mistyped"))
+    warehouse.table(NOTES).append(spark.range(1))
+    with pytest.raises(ValueError, match="exists already"):
+        warehouse.table(NOTES, opening=str(tmp_path))
+
+
+def test_compaction_keeps_rows_labels_and_the_last_id(spark, warehouse):
+    table = warehouse.table(NOTES)
+    for start in (10, 0):
+        table.append(spark.range(start, start + 2), table.next_label("load"))
+        assert table.last_id("id") == 11
+    before = table.read()
+    Warehouse(spark, warehouse.root).table(NOTES).compact()
+    assert_same_rows(table.read(), before)
+    assert (len(table.live_paths()), table.next_label("load"), table.last_id("id")) == (1, "load-3", 11)
+
+
 def test_a_published_table_follows_its_writes_and_new_columns_in_sql(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path / "our books"), catalog_prefix="published").table(NOTES)
     assert spark.table("published_mart.notes").isEmpty()
