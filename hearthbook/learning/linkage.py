@@ -9,22 +9,23 @@ exceeds its count at the long ones gives the probability that such a pair is rea
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthbook.functions.money import total
+from hearthbook.functions.money import CREDIT, DEBIT, total
 from hearthbook.functions.text import keywords
 from hearthbook.learning.clues import clue
 from hearthbook.operators.frames import stack
 from hearthbook.operators.history import with_typed_dates
 from hearthbook.operators.joins import lookup, missing_from
 from hearthbook.operators.names import account_links
-from hearthbook.operators.numbering import number_within
+from hearthbook.operators.numbering import id_block, number_within, with_position
 from hearthbook.operators.overlap import overlap_windows
 from hearthbook.operators.sampling import top_per_group
 from hearthbook.schemas import HISTORY, HOUSEHOLD, MATCH_KEY, MONEY_TOTAL
 from hearthbook.scratch import checkpoint, materialize
 
 MAX_SHIFT_DAYS = 7
-SEARCH_DAYS = 21
+SEARCH_DAYS = 14
 
+_PAIR = ["history_id", "ledger_id"]
 _LIKENESS = ["amounts", "texts", "accounts"]
 
 
@@ -35,22 +36,18 @@ def link_leftovers(history: DataFrame, ledger: DataFrame, min_probability: float
     """
     history = with_typed_dates(history)
     periods = materialize(overlap_windows(history, ledger).select(*HOUSEHOLD, "window_start", "window_end"))
-    is_part = F.col("itemized") & F.isnotnull("original_description")
-    entry_id = F.when(is_part, _digest("household_id", "transaction_date", "original_description"))
-    leftovers = materialize(
-        _leftovers(history, ledger, periods).distinct().withColumn("id", entry_id.otherwise(_digest(*HISTORY.names)))
-    )
+    leftovers = materialize(_leftovers(history, ledger, periods).distinct().withColumn("entry", _entry()))
     described = ["transaction_type", "account_name", "original_description", "description", "merchant"]
-    entries = leftovers.groupBy("id", *HOUSEHOLD, "transaction_date").agg(
+    entries = leftovers.groupBy("entry", *HOUSEHOLD, "transaction_date").agg(
         total("amount").alias("amount"), *[F.min(name).alias(name) for name in described]
     )
-    bank_rows = _leftovers(ledger, history, periods).withColumn("id", F.col("row_id").cast("string"))
-    records = materialize(stack(_records(entries, is_history=True), _records(bank_rows, is_history=False)))
+    records = _records(stack(entries, _leftovers(ledger, history, periods)))
 
     compared = materialize(_compare(_candidates(records), records, account_links(history, ledger)))
     scored = lookup(compared, materialize(_probabilities(compared)), [*_LIKENESS, "distance"])
     links = _one_to_one(scored.where(F.col("probability") >= min_probability))
-    return lookup(leftovers, links.withColumnRenamed("history_id", "id"), ["id"], "left").select(
+    links = links.join(records.selectExpr("id AS history_id", "entry"), "history_id")
+    return lookup(leftovers, links, ["entry"], "left").select(
         *HOUSEHOLD,
         F.col("row_id").alias("history_row_id"),
         F.col("serial_id").alias("history_serial_id"),
@@ -58,17 +55,13 @@ def link_leftovers(history: DataFrame, ledger: DataFrame, min_probability: float
         F.col("amount").alias("history_amount"),
         F.col("account_name").alias("history_account"),
         F.coalesce("original_description", "description").alias("history_description"),
-        F.col("ledger_id").cast("bigint").alias("ledger_row_id"),
+        "ledger_row_id",
         "day_gap",
         "amount_change",
         F.col("probability").alias("match_probability"),
     )
 
 
-def _digest(*names: str) -> Column:
-    return F.sha1(F.to_json(F.struct(*names)))
-
-
 def _leftovers(rows: DataFrame, other_side: DataFrame, periods: DataFrame) -> DataFrame:
     near = F.col("transaction_date").between(
         F.date_sub("window_start", MAX_SHIFT_DAYS), F.date_add("window_end", MAX_SHIFT_DAYS)
@@ -76,49 +69,72 @@ def _leftovers(rows: DataFrame, other_side: DataFrame, periods: DataFrame) -> Da
     return missing_from(lookup(rows, periods, HOUSEHOLD).where(near), other_side, MATCH_KEY).select(*rows.columns)
 
 
-def _records(rows: DataFrame, is_history: bool) -> DataFrame:
-    return rows.select(
-        F.lit(is_history).alias("is_history"),
-        "id",
+def _entry() -> Column:
+    """A digest that the itemized parts of one charge share, and that any other distinct row has to itself."""
+    charge = F.to_json(F.struct("household_id", "transaction_date", "original_description"))
+    is_part = F.col("itemized") & F.isnotnull("original_description")
+    return F.sha1(F.when(is_part, charge).otherwise(F.to_json(F.struct(*HISTORY.names))))
+
+
+def _records(rows: DataFrame) -> DataFrame:
+    """History entries and bank rows under one ``id``, with their texts reduced to codes."""
+    words = keywords(F.concat_ws(" ", "original_description", "description", "merchant"))
+    text, direction = F.lower("original_description"), F.trim(F.lower("transaction_type"))
+    records = rows.select(
+        F.isnotnull("entry").alias("is_history"),
+        "entry",
+        "row_id",
         *HOUSEHOLD,
-        F.unix_date("transaction_date").alias("day"),
-        F.abs("amount").cast(MONEY_TOTAL).alias("amount"),
-        "transaction_type",
         "account_name",
-        F.lower("original_description").alias("text"),
-        keywords(F.concat_ws(" ", "original_description", "description", "merchant")).alias("words"),
+        F.unix_date("transaction_date").alias("day"),
+        F.abs("amount").alias("amount"),
+        F.when(direction.isin(CREDIT, DEBIT), direction == CREDIT).alias("is_credit"),
+        F.when(text.isNotNull(), clue("text", text)).alias("text"),
+        F.transform(words, lambda word: clue("word", word)).alias("words"),
+    )
+    return with_position(records).withColumnRenamed("position", "id")
+
+
+def _queues(records: DataFrame) -> DataFrame:
+    """Each record's ``place`` among those of its side and day that share a trait: the amount, the text or a word.
+
+    Traits that only one side of a household has are dropped. ``uses`` tells how common the others are.
+    """
+    whole = F.array_compact(F.array(F.when(F.isnotnull("amount"), clue("amount", "amount")), "text"))
+    tagged = records.withColumn("trait", F.explode(F.concat(whole, "words"))).select(
+        "is_history", "id", *HOUSEHOLD, "day", "trait", F.array_contains("words", F.col("trait")).alias("is_word")
     )
+    trait = [*HOUSEHOLD, "trait"]
+    counts = tagged.groupBy(*trait).agg(F.count("*").alias("uses"), F.count_if("is_history").alias("in_history"))
+    shared = lookup(tagged, counts.where("in_history BETWEEN 1 AND uses - 1").drop("in_history").hint("merge"), trait)
+    return checkpoint(number_within(checkpoint(shared), [*trait, "is_history", "day"], id_block("id"), "id"))
 
 
 def _candidates(records: DataFrame) -> DataFrame:
-    """Pairs within ``SEARCH_DAYS`` that share a trait: their amount, their text or a word.
+    """Pairs within ``SEARCH_DAYS`` that share their amount, their text, or the rarest word of either.
 
-    The rows of one side, day and trait form a queue. Each row meets the row at its own place in every
-    nearby queue of the other side, counting on from the start if that queue is shorter. So no row goes
-    without a partner from any such queue, and a crowd of like rows still does not produce all pairs.
+    If all words of one record occur in another, so does its rarest, and common words need not be tried.
+    A record meets the one at its own place in every nearby queue of the other side, counting on from
+    the start if that queue is shorter. So no record goes without a partner from any such queue, and a
+    crowd of like rows still does not produce all pairs.
     """
-    whole = [F.when(F.isnotnull(name), clue(name, name)) for name in ("amount", "text")]
-    traits = F.concat(F.array_compact(F.array(*whole)), F.transform("words", lambda word: clue("word", word)))
-    tagged = records.select("is_history", "id", *HOUSEHOLD, "day", F.explode(traits).alias("trait"))
+    queued = _queues(records)
     alike = [*HOUSEHOLD, "trait", "is_history"]
-    queued = checkpoint(number_within(tagged, [*alike, "day"], F.pmod(F.xxhash64("id"), 2**16), "id"))
-
     period = F.floor(F.col("day") / SEARCH_DAYS)
-    queues = queued.where("place = 1").select(*alike, period.alias("period"), "day", "group_rows")
-    seekers = queued.withColumn("is_history", ~F.col("is_history")).select(
+    heads = queued.where("place = 1").select(*alike, period.alias("period"), "day", "group_rows")
+    telling = stack(queued.where("NOT is_word"), top_per_group(queued.where("is_word"), ["id"], ["uses", "trait"], 1))
+    seekers = telling.withColumn("is_history", ~F.col("is_history")).select(
         *alike,
         F.explode(F.sequence(period - 1, period + 1)).alias("period"),
         F.struct("id", "day", "place").alias("seeker"),
     )
     visits = (
-        lookup(seekers, queues.hint("merge"), [*alike, "period"])
+        lookup(seekers, heads.hint("merge"), [*alike, "period"])
         .where(F.abs(F.col("day") - F.col("seeker.day")) <= SEARCH_DAYS)
-        .select(*alike, "day", (F.pmod(F.col("seeker.place") - 1, "group_rows") + 1).alias("place"), "seeker")
+        .select(*alike, "day", (F.pmod(F.col("seeker.place") - 1, "group_rows") + 1).alias("place"), "seeker.id")
     )
-    met = lookup(visits, queued.hint("merge"), [*alike, "day", "place"])
-    return met.selectExpr(
-        "if(is_history, id, seeker.id) AS history_id", "if(is_history, seeker.id, id) AS ledger_id"
-    ).distinct()
+    met = lookup(visits, queued.withColumnRenamed("id", "found").hint("merge"), [*alike, "day", "place"])
+    return met.selectExpr("if(is_history, found, id)", "if(is_history, id, found)").toDF(*_PAIR).distinct()
 
 
 def _compare(pairs: DataFrame, records: DataFrame, known_accounts: DataFrame) -> DataFrame:
@@ -127,40 +143,37 @@ def _compare(pairs: DataFrame, records: DataFrame, known_accounts: DataFrame) ->
     Pairs of opposite directions are dropped. The two sides of a transfer are close in time and equal
     in amount without being one transaction, and the calendar cannot teach that.
     """
-    ours = records.where("is_history").selectExpr("id AS history_id", "account_name AS one", "struct(*) AS h")
-    banks = records.where("NOT is_history").selectExpr("id AS ledger_id", "account_name AS other", "struct(*) AS l")
-    pairs = lookup(
-        pairs.join(ours, "history_id").join(banks, "ledger_id").select("*", "h.household_id"),
-        known_accounts.withColumn("is_alias", F.lit(True)),
-        [*HOUSEHOLD, "one", "other"],
-        "left",
-    )
-    change = F.col("l.amount") - F.col("h.amount")
-    common_words = F.size(F.array_intersect("h.words", "l.words"))
-    fewer_words = F.least(F.size("h.words"), F.size("l.words"))
-    day_gap = F.col("l.day") - F.col("h.day")
-    opposite = F.lower("h.transaction_type") != F.lower("l.transaction_type")
-    return pairs.where(~opposite.eqNullSafe(True)).select(
-        "history_id",
-        "ledger_id",
-        day_gap.alias("day_gap"),
-        F.abs(day_gap).alias("distance"),
-        change.cast(MONEY_TOTAL).alias("amount_change"),
+    fields = "struct(row_id, day, amount, is_credit, text, words)"
+    ours = records.where("is_history").selectExpr("id AS history_id", *HOUSEHOLD, "account_name AS one", f"{fields} h")
+    banks = records.where("NOT is_history").selectExpr("id AS ledger_id", "account_name AS other", f"{fields} l")
+    pairs = lookup(lookup(pairs, ours, ["history_id"]), banks, ["ledger_id"])
+    pairs = pairs.where("(h.is_credit != l.is_credit) IS NOT TRUE")
+    aliases = materialize(known_accounts).withColumn("is_alias", F.lit(True))
+
+    change, day_gap = F.col("l.amount") - F.col("h.amount"), F.col("l.day") - F.col("h.day")
+    amounts = (
         F.when(change.isNull(), "unknown")
         .when(change == 0, "equal")
         .when(F.abs(change) * 4 <= F.col("l.amount"), "close")
-        .otherwise("different")
-        .alias("amounts"),
+    )
+    common_words = F.size(F.array_intersect("h.words", "l.words"))
+    fewer_words = F.least(F.size("h.words"), F.size("l.words"))
+    texts = (
         F.when(F.col("h.text") == F.col("l.text"), "equal")
         .when(fewer_words == 0, "unknown")
         .when(common_words == fewer_words, "contained")
         .when(common_words >= 2, "close")
-        .otherwise("different")
-        .alias("texts"),
-        F.when(F.isnull("one") | F.isnull("other"), "unknown")
-        .when((F.col("one") == F.col("other")) | F.col("is_alias"), "equal")
-        .otherwise("different")
-        .alias("accounts"),
+    )
+    same_account = (F.col("one") == F.col("other")) | F.col("is_alias")
+    accounts = F.when(F.isnull("one") | F.isnull("other"), "unknown").when(same_account, "equal")
+    grades = zip(_LIKENESS, (amounts, texts, accounts), strict=True)
+    return lookup(pairs, aliases, [*HOUSEHOLD, "one", "other"], "left").select(
+        *_PAIR,
+        F.col("l.row_id").alias("ledger_row_id"),
+        day_gap.alias("day_gap"),
+        F.abs(day_gap).alias("distance"),
+        change.cast(MONEY_TOTAL).alias("amount_change"),
+        *[grade.otherwise("different").alias(name) for name, grade in grades],
     )
 
 
@@ -179,13 +192,13 @@ def _probabilities(compared: DataFrame) -> DataFrame:
 
 
 def _one_to_one(pairs: DataFrame) -> DataFrame:
-    """Take the pairs that are the best of both their rows, and repeat with the rows still free."""
-    worded_apart, lot = F.col("texts") == "different", F.xxhash64("history_id", "ledger_id")
-    order = [worded_apart, F.desc("probability"), "distance", F.abs("amount_change"), lot]
+    """Take the pairs that are the best of both their records, and repeat with the records still free."""
+    worded_apart = F.col("texts") == "different"
+    order = [worded_apart, F.desc("probability"), "distance", F.abs("amount_change"), F.xxhash64(*_PAIR)]
     taken = []
     while not taken or not pairs.isEmpty():
-        for_history, for_ledger = (top_per_group(pairs, [side], order, 1) for side in ("history_id", "ledger_id"))
-        best = checkpoint(for_history.join(for_ledger, ["history_id", "ledger_id"], "left_semi"))
+        for_history, for_ledger = (top_per_group(pairs, [side], order, 1) for side in _PAIR)
+        best = checkpoint(for_history.join(for_ledger, _PAIR, "left_semi"))
         taken.append(best)
         pairs = checkpoint(pairs.join(best, "history_id", "left_anti").join(best, "ledger_id", "left_anti"))
     return stack(*taken)
