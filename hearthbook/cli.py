@@ -1,25 +1,23 @@
-"""The command line: run a flow against a lasting warehouse, or a query against a folder of tables."""
+"""The command line: run a job against a lasting warehouse, or a query against a folder of tables."""
 
-import argparse
 import datetime
+import logging
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from hearthbook.plans import bank_flow, history_flow, sheet_flow, tables, updates
+from hearthbook import commands
 from hearthbook.queries.catalog import all_queries
 from hearthbook.session import build_session
-from hearthbook.sources.bank_csv import USUAL_FRAMING, Framing
-from hearthbook.sources.spreadsheets import read_sheet_export
-from hearthbook.sources.warehouse import Warehouse
-from hearthbook.streaming.exports import intake_summary, watch_exports
-
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
+from hearthbook.sources.bank_csv import USUAL_FRAMING
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and store its result or show the first rows of it."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("hearthbook").setLevel(logging.INFO)
     result = options.command(SparkSession.getActiveSession() or build_session(), options)
     if options.output:
         result.write.parquet(options.output)
@@ -27,106 +25,81 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run a named query over a folder of input tables."""
-    return all_queries()[options.name](spark, options.data)
-
-
-def _init(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Start a warehouse from a taxonomy file and, if there are any, an existing ledger and its totals."""
-    warehouse = _warehouse(spark, options)
-    warehouse.table(tables.LEDGER, opening=options.ledger)
-    warehouse.table(tables.STATS, opening=options.stats)
-    return updates.load_taxonomy(warehouse, options.taxonomy)
-
-
-def _profile_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Profile the bank exports of a folder without loading them."""
-    return bank_flow.profile_exports(_warehouse(spark, options), options.folder, _framing(options))["columns"]
-
-
-def _archive_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Copy sound bank exports into an archive, named by their dates."""
-    return bank_flow.archive_exports(_warehouse(spark, options), options.folder, options.archive, _framing(options))
-
-
-def _load_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Take the new bank exports of a folder into the ledger."""
-    return bank_flow.load_bank_exports(_warehouse(spark, options), options.folder, _framing(options))
-
-
-def _watch_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Stage bank exports as they arrive in a folder."""
-    warehouse = _warehouse(spark, options)
-    watch_exports(warehouse, options.folder, _framing(options), interval=options.interval).awaitTermination()
-    return intake_summary(warehouse).read()
-
-
-def _load_sheets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Take the new spreadsheet downloads of a folder into the ledger, and refresh the stored totals."""
-    warehouse = _warehouse(spark, options)
-    owners, aliases = (spark.read.parquet(path) if path else {} for path in (options.owners, options.aliases))
-    sheets, taxonomy = read_sheet_export(spark, options.folder), warehouse.table(tables.TAXONOMY).read()
-    return sheet_flow.run_sheet_flow(warehouse, sheets, owners, taxonomy, aliases, options.loan_account, options.as_of)
-
-
-def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Load staged rows, promote history and merge the period they share."""
-    staged, history = spark.read.parquet(options.staged), spark.read.parquet(options.history)
-    return history_flow.run_layered_flow(_warehouse(spark, options), staged, history, options.run_id)
-
-
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.catalog_prefix)
-
-
-def _framing(options: argparse.Namespace) -> Framing:
-    return Framing(options.title_lines, options.footer_lines)
-
-
-def _parser() -> argparse.ArgumentParser:
-    stored = argparse.ArgumentParser(add_help=False)
-    stored.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-    stored.add_argument("--catalog-prefix", help="also publish the tables as views in schemas with this prefix")
-
-    exports = argparse.ArgumentParser(add_help=False, parents=[stored])
-    exports.add_argument("folder", help="folder of bank CSV exports")
-    exports.add_argument("--title-lines", type=int, default=USUAL_FRAMING.skip_head, help="lines before the header")
-    exports.add_argument("--footer-lines", type=int, default=USUAL_FRAMING.skip_foot, help="lines after the records")
-
-    parser = argparse.ArgumentParser(prog="hearthbook", description="Household transaction ledgers on Apache Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(name: str, command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=parents)
-        subparser.add_argument("--output", help="new folder for the whole result, as Parquet")
+def _argument(name: str, help_text: str, **settings) -> ArgumentParser:
+    """One argument, in a form that several commands can share."""
+    holder = ArgumentParser(add_help=False)
+    holder.add_argument(name, help=help_text, **settings)
+    return holder
+
+
+def _arguments() -> dict[Callable, list[ArgumentParser]]:
+    """The arguments of each command that works on a warehouse."""
+    exports = [
+        _argument("folder", "folder of bank CSV exports"),
+        _argument("--title-lines", "lines before the header", type=int, default=USUAL_FRAMING.skip_head),
+        _argument("--footer-lines", "lines after the records", type=int, default=USUAL_FRAMING.skip_foot),
+    ]
+    sheets = [
+        _argument("folder", "folder with one CSV file per sheet"),
+        _argument("--owners", "Parquet table of account owners"),
+    ]
+    loan = [
+        _argument("--loan-account", "exact name of the account whose credits are transfers", required=True),
+        _argument("--as-of", "date for corrected rows; today by default", type=datetime.date.fromisoformat),
+    ]
+    aliases = _argument("--aliases", "Parquet table of renamed labels")
+    staged = _argument("--staged", "Parquet table of staged bank rows", required=True)
+    target = _argument("--to", "new folder for the CSV files", required=True)
+    return {
+        commands.init: [
+            _argument("--taxonomy", "CSV file with the header subcategory,category", required=True),
+            _argument("--ledger", "Parquet ledger to start from; it is read in place"),
+            _argument("--stats", "Parquet table of stored totals to start from"),
+        ],
+        commands.profile_exports: exports,
+        commands.archive_exports: [*exports, _argument("--archive", "archive folder", required=True)],
+        commands.load_exports: exports,
+        commands.watch_exports: [*exports, _argument("--interval", "keep looking this often, such as '5 minutes'")],
+        commands.load_staged: [
+            staged,
+            _argument("--policy", "how to treat known transactions", choices=commands.LOAD_POLICIES, default="new"),
+        ],
+        commands.load_sheets: [*sheets, *loan, aliases],
+        commands.review_sheets: [*sheets, target],
+        commands.load_review: [_argument("folder", "edited review file, or a folder of them"), aliases],
+        commands.reconcile: [
+            staged,
+            _argument("--history", "Parquet table of hand-edited history", required=True),
+            _argument("--run-id", "name of this run; give it again to resume", required=True),
+        ],
+        commands.correct_loans: loan,
+        commands.apply_rules: [_argument("--rules", "Parquet table of rules", required=True)],
+        commands.refresh_stats: [],
+        commands.export_ledger: [target],
+        commands.report: [_argument("name", "which report", choices=commands.LEDGER_REPORTS)],
+        commands.show: [
+            _argument("table", "a name such as mart.transactions"),
+            _argument("--where", "SQL condition on the rows", default="true"),
+        ],
+    }
+
+
+def _parser() -> ArgumentParser:
+    in_warehouse = [
+        _argument("--warehouse", "root folder of the stored tables", required=True),
+        _argument("--catalog-prefix", "also publish the tables as views in schemas with this prefix"),
+    ]
+    arguments = {command: [*own, *in_warehouse] for command, own in _arguments().items()}
+    arguments[commands.query] = [
+        _argument("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="NAME"),
+        _argument("--data", "folder of input tables", required=True),
+    ]
+    output = _argument("--output", "new folder for the whole result, as Parquet")
+
+    parser = ArgumentParser(prog="hearthbook", description="Household transaction ledgers on Apache Spark.")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command, own in arguments.items():
+        name, summary = command.__name__.replace("_", "-"), command.__doc__
+        subparser = subparsers.add_parser(name, help=summary, description=summary, parents=[*own, output])
         subparser.set_defaults(command=command)
-        return subparser
-
-    query = add("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--data", required=True, help="folder of input tables")
-
-    init = add("init", _init, stored)
-    init.add_argument("--taxonomy", required=True, help="CSV file with the header subcategory,category")
-    init.add_argument("--ledger", help="Parquet ledger to start from; it is read in place")
-    init.add_argument("--stats", help="Parquet table of stored totals to start from")
-
-    add("profile-exports", _profile_exports, exports)
-    add("archive-exports", _archive_exports, exports).add_argument("--archive", required=True, help="archive folder")
-    add("load-exports", _load_exports, exports)
-    watch = add("watch-exports", _watch_exports, exports)
-    watch.add_argument("--interval", help="keep running and look again this often, such as '5 minutes'")
-
-    sheets = add("load-sheets", _load_sheets, stored)
-    sheets.add_argument("folder", help="folder with one CSV file per sheet")
-    sheets.add_argument("--loan-account", required=True, help="exact name of the account whose credits are transfers")
-    sheets.add_argument("--owners", help="Parquet table of account owners")
-    sheets.add_argument("--aliases", help="Parquet table of renamed labels")
-    sheets.add_argument("--as-of", type=datetime.date.fromisoformat, help="date for corrected rows; today by default")
-
-    reconcile = add("reconcile", _reconcile, stored)
-    reconcile.add_argument("--staged", required=True, help="Parquet table of staged bank rows")
-    reconcile.add_argument("--history", required=True, help="Parquet table of hand-edited history")
-    reconcile.add_argument("--run-id", required=True, help="name of this run; give it again to resume")
     return parser

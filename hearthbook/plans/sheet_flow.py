@@ -11,7 +11,7 @@ from hearthbook.operators.quality import row_count
 from hearthbook.operators.sheets import Owners, normalize_sheet, rejected_sheets, to_review_buffer
 from hearthbook.plans import loads, tables, updates
 from hearthbook.schemas import SHEET
-from hearthbook.sources.spreadsheets import read_review_csv, write_review_csv
+from hearthbook.sources.spreadsheets import has_rows, read_review_csv, read_sheet_export, write_review_csv
 from hearthbook.sources.warehouse import Warehouse
 
 REVIEW_FILES = "review"
@@ -24,12 +24,30 @@ def export_for_review(warehouse: Warehouse, sheets: DataFrame, owners: Owners) -
     """
     if require_columns(sheets, SHEET.names).isEmpty():
         return normalize_sheet(sheets, owners)
-    normalized = normalize_sheet(sheets, owners, warehouse.report("rejected_sheets", rejected_sheets(sheets)))
-    files = warehouse.files(REVIEW_FILES)
-    files.add(lambda path: write_review_csv(normalized, path), files.next_label("sheets"))
+    normalized = _normalize_and_report(warehouse, sheets, owners)
+    _queue_for_loading(warehouse, normalized)
     return normalized
 
 
+def export_downloads(warehouse: Warehouse, folder: str, owners: Owners, path: str) -> DataFrame:
+    """Normalise a folder of sheet downloads into review files at ``path``, to be edited before they are loaded.
+
+    Downloads without a single line give no output, whereas a lone header gives a header.
+    """
+    sheets = read_sheet_export(warehouse.spark, folder)
+    if not has_rows(warehouse.spark, folder):
+        return normalize_sheet(sheets, owners)
+    normalized = _normalize_and_report(warehouse, sheets, owners)
+    write_review_csv(normalized, path)
+    return normalized
+
+
+def load_edited_files(warehouse: Warehouse, path: str, taxonomy: DataFrame, aliases: Aliases) -> None:
+    """Append review files that were edited by hand. Sheets that are already in the ledger are passed over."""
+    _queue_for_loading(warehouse, read_review_csv(warehouse.spark, path, line_ending=None))
+    load_review_files(warehouse, taxonomy, aliases)
+
+
 def load_review_files(warehouse: Warehouse, taxonomy: DataFrame, aliases: Aliases) -> None:
     """Append every set of review files to the ledger that is not yet recorded as loaded."""
     files, log = warehouse.files(REVIEW_FILES), warehouse.table(tables.LOADED_SHEETS)
@@ -59,5 +77,14 @@ def run_sheet_flow(
     return updates.refresh_stats(warehouse, taxonomy)
 
 
+def _normalize_and_report(warehouse: Warehouse, sheets: DataFrame, owners: Owners) -> DataFrame:
+    return normalize_sheet(sheets, owners, warehouse.report("rejected_sheets", rejected_sheets(sheets)))
+
+
+def _queue_for_loading(warehouse: Warehouse, normalized: DataFrame) -> None:
+    files = warehouse.files(REVIEW_FILES)
+    files.add(lambda path: write_review_csv(normalized, path), files.next_label("sheets"))
+
+
 def _not_loaded(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return missing_from(rows, warehouse.table(tables.LOADED_SHEETS).read(), ["sheet_id"])

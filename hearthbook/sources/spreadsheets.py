@@ -128,11 +128,17 @@ def read_ledger_csv(spark: SparkSession, path: str, line_ending: str | None = "\
     return read_csv(spark, path, LEDGER_SHEET, line_ending=line_ending)
 
 
+def has_rows(spark: SparkSession, folder: str) -> bool:
+    """Whether any file below the folder has a line, if only a header."""
+    return not spark.read.text(folder, recursiveFileLookup=True).isEmpty()
+
+
 def read_sheet_export(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sheet rows from a folder with one CSV download per sheet.
 
     Only a file's first eight columns are read. They may come in any order, but a missing one raises
     ``ValueError``. A ``household=<id>`` piece of the path names the household; otherwise it is 0.
+    A sheet's id stands for its household, file name and content, so a changed download is a new sheet.
     Cells may hold line breaks, so a file is read by one task; spreadsheets cap how large it can be.
     """
     cells = layout(**{f"cell_{number}": TEXT for number in range(len(SHEET_HEADERS))})
@@ -145,7 +151,11 @@ def read_sheet_export(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     sheets = materialize(
-        rows.groupBy("path").agg(F.min("position").alias("top"), F.min_by("fields", "position").alias("header"))
+        rows.groupBy("path").agg(
+            F.min("position").alias("top"),
+            F.min_by("fields", "position").alias("header"),
+            F.sum(F.xxhash64(F.to_json("fields")).cast("decimal(20,0)")).alias("content"),
+        )
     )
     missing = F.array_except(F.lit(list(SHEET_HEADERS.values())), "header")
     if faulty := sheets.select("path", missing.alias("missing")).where(F.size("missing") > 0).first():
@@ -155,7 +165,7 @@ def read_sheet_export(spark: SparkSession, folder: str) -> DataFrame:
         lookup(rows, sheets, ["path"])
         .where("position > top")
         .select(
-            F.xxhash64("path").alias("sheet_id"),
+            F.xxhash64(household, F.substring_index("path", "/", -1), "content").alias("sheet_id"),
             (F.col("position") - F.col("top") + 1).alias("row_no"),
             F.zeroifnull(household).alias("household_id"),
             *[field_named(F.lit(header)).alias(name) for name, header in SHEET_HEADERS.items()],

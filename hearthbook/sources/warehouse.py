@@ -12,6 +12,7 @@ readable. Nothing is ever deleted here. Each table expects one writer at a time.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -32,6 +33,8 @@ Rows = DataFrame | Callable[[], DataFrame]
 _DEFINITIONS = "_definition-*.json"
 _LABEL = re.compile(r"[\w-]+")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -89,12 +92,14 @@ class WriteSeries:
         writes = self.writes()
         for write in writes:
             if label and write.label == label:
+                _log.info("skipping %s, which an earlier run wrote", write.path)
                 return write
         version = writes[-1].version + 1 if writes else 1
         name = f"{version:08d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
         save(f"{self.location.uri}/{name}")
         if not self.location.find(f"{name}/_SUCCESS"):
             raise RuntimeError("the output committer must be configured to write _SUCCESS markers")
+        _log.info("wrote %s/%s", self.location.uri, name)
         return self._describe(name)
 
     def _finished(self, version_pattern: str) -> list[Write]:

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from hearthbook.operators.profiling import profile_table
+from hearthbook.operators.profiling import describe_columns, profile_table
 from hearthbook.queries import inspection, sheets
 from hearthbook.queries.shared_sql import PAYEE, iso_date
 from hearthbook.schemas import BIGINT, DATE, MONEY, TEXT, layout
@@ -39,6 +39,10 @@ def test_a_profile_agrees_with_pandas(frame):
     assert not {"tail", "sample"} & profile_table(rows.where("line > 0"), order_by=["line"]).keys()
 
 
+def test_an_empty_table_is_described_with_a_count_of_zero(frame):
+    assert values(describe_columns(frame(layout(amount=MONEY)))) == [("amount", 0, *[None] * 7)]
+
+
 def test_a_spot_check_has_ten_rows_of_each_household_or_all(spark, data_dir):
     drawn, review = values(sheets.review_spot_check(spark, data_dir)), values(REVIEW.read(spark, data_dir))
     assert not Counter(drawn) - Counter(review)

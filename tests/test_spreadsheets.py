@@ -67,6 +67,14 @@ def test_sheet_downloads_bind_by_header_and_need_all_eight_columns(spark, tmp_pa
         spreadsheets.read_sheet_export(spark, str(tmp_path))
 
 
+def test_a_sheet_keeps_its_id_when_moved_but_not_when_changed(spark, tmp_path):
+    for folder, date in (("first", "2024-01-05"), ("moved", "2024-01-05"), ("changed", "2024-02-05")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "sheet.csv").write_text(f"{','.join(spreadsheets.SHEET_HEADERS.values())}\n{date}\n")
+    sheets = spreadsheets.read_sheet_export(spark, str(tmp_path)).groupBy("sheet_id").count()
+    assert_rows(sheets, "count", (1,), (2,))
+
+
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
