@@ -137,7 +137,7 @@ def key_collisions(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     rows = staged.withColumns({"signed_amount": F.col("amount"), "amount": magnitude("amount")})
     wording = ["account_name", "description"]
     booked = ledger.select("row_id", *MATCH_KEY, "account_name", F.col("original_description").alias("description"))
-    blockers = materialize(found_in(booked, rows, MATCH_KEY))
+    blockers = materialize(found_in(since_start_of(rows, booked), rows, MATCH_KEY))
     per_key = blockers.groupBy(*MATCH_KEY).agg(
         F.count("*").alias("blocking_count"), F.min("row_id").alias("blocking_row_id")
     )

@@ -21,7 +21,7 @@ MAX_TILES_PER_SIDE = 65_536
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
-    """Join many ``rows`` to a table with one row per key, letting Spark split a hot key over many tasks.
+    """Join many ``rows`` to a table with one or a few rows per key, letting Spark split a hot key over tasks.
 
     Adaptive execution splits a skewed join partition only if both inputs come straight from a
     shuffle. A side that was just grouped by the join keys does not: the join reuses its

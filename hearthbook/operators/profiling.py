@@ -47,7 +47,7 @@ def describe_columns(rows: DataFrame, columns: Sequence[str] | None = None, per:
     columns = columns or [name for name, kind in types.items() if isinstance(kind, NumericType | DateType)]
     dates = [name for name in columns if isinstance(types[name], DateType)]
     numbers = {name: F.unix_date(quoted(name)) if name in dates else F.col(quoted(name)) for name in columns}
-    numbers = {name: number.cast("double") for name, number in numbers.items()}
+    numbers = {name: F.nanvl(number.cast("double"), F.lit(None)) for name, number in numbers.items()}
 
     def summary(name: str) -> Column:
         return F.struct(

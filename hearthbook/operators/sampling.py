@@ -13,8 +13,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 
-    Spark applies the limit before the shuffle too, so each task sends at most ``count`` rows of a
-    group, however large it is.
+    Spark applies a limit of up to 1,000 before the shuffle too, so each task sends at most ``count``
+    rows of a group, however large it is.
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= count)
