@@ -88,30 +88,12 @@ def read_listed(
     spark: SparkSession, folder: str, files: Sequence[ListedFile], framing: Framing = USUAL_FRAMING
 ) -> DataFrame:
     """The lines of the given exports, which may be empty or of any size."""
-    described = listing(spark, files).withColumns({"digest": F.lit("empty"), "record_count": F.lit(0)})
-    filled = [file.path for file in files if file.size]
-    if not filled:
-        no_text = F.lit(None).cast("string")
-        return _identify(described.withColumns({"header_line": no_text, "line": no_text, "record_no": F.lit(0)}))
-
-    lines = _numbered_lines(spark, folder, filled)
-    digest = F.concat_ws("/", *[F.bit_xor(F.xxhash64(F.lit(seed), "place", "value")) for seed in (1, 2)])
-    digests = lines.groupBy("path").agg(digest.alias("line_digest"))
-    body = (
-        lines.where(F.col("place").between(framing.skip_head + 1, F.col("group_rows") - framing.skip_foot))
-        .select("path", "block", "position", F.regexp_replace("value", r"\r\z", "").alias("line"))
-        .where("line != ''")
-    )
-    body = checkpoint(number_within(body, ["path"], "block", "position"))
-    headers = body.where("place = 1").selectExpr("path", "line AS header_line", "group_rows - 1 AS records")
-    described = materialize(
-        described.join(digests, "path", "left")
-        .join(headers, "path", "left")
-        .withColumn("digest", F.coalesce(F.concat("size", F.lit("/"), "line_digest"), "digest"))
-        .withColumn("record_count", F.zeroifnull("records"))
-    )
-    records = body.where("place > 1").selectExpr("path", "line", "place - 1 AS record_no")
-    return _identify(stack(described.withColumn("record_no", F.lit(0)), lookup(records, described, ["path"])))
+    parts = []
+    if empty := [file for file in files if not file.size]:
+        parts.append(_frame_empty(spark, empty))
+    if filled := [file for file in files if file.size]:
+        parts.append(_frame_in_blocks(spark, folder, filled, framing))
+    return stack(*parts)
 
 
 def write_downloads(downloads: DataFrame, folder: str) -> int:
@@ -153,7 +135,36 @@ def _frame_whole(scan: DataFrame, folder: str, framing: Framing) -> DataFrame:
         .withColumn("body", F.array_remove(F.slice(lines, framing.skip_head + 1, kept), ""))
         .withColumns({"header_line": F.get("body", 0), "record_count": F.greatest(F.size("body") - 1, F.lit(0))})
     )
-    return _identify(files, F.posexplode_outer("body").alias("record_no", "line"))
+    return _as_lines(_with_identity(files).select("*", F.posexplode_outer("body").alias("record_no", "line")))
+
+
+def _frame_empty(spark: SparkSession, files: Sequence[ListedFile]) -> DataFrame:
+    no_text = F.lit(None).cast("string")
+    blanks = {"digest": F.lit("empty"), "header_line": no_text, "line": no_text}
+    zeros = {"record_count": F.lit(0), "record_no": F.lit(0)}
+    return _as_lines(_with_identity(listing(spark, files).withColumns(blanks | zeros)))
+
+
+def _frame_in_blocks(spark: SparkSession, folder: str, files: Sequence[ListedFile], framing: Framing) -> DataFrame:
+    """Number all lines to cut off title and footer, and the rest again to find the header and count records."""
+    lines = _numbered_lines(spark, folder, [file.path for file in files])
+    digest = F.concat_ws("/", *[F.bit_xor(F.xxhash64(F.lit(seed), "place", "value")) for seed in (1, 2)])
+    body = (
+        lines.where(F.col("place").between(framing.skip_head + 1, F.col("group_rows") - framing.skip_foot))
+        .select("path", "block", "position", F.regexp_replace("value", r"\r\z", "").alias("line"))
+        .where("line != ''")
+    )
+    body = checkpoint(number_within(body, ["path"], "block", "position"))
+    headers = body.where("place = 1").selectExpr("path", "line AS header_line", "group_rows - 1 AS record_count")
+    per_file = (
+        listing(spark, files)
+        .join(lines.groupBy("path").agg(digest.alias("digest")), "path", "left")
+        .join(headers, "path", "left")
+        .withColumns({"digest": F.concat_ws("/", "size", "digest"), "record_count": F.zeroifnull("record_count")})
+    )
+    per_file = materialize(_with_identity(per_file))
+    records = body.where("place > 1").selectExpr("path", "line", "place - 1 AS record_no")
+    return _as_lines(stack(per_file, lookup(records, per_file, ["path"])))
 
 
 def _numbered_lines(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
@@ -174,8 +185,8 @@ def _relative(spark: SparkSession, folder: str, uri: Column) -> Column:
     return F.substr(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit(len(base) + 2))
 
 
-def _identify(rows: DataFrame, lines: Column | None = None) -> DataFrame:
-    """Work out each file's identity and header, and only then expand it into ``lines``, if it is not yet."""
+def _with_identity(files: DataFrame) -> DataFrame:
+    """Add what is worked out once per file: whose it is, when it came, and its header's cells."""
 
     def piece(name: str, pattern: str) -> Column:
         return F.regexp_extract("path", f"(?:^|[/_]){name}=({pattern})", 1)
@@ -183,16 +194,23 @@ def _identify(rows: DataFrame, lines: Column | None = None) -> DataFrame:
     stamp = piece("downloaded", r"\d{4}-\d\d-\d\dT\d\d\.\d\d\.\d\d(?:\.\d+)?")
     downloaded = F.regexp_replace(stamp, r"T(\d\d)\.(\d\d)\.", " $1:$2:").try_cast("timestamp_ntz")
     modified = F.convert_timezone(None, F.lit("UTC"), F.timestamp_millis("modified_millis").cast("timestamp_ntz"))
-    identity = {
-        "export_id": F.coalesce(piece("export", r"-?\d+").try_cast("bigint"), F.xxhash64("path", "modified_millis")),
-        "household_id": F.zeroifnull(piece("household", r"-?\d+").try_cast("bigint")),
-        "downloaded_at": F.coalesce(downloaded, modified),
-        "header": split_fields("header_line"),
-    }
-    rows = rows.withColumns(identity)
-    rows = rows if lines is None else rows.select("*", lines)
+    export_id, household_id = (piece(name, r"-?\d+").try_cast("bigint") for name in ("export", "household"))
+    return files.withColumns(
+        {
+            "export_id": F.coalesce(export_id, F.xxhash64("path", "modified_millis")),
+            "household_id": F.zeroifnull(household_id),
+            "downloaded_at": F.coalesce(downloaded, modified),
+            "header": split_fields("header_line"),
+        }
+    )
+
+
+def _as_lines(rows: DataFrame) -> DataFrame:
     return rows.select(
-        *identity,
+        "export_id",
+        "household_id",
+        "downloaded_at",
+        "header",
         "path",
         "digest",
         F.col("record_count").cast("bigint"),
