@@ -34,10 +34,14 @@ class Location:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small UTF-8 file. Readers see all of it or nothing."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file. Readers see all of it or nothing."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._child(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
