@@ -12,9 +12,12 @@ from hearthbook.llm.mixing import Mix, Source, mix_sources
 from hearthbook.llm.near_dedup import near_duplicate_groups
 from hearthbook.llm.packing import pack_documents
 from hearthbook.llm.permutation_index import build_index
+from hearthbook.llm.pii import find_personal_data, fit_tagger_to_corpus
+from hearthbook.llm.pii_patterns import PATTERN_KINDS
 from hearthbook.llm.substring_dedup import remove_repeated_passages
 from hearthbook.llm.token_store import write_token_store
 from hearthbook.llm.tokenizer import default_vocabulary
+from hearthbook.llm.toxicity import fit_toxicity_model, score_toxicity
 from hearthbook.llm.words import words_of
 from hearthbook.scratch import scratch_path
 
@@ -66,6 +69,24 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return maxscore.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, from a model that has not seen a quarter of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, folds=4)
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns find, and a list of everything."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_personal_data(docs, fit_tagger_to_corpus(docs)).select(
+        "doc_id",
+        *[F.size(_spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(_listed(_spans_of(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     docs = read_table(spark, data_dir, "documents")
@@ -86,5 +107,13 @@ def _weights_in_turn(sources: Sequence[Source]) -> list[int]:
     return list(islice(cycle((3, 1, 2)), len(sources)))
 
 
+def _spans_of(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
