@@ -25,8 +25,8 @@ SAMPLE_BYTES = 16 << 20
 
 _SLOT_BITS = 18
 _LONGEST_NGRAM = 4
-_SNIPPET_CHARACTERS = (12, 120)
-_CALIBRATION_SHARE = 0.15
+_SNIPPET_CHARACTERS = (6, 10, 16, 30, 100)
+_CALIBRATE_ON_EVERY = 5
 _TEMPERATURES = np.geomspace(0.02, 20, 121)
 
 Example = tuple[str, int]
@@ -161,14 +161,14 @@ def _split(examples: list[Example]) -> tuple[list[Example], list[Example]]:
     training, calibration, seen = [], [], {}
     for example in examples:
         seen[example[1]] = seen.get(example[1], 0) + 1
-        (training if seen[example[1]] % round(1 / _CALIBRATION_SHARE) else calibration).append(example)
+        (training if seen[example[1]] % _CALIBRATE_ON_EVERY else calibration).append(example)
     return training, calibration
 
 
 def _with_snippets(examples: list[Example], generator: np.random.Generator) -> list[Example]:
     enlarged = []
     for text, label in examples:
-        length = generator.integers(*_SNIPPET_CHARACTERS)
+        length = generator.choice(_SNIPPET_CHARACTERS)
         start = generator.integers(max(len(text) - length, 0) + 1)
         enlarged += [(text, label), (text[start : start + length], label)]
     return enlarged
