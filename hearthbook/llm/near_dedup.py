@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from hearthbook.functions.columns import quoted
 from hearthbook.llm.lsh_forest import Forest
 from hearthbook.llm.shingle_sets import confirm, full_sets, rare_prefixes, shingle_set
-from hearthbook.llm.tasks import Columns, map_batches, stored, text_chunks, utf8
+from hearthbook.llm.tasks import Columns, id_list, map_batches, stored, text_chunks, utf8
 from hearthbook.operators.components import with_group_name
 from hearthbook.operators.joins import found_in, lookup
 
@@ -60,10 +61,11 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicate_groups` keeps, with all columns and each id once."""
-    dropped = stored(near_duplicate_groups(docs, shingle_words, threshold).where("NOT kept").select("doc_id"))
-    has_id = F.col("doc_id").isNotNull()
-    kept = docs.where(has_id).join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return docs.where(~has_id).unionByName(kept)
+    by_id = near_duplicate_groups(docs, shingle_words, threshold).groupBy("doc_id", "kept").count()
+    irregular = stored(by_id.where("doc_id IS NOT NULL AND (NOT kept OR count > 1)"))
+    single = docs.join(id_list(irregular.select("doc_id")), "doc_id", "left_anti")
+    repeated = docs.join(id_list(irregular.where("kept").select("doc_id")), "doc_id", "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id"])).select(*map(quoted, docs.columns))
 
 
 def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int, forest: Forest) -> Iterator[Columns]:
@@ -83,7 +85,7 @@ def _link(signed: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fr
     findings = stored(forest.search(signed, float(threshold)))
     in_crowds = findings.where(F.col("crowded_region").isNotNull()).select("crowded_region", "doc_id")
     involved = findings.select(F.explode(F.array_compact(F.array("doc_id", "other_id"))).alias("doc_id")).distinct()
-    sets = stored(full_sets(texts.join(involved, "doc_id", "left_semi"), shingle_words))
+    sets = stored(full_sets(texts.join(id_list(involved), "doc_id", "left_semi"), shingle_words))
 
     alone = sets.select("doc_id", F.col("doc_id").alias("component_id")).distinct()
     components = _merge(alone, confirm(_first_candidates(findings, forest), sets, threshold))

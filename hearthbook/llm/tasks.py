@@ -23,6 +23,8 @@ from hearthbook.storage import Location
 Columns = Mapping[str, Any]
 
 CHUNK_BYTES = 2 << 20
+BROADCAST_IDS = 2_000_000
+
 _ROW_OVERHEAD_BYTES = 64
 _STRIPE_SLOTS = 4096
 _ARCHIVE = "hearthbook-sources.zip"
@@ -154,6 +156,15 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def id_list(ids: DataFrame) -> DataFrame:
+    """Store a column of integers to filter documents by, so that their texts need not be shuffled.
+
+    The ids are counted and broadcast only up to ``BROADCAST_IDS``. Beyond that, Spark joins by shuffle.
+    """
+    ids = stored(ids)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make the library importable in tasks, also where it is not installed on the executors."""
     context = spark.sparkContext
