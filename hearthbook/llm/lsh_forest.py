@@ -54,7 +54,7 @@ class Forest:
         ]
         return scramble(np.minimum.reduce(minima)).astype("<u2").tobytes()
 
-    def search(self, signed: DataFrame, min_size_ratio: float) -> DataFrame:
+    def search(self, signed: DataFrame, threshold: float) -> DataFrame:
         """Walk the trees of (``doc_id``, ``n_shingles``, ``signature``) and return two kinds of rows.
 
         Candidates have ``doc_id``, ``other_id``, ``depth`` (the length of their common prefix) and
@@ -74,11 +74,11 @@ class Forest:
 
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
-                yield from self._walk(batch, min_size_ratio)
+                yield from self._walk(batch, threshold)
 
         return map_batches(ordered, walk, _FINDING)
 
-    def _walk(self, leaves: pa.RecordBatch, min_size_ratio: float) -> Iterator[Columns]:
+    def _walk(self, leaves: pa.RecordBatch, threshold: float) -> Iterator[Columns]:
         doc_ids, sizes = leaves["doc_id"].to_numpy(), leaves["n_shingles"].to_numpy()
         keys = np.frombuffer(b"".join(leaves["key"].to_numpy(zero_copy_only=False)), "<u2").reshape(len(leaves), -1)
         # The first label is the tree's number, so neighbours in different trees get -1.
@@ -91,7 +91,10 @@ class Forest:
             needed = np.maximum(crowded_to[: len(depths)] + 1, self.min_depth) if distance > 1 else self.min_depth
             one = np.flatnonzero(depths >= needed)
             ratios = sizes[one] / sizes[one + distance]
-            one = one[np.minimum(ratios, 1 / ratios) >= min_size_ratio - 1e-9]
+            one = one[np.minimum(ratios, 1 / ratios) >= threshold - 1e-9]
+            # Boilerplate crowds a region with strangers, whose deeper labels give them away.
+            agreement = (keys[one, self.min_depth :] == keys[one + distance, self.min_depth :]).mean(axis=1)
+            one = one[(crowded_to[one] < self.min_depth) | (agreement >= threshold**2)]
             yield {
                 "doc_id": np.minimum(doc_ids[one], doc_ids[one + distance]),
                 "other_id": np.maximum(doc_ids[one], doc_ids[one + distance]),

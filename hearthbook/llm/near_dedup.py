@@ -19,7 +19,8 @@ from xxhash import xxh3_128_digest
 
 from hearthbook.functions.columns import quoted
 from hearthbook.llm.lsh_forest import Forest
-from hearthbook.llm.shingle_sets import confirm, full_sets, rare_prefixes, shingle_set
+from hearthbook.llm.prefix_filter import component_meetings, leader_pairs, member_pairs, rare_prefixes
+from hearthbook.llm.shingle_sets import confirm, full_sets, shingle_set
 from hearthbook.llm.tasks import Columns, id_list, map_batches, stored, text_chunks, utf8
 from hearthbook.operators.components import with_group_name
 from hearthbook.operators.joins import found_in, lookup
@@ -119,31 +120,16 @@ def _first_candidates(findings: DataFrame, forest: Forest) -> DataFrame:
 def _settle(components: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Find every remaining link among ``sets``.
 
-    A document first tries only the most promising member of each other component that it could
-    reach. That joins large similar components cheaply, before the rest try every possible member.
+    Components that could be linked first compare only their most typical members. That joins large
+    similar components cheaply, before all possible pairs between the others are tried.
     """
     prefixes = stored(rare_prefixes(sets, threshold))
-    in_reach = (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
-    for every_member in (False, True):
-        probes = prefixes.join(components, "doc_id")
-        # Of two similar sets, the smaller shares a shingle at which it can still reach its own size.
-        members = probes.where("reach >= size").selectExpr(
-            "shingle", "component_id AS other_component", "doc_id AS other", "size AS other_size", "reach AS other_reach"
-        )
-        others = members.groupBy("shingle", "other_component").agg(
-            F.min("other_size").alias("other_size"),
-            F.max("other_reach").alias("other_reach"),
-            F.max_by("other", F.struct(F.col("other_reach") - F.col("other_size"), "other")).alias("other"),
-        )
-        meetings = stored(lookup(probes, others, ["shingle"]).where("component_id != other_component").where(in_reach))
-        if meetings.isEmpty():
-            break
-        if every_member:
-            meetings = meetings.drop("other", "other_size", "other_reach")
-            meetings = lookup(meetings, members, ["shingle", "other_component"]).where(in_reach)
-        pairs = meetings.selectExpr("least(doc_id, other) AS one", "greatest(doc_id, other) AS other").distinct()
-        components = _merge(components, confirm(pairs, sets, threshold))
-    return components
+    meetings = stored(component_meetings(prefixes.join(components, "doc_id")))
+    if meetings.isEmpty():
+        return components
+    components = _merge(components, confirm(leader_pairs(meetings), sets, threshold))
+    postings = prefixes.join(components, "doc_id")
+    return _merge(components, confirm(member_pairs(component_meetings(postings), postings, threshold), sets, threshold))
 
 
 def _merge(components: DataFrame, links: DataFrame) -> DataFrame:

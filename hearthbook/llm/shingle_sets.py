@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm.arrays import ngram_hashes
-from hearthbook.llm.tasks import Columns, map_batches, sum_counts, text_chunks
+from hearthbook.llm.tasks import Columns, map_batches, text_chunks
 from hearthbook.llm.words import word_hashes
 from hearthbook.operators.joins import lookup
 
-_FREQUENCY_SLOTS = 1 << 20
-
 
 def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     """The ascending 64-bit hashes of a text's distinct shingles, with A to Z in lower case.
@@ -55,35 +53,3 @@ def _are_similar(one: pa.BinaryScalar, other: pa.BinaryScalar, threshold: Fracti
     merged = np.sort(np.frombuffer(one.as_py() + other.as_py(), np.uint64))
     shared = int(np.count_nonzero(merged[1:] == merged[:-1]))
     return shared * threshold.denominator >= (len(merged) - shared) * threshold.numerator
-
-
-def rare_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's rarest shingles, as far as one could be the first that it shares with a similar set.
-
-    Rows are ``doc_id``, ``size``, ``shingle`` and ``reach``: the largest set that is still similar
-    enough if all shingles from this one on are shared. Two similar sets always have rows with an
-    equal shingle where each size is within the other's reach (the prefix and position filters of
-    Xiao et al., 2008). Any order common to all sets will do, so rarity is read from a fixed-size
-    table of hashed counts.
-    """
-    frequencies = sum_counts(sets.select("shingles"), _frequency_slots, _FREQUENCY_SLOTS)
-    shared = sets.sparkSession.sparkContext.broadcast(frequencies)
-    part, whole = threshold.as_integer_ratio()
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            found = []
-            for doc_id, packed in zip(batch["doc_id"].to_pylist(), batch["shingles"]):
-                shingles = np.frombuffer(packed.as_py(), np.int64)
-                size = len(shingles)
-                reach = np.arange(size, 0, -1) * (part + whole) // part - size
-                reach = reach[reach * whole >= size * part]
-                rarest = np.argsort(shared.value[shingles % _FREQUENCY_SLOTS], kind="stable")[: len(reach)]
-                found.append(np.broadcast_arrays(doc_id, size, shingles[rarest], reach))
-            yield dict(zip(("doc_id", "size", "shingle", "reach"), np.concatenate(found, axis=1)))
-
-    return map_batches(sets, prefixes, "doc_id long, size long, shingle long, reach long")
-
-
-def _frequency_slots(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.int64) % _FREQUENCY_SLOTS
