@@ -2,19 +2,22 @@
 
 import os
 import zlib
-from array import array
-from functools import lru_cache
-from itertools import islice, pairwise
+from functools import lru_cache, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer, pre_tokenizers
 
-from hearthbook.llm.arrays import offsets_of
+from hearthbook.llm.arrays import list_array, offsets_of, run_places, scramble
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-CACHED_FRAGMENTS = 500_000
-_LONGEST_CACHED_BYTES = 48
+CACHE_SLOTS = 1 << 21
+
+_KEY_BYTES = 24
+_CACHED_IDS = 11
 _FRAGMENTS_PER_CALL = 4096
 
 
@@ -42,7 +45,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _splits_like_byte_level(self._tokenizer)
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = _FragmentCache(self._tokenizer.get_vocab_size())
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the UTF-8 texts, with ``end_id`` after each text, and how many belong to each."""
@@ -53,25 +56,62 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
         fragments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = self._ids_of(fragments.dictionary.to_numpy(zero_copy_only=False).tolist()).take(fragments.indices)
+        encoded = self._ids_of(fragments.dictionary).take(fragments.indices)
         id_bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         return np.insert(encoded.values.to_numpy(), id_bounds[1:], end_id), np.diff(id_bounds) + 1
 
-    def _ids_of(self, fragments: list[bytes]) -> pa.LargeListArray:
-        if len(self._cache) > CACHED_FRAGMENTS:
-            # Common words are met early, so the older half is the one worth keeping.
-            self._cache = dict(islice(self._cache.items(), CACHED_FRAGMENTS // 2))
-        packed = list(map(self._cache.get, fragments))
-        unseen = [place for place, ids in enumerate(packed) if ids is None]
+    def _ids_of(self, fragments: pa.LargeBinaryArray) -> pa.ListArray:
+        keys = _FragmentCache.keys_of(fragments)
+        is_known, known_ids = self._cache.find(keys)
+        unseen, parts = np.flatnonzero(~is_known), [known_ids]
         for first in range(0, len(unseen), _FRAGMENTS_PER_CALL):
             places = unseen[first : first + _FRAGMENTS_PER_CALL]
-            texts = [fragments[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                packed[place] = array("i", encoding.ids).tobytes()
-                if len(fragments[place]) <= _LONGEST_CACHED_BYTES:
-                    self._cache[fragments[place]] = packed[place]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.LargeListArray.from_arrays(offsets_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize, ids)
+            texts = [text.decode(errors="replace") for text in fragments.take(places).to_numpy(zero_copy_only=False)]
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], known_ids.type))
+            self._cache.store(keys[places], parts[-1])
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate([np.flatnonzero(is_known), unseen]), kind="stable"))
+
+
+class _FragmentCache:
+    """The ids of short fragments in a table of fixed size, where a newcomer takes the slot of its hash."""
+
+    def __init__(self, vocabulary_size: int):
+        self._keys = np.zeros((CACHE_SLOTS, _KEY_BYTES // 8), np.uint64)
+        # Each row is a count followed by the ids.
+        self._ids = np.zeros((CACHE_SLOTS, 1 + _CACHED_IDS), np.min_scalar_type(vocabulary_size))
+
+    @staticmethod
+    def keys_of(fragments: pa.LargeBinaryArray) -> np.ndarray:
+        """Each fragment's first bytes, closed by its length; a fragment too long for its key is never stored."""
+        lengths = np.asarray(pc.binary_length(fragments))
+        content = np.concatenate([np.frombuffer(fragments.buffers()[2], np.uint8), np.zeros(_KEY_BYTES, np.uint8)])
+        keys = sliding_window_view(content, _KEY_BYTES)[offsets_of(lengths)[:-1]]
+        keys[:, -1] = np.minimum(lengths, _KEY_BYTES)
+        keys[:, :-1] *= np.arange(_KEY_BYTES - 1, dtype=np.uint8) < keys[:, -1:]
+        return keys.view(np.uint64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """Which keys are present, and the ids of those."""
+        slots = self._slots(keys)
+        is_known = np.logical_and.reduce([*(self._keys.take(slots, axis=0) == keys).T])
+        rows = self._ids.take(slots[is_known], axis=0)
+        return is_known, list_array(rows[:, 1:][np.arange(_CACHED_IDS) < rows[:, :1]].astype(np.int32), rows[:, 0])
+
+    def store(self, keys: np.ndarray, ids: pa.ListArray) -> None:
+        """Remember the ids of the fragments that fit."""
+        counts = np.asarray(ids.value_lengths())
+        fitting = np.flatnonzero((keys.view(np.uint8)[:, -1] < _KEY_BYTES) & (counts <= _CACHED_IDS))
+        slots, firsts = np.unique(self._slots(keys[fitting]), return_index=True)
+        chosen = fitting[firsts]
+        rows, places = run_places(counts[chosen])
+        self._keys[slots], self._ids[slots, 0] = keys[chosen], counts[chosen]
+        self._ids[slots[rows], 1 + places] = ids.take(chosen).flatten().to_numpy()
+
+    @staticmethod
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        hashes = reduce(lambda mixed, part: scramble(mixed ^ part), keys.T, np.uint64(0))
+        return (hashes % np.uint64(CACHE_SLOTS)).view(np.int64)
 
 
 @lru_cache(maxsize=1)
