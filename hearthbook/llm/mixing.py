@@ -167,8 +167,10 @@ def _fill(slots: DataFrame, layout: DataFrame, block_words: int) -> DataFrame:
     block_start = F.col("block") * block_words
     first = F.greatest("position", block_start)
     end = F.least(F.col("position") + F.col("size"), block_start + F.col("words"))
+    # Spark sizes the slots by the short list of shards that they come from, and would broadcast them.
     return (
-        slots.join(packed, ["source_no", "block"])
+        slots.hint("merge")
+        .join(packed, ["source_no", "block"])
         .where(end > first)
         .withColumns({"offset": first - block_start, "start": first - F.col("position"), "length": end - first})
         .select("shard", "slot", "offset", "epoch", *_IDENTITY, "start", "length")
