@@ -1,4 +1,4 @@
-"""CSV fields of a single line, for files that each bring their own header.
+"""CSV records and fields, for files that each bring their own header.
 
 ``from_csv`` needs one schema for all rows. Bank exports differ in the order and the number of their
 columns, so a line is split into an array and bound to its file's header by position.
@@ -12,6 +12,19 @@ from hearthbook.functions.columns import ColumnOrName, as_column
 # Quantifiers are possessive, so a field of any length is matched without backtracking.
 _FIELD_AFTER_COMMA = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
 _QUOTED_START = r'\A"((?:[^"]++|"")*+)"?'
+_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+
+
+def without_byte_order_mark(text: ColumnOrName) -> Column:
+    """A file's text without the mark that some programs put first."""
+    text = as_column(text)
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def split_records(text: ColumnOrName) -> Column:
+    """A file's records. They end in LF or CRLF outside quotes, and an empty line is no record."""
+    return F.array_remove(F.regexp_extract_all(without_byte_order_mark(text), F.lit(_RECORD), 1), "")
 
 
 def split_fields(line: ColumnOrName) -> Column:

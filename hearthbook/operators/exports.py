@@ -32,7 +32,10 @@ STAGED_NAMES = {"export_id": "extract_id", "record_no": "line_no", "downloaded_a
 
 PREVIEW_COLUMNS = ["record_no", "transaction_date", "description", "amount_text"]
 
-_FILE_COLUMN = ["export_id", "column_name"]
+# Numbers in file names need not be unique, so a file is known by its sender and its content too.
+FILE_KEY = ["export_id", "household_id", "digest"]
+
+_FILE_COLUMN = [*FILE_KEY, "column_name"]
 
 
 def bind_fields(lines: DataFrame) -> DataFrame:
@@ -81,14 +84,12 @@ def extract_manifest(lines: DataFrame) -> DataFrame:
 
 def rejected_exports(manifest: DataFrame) -> DataFrame:
     """The files that must not be loaded, with the reason."""
-    return manifest.where("NOT accepted").selectExpr(
-        "export_id", "household_id", "path", "status AS reason", "first_bad_record"
-    )
+    return manifest.where("NOT accepted").selectExpr(*FILE_KEY, "path", "status AS reason", "first_bad_record")
 
 
 def without_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines of all exports but the listed ones."""
-    return lookup(lines, files.select("export_id"), ["export_id"], "left_anti")
+    return lookup(lines, files.select(*FILE_KEY), FILE_KEY, "left_anti")
 
 
 def to_staging(lines: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def preview_records(lines: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     tail = F.when((size >= MIN_ROWS_FOR_TAIL) & (number > size - count), "tail")
     return (
         lines.where(number > 0)
-        .select("export_id", F.explode(F.array(head, tail)).alias("section"), *PREVIEW_COLUMNS)
+        .select(*FILE_KEY, F.explode(F.array(head, tail)).alias("section"), *PREVIEW_COLUMNS)
         .where("section IS NOT NULL")
     )
 
@@ -112,7 +113,7 @@ def sample_records(lines: DataFrame, seed: int, count: int = SAMPLE_ROWS) -> Dat
     """Random records of each file that is long enough to have a tail."""
     records = lines.where((F.col("record_no") > 0) & (F.col("record_count") >= MIN_ROWS_FOR_TAIL))
     lot = F.xxhash64(F.lit(seed), "export_id", "record_no")
-    return top_per_group(records, ["export_id"], [lot], count).select("export_id", *PREVIEW_COLUMNS)
+    return top_per_group(records, FILE_KEY, [lot], count).select(*FILE_KEY, *PREVIEW_COLUMNS)
 
 
 def export_modes(lines: DataFrame) -> DataFrame:

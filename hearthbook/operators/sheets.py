@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import prefer
 from hearthbook.functions.dates import try_parse_date
-from hearthbook.functions.money import sheet_direction, to_money, try_parse_currency
+from hearthbook.functions.money import is_credit, sheet_direction, to_money, total, try_parse_currency
 from hearthbook.functions.text import account_name
 from hearthbook.operators.frames import add_default_columns, rename_columns, select_columns, with_values
 from hearthbook.operators.joins import lookup
@@ -31,6 +31,41 @@ def map_owner(rows: DataFrame, owners: Owners) -> DataFrame:
     return rows.withColumn("transaction_owner", owner).drop("_owner")
 
 
+def download_status(records: DataFrame) -> DataFrame:
+    """One row per downloaded file, whose ``status`` is 'empty', 'missing_column', 'header_only' or 'ok'."""
+    status = (
+        F.when(F.col("record_count") == 0, "empty")
+        .when(F.size("missing_columns") > 0, "missing_column")
+        .when(F.col("record_count") == 1, "header_only")
+        .otherwise("ok")
+    )
+    files = records.where("row_no = 1")
+    return files.select("sheet_id", "household_id", "path", status.alias("status"), "missing_columns")
+
+
+def downloaded_rows(records: DataFrame) -> DataFrame:
+    """The sheet rows among the records of the downloads that have all columns."""
+    return records.where("row_no > 1 AND size(missing_columns) = 0").select(*SHEET.names)
+
+
+def review_log(files: DataFrame, rejected: DataFrame, normalized: DataFrame) -> DataFrame:
+    """The :func:`download_status` of each file, with sound ones either 'bad_amount' or 'written' and summed up."""
+    sums = normalized.groupBy("sheet_id").agg(
+        F.count("*").alias("row_count"),
+        F.count("transaction_owner").alias("owned_rows"),
+        F.count_if(is_credit()).alias("credit_rows"),
+        total("amount").alias("net_amount"),
+    )
+    status = (
+        F.when(~F.col("status").isin("ok", "header_only"), F.col("status"))
+        .when(F.isnotnull("bad_rows"), "bad_amount")
+        .otherwise("written")
+    )
+    log = files.join(rejected.select("sheet_id", "bad_rows"), "sheet_id", "left").join(sums, "sheet_id", "left")
+    figures = [F.when(F.col("status") == "written", F.zeroifnull(name)).alias(name) for name in sums.columns[1:]]
+    return log.withColumn("status", status).select(*files.columns, *figures)
+
+
 def rejected_sheets(sheets: DataFrame) -> DataFrame:
     """One row per sheet that has an unreadable amount, with the first such cell."""
     unreadable = F.col("amount_text").isNotNull() & try_parse_currency("amount_text").isNull()

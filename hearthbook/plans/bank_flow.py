@@ -39,11 +39,10 @@ def load_bank_exports(warehouse: Warehouse, folder: str, framing: Framing = USUA
     for label in staged.labels_missing_from(log):
         loads.load_arrivals(warehouse, loads.write_silver(warehouse, staged.written(label), label), label)
 
-    added = log.read().selectExpr(
-        "extract_id AS export_id", "loaded_at AS downloaded_at", "inserted_rows AS inserted_count", "inserted_amount"
-    )
+    export_names = {"extract_id": "export_id", "loaded_at": "downloaded_at", "inserted_rows": "inserted_count"}
+    added = log.read().withColumnsRenamed(export_names)
     counts = ["record_count", "inserted_count", "inserted_amount"]
-    files = warehouse.table(tables.EXPORTS).read().join(added, ["export_id", "downloaded_at"], "left")
+    files = warehouse.table(tables.EXPORTS).read().join(added, ["export_id", "household_id", "downloaded_at"], "left")
     return files.select("export_id", "household_id", "accepted", *counts).fillna(0, counts)
 
 
@@ -72,7 +71,7 @@ def profile_exports(warehouse: Warehouse, folder: str, framing: Framing = USUAL_
     """Store and return the profile of each accepted export: its 'columns', 'modes' and 'statistics'."""
     lines = _accepted(warehouse, _bound_lines(warehouse.spark, folder, framing))
     modes = warehouse.report("export_modes", exports.export_modes(lines))
-    statistics = describe_columns(lines, ["amount", "transaction_date"], per=["export_id"])
+    statistics = describe_columns(lines, ["amount", "transaction_date"], per=exports.FILE_KEY)
     return {
         "columns": warehouse.report("export_columns", exports.export_columns(lines, modes)),
         "modes": modes,

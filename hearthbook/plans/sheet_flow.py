@@ -5,13 +5,23 @@ import datetime
 from pyspark.sql import DataFrame
 
 from hearthbook.operators.categories import Aliases
-from hearthbook.operators.frames import require_columns
+from hearthbook.operators.frames import require_columns, stack
 from hearthbook.operators.joins import missing_from
 from hearthbook.operators.quality import row_count
-from hearthbook.operators.sheets import Owners, normalize_sheet, rejected_sheets, to_review_buffer
+from hearthbook.operators.sheets import (
+    Owners,
+    download_status,
+    downloaded_rows,
+    normalize_sheet,
+    rejected_sheets,
+    review_log,
+    to_review_buffer,
+)
 from hearthbook.plans import loads, tables, updates
 from hearthbook.schemas import SHEET
-from hearthbook.sources.spreadsheets import has_rows, read_review_csv, read_sheet_export, write_review_csv
+from hearthbook.scratch import materialize
+from hearthbook.sources.sheet_files import read_sheet_downloads
+from hearthbook.sources.spreadsheets import read_review_csv, write_review_csv
 from hearthbook.sources.warehouse import Warehouse
 
 REVIEW_FILES = "review"
@@ -24,22 +34,32 @@ def export_for_review(warehouse: Warehouse, sheets: DataFrame, owners: Owners) -
     """
     if require_columns(sheets, SHEET.names).isEmpty():
         return normalize_sheet(sheets, owners)
-    normalized = _normalize_and_report(warehouse, sheets, owners)
+    normalized = normalize_sheet(sheets, owners, warehouse.report("rejected_sheets", rejected_sheets(sheets)))
     _queue_for_loading(warehouse, normalized)
     return normalized
 
 
+def ingest_downloads(warehouse: Warehouse, folder: str) -> DataFrame:
+    """The raw rows of a folder of sheet downloads. The report ``sheet_downloads`` has the status of every file."""
+    records = read_sheet_downloads(warehouse.spark, folder)
+    warehouse.report("sheet_downloads", download_status(records))
+    return downloaded_rows(records)
+
+
 def export_downloads(warehouse: Warehouse, folder: str, owners: Owners, path: str) -> DataFrame:
-    """Normalise a folder of sheet downloads into review files at ``path``, to be edited before they are loaded.
+    """Turn each sound download into a review file below ``path``, to be edited before it is loaded. Returns the log.
 
-    Downloads without a single line give no output, whereas a lone header gives a header.
+    A lone header gives a header. An empty or faulty download gives no file and does not stop the others.
     """
-    sheets = read_sheet_export(warehouse.spark, folder)
-    if not has_rows(warehouse.spark, folder):
-        return normalize_sheet(sheets, owners)
-    normalized = _normalize_and_report(warehouse, sheets, owners)
-    write_review_csv(normalized, path)
-    return normalized
+    records = read_sheet_downloads(warehouse.spark, folder)
+    sheets = downloaded_rows(records)
+    rejected = warehouse.report("rejected_sheets", rejected_sheets(sheets))
+    normalized = normalize_sheet(sheets, owners, rejected)
+    log = materialize(review_log(download_status(records), rejected, normalized))
+    written = log.where("status = 'written'").select("sheet_id", "household_id")
+    if not written.isEmpty():
+        write_review_csv(stack(normalized, written), path, rows_per_file=None)
+    return warehouse.report("review_log", log)
 
 
 def load_edited_files(warehouse: Warehouse, path: str, taxonomy: DataFrame, aliases: Aliases) -> None:
@@ -77,10 +97,6 @@ def run_sheet_flow(
     return updates.refresh_stats(warehouse, taxonomy)
 
 
-def _normalize_and_report(warehouse: Warehouse, sheets: DataFrame, owners: Owners) -> DataFrame:
-    return normalize_sheet(sheets, owners, warehouse.report("rejected_sheets", rejected_sheets(sheets)))
-
-
 def _queue_for_loading(warehouse: Warehouse, normalized: DataFrame) -> None:
     files = warehouse.files(REVIEW_FILES)
     files.add(lambda path: write_review_csv(normalized, path), files.next_label("sheets"))

@@ -31,7 +31,7 @@ def bank_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_export_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports that have to be downloaded again, with the reason and the first record at fault."""
-    return rejected_exports(bank_flow.check_exports(spark, _export_folder(spark, data_dir))).drop("path")
+    return rejected_exports(bank_flow.check_exports(spark, _export_folder(spark, data_dir))).drop("digest", "path")
 
 
 def bank_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +46,13 @@ def bank_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def bank_export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each accepted export, and return how full each of its columns is and what it most often holds."""
     profile = bank_flow.profile_exports(Warehouse.scratch(spark), _export_folder(spark, data_dir))
-    return profile["columns"].drop("data_type")
+    return profile["columns"].drop("household_id", "digest", "data_type")
 
 
 def bank_export_preview(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The first and last ten records of each accepted export. Five random ones go into a report."""
-    return bank_flow.preview_exports(Warehouse.scratch(spark), _export_folder(spark, data_dir), seed)
+    preview = bank_flow.preview_exports(Warehouse.scratch(spark), _export_folder(spark, data_dir), seed)
+    return preview.drop("household_id", "digest")
 
 
 def bank_exports_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

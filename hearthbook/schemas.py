@@ -165,6 +165,10 @@ NORMALIZED_SHEET = layout(
 
 DOWNLOADS = layout(export_id=BIGINT, household_id=BIGINT, file_name=TEXT, downloaded_at=TIMESTAMP, file_text=TEXT)
 
+SHEET_FILES = layout(sheet_id=BIGINT, household_id=BIGINT, file_text=TEXT)
+
+LEDGER_UPLOADS = layout(upload_id=BIGINT, household_id=BIGINT, uploaded_at=TIMESTAMP, file_text=TEXT)
+
 ACCOUNT_OWNERS = layout(household_id=BIGINT, account=TEXT, transaction_owner=TEXT)
 
 SUBCATEGORY_STATS = layout(household_id=BIGINT, subcategory=TEXT, total_in_subcategory_over_alltime=MONEY)

@@ -6,45 +6,38 @@ An export says whose it is through pieces of its path, in folder or file names::
 
 Without them it belongs to household 0, was downloaded when it was last changed, and gets a hash as its id.
 
-Nearly all exports are a few kilobytes. They are read whole and framed where they are read, with no
-shuffle. A file beyond ``whole_file_bytes`` is read in blocks by many tasks instead, with the same result.
+Nearly all exports are a few kilobytes. Spark's scan reads them whole, and they are framed where they
+are read, with no shuffle. The files that this scan leaves out (those beyond ``whole_file_bytes``,
+empty ones, and names with a leading underscore) are read in blocks by many tasks, to the same rows.
 """
 
-import math
-import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.functions.csv_fields import split_fields
-from hearthbook.operators.frames import stack
+from hearthbook.functions.csv_fields import split_fields, without_byte_order_mark
+from hearthbook.operators.frames import add_default_columns, stack
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.numbering import number_within
-from hearthbook.scratch import checkpoint, materialize
-from hearthbook.sources.files import ListedFile, copy_files, list_files, write_files
-from hearthbook.storage import Location
+from hearthbook.schemas import BIGINT, TEXT, layout
+from hearthbook.scratch import materialize
+from hearthbook.sources.files import LISTING, copy_files, list_files, read_files, relative_path, write_files
+from hearthbook.sources.paths import household_file, household_piece, number_piece, time_piece, time_stamp
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_SCHEME_AND_HOST = r"^[^/]+:(//[^/]*)?"
-
-_FILES_PER_TASK = 5_000
-_BYTES_PER_TASK = 128 * 1024 * 1024
+_PIECES = "export=%d_downloaded=%s"
+_DIGEST_SEEDS = (1, 2)
 
 
 @dataclass(frozen=True)
 class Framing:
-    """How many lines stand before an export's header and after its records, and the largest file read whole."""
+    """How many lines stand before an export's header and after its records, and how large files are read."""
 
     skip_head: int = 1
     skip_foot: int = 40
     whole_file_bytes: int = 8 * 1024 * 1024
-
-    def reads_whole(self, file: ListedFile) -> bool:
-        """Whether a scan of whole files yields this one. Spark's scans pass over empty files."""
-        return 0 < file.size <= self.whole_file_bytes
+    block_bytes: int = 2 * 1024 * 1024
 
 
 USUAL_FRAMING = Framing()
@@ -57,48 +50,29 @@ def read_bank_csv(spark: SparkSession, folder: str, framing: Framing = USUAL_FRA
     ``header`` and ``record_count``, and its own ``record_no`` and ``fields``. Every file also has
     one row with ``record_no`` 0 and no fields.
     """
-    files = list_files(spark, folder)
     scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    lines = _frame_whole(scan, folder, framing).coalesce(tasks_for(spark, files))
-    others = [file for file in files if not framing.reads_whole(file)]
-    return stack(lines, read_listed(spark, folder, others, framing)) if others else lines
+    return with_unscanned(_frame_whole(scan, folder, framing), list_files(spark, folder), folder, framing)
 
 
 def stream_bank_csv(
     spark: SparkSession, folder: str, files_per_batch: int, framing: Framing = USUAL_FRAMING
 ) -> DataFrame:
-    """A stream of the lines of exports as they arrive. Empty and oversized files need :func:`read_listed`."""
+    """A stream of the lines of exports as they arrive. Each batch still needs :func:`with_unscanned`."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     scan = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return _frame_whole(scan, folder, framing)
 
 
-def tasks_for(spark: SparkSession, files: Sequence[ListedFile]) -> int:
-    """The most tasks worth spending on these files. Left to itself, Spark packs only a few small files in one."""
-    by_count, by_size = len(files) / _FILES_PER_TASK, sum(file.size for file in files) / _BYTES_PER_TASK
-    return math.ceil(max(spark.sparkContext.defaultParallelism, by_count, by_size))
-
-
-def listing(spark: SparkSession, files: Sequence[ListedFile]) -> DataFrame:
-    """Listed files as a DataFrame."""
-    return spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files]))
-
-
-def read_listed(
-    spark: SparkSession, folder: str, files: Sequence[ListedFile], framing: Framing = USUAL_FRAMING
-) -> DataFrame:
-    """The lines of the given exports, which may be empty or of any size."""
-    parts = []
-    if empty := [file for file in files if not file.size]:
-        parts.append(_frame_empty(spark, empty))
-    if filled := [file for file in files if file.size]:
-        parts.append(_frame_in_blocks(spark, folder, filled, framing))
-    return stack(*parts)
+def with_unscanned(lines: DataFrame, files: DataFrame, folder: str, framing: Framing = USUAL_FRAMING) -> DataFrame:
+    """Add the lines of those of the listed ``files`` that a scan of whole files leaves out."""
+    is_scanned = F.col("size").between(1, framing.whole_file_bytes) & ~_has_hidden_part()
+    others = materialize(files.where(~is_scanned))
+    return lines if others.isEmpty() else stack(lines, _frame_in_blocks(others, folder, framing))
 
 
 def write_downloads(downloads: DataFrame, folder: str) -> int:
     """Turn a table of downloaded texts into a folder of exports. Returns the number of files."""
-    path = F.format_string("household=%d_%s.csv", "household_id", _stamp())
+    path = household_file(_PIECES, "export_id", time_stamp("downloaded_at"))
     return write_files(downloads.select(path.alias("path"), F.col("file_text").alias("content")), folder)
 
 
@@ -107,99 +81,85 @@ def copy_to_archive(manifest: DataFrame, folder: str, archive: str) -> DataFrame
 
     Each export gets a folder named after its identity and its content, so equal names cannot clash.
     """
-    own_folder = F.format_string("household=%d/%s_%08x/", "household_id", _stamp(), F.crc32("digest"))
+    origin = "household_id", "export_id", time_stamp("downloaded_at")
+    own_folder = F.format_string(f"household=%d/{_PIECES}_%08x/", *origin, F.crc32("digest"))
     placed = manifest.withColumn("archive_path", F.concat(own_folder, "archive_name"))
     copies = placed.where("archive_path IS NOT NULL").selectExpr("path AS source", "archive_path AS path")
     copy_files(copies, folder, archive)
     return placed
 
 
-def _stamp() -> Column:
-    # Hadoop paths cannot hold colons.
-    downloaded = F.translate(F.col("downloaded_at").cast("string"), " :", "T.")
-    return F.concat(F.lit("export="), "export_id", F.lit("_downloaded="), downloaded)
+def _has_hidden_part() -> Column:
+    return F.col("path").rlike("(^|/)_")
+
+
+def _split_lines(text: Column) -> Column:
+    """Lines end in LF or CRLF, and a final ending starts no further line."""
+    return F.regexp_extract_all(text, F.lit(r"(?!\z)((?:[^\r\n]++|\r(?!\n))*+)(?:\r?\n|\z)"), 1)
+
+
+def _line_hash(seed: int, place: Column, line: Column) -> Column:
+    return F.xxhash64(F.lit(seed), place.cast("bigint"), line)
 
 
 def _frame_whole(scan: DataFrame, folder: str, framing: Framing) -> DataFrame:
-    lines = F.col("lines")
-    line_count = F.size(lines) - (F.element_at(lines, -1) == "").cast("int")
-    kept = F.greatest(line_count - framing.skip_head - framing.skip_foot, F.lit(0))
+    def digest_part(seed: int) -> Column:
+        hashes = F.transform("lines", lambda line, number: _line_hash(seed, number + 1, line))
+        return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, one: so_far.bitwiseXOR(one))
+
+    kept = F.greatest(F.size("lines") - framing.skip_head - framing.skip_foot, F.lit(0))
     files = (
         scan.where(F.col("length") <= framing.whole_file_bytes)
         .select(
-            _relative(scan.sparkSession, folder, F.col("path")).alias("path"),
+            relative_path(scan.sparkSession, folder, "path").alias("path"),
+            F.col("length").alias("size"),
             F.unix_millis("modificationTime").alias("modified_millis"),
-            F.sha2("content", 256).alias("digest"),
-            F.split(F.make_valid_utf8(F.col("content").cast("string")), r"\r?\n").alias("lines"),
+            _split_lines(without_byte_order_mark(F.make_valid_utf8(F.col("content").cast("string")))).alias("lines"),
         )
-        .withColumn("body", F.array_remove(F.slice(lines, framing.skip_head + 1, kept), ""))
+        .where(~_has_hidden_part())
+        .withColumn("digest", F.concat_ws("/", "size", *map(digest_part, _DIGEST_SEEDS)))
+        .withColumn("body", F.array_remove(F.slice("lines", framing.skip_head + 1, kept), ""))
         .withColumns({"header_line": F.get("body", 0), "record_count": F.greatest(F.size("body") - 1, F.lit(0))})
     )
     return _as_lines(_with_identity(files).select("*", F.posexplode_outer("body").alias("record_no", "line")))
 
 
-def _frame_empty(spark: SparkSession, files: Sequence[ListedFile]) -> DataFrame:
-    no_text = F.lit(None).cast("string")
-    blanks = {"digest": F.lit("empty"), "header_line": no_text, "line": no_text}
-    zeros = {"record_count": F.lit(0), "record_no": F.lit(0)}
-    return _as_lines(_with_identity(listing(spark, files).withColumns(blanks | zeros)))
-
-
-def _frame_in_blocks(spark: SparkSession, folder: str, files: Sequence[ListedFile], framing: Framing) -> DataFrame:
+def _frame_in_blocks(files: DataFrame, folder: str, framing: Framing) -> DataFrame:
     """Number all lines to cut off title and footer, and the rest again to find the header and count records."""
-    lines = _numbered_lines(spark, folder, [file.path for file in files])
-    digest = F.concat_ws("/", *[F.bit_xor(F.xxhash64(F.lit(seed), "place", "value")) for seed in (1, 2)])
-    body = (
-        lines.where(F.col("place").between(framing.skip_head + 1, F.col("group_rows") - framing.skip_foot))
-        .select("path", "block", "position", F.regexp_replace("value", r"\r\z", "").alias("line"))
-        .where("line != ''")
-    )
-    body = checkpoint(number_within(body, ["path"], "block", "position"))
+    filled = files.where("size > 0")
+    if filled.isEmpty():
+        return _as_lines(_file_rows(files))
+    text = F.when(F.col("block") == 0, without_byte_order_mark("content")).otherwise(F.col("content"))
+    blocks = read_files(filled, folder, framing.block_bytes)
+    lines = materialize(blocks.select("path", "block", F.posexplode(_split_lines(text)).alias("position", "line")))
+    lines = materialize(number_within(lines, ["path"], "block", "position"))
+    is_framed = F.col("place").between(framing.skip_head + 1, F.col("group_rows") - framing.skip_foot)
+    body = lines.where(is_framed & (F.col("line") != "")).drop("place", "group_rows")
+    body = materialize(number_within(body, ["path"], "block", "position"))
+
+    hashes = [F.bit_xor(_line_hash(seed, F.col("place"), F.col("line"))) for seed in _DIGEST_SEEDS]
+    digests = lines.groupBy("path").agg(F.concat_ws("/", *hashes).alias("hashes"))
     headers = body.where("place = 1").selectExpr("path", "line AS header_line", "group_rows - 1 AS record_count")
-    per_file = (
-        listing(spark, files)
-        .join(lines.groupBy("path").agg(digest.alias("digest")), "path", "left")
-        .join(headers, "path", "left")
-        .withColumns({"digest": F.concat_ws("/", "size", "digest"), "record_count": F.zeroifnull("record_count")})
-    )
-    per_file = materialize(_with_identity(per_file))
+    per_file = materialize(_file_rows(files.join(digests, "path", "left").join(headers, "path", "left")))
     records = body.where("place > 1").selectExpr("path", "line", "place - 1 AS record_no")
-    return _as_lines(stack(per_file, lookup(records, per_file, ["path"])))
-
-
-def _numbered_lines(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
-    """Every line of the files, with its ``place`` from 1 and the file's number of lines in ``group_rows``."""
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{folder}/{path}") for path in paths]
-    decoded_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(literal_paths, lineSep="\n").select(
-        _relative(spark, folder, decoded_path).alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.make_valid_utf8("value").alias("value"),
-    )
-    return checkpoint(number_within(checkpoint(lines), ["path"], "block", "position"))
+    return _as_lines(stack(per_file, lookup(records, per_file.drop("line", "record_no"), ["path"])))
 
 
-def _relative(spark: SparkSession, folder: str, uri: Column) -> Column:
-    base = re.sub(_SCHEME_AND_HOST, "", Location(spark, folder).uri).rstrip("/")
-    return F.substr(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit(len(base) + 2))
+def _file_rows(files: DataFrame) -> DataFrame:
+    """Each listed file's own row. What is not known of a file is taken to be that of one without lines."""
+    columns = layout(LISTING, hashes=TEXT, header_line=TEXT, record_count=BIGINT, line=TEXT, record_no=BIGINT)
+    no_lines = {"hashes": "/".join("0" * len(_DIGEST_SEEDS)), "record_count": 0}
+    known = add_default_columns(files, columns).fillna(no_lines)
+    return _with_identity(known.withColumn("digest", F.concat_ws("/", "size", "hashes")))
 
 
 def _with_identity(files: DataFrame) -> DataFrame:
     """Add what is worked out once per file: whose it is, when it came, and its header's cells."""
-
-    def piece(name: str, pattern: str) -> Column:
-        return F.regexp_extract("path", f"(?:^|[/_]){name}=({pattern})", 1)
-
-    stamp = piece("downloaded", r"\d{4}-\d\d-\d\dT\d\d\.\d\d\.\d\d(?:\.\d+)?")
-    downloaded = F.regexp_replace(stamp, r"T(\d\d)\.(\d\d)\.", " $1:$2:").try_cast("timestamp_ntz")
-    modified = F.convert_timezone(None, F.lit("UTC"), F.timestamp_millis("modified_millis").cast("timestamp_ntz"))
-    export_id, household_id = (piece(name, r"-?\d+").try_cast("bigint") for name in ("export", "household"))
     return files.withColumns(
         {
-            "export_id": F.coalesce(export_id, F.xxhash64("path", "modified_millis")),
-            "household_id": F.zeroifnull(household_id),
-            "downloaded_at": F.coalesce(downloaded, modified),
+            "export_id": F.coalesce(number_piece("export"), F.xxhash64("path", "modified_millis")),
+            "household_id": household_piece(),
+            "downloaded_at": time_piece("downloaded"),
             "header": split_fields("header_line"),
         }
     )

@@ -1,37 +1,119 @@
 """What Spark's own file sources cannot do: see empty files, and write files under exact names.
 
-Files are written by tasks, each under a draft name that is renamed when complete. A task that is lost
-or run twice therefore leaves either nothing or the finished file.
+Folders are listed, and files read and written, by tasks. A file is written under a draft name that
+is renamed when complete, so a task that is lost or run twice leaves nothing or the finished file.
 """
 
+import math
+import re
 import uuid
-from typing import NamedTuple
+from collections import deque
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType
 
+from hearthbook.functions.columns import ColumnOrName
+from hearthbook.schemas import BIGINT, TEXT, layout
 from hearthbook.storage import Location
 
-_COPY_CHUNK_BYTES = 8 * 1024 * 1024
+# A path is relative to the listed folder. While a listing is under way, a folder has no size.
+LISTING = layout(path=TEXT, size=BIGINT, modified_millis=BIGINT)
 
+FOLDERS_TO_SHARE_OUT = 64
+FILES_PER_TASK = 1_000
 
-class ListedFile(NamedTuple):
-    """A file's path relative to the listed folder, its size and when it was last changed."""
+_COPY_CHUNK_BYTES = 8 * 1024 * 1024
+_LOOK_AHEAD_BYTES = 4096
+_SCHEME_AND_HOST = r"^[^/]+:(//[^/]*)?"
 
-    path: str
-    size: int
-    modified_millis: int
 
+def list_files(spark: SparkSession, folder: str, share_out: int = FOLDERS_TO_SHARE_OUT) -> DataFrame:
+    """The files below a folder in the layout of ``LISTING``, empty ones included. Names with a leading dot are not.
 
-def list_files(spark: SparkSession, folder: str) -> list[ListedFile]:
-    """The files below a folder, empty ones included, except those that Spark treats as hidden."""
+    One task descends until it has ``share_out`` sub-folders before it, which many tasks then finish.
+    """
     store, base = _open(spark, folder)
-    found = (entry for entry in store.get_file_info(fs.FileSelector(base, recursive=True)) if entry.is_file)
-    files = (ListedFile(entry.path[len(base) + 1 :], entry.size, entry.mtime_ns // 10**6) for entry in found)
-    return [file for file in files if not any(part.startswith((".", "_")) for part in file.path.split("/"))]
+    schema = to_arrow_schema(LISTING)
+
+    def described(entry: fs.FileInfo) -> dict:
+        return dict(zip(schema.names, (entry.path[len(base) + 1 :], entry.size, (entry.mtime_ns or 0) // 10**6)))
+
+    def descend(folders: list[dict], most_waiting: float):
+        waiting, files = deque(folders), []
+        while 0 < len(waiting) <= most_waiting:
+            for entry in store.get_file_info(fs.FileSelector(f"{base}/{waiting.popleft()['path']}")):
+                if not entry.base_name.startswith("."):
+                    (files if entry.is_file else waiting).append(described(entry))
+            yield pa.RecordBatch.from_pylist(files, schema)
+            files = []
+        yield pa.RecordBatch.from_pylist(list(waiting), schema)
+
+    def finish(batches):
+        for batch in batches:
+            yield batch.filter(batch["size"].is_valid())
+            yield from descend(batch.filter(batch["size"].is_null()).to_pylist(), math.inf)
+
+    upper = spark.range(1, numPartitions=1).mapInArrow(lambda _: descend([{"path": ""}], share_out), LISTING)
+    listed = _dealt_out(upper, "path").mapInArrow(finish, LISTING)
+    return listed.where(F.substring_index("path", "/", -1) != "_SUCCESS")
+
+
+def describe_files(paths: DataFrame, folder: str) -> DataFrame:
+    """The ``LISTING`` of the files at the given relative paths, without listing any folder."""
+    store, base = _open(paths.sparkSession, folder)
+    schema = to_arrow_schema(LISTING)
+
+    def look_up(batches):
+        for batch in batches:
+            entries = store.get_file_info([f"{base}/{path}" for path in batch["path"].to_pylist()])
+            sizes, times = [entry.size for entry in entries], [(entry.mtime_ns or 0) // 10**6 for entry in entries]
+            yield pa.record_batch([batch["path"], sizes, times], schema=schema)
+
+    return paths.select("path").mapInArrow(look_up, LISTING).where("size IS NOT NULL")
+
+
+def read_files(files: DataFrame, folder: str, block_bytes: int | None = None) -> DataFrame:
+    """Add the ``content`` of listed files, as valid UTF-8.
+
+    With ``block_bytes``, a file gives a row for each ``block`` of that size, with the lines that begin
+    in it, and many tasks can read one file. An empty file has one row too.
+    """
+    store, base = _open(files.sparkSession, folder)
+
+    def line_start(file, offset: int, size: int) -> int:
+        while 0 < offset < size and (ahead := file.read_at(_LOOK_AHEAD_BYTES, offset - 1)):
+            if b"\n" in ahead:
+                return offset + ahead.index(b"\n")
+            offset += len(ahead)
+        return min(offset, size)
+
+    def read(path: str, size: int, block: int) -> bytes:
+        with store.open_input_file(f"{base}/{path}") as file:
+            start, end = (line_start(file, offset, size) for offset in (block, block + (block_bytes or size)))
+            return file.read_at(end - start, start)
+
+    def read_batches(batches):
+        for batch in batches:
+            first, contents, held = 0, [], 0
+            for number, row in enumerate(batch.select(["path", "size", "block"]).to_pylist(), 1):
+                contents.append(read(**row))
+                held += len(contents[-1])
+                if held >= _COPY_CHUNK_BYTES or number == len(batch):
+                    yield batch[first:number].append_column("content", pa.array(contents, pa.binary()))
+                    first, contents, held = number, [], 0
+
+    blocks = files.select(*LISTING.names, F.lit(0).cast("bigint").alias("block"))
+    if block_bytes:
+        starts = F.sequence("block", F.greatest(F.col("size") - 1, "block"), F.lit(block_bytes))
+        blocks = blocks.withColumn("block", F.explode(starts))
+    schema = layout(blocks.schema, content=BinaryType())
+    contents = _dealt_out(blocks, "path", "block").mapInArrow(read_batches, schema)
+    return contents.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
 def write_files(files: DataFrame, folder: str) -> int:
@@ -47,11 +129,22 @@ def copy_files(files: DataFrame, source_folder: str, folder: str) -> int:
     def open_source(source: str):
         return source_store.open_input_stream(f"{source_base}/{source}", compression=None)
 
-    # A list of names is small, but each stands for a transfer, so it is dealt out to all cores.
-    tasks = files.sparkSession.sparkContext.defaultParallelism
+    # A list of names is small, but each stands for a transfer, so tasks are sized by their number.
+    tasks = max(1, math.ceil(files.count() / FILES_PER_TASK))
     return _store(files.select("path", "source").repartition(tasks, "path"), folder, open_source)
 
 
+def relative_path(spark: SparkSession, folder: str, uri: ColumnOrName) -> Column:
+    """The part of a file's full name that follows the folder."""
+    base = re.sub(_SCHEME_AND_HOST, "", Location(spark, folder).uri).rstrip("/")
+    return F.substr(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit(len(base) + 2))
+
+
+def _dealt_out(names: DataFrame, *keys: str) -> DataFrame:
+    """Names are little data but stand for much waiting, so they go to all cores."""
+    return names.repartition(names.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def _store(rows: DataFrame, folder: str, open_content) -> int:
     store, base = _open(rows.sparkSession, folder)
     store.create_dir(base)

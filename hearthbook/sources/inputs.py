@@ -39,6 +39,8 @@ STAGED = InputTable("staged_transactions", schemas.STAGED)
 REVIEW = InputTable("review_transactions", schemas.REVIEW)
 SHEETS = InputTable("sheet_rows", schemas.SHEET)
 DOWNLOADS = InputTable("bank_exports", schemas.DOWNLOADS)
+SHEET_FILES = InputTable("sheet_files", schemas.SHEET_FILES)
+LEDGER_UPLOADS = InputTable("edited_ledger_sheets", schemas.LEDGER_UPLOADS)
 OWNERS = InputTable("account_owners", schemas.ACCOUNT_OWNERS)
 STATS = InputTable("subcategory_stats", schemas.SUBCATEGORY_STATS)
 TAXONOMY = InputTable("subcategories", schemas.TAXONOMY)

@@ -1,18 +1,17 @@
 """The CSV dialect that spreadsheets use, and the files exchanged in it."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from hearthbook.functions.csv_fields import field_named
 from hearthbook.operators.categories import check_taxonomy
-from hearthbook.operators.frames import rename_columns, select_columns
-from hearthbook.operators.joins import lookup
 from hearthbook.schemas import BIGINT, HISTORY, NORMALIZED_SHEET, TAXONOMY, TEXT, layout
-from hearthbook.scratch import checkpoint, materialize
+from hearthbook.sources.files import write_files
+from hearthbook.sources.paths import household_file, household_piece, number_piece
+from hearthbook.storage import Location
 
 # The headers of a raw sheet's eight columns.
 SHEET_HEADERS = {
@@ -45,8 +44,7 @@ REVIEW_HEADERS = {
     "automatic_actions": "Automatic Actions",
 }
 
-# They are followed by each row's origin, without which an edited file could not be loaded again.
-ORIGIN_HEADERS = {"household_id": "Household", "sheet_id": "Sheet", "row_no": "Row"}
+ROWS_PER_REVIEW_FILE = 100_000
 
 # The ledger goes out in the columns of hand-edited history, as which it may come back.
 LEDGER_SHEET = layout(
@@ -65,9 +63,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = False, folders: Sequence[str] = ()) -> None:
+def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = False) -> None:
     """Write a new folder of CSV files with a header. Null is an empty field, as is empty text unless it is kept."""
-    writer = rows.write.options(**_DIALECT).partitionBy(*folders)
+    writer = rows.write.options(**_DIALECT)
     writer.csv(path, header=True, lineSep="\n", emptyValue='""' if keep_empty_text else "")
 
 
@@ -87,7 +85,8 @@ def read_csv(
     # Spark takes quoted empty text for null unless null is given a spelling that never occurs.
     null_text = uuid.uuid4().hex if keep_empty_text else ""
     reader = spark.read.options(**_DIALECT, header=True, enforceSchema=False, multiLine=True, mode="FAILFAST")
-    return reader.csv(path, schema=named, lineSep=line_ending, nullValue=null_text).toDF(*schema.names)
+    rows = reader.csv(path, schema=named, lineSep=line_ending, nullValue=null_text, recursiveFileLookup=True)
+    return rows.toDF(*schema.names)
 
 
 def read_taxonomy(spark: SparkSession, path: str, line_ending: str | None = None) -> DataFrame:
@@ -95,27 +94,38 @@ def read_taxonomy(spark: SparkSession, path: str, line_ending: str | None = None
     return check_taxonomy(read_csv(spark, path, TAXONOMY, line_ending=line_ending))
 
 
-def write_review_csv(normalized: DataFrame, path: str, folder_per_sheet: bool = False) -> None:
-    """Write normalised sheets for review.
+def write_review_csv(normalized: DataFrame, path: str, rows_per_file: int | None = ROWS_PER_REVIEW_FILE) -> None:
+    """Give each sheet its own CSV of the fifteen review columns, in row order, in place of any it had.
 
-    With ``folder_per_sheet`` the origin moves into folder names and the files hold the fifteen review
-    columns alone, ready to be handed to a household. That suits a few sheets, not millions.
+    A file's name says whose sheet it holds. A long sheet is cut into parts by row number, unless
+    ``rows_per_file`` is None. A row without ``row_no`` only makes sure that its sheet gets a header.
     """
-    headers = REVIEW_HEADERS | ORIGIN_HEADERS
-    rows = rename_columns(select_columns(normalized, list(headers)), headers)
-    household, sheet, row = ORIGIN_HEADERS.values()
-    if folder_per_sheet:
-        write_csv(rows.orderBy(household, sheet, row).drop(row), path, keep_empty_text=True, folders=[household, sheet])
-    else:
-        write_csv(rows, path, keep_empty_text=True)
+    part = F.floor(F.zeroifnull("row_no") / rows_per_file) if rows_per_file else F.lit(0)
+    options = {**{name: str(value) for name, value in _DIALECT.items()}, "emptyValue": '""'}
+    line = F.concat(F.to_csv(F.struct(*REVIEW_HEADERS), options), F.lit("\n"))
+    in_order = F.array_sort(F.collect_list(F.when(F.isnotnull("row_no"), F.struct("row_no", line.alias("line")))))
+    content = F.concat(F.lit(",".join(REVIEW_HEADERS.values()) + "\n"), F.array_join(in_order["line"], ""))
+    name = household_file("sheet=%d_part=%d", "sheet_id", part).alias("path")
+    write_files(normalized.groupBy(name).agg(content.alias("content")), path)
+    folder = Location(normalized.sparkSession, path)
+    if not folder.find("_SUCCESS"):
+        folder.write_text("_SUCCESS", "")
 
 
 def read_review_csv(spark: SparkSession, path: str, line_ending: str | None = "\n") -> DataFrame:
-    """Normalised sheets from review files that carry their origin columns."""
-    headers = REVIEW_HEADERS | ORIGIN_HEADERS
-    schema = StructType([NORMALIZED_SHEET[name] for name in headers])
-    rows = read_csv(spark, path, schema, headers, keep_empty_text=True, line_ending=line_ending)
-    return rows.select(*NORMALIZED_SHEET.names)
+    """The rows of review files, with the ``household_id`` and ``sheet_id`` that each file's path names.
+
+    A file that has lost those pieces belongs to household 0 and is known by its name, size and time.
+    """
+    schema = StructType([NORMALIZED_SHEET[name] for name in REVIEW_HEADERS])
+    rows = read_csv(spark, path, schema, REVIEW_HEADERS, keep_empty_text=True, line_ending=line_ending)
+    file = F.col("_metadata")
+    unnamed = F.xxhash64(file["file_name"], file["file_size"], file["file_modification_time"])
+    return rows.select("*", file["file_path"].alias("path"), unnamed.alias("sheet_id")).select(
+        F.coalesce(number_piece("sheet"), "sheet_id").alias("sheet_id"),
+        household_piece().alias("household_id"),
+        *REVIEW_HEADERS,
+    )
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> None:
@@ -126,48 +136,3 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> None:
 def read_ledger_csv(spark: SparkSession, path: str, line_ending: str | None = "\n") -> DataFrame:
     """An exported ledger: its ids, and the text of every other cell."""
     return read_csv(spark, path, LEDGER_SHEET, line_ending=line_ending)
-
-
-def has_rows(spark: SparkSession, folder: str) -> bool:
-    """Whether any file below the folder has a line, if only a header."""
-    return not spark.read.text(folder, recursiveFileLookup=True).isEmpty()
-
-
-def read_sheet_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw sheet rows from a folder with one CSV download per sheet.
-
-    Only a file's first eight columns are read. They may come in any order, but a missing one raises
-    ``ValueError``. A ``household=<id>`` piece of the path names the household; otherwise it is 0.
-    A sheet's id stands for its household, file name and content, so a changed download is a new sheet.
-    Cells may hold line breaks, so a file is read by one task; spreadsheets cap how large it can be.
-    """
-    cells = layout(**{f"cell_{number}": TEXT for number in range(len(SHEET_HEADERS))})
-    scan = spark.read.options(**_DIALECT).csv(folder, schema=cells, multiLine=True, recursiveFileLookup=True)
-    rows = checkpoint(
-        scan.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.monotonically_increasing_id().alias("position"),
-            F.array(*cells.names).alias("fields"),
-        )
-    )
-    sheets = materialize(
-        rows.groupBy("path").agg(
-            F.min("position").alias("top"),
-            F.min_by("fields", "position").alias("header"),
-            F.sum(F.xxhash64(F.to_json("fields")).cast("decimal(20,0)")).alias("content"),
-        )
-    )
-    missing = F.array_except(F.lit(list(SHEET_HEADERS.values())), "header")
-    if faulty := sheets.select("path", missing.alias("missing")).where(F.size("missing") > 0).first():
-        raise ValueError(f"missing columns in {faulty.path}: {', '.join(faulty.missing)}")
-    household = F.regexp_extract("path", r"[/_]household=(-?\d+)", 1).try_cast("bigint")
-    return (
-        lookup(rows, sheets, ["path"])
-        .where("position > top")
-        .select(
-            F.xxhash64(household, F.substring_index("path", "/", -1), "content").alias("sheet_id"),
-            (F.col("position") - F.col("top") + 1).alias("row_no"),
-            F.zeroifnull(household).alias("household_id"),
-            *[field_named(F.lit(header)).alias(name) for name, header in SHEET_HEADERS.items()],
-        )
-    )

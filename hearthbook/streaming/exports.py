@@ -8,11 +8,11 @@ from hearthbook.operators.frames import stack
 from hearthbook.plans import tables
 from hearthbook.plans.bank_flow import stage_exports
 from hearthbook.schemas import BIGINT, DATE, HOUSEHOLD, layout
-from hearthbook.sources.bank_csv import USUAL_FRAMING, Framing, listing, read_listed, stream_bank_csv, tasks_for
-from hearthbook.sources.files import ListedFile, list_files
+from hearthbook.sources.bank_csv import USUAL_FRAMING, Framing, stream_bank_csv, with_unscanned
+from hearthbook.sources.files import describe_files, relative_path
 from hearthbook.sources.warehouse import TableSpec, Warehouse
 from hearthbook.streaming.keyed_table import KeyedTable
-from hearthbook.streaming.runner import run_stream
+from hearthbook.streaming.runner import files_of_batch, run_stream
 
 _COUNTS = ["files_seen", "distinct_files", "rejected_files", "record_count"]
 
@@ -36,26 +36,15 @@ def watch_exports(
     """Stage each distinct export once, list the rejected ones, and keep the intake summary."""
     spark = warehouse.spark
 
-    def store(batch: DataFrame, _label: str) -> None:
-        files = list_files(spark, folder)
-        lines = batch.coalesce(tasks_for(spark, files))
+    def store(batch: DataFrame, label: str) -> None:
         # Empty and oversized files set off a batch, but bring no rows into it.
-        if overlooked := _unseen(warehouse, [file for file in files if not framing.reads_whole(file)]):
-            lines = stack(lines, read_listed(spark, folder, overlooked, framing))
-        stage_exports(warehouse, lines, skip_copies=True)
+        paths = files_of_batch(warehouse, label).select(relative_path(spark, folder, "uri").alias("path"))
+        stage_exports(warehouse, with_unscanned(batch, describe_files(paths, folder), folder, framing), skip_copies=True)
         _summarize_intakes(warehouse)
 
     return run_stream(warehouse, "exports", stream_bank_csv(spark, folder, files_per_batch, framing), store, interval)
 
 
-def _unseen(warehouse: Warehouse, files: list[ListedFile]) -> list[ListedFile]:
-    if not files:
-        return []
-    listed = listing(warehouse.spark, files)
-    seen = warehouse.table(tables.EXPORTS).read().join(listed, "path", "left_semi")
-    return [ListedFile(*row) for row in listed.join(seen, "path", "left_anti").collect()]
-
-
 def _summarize_intakes(warehouse: Warehouse) -> None:
     manifests, summary = warehouse.table(tables.EXPORTS), intake_summary(warehouse)
     distinct = ~F.col("is_copy").eqNullSafe(True)

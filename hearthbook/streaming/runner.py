@@ -1,13 +1,16 @@
 """Starting a stream against a warehouse."""
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hearthbook.sources.warehouse import Warehouse
+from hearthbook.storage import Location
 
 # State is never expired, so it belongs on disk and not on the executors' heaps.
 STATE_SETTINGS = {
@@ -58,6 +61,24 @@ def run_stream(
     return query
 
 
+def files_of_batch(warehouse: Warehouse, label: str) -> DataFrame:
+    """The ``uri`` of each file that a stream with one file source has put into the batch with this label.
+
+    They are read from the stream's checkpoint, so the watched folder is not listed a second time.
+    """
+    spark = warehouse.spark
+    name, _, batch_id = label.rsplit("-", 2)
+    checkpoint = Location(spark, warehouse.path(f"checkpoints.{name}"))
+
+    def last_entry(batch: int) -> int:
+        return json.loads(checkpoint.read_text(f"offsets/{batch}").splitlines()[-1])["logOffset"] if batch >= 0 else -1
+
+    entries = range(last_entry(int(batch_id) - 1) + 1, last_entry(int(batch_id)) + 1)
+    logs = [f"{checkpoint.uri}/sources/0/{{{entry},{entry}.compact}}" for entry in entries]
+    files = spark.read.schema("path string, batchId long").json(logs).where(F.col("batchId").isin(*entries))
+    return files.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("uri"))
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in the options that the session leaves unset, and take them out again afterwards."""

@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -40,6 +42,13 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def query_warehouse(monkeypatch, warehouse):
+    """The warehouse that queries work in during this test, so that their side tables can be looked at."""
+    monkeypatch.setattr(Warehouse, "scratch", lambda *_, **__: warehouse)
+    return warehouse
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """``frame(schema, "a b", (1, 2), ..., c=3)`` builds rows from the named columns and constants; the rest is null."""

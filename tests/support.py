@@ -24,6 +24,10 @@ _FROM_TEXT = {
 }
 
 USUAL_HEADER = "Date,Description,Amount,Account Name,Transaction Type,Category,Subcategory"
+REVIEW_HEADER = (
+    "Owner,Date,Description,Original Description,Amount,Type,Category,Subcategory,Account Name,"
+    "Itemized?,Labels,Merchant,Shared?,Tags,Automatic Actions"
+)
 
 # Made up for the tests: a footer with blank lines and lines that look like records.
 FOOTER = ["", "01/01/2020,Sample entry,0.00,Sample account,Expenses,None,None", ",,,,,,", "Small print"] * 10

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hearthbook.plans import bank_flow, tables
 from hearthbook.sources.bank_csv import Framing, read_bank_csv, write_downloads
+from hearthbook.sources.files import list_files
 from hearthbook.sources.inputs import DOWNLOADS
-from tests.support import assert_rows, assert_same_rows, export_text, run_with_stops, session_settings, values
+from tests.support import assert_rows, assert_same_rows, export_text, run_with_stops, values
 
 COFFEE = "2024-01-05,Coffee,-4.50,Card,Expenses,Food,Café"
 WAGES = '01/09/2024,"Works, ""Ltd""","$1,200.00",Current,Income,Earnings,Wages'
@@ -55,22 +56,43 @@ def test_plainly_named_files_with_another_frame_are_read(spark, tmp_path):
     assert all(row.household_id == 0 and row.downloaded_at for row in records)
 
 
-def test_reading_in_blocks_gives_the_same_lines_as_reading_whole(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("lines_around", [(1, 40), (0, 0), (0, 1)])
+def test_reading_in_blocks_gives_the_same_lines_as_reading_whole(spark, awkward_dir, tmp_path, lines_around):
     folder = tmp_path / "a+b c"
     write_downloads(DOWNLOADS.read(spark, awkward_dir), str(folder))
     (folder / "export=900_[odd] 100%.csv").write_text(export_text(COFFEE))
-    whole = read_bank_csv(spark, str(folder))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
-        in_blocks = read_bank_csv(spark, str(folder), Framing(whole_file_bytes=0))
-
-    def comparable(lines):
-        return lines.drop("digest").withColumns({name: F.to_json(name) for name in ("header", "fields")})
-
-    def sets_of_copies(lines):
-        return {frozenset(ids) for _, ids in lines.groupBy("digest").agg(F.collect_set("export_id")).collect()}
-
-    assert_same_rows(comparable(in_blocks), comparable(whole))
-    assert sets_of_copies(in_blocks) == sets_of_copies(whole)
+    odd_texts = ["\ufeffDate\r\n2024-01-05\r", "\ufeff", "Date\n\r\r\n\ufeffa\rb\n\n", f"Date\n{'é' * 9000}\nend\n"]
+    for number, text in enumerate(odd_texts):
+        (folder / f"odd-{number}.csv").write_bytes(text.encode())
+
+    def comparable(framing):
+        return read_bank_csv(spark, str(folder), framing).withColumns({n: F.to_json(n) for n in ("header", "fields")})
+
+    in_blocks = Framing(*lines_around, whole_file_bytes=0, block_bytes=700)
+    assert_same_rows(comparable(in_blocks), comparable(Framing(*lines_around)))
+
+
+def test_a_tree_is_listed_alike_by_one_task_and_by_many(spark, tmp_path):
+    names = [f"{'a/' * depth}{branch}/{name}" for depth in range(3) for branch in "xy" for name in ("1.csv", "_2.csv")]
+    for name in [*names, "x/.draft", ".hidden/1.csv", "y/_SUCCESS"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    for share_out in (1, 100):
+        assert_rows(list_files(spark, str(tmp_path), share_out), "path size", *[(name, len(name)) for name in names])
+
+
+def test_no_file_is_lost_to_a_clashing_number_or_an_underscore(warehouse, tmp_path):
+    def deliver(name, *records):
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_text(export_text(*records))
+
+    deliver("household=1/export=1.csv", COFFEE)
+    deliver("household=2/export=1.csv", "Processing,Tea,-3.00")
+    bank_flow.load_bank_exports(warehouse, str(tmp_path / "inbox"))
+    deliver("household=3/export=1.csv", COFFEE)
+    deliver("household=1/_again_export=1.csv", COFFEE, WAGES)
+    log = bank_flow.load_bank_exports(warehouse, str(tmp_path / "inbox"))
+    assert_rows(log, "household_id record_count inserted_count", (1, 1, 1), (2, 0, 0), (3, 1, 1), (1, 2, 1))
 
 
 def test_the_archive_holds_each_sound_file_unchanged_although_names_collide(warehouse, inbox, tmp_path):

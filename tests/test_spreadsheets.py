@@ -3,15 +3,17 @@
 import csv
 import datetime
 import random
+from pathlib import Path
 
 import pytest
 
 from hearthbook.operators.categories import categorize, check_taxonomy, preview_categories, resolve_aliases
 from hearthbook.operators.sheets import map_owner, normalize_sheet
 from hearthbook.plans import sheet_flow, tables, updates
+from hearthbook.queries.sheets import sheet_normalize_export
 from hearthbook.schemas import ALIASES, BIGINT, REVIEW, SHEET, SUBCATEGORY_STATS, TAXONOMY, TEXT, layout
 from hearthbook.sources import inputs, spreadsheets
-from tests.support import assert_rows, assert_same_rows, run_with_stops, values
+from tests.support import REVIEW_HEADER, assert_rows, assert_same_rows, run_with_stops, values
 
 
 def records_in(folder):
@@ -39,40 +41,19 @@ def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, frame, tmp
     }
 
 
-def test_review_files_start_with_the_fifteen_columns_and_can_be_read_back(spark, awkward_dir, tmp_path):
-    normalized = normalize_sheet(inputs.SHEETS.read(spark, awkward_dir), inputs.OWNERS.read(spark, awkward_dir))
-    spreadsheets.write_review_csv(normalized, str(tmp_path / "all"))
-    spreadsheets.write_review_csv(normalized, str(tmp_path / "each"), folder_per_sheet=True)
-    headers = list(spreadsheets.REVIEW_HEADERS.values())
-    assert len(headers) == 15
-    assert list(records_in(tmp_path / "all")[0]) == [*headers, "Household", "Sheet", "Row"]
-    assert list(records_in(tmp_path / "each/Household=1/Sheet=1")[0]) == headers
-    assert_same_rows(spreadsheets.read_review_csv(spark, str(tmp_path / "all")), normalized)
+def test_review_files_have_exactly_the_fifteen_columns_and_can_be_read_back(spark, awkward_dir, query_warehouse):
+    normalized = sheet_normalize_export(spark, awkward_dir)
+    (written,) = query_warehouse.files(sheet_flow.REVIEW_FILES).writes()
+    files = Path(written.path.removeprefix("file:")).rglob("*.csv")
+    assert {file.read_text().partition("\n")[0] for file in files} == {REVIEW_HEADER}
+    assert_same_rows(spreadsheets.read_review_csv(spark, written.path), normalized.drop("row_no"))
 
 
-def test_sheet_downloads_bind_by_header_and_need_all_eight_columns(spark, tmp_path):
-    headers = list(spreadsheets.SHEET_HEADERS.values())
-    first = f'{",".join(headers)},Notes\n2024-01-05," two\nlines ",Bank,12,Snacks,No,No,-$4.50,ignored\n01/06/2024\n'
-    (tmp_path / "a_household=3.csv").write_text(first)
-    (tmp_path / "b.csv").write_bytes(f"\ufeff{','.join(reversed(headers))}\r\n9.00,Yes\r\n".encode())
-    assert_rows(
-        spreadsheets.read_sheet_export(spark, str(tmp_path)),
-        "household_id row_no date_text description is_pending amount_text",
-        (3, 2, "2024-01-05", " two\nlines ", "No", "-$4.50"),
-        (3, 3, "01/06/2024", None, None, None),
-        (0, 2, None, None, "Yes", "9.00"),
-    )
-    (tmp_path / "c.csv").write_text(",".join(headers[:-1]))
-    with pytest.raises(ValueError, match="c.csv: Amount"):
-        spreadsheets.read_sheet_export(spark, str(tmp_path))
-
-
-def test_a_sheet_keeps_its_id_when_moved_but_not_when_changed(spark, tmp_path):
-    for folder, date in (("first", "2024-01-05"), ("moved", "2024-01-05"), ("changed", "2024-02-05")):
-        (tmp_path / folder).mkdir()
-        (tmp_path / folder / "sheet.csv").write_text(f"{','.join(spreadsheets.SHEET_HEADERS.values())}\n{date}\n")
-    sheets = spreadsheets.read_sheet_export(spark, str(tmp_path)).groupBy("sheet_id").count()
-    assert_rows(sheets, "count", (1,), (2,))
+def test_a_long_sheet_is_written_in_order_over_several_files(frame, tmp_path):
+    rows = frame(SHEET, "row_no description", *[(number, str(number)) for number in range(25, 1, -1)], sheet_id=1)
+    spreadsheets.write_review_csv(normalize_sheet(rows, {}), str(tmp_path), rows_per_file=10)
+    assert len(list(tmp_path.rglob("*.csv"))) == 3
+    assert [int(record["Original Description"]) for record in records_in(tmp_path)] == list(range(2, 26))
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,7 @@ from hearthbook.schemas import IDENTITY, STAGED
 from hearthbook.sources import inputs
 from hearthbook.streaming import exports, summaries, transactions
 from hearthbook.streaming.replay import replay_rows
-from hearthbook.streaming.runner import parquet_stream
+from hearthbook.streaming.runner import files_of_batch, parquet_stream, run_stream
 from tests import awkward_books
 from tests.support import assert_matches_sql, assert_rows, export_text, run_with_stops, values
 
@@ -105,3 +105,13 @@ def test_copies_are_staged_once_and_empty_files_are_noticed(monkeypatch, warehou
     assert_rows(summary, None, (1, 4, 2, 1, 2, "2024-01-06"), (2, 1, 1, 0, 2, "2024-01-06"))
     assert sorted(values(warehouse.table(tables.STAGED).read(), "household_id")) == [(1,), (1,), (2,), (2,)]
     assert_rows(warehouse.table(tables.REJECTED_EXPORTS).read(), "path reason", ("household=1_d.csv", "no_date_column"))
+
+
+def test_every_batch_knows_its_own_files_also_after_the_log_is_compacted(spark, warehouse, tmp_path):
+    folder, seen = tmp_path / "in box+", []
+    folder.mkdir()
+    for number in range(12):
+        (folder / f"{number} 100%.txt").write_text("")
+    stream = spark.readStream.option("maxFilesPerTrigger", 1).text(str(folder))
+    run_stream(warehouse, "texts", stream, lambda _, label: seen.extend(values(files_of_batch(warehouse, label))))
+    assert sorted(seen) == sorted((f"file://{path}",) for path in folder.iterdir())
