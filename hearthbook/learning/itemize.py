@@ -15,17 +15,18 @@ from hearthbook.scratch import materialize
 _SHOP = [*HOUSEHOLD, "payee"]
 
 
-def propose_items(history: DataFrame, ledger: DataFrame, min_split_rate: float = 0.2) -> DataFrame:
+def propose_items(history: DataFrame, ledger: DataFrame, min_splits: int = 2, min_rate: float = 0.5) -> DataFrame:
     """Itemized rows for the unitemized debits after a household's history ends. They add up to the cent.
 
-    A purchase counts as mixed if the household split at least ``min_split_rate`` of its earlier ones at
-    that payee. It takes the labels, proportions and partner shares of the past split closest to it in
-    size, the latest among several.
+    A purchase gets a proposal if the household has split at least ``min_splits`` earlier ones at that
+    payee. It takes the labels, proportions and partner shares of the past split closest to it in
+    size, the latest among several. ``split_rate`` is the chance that the household would split this
+    purchase at all. Only from ``min_rate`` up is a proposal ``recommended``; the others are drafts.
     """
     history = with_typed_dates(history)
     paid = history.where(is_spending() & F.isnotnull("transaction_date") & has_payee("original_description"))
     templates = materialize(_templates(paid))
-    shops = materialize(_mixed_shops(paid, templates, min_split_rate))
+    shops = materialize(_mixed_shops(paid, templates, min_splits))
     priced = F.col("shared") & (F.col("amount") > 0) & F.isnotnull("amount_owed_to_partner")
     households = history.groupBy(*HOUSEHOLD).agg(
         F.max("transaction_date").alias("history_end"), _partner_share(priced).alias("usual_partner_share")
@@ -54,6 +55,7 @@ def propose_items(history: DataFrame, ledger: DataFrame, min_split_rate: float =
         F.when(F.col("shared"), to_money(owed)).alias("amount_owed_to_partner"),
         F.col("split.transaction_date").alias("modelled_on"),
         "split_rate",
+        (F.col("split_rate") >= min_rate).alias("recommended"),
     )
 
 
@@ -102,17 +104,33 @@ def _templates(paid: DataFrame) -> DataFrame:
     )
 
 
-def _mixed_shops(paid: DataFrame, templates: DataFrame, min_split_rate: float) -> DataFrame:
-    """The payees that a household splits often enough, each with its latest split per size band."""
+def _mixed_shops(paid: DataFrame, templates: DataFrame, min_splits: int) -> DataFrame:
+    """The payees that a household has split often enough, with its rate and its latest split per size band."""
     charges = paid.select(*SPLIT_KEY).distinct()
-    visits = charges.groupBy(*HOUSEHOLD, payee("original_description").alias("payee")).count()
-    return (
+    visits = charges.groupBy(*HOUSEHOLD, payee("original_description").alias("payee")).agg(F.count("*").alias("visits"))
+    splits = (
         templates.where("item_no = 1")
         .groupBy(*_SHOP, "band")
         .agg(F.max("split").alias("split"), F.count("*").alias("split_count"))
         .groupBy(*_SHOP)
         .agg(F.collect_list(F.struct("band", "split")).alias("splits"), F.sum("split_count").alias("split_count"))
-        .join(visits, _SHOP)
-        .select(*_SHOP, "splits", (F.col("split_count") / F.col("count")).alias("split_rate"))
-        .where(F.col("split_rate") >= min_split_rate)
     )
+    shops = materialize(visits.join(splits, _SHOP, "left").fillna(0, ["split_count"]))
+    sums = [F.sum(name).alias(name) for name in ("split_count", "visits")]
+    overall = shops.agg(*sums).select(F.try_divide("split_count", "visits")).first()[0] or 0.0
+    payees = _shrunk(shops.groupBy("payee").agg(*sums).withColumn("prior", F.lit(overall)))
+    rated = _shrunk(lookup(shops, payees.selectExpr("payee", "split_rate AS prior"), ["payee"]))
+    return rated.where(F.col("split_count") >= min_splits).select(*_SHOP, "splits", "split_rate")
+
+
+def _shrunk(counts: DataFrame) -> DataFrame:
+    """Add ``split_rate``: the observed rate, drawn towards the ``prior`` as far as chance explains its spread.
+
+    The strength of habits is the correlation between two visits of one row, estimated by moments. It
+    is 0 if splits fall at random, and then every row keeps its prior.
+    """
+    splits, visits, prior = (F.col(name).cast("double") for name in ("split_count", "visits", "prior"))
+    covariance = (splits - visits * prior) ** 2 - splits * (1 - 2 * prior) - visits * prior**2
+    at_most = visits * (visits - 1) * prior * (1 - prior)
+    habit = min(max(counts.agg(F.try_divide(F.sum(covariance), F.sum(at_most))).first()[0] or 0, 0), 1)
+    return counts.withColumn("split_rate", (habit * splits + (1 - habit) * prior) / (habit * visits + 1 - habit))

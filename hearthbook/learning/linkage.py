@@ -12,42 +12,46 @@ from pyspark.sql import functions as F
 from hearthbook.functions.money import CREDIT, DEBIT, total
 from hearthbook.functions.text import keywords
 from hearthbook.learning.clues import clue
+from hearthbook.learning.link_candidates import PAIR, SEARCH_DAYS, candidate_pairs
 from hearthbook.operators.frames import stack
 from hearthbook.operators.history import with_typed_dates
-from hearthbook.operators.joins import lookup, missing_from
+from hearthbook.operators.joins import found_in, lookup, missing_from
 from hearthbook.operators.names import account_links
-from hearthbook.operators.numbering import id_block, number_within, with_position
+from hearthbook.operators.numbering import number_copies, with_position
 from hearthbook.operators.overlap import overlap_windows
 from hearthbook.operators.sampling import top_per_group
 from hearthbook.schemas import HISTORY, HOUSEHOLD, MATCH_KEY, MONEY_TOTAL
-from hearthbook.scratch import checkpoint, materialize
+from hearthbook.scratch import materialize
 
 MAX_SHIFT_DAYS = 7
-SEARCH_DAYS = 14
 
-_PAIR = ["history_id", "ledger_id"]
 _LIKENESS = ["amounts", "texts", "accounts"]
 
+# Among the rivals for one record, how much less a pair counts for each grade of a field.
+_GRADE_WEIGHTS = {"equal": 1.0, "contained": 0.5, "close": 0.1, "unknown": 0.05, "different": 0.001}
+
 
 def link_leftovers(history: DataFrame, ledger: DataFrame, min_probability: float = 0.5) -> DataFrame:
-    """Each distinct leftover history row near the shared period, with the bank row it most likely is, if any.
+    """Each leftover history row near the shared period, with the bank row it most likely is, if any.
 
-    The itemized parts of one charge are linked together, by their sum. Otherwise links are one to one.
+    The itemized parts of one charge are linked together, by their sum. Otherwise links are one to
+    one, and repeated rows are linked as often as both sides have them. A pair must be of a kind that
+    is real with ``min_probability``; the ``match_probability`` shown is less if either row has
+    rivals. A row with a bad date takes no part, but the rest of its household does.
     """
     history = with_typed_dates(history)
     periods = materialize(overlap_windows(history, ledger).select(*HOUSEHOLD, "window_start", "window_end"))
-    leftovers = materialize(_leftovers(history, ledger, periods).distinct().withColumn("entry", _entry()))
-    described = ["transaction_type", "account_name", "original_description", "description", "merchant"]
+    leftovers = materialize(_with_entry(_leftovers(history, ledger, periods)))
+    described = ["transaction_type", "account_name", "original_description", "description", "merchant", "content"]
     entries = leftovers.groupBy("entry", *HOUSEHOLD, "transaction_date").agg(
         total("amount").alias("amount"), *[F.min(name).alias(name) for name in described]
     )
-    records = _records(stack(entries, _leftovers(ledger, history, periods)))
+    bank_rows = _leftovers(ledger, history, periods).withColumn("content", F.xxhash64("row_id"))
+    copies = materialize(number_copies(_as_records(stack(entries, bank_rows)), ["id"], "content"))
+    records = copies.where("place = 1").selectExpr("id", "record.*", "group_rows AS copies")
 
-    compared = materialize(_compare(_candidates(records), records, account_links(history, ledger)))
-    scored = lookup(compared, materialize(_probabilities(compared)), [*_LIKENESS, "distance"])
-    links = _one_to_one(scored.where(F.col("probability") >= min_probability))
-    links = links.join(records.selectExpr("id AS history_id", "entry"), "history_id")
-    return lookup(leftovers, links, ["entry"], "left").select(
+    links = _link(records, materialize(account_links(history, ledger)), min_probability)
+    return lookup(leftovers, _by_entry(links, copies), ["entry"], "left").select(
         *HOUSEHOLD,
         F.col("row_id").alias("history_row_id"),
         F.col("serial_id").alias("history_serial_id"),
@@ -58,7 +62,7 @@ def link_leftovers(history: DataFrame, ledger: DataFrame, min_probability: float
         "ledger_row_id",
         "day_gap",
         "amount_change",
-        F.col("probability").alias("match_probability"),
+        "match_probability",
     )
 
 
@@ -69,21 +73,21 @@ def _leftovers(rows: DataFrame, other_side: DataFrame, periods: DataFrame) -> Da
     return missing_from(lookup(rows, periods, HOUSEHOLD).where(near), other_side, MATCH_KEY).select(*rows.columns)
 
 
-def _entry() -> Column:
-    """A digest that the itemized parts of one charge share, and that any other distinct row has to itself."""
-    charge = F.to_json(F.struct("household_id", "transaction_date", "original_description"))
+def _with_entry(history: DataFrame) -> DataFrame:
+    """Add an ``entry`` that the itemized parts of one charge share, and that any other row has to itself."""
+    charge = F.sha1(F.to_json(F.struct("household_id", "transaction_date", "original_description")))
     is_part = F.col("itemized") & F.isnotnull("original_description")
-    return F.sha1(F.when(is_part, charge).otherwise(F.to_json(F.struct(*HISTORY.names))))
+    entry = F.when(is_part, charge).otherwise(F.col("position").cast("string"))
+    content = F.xxhash64(F.to_json(F.struct(*HISTORY.names)))
+    return with_position(history).withColumns({"entry": entry, "content": content})
 
 
-def _records(rows: DataFrame) -> DataFrame:
-    """History entries and bank rows under one ``id``, with their texts reduced to codes."""
+def _as_records(rows: DataFrame) -> DataFrame:
+    """What is compared of history entries and bank rows, with texts reduced to codes. Copies share an ``id``."""
     words = keywords(F.concat_ws(" ", "original_description", "description", "merchant"))
     text, direction = F.lower("original_description"), F.trim(F.lower("transaction_type"))
-    records = rows.select(
+    record = F.struct(
         F.isnotnull("entry").alias("is_history"),
-        "entry",
-        "row_id",
         *HOUSEHOLD,
         "account_name",
         F.unix_date("transaction_date").alias("day"),
@@ -92,49 +96,27 @@ def _records(rows: DataFrame) -> DataFrame:
         F.when(text.isNotNull(), clue("text", text)).alias("text"),
         F.transform(words, lambda word: clue("word", word)).alias("words"),
     )
-    return with_position(records).withColumnRenamed("position", "id")
+    records = materialize(rows.select("entry", "row_id", "content", record.alias("record")))
+    return records.withColumn("id", F.unhex(F.md5(F.to_json("record"))))
 
 
-def _queues(records: DataFrame) -> DataFrame:
-    """Each record's ``place`` among those of its side and day that share a trait: the amount, the text or a word.
+def _link(records: DataFrame, known_accounts: DataFrame, min_probability: float) -> DataFrame:
+    """Links between records, each for a number of their copies.
 
-    Traits that only one side of a household has are dropped. ``uses`` tells how common the others are.
+    Records that stay free although a long queue had more to offer search again among the other free
+    ones, until a search links nothing more.
     """
-    whole = F.array_compact(F.array(F.when(F.isnotnull("amount"), clue("amount", "amount")), "text"))
-    tagged = records.withColumn("trait", F.explode(F.concat(whole, "words"))).select(
-        "is_history", "id", *HOUSEHOLD, "day", "trait", F.array_contains("words", F.col("trait")).alias("is_word")
-    )
-    trait = [*HOUSEHOLD, "trait"]
-    counts = tagged.groupBy(*trait).agg(F.count("*").alias("uses"), F.count_if("is_history").alias("in_history"))
-    shared = lookup(tagged, counts.where("in_history BETWEEN 1 AND uses - 1").drop("in_history").hint("merge"), trait)
-    return checkpoint(number_within(checkpoint(shared), [*trait, "is_history", "day"], id_block("id"), "id"))
-
-
-def _candidates(records: DataFrame) -> DataFrame:
-    """Pairs within ``SEARCH_DAYS`` that share their amount, their text, or the rarest word of either.
-
-    If all words of one record occur in another, so does its rarest, and common words need not be tried.
-    A record meets the one at its own place in every nearby queue of the other side, counting on from
-    the start if that queue is shorter. So no record goes without a partner from any such queue, and a
-    crowd of like rows still does not produce all pairs.
-    """
-    queued = _queues(records)
-    alike = [*HOUSEHOLD, "trait", "is_history"]
-    period = F.floor(F.col("day") / SEARCH_DAYS)
-    heads = queued.where("place = 1").select(*alike, period.alias("period"), "day", "group_rows")
-    telling = stack(queued.where("NOT is_word"), top_per_group(queued.where("is_word"), ["id"], ["uses", "trait"], 1))
-    seekers = telling.withColumn("is_history", ~F.col("is_history")).select(
-        *alike,
-        F.explode(F.sequence(period - 1, period + 1)).alias("period"),
-        F.struct("id", "day", "place").alias("seeker"),
-    )
-    visits = (
-        lookup(seekers, heads.hint("merge"), [*alike, "period"])
-        .where(F.abs(F.col("day") - F.col("seeker.day")) <= SEARCH_DAYS)
-        .select(*alike, "day", (F.pmod(F.col("seeker.place") - 1, "group_rows") + 1).alias("place"), "seeker.id")
-    )
-    met = lookup(visits, queued.withColumnRenamed("id", "found").hint("merge"), [*alike, "day", "place"])
-    return met.selectExpr("if(is_history, found, id)", "if(is_history, id, found)").toDF(*_PAIR).distinct()
+    compared = materialize(_compare(candidate_pairs(records), records, known_accounts))
+    probabilities = materialize(_probabilities(compared).where(F.col("probability") >= min_probability))
+    found = []
+    while True:
+        found.append(_one_to_one(_weigh(lookup(compared, probabilities, [*_LIKENESS, "distance"]))))
+        records = _without_used(records, "id", "copies", _used_copies(found[-1]))
+        unsated = compared.where("has_more").select(F.explode(F.array(*PAIR)).alias("id"))
+        records = materialize(found_in(records, found_in(records, unsated, ["id"]), HOUSEHOLD))
+        if found[-1].isEmpty() or records.isEmpty():
+            return stack(*found)
+        compared = materialize(_compare(candidate_pairs(records), records, known_accounts))
 
 
 def _compare(pairs: DataFrame, records: DataFrame, known_accounts: DataFrame) -> DataFrame:
@@ -143,12 +125,12 @@ def _compare(pairs: DataFrame, records: DataFrame, known_accounts: DataFrame) ->
     Pairs of opposite directions are dropped. The two sides of a transfer are close in time and equal
     in amount without being one transaction, and the calendar cannot teach that.
     """
-    fields = "struct(row_id, day, amount, is_credit, text, words)"
+    fields = "struct(copies, day, amount, is_credit, text, words)"
     ours = records.where("is_history").selectExpr("id AS history_id", *HOUSEHOLD, "account_name AS one", f"{fields} h")
     banks = records.where("NOT is_history").selectExpr("id AS ledger_id", "account_name AS other", f"{fields} l")
     pairs = lookup(lookup(pairs, ours, ["history_id"]), banks, ["ledger_id"])
     pairs = pairs.where("(h.is_credit != l.is_credit) IS NOT TRUE")
-    aliases = materialize(known_accounts).withColumn("is_alias", F.lit(True))
+    aliases = known_accounts.withColumn("is_alias", F.lit(True))
 
     change, day_gap = F.col("l.amount") - F.col("h.amount"), F.col("l.day") - F.col("h.day")
     amounts = (
@@ -168,8 +150,10 @@ def _compare(pairs: DataFrame, records: DataFrame, known_accounts: DataFrame) ->
     accounts = F.when(F.isnull("one") | F.isnull("other"), "unknown").when(same_account, "equal")
     grades = zip(_LIKENESS, (amounts, texts, accounts), strict=True)
     return lookup(pairs, aliases, [*HOUSEHOLD, "one", "other"], "left").select(
-        *_PAIR,
-        F.col("l.row_id").alias("ledger_row_id"),
+        *PAIR,
+        "has_more",
+        F.col("h.copies").alias("history_copies"),
+        F.col("l.copies").alias("ledger_copies"),
         day_gap.alias("day_gap"),
         F.abs(day_gap).alias("distance"),
         change.cast(MONEY_TOTAL).alias("amount_change"),
@@ -191,14 +175,60 @@ def _probabilities(compared: DataFrame) -> DataFrame:
     )
 
 
+def _weigh(pairs: DataFrame) -> DataFrame:
+    """Add a pair's ``weight`` among rivals, and its ``match_probability`` given its share of their weight."""
+    factors = F.create_map(*[F.lit(part) for entry in _GRADE_WEIGHTS.items() for part in entry])
+    amounts, texts, accounts = (factors[F.col(name)] for name in _LIKENESS)
+    # Private account names are so common that a different one says less than another text or amount.
+    weight = F.col("probability") * amounts * texts * F.pow(accounts, 0.25) / F.pow(2, "distance")
+    pairs = materialize(pairs.withColumn("weight", weight))
+    rivalled = pairs
+    for side in PAIR:
+        rivalled = lookup(rivalled, pairs.groupBy(side).agg(F.sum("weight").alias(f"{side}_weight")), [side])
+    share = F.try_divide("weight", F.greatest(*[f"{side}_weight" for side in PAIR]))
+    return materialize(rivalled.select(*pairs.columns, F.round(F.col("probability") * share, 6).alias("match_probability")))
+
+
 def _one_to_one(pairs: DataFrame) -> DataFrame:
-    """Take the pairs that are the best of both their records, and repeat with the records still free."""
-    worded_apart = F.col("texts") == "different"
-    order = [worded_apart, F.desc("probability"), "distance", F.abs("amount_change"), F.xxhash64(*_PAIR)]
+    """Take the pairs that are the best of both their records, and repeat with the copies still free.
+
+    Pairs rank by coarse levels and then by a hash. A random order within a level clears it in a
+    logarithmic number of passes, where a chain of ever slightly better pairs would take one pass each.
+    """
+
+    def level(value: Column) -> Column:
+        return F.floor(2 * F.log2(value))
+
+    order = [level(F.col("weight")).desc(), level(1 + F.abs("amount_change")), F.xxhash64(*PAIR)]
     taken = []
     while not taken or not pairs.isEmpty():
-        for_history, for_ledger = (top_per_group(pairs, [side], order, 1) for side in _PAIR)
-        best = checkpoint(for_history.join(for_ledger, _PAIR, "left_semi"))
-        taken.append(best)
-        pairs = checkpoint(pairs.join(best, "history_id", "left_anti").join(best, "ledger_id", "left_anti"))
+        for_history, for_ledger = (top_per_group(pairs, [side], order, 1) for side in PAIR)
+        best = for_history.join(for_ledger, PAIR, "left_semi")
+        taken.append(materialize(best.withColumn("used", F.least("history_copies", "ledger_copies"))))
+        for side in ("history", "ledger"):
+            pairs = _without_used(pairs, f"{side}_id", f"{side}_copies", _used_copies(taken[-1]))
+        pairs = materialize(pairs)
     return stack(*taken)
+
+
+def _used_copies(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array(*PAIR)).alias("id"), "used").groupBy("id").agg(F.sum("used").alias("used"))
+
+
+def _without_used(rows: DataFrame, record_id: str, copies: str, used: DataFrame) -> DataFrame:
+    """The rows whose record has copies left, with that number."""
+    left = F.col(copies) - F.zeroifnull("used")
+    joined = lookup(rows, used.withColumnRenamed("id", record_id), [record_id], "left")
+    return joined.where(left > 0).withColumn(copies, left).drop("used")
+
+
+def _by_entry(links: DataFrame, copies: DataFrame) -> DataFrame:
+    """Hand each link's copies out to rows. A link takes the last of the copies that were free on either side."""
+    ours = copies.where("record.is_history").selectExpr("id AS history_id", "entry", "place")
+    banks = copies.where("NOT record.is_history").selectExpr("id AS ledger_id", "place", "row_id AS ledger_row_id")
+    return (
+        lookup(ours, links, ["history_id"])
+        .where("place BETWEEN history_copies - used + 1 AND history_copies")
+        .withColumn("place", F.expr("place - history_copies + ledger_copies"))
+        .join(banks, ["ledger_id", "place"])
+    )

@@ -1,65 +1,69 @@
-"""Grouping households by how their spending divides among categories."""
+"""Grouping households by how their spending divides among categories.
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+Every exact category is a dimension. Profiles are sparse, so only the centres grow with their number.
+"""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import is_spending, total
 from hearthbook.operators.joins import lookup
-from hearthbook.schemas import HOUSEHOLD
+from hearthbook.operators.numbering import assign_row_ids
+from hearthbook.schemas import HOUSEHOLD, layout
 from hearthbook.scratch import materialize
 
-# The commonest categories get a dimension each. Any others share as many again, by hash.
-OWN_DIMENSIONS = 128
-
 _ATTEMPTS = 8
 
 
 def spending_segments(ledger: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
-    """Each household's ``segment_no`` by k-means, and its ``distance`` from the mean profile of that segment."""
+    """Each household's ``segment_no`` by k-means, and its ``distance`` from the mean profile of that segment.
+
+    If there are no more different profiles than segments, each gets a segment of its own.
+    """
     spending = materialize(
         ledger.where(is_spending() & F.isnotnull("category"))
         .groupBy(*HOUSEHOLD, "category")
         .agg(total("amount").alias("amount"))
     )
-    leading = spending.groupBy("category").count().orderBy(F.desc("count"), "category").take(OWN_DIMENSIONS)
-    if not leading:
-        return spending.selectExpr(*HOUSEHOLD, "amount AS debit_total", "0 AS segment_no", "0D AS distance")
-    profiles = materialize(_profiles(spending, [row.category for row in leading]))
-    vectors = profiles.withColumn("features", array_to_vector("shares"))
-    members = _fit(vectors, segments, seed).transform(vectors).select(*HOUSEHOLD, "debit_total", "segment_no")
-    return _with_distance(spending, materialize(members))
+    profiles = materialize(_profiles(spending))
+    kinds = sorted(row.profile for row in profiles.select("profile").distinct().take(segments + 1))
+    if len(kinds) > segments:
+        assigned = _cluster(profiles, segments, seed)
+    else:
+        number = F.array_position(F.lit(kinds).cast("array<string>"), F.col("profile")) - 1
+        assigned = profiles.withColumn("segment_no", number.cast("int"))
+    return _with_distance(spending, materialize(assigned.select(*HOUSEHOLD, "debit_total", "segment_no")))
 
 
-def _profiles(spending: DataFrame, leading: list[str]) -> DataFrame:
-    """Per household, its ``debit_total`` and the array of its ``shares``."""
-    dimensions = len(leading) if len(leading) < OWN_DIMENSIONS else 2 * OWN_DIMENSIONS
-    shared_dimension = OWN_DIMENSIONS + 1 + F.pmod(F.xxhash64("category"), OWN_DIMENSIONS)
-    dimension = F.coalesce(F.nullifzero(F.array_position(F.lit(leading), F.col("category"))), shared_dimension)
-    shares = F.transform(
-        F.sequence(F.lit(1), F.lit(dimensions)),
-        lambda number: F.zeroifnull(F.try_element_at("amounts", number)) / F.col("debit_total").cast("double"),
-    )
-    amounts = F.map_from_entries(F.collect_list(F.struct("dimension", F.col("amount").cast("double"))))
+def _profiles(spending: DataFrame) -> DataFrame:
+    """Per household, its ``debit_total`` and its ``profile``, the sparse vector of its shares as JSON."""
+    dimensions = assign_row_ids(spending.select("category").distinct(), start_after=-1, order_by=["category"])
+    entries = F.array_sort(F.collect_list(F.struct("row_id", "amount"))).alias("entries")
+    # Whole cents are exact as doubles, so amounts in equal proportions give exactly equal shares.
+    cents = (F.col("debit_total") * 100).cast("double")
+    shares = F.transform("entries.amount", lambda amount: (amount * 100).cast("double") / cents)
+    parts = {"type": F.lit(0), "size": F.lit(dimensions.count()), "indices": F.col("entries.row_id"), "values": shares}
+    vector = F.struct(*[part.alias(name) for name, part in parts.items()]).alias("features")
     return (
-        spending.groupBy(*HOUSEHOLD, dimension.cast("int").alias("dimension"))
-        .agg(total("amount").alias("amount"))
+        lookup(spending, dimensions, ["category"])
         .groupBy(*HOUSEHOLD)
-        .agg(total("amount").alias("debit_total"), amounts.alias("amounts"))
-        .select(*HOUSEHOLD, "debit_total", shares.alias("shares"))
+        .agg(total("amount").alias("debit_total"), entries)
+        .select(*HOUSEHOLD, "debit_total", F.to_json(F.struct(vector)).alias("profile"))
     )
 
 
-def _fit(vectors: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """Fit k-means, starting afresh if it leaves a segment empty that could have been filled."""
+def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Add ``segment_no`` by k-means, starting afresh if it leaves a segment empty."""
+    # JSON is the one way to build a sparse vector without a Python function per row.
+    vectors = profiles.withColumn("features", F.from_json("profile", layout(features=VectorUDT()))["features"])
     for attempt in range(_ATTEMPTS):
         kmeans = KMeans(k=segments, seed=seed + attempt, initSteps=2 + attempt, maxIter=50, predictionCol="segment_no")
         model = kmeans.fit(vectors)
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        if filled == segments or filled == vectors.select("shares").distinct().count():
+        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
-    return model
+    return model.transform(vectors)
 
 
 def _with_distance(spending: DataFrame, members: DataFrame) -> DataFrame:

@@ -47,27 +47,43 @@ def id_block(unique_id: str) -> Column:
 def number_within(rows: DataFrame, keys: Sequence[str], block: ColumnOrName, order: str) -> DataFrame:
     """Add ``place``, a row's number from 1 within its key, and ``group_rows``, the key's size.
 
+    Rows are ordered by ``block`` and then ``order``, as in :func:`running_total`.
+    """
+    counted = running_total(rows, keys, block, [order], F.lit(1))
+    return counted.withColumnsRenamed({"running_total": "place", "group_total": "group_rows"})
+
+
+def number_copies(rows: DataFrame, keys: Sequence[str], content_hash: str) -> DataFrame:
+    """:func:`number_within` in the order of a 64-bit hash, so that the numbers do not depend on partitioning."""
+    return number_within(rows, keys, F.shiftright(content_hash, 52), content_hash)
+
+
+def running_total(
+    rows: DataFrame, keys: Sequence[str], block: ColumnOrName, order: Sequence[ColumnOrName], value: Column
+) -> DataFrame:
+    """Add ``running_total``, the sum of ``value`` up to each row within its key, and the key's ``group_total``.
+
     Rows are ordered by ``block`` and then ``order``. The caller picks a block that cuts any group
     into pieces of bounded size; only such a piece is sorted in one task, and the pieces are lined up
-    by their counts. Keys must not be null.
+    by their sums. Keys must not be null.
     """
     rows = rows.withColumn("_block", as_column(block))
     group = Window.partitionBy(*keys)
     offsets = (
         rows.groupBy(*keys, "_block")
-        .count()
+        .agg(F.sum(value).alias("_sum"))
         .select(
             *keys,
             "_block",
-            (F.sum("count").over(group.orderBy("_block")) - F.col("count")).alias("_before"),
-            F.sum("count").over(group).alias("group_rows"),
+            (F.sum("_sum").over(group.orderBy("_block")) - F.col("_sum")).alias("_before"),
+            F.sum("_sum").over(group).alias("group_total"),
         )
     )
-    place_in_block = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(order))
-    # There can be nearly as many blocks as rows, and the numbering needs this shuffle anyway.
+    so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # There can be nearly as many blocks as rows, and the sums need this shuffle anyway.
     return (
         rows.join(offsets.hint("merge"), [*keys, "_block"])
-        .withColumn("place", F.col("_before") + place_in_block)
+        .withColumn("running_total", F.col("_before") + F.sum(value).over(so_far))
         .drop("_block", "_before")
     )
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from hearthbook.functions.columns import prefer, prefer_when
 from hearthbook.operators.frames import add_default_columns, sort_rows, stack
 from hearthbook.operators.history import has_bad_date, history_date, with_typed_dates
-from hearthbook.operators.joins import key_counts, lookup, missing_from, pair_join
-from hearthbook.operators.numbering import with_position
+from hearthbook.operators.joins import found_in, key_counts, lookup, missing_from, pair_join
+from hearthbook.operators.numbering import number_copies, with_position
+from hearthbook.operators.sampling import distinct_draws, random_copies
 from hearthbook.schemas import BIGINT, HISTORY, HOUSEHOLD, LEDGER, MATCH_KEY, TEXT, layout
 from hearthbook.scratch import materialize
 
@@ -90,7 +91,33 @@ def find_overlap(
 
 def side_by_side(overlap: Overlap) -> DataFrame:
     """History's value, the bank's value and the chosen value of every field, per pair and per unmatched row."""
-    return _paired(overlap).select(*MATCH_KEY, *[name for field in COMPARED_FIELDS for name in _shown(field)])
+    return _compared(_paired(overlap))
+
+
+def spot_check(overlap: Overlap, count: int, seed: int) -> DataFrame:
+    """A repeatable uniform draw of ``count`` rows of each household's :func:`side_by_side` comparison.
+
+    The draw is made on counts per key, and only the rows of the drawn pairs are then put together.
+    """
+    in_history, in_ledger, number = F.col("left_rows"), F.col("right_rows"), F.col("number")
+    key = F.struct(*MATCH_KEY).alias("key")
+    sizes = key_counts(overlap.history, overlap.ledger, MATCH_KEY).withColumn(
+        "size", F.when(F.col("matched"), in_history * in_ledger).otherwise(in_history + in_ledger)
+    )
+    drawn_keys = random_copies(sizes, "size", count, seed, HOUSEHOLD).groupBy(*sizes.columns).count()
+    numbers = distinct_draws(F.col("count"), F.col("size"), F.xxhash64(F.lit(seed), *MATCH_KEY))
+    draws = materialize(drawn_keys.select("*", key, F.explode(numbers).alias("number")))
+    # A key without a match numbers history's rows and then the ledger's; a place out of range finds no row.
+    places = (
+        F.when(F.col("matched"), number % in_history).otherwise(number) + 1,
+        F.when(F.col("matched"), F.expr("number DIV left_rows")).otherwise(number - in_history) + 1,
+    )
+    pairs = draws
+    for side, place in zip(_suffixed_sides(overlap), places):
+        content = F.xxhash64(F.to_json(F.struct(*side.columns))).alias("content")
+        rows = materialize(found_in(side, draws, MATCH_KEY, null_safe=True).select("*", key, content).drop(*MATCH_KEY))
+        pairs = pairs.withColumn("place", place).join(number_copies(rows, ["key"], "content"), ["key", "place"], "left")
+    return _compared(_with_chosen(pairs))
 
 
 def project_merged(comparison: DataFrame) -> DataFrame:
@@ -205,11 +232,20 @@ def _chosen(field: str) -> Column:
     return prefer(enriched, raw)
 
 
+def _compared(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*MATCH_KEY, *[name for field in COMPARED_FIELDS for name in _shown(field)])
+
+
 def _paired(overlap: Overlap) -> DataFrame:
+    return _with_chosen(pair_join(*_suffixed_sides(overlap), MATCH_KEY, "full"))
+
+
+def _suffixed_sides(overlap: Overlap) -> tuple[DataFrame, DataFrame]:
     def suffixed(rows: DataFrame, names: list[str], suffix: str) -> DataFrame:
         return rows.selectExpr(*[name if name in MATCH_KEY else f"{name} AS {name}_{suffix}" for name in names])
 
-    enriched = suffixed(overlap.history, HISTORY.names, "enriched")
-    raw = suffixed(overlap.ledger, LEDGER.names, "raw")
-    finals = {f"{field}_final": _chosen(field) for field in COMPARED_FIELDS if field not in ONE_SIDED}
-    return pair_join(enriched, raw, MATCH_KEY, "full").withColumns(finals)
+    return suffixed(overlap.history, HISTORY.names, "enriched"), suffixed(overlap.ledger, LEDGER.names, "raw")
+
+
+def _with_chosen(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumns({f"{field}_final": _chosen(field) for field in COMPARED_FIELDS if field not in ONE_SIDED})

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import ColumnOrName, quoted
@@ -31,28 +31,41 @@ def tail_rows(rows: DataFrame, order_by: Sequence[str], count: int = 10) -> Data
 
 
 def random_rows(rows: DataFrame, count: int, seed: int, per: Sequence[str] = ()) -> DataFrame:
-    """Draw ``count`` rows without replacement from the table, or from each group of ``per``.
+    """Draw ``count`` rows without replacement from the table, or from each group of ``per``."""
+    counted = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    return random_copies(counted, "_copies", count, seed, per).drop("_copies")
+
+
+def random_copies(rows: DataFrame, copies: str, count: int, seed: int, per: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`random_rows`, for distinct rows that each stand for a number of ``copies``.
 
     Every row gets an exponential waiting time from a hash of the seed and its content, and the
     earliest win, so neither row order nor partitioning matters. Copies are counted rather than
     numbered: the next of ``n`` waiting copies comes after one exponential time divided by ``n``.
     """
-    columns = [quoted(name) for name in rows.columns]
-    copies = F.col("_copies")
 
     def wait(drawn):
         bits = F.shiftrightunsigned(F.xxhash64("_content", drawn), 11)
-        return -F.log((bits + 1) / float(2**53)) / (copies - drawn)
+        return -F.log((bits + 1) / float(2**53)) / (F.col(copies) - drawn)
 
     def due_time(copy):
         return F.aggregate(F.sequence(F.lit(0), copy), F.lit(0.0), lambda elapsed, drawn: elapsed + wait(drawn))
 
+    content = F.struct(*[quoted(name) for name in rows.columns if name != copies])
     timed = (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_content", F.xxhash64(F.lit(seed), F.to_json(F.struct(*columns))))
+        rows.withColumn("_content", F.xxhash64(F.lit(seed), F.to_json(content)))
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(count)) - 1)))
         .withColumn("_due", due_time(F.col("_copy")))
     )
     drawn = top_per_group(timed, per, ["_due"], count, "_rank") if per else head_rows(timed, ["_due"], count)
-    return drawn.select(*columns)
+    return drawn.select(*map(quoted, rows.columns))
+
+
+def distinct_draws(count: Column, below: Column, seed: Column) -> Column:
+    """An array of ``count`` different uniform numbers from 0 up to ``below``, by Floyd's algorithm."""
+
+    def draw(chosen: Column, top: Column) -> Column:
+        number = F.pmod(F.xxhash64(seed, top), top + 1)
+        return F.array_append(chosen, F.when(F.array_contains(chosen, number), top).otherwise(number))
+
+    return F.aggregate(F.sequence(below - count, below - 1), F.array().cast("array<bigint>"), draw)

@@ -46,5 +46,5 @@ def learned_history_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auto_itemize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed itemized rows for new purchases at payees whose charges the household tends to split."""
+    """Proposed itemized rows for new purchases at payees that the household has split before, each with its chance."""
     return propose_items(HISTORY.read(spark, data_dir), LEDGER.read(spark, data_dir))

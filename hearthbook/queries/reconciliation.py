@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import matching, names, overlap
 from hearthbook.operators.history import bad_dates, date_conformance
-from hearthbook.operators.sampling import random_rows
 from hearthbook.plans import history_flow
 from hearthbook.queries.defaults import SEED
 from hearthbook.queries.workspace import open_books
-from hearthbook.schemas import HOUSEHOLD, IDENTITY
+from hearthbook.schemas import IDENTITY
 from hearthbook.sources.inputs import HISTORY, LEDGER, STAGED
 from hearthbook.sources.warehouse import Warehouse
 
@@ -41,7 +40,7 @@ def overlap_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlap_spot_check(spark: SparkSession, data_dir: str, count: int = 10, seed: int = SEED) -> DataFrame:
     """A repeatable random draw from each household's comparison, to check the merge rules by eye."""
-    return random_rows(overlap.side_by_side(_overlap(spark, data_dir)), count, seed, per=HOUSEHOLD)
+    return overlap.spot_check(_overlap(spark, data_dir), count, seed)
 
 
 def overlap_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

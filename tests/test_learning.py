@@ -6,12 +6,16 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from hearthbook.functions.money import is_spending
 from hearthbook.learning import merchants
 from hearthbook.learning.forecast import forecast_month
 from hearthbook.learning.itemize import propose_items
 from hearthbook.learning.linkage import link_leftovers
 from hearthbook.learning.segments import spending_segments
+from hearthbook.operators.history import with_typed_dates
+from hearthbook.operators.matching import SPLIT_KEY
 from hearthbook.plans import suggestions
 from hearthbook.queries import learned
 from hearthbook.queries.defaults import TRAINING_CUTOFF
@@ -116,6 +120,21 @@ def test_segments_cope_with_few_profiles_and_many_categories(frame):
     assert_sound_segments(spending_segments(spending), spending)
 
 
+def test_rare_categories_decide_the_segments_among_hundreds_of_common_ones(frame):
+    rows = [(household, f"Common {number}", 1) for household in range(24) for number in range(300)]
+    rows += [(household, f"Rare {household % 4}", 5000 + household) for household in range(24)]
+    found = spending_segments(frame(LEDGER, "household_id category amount", *rows, transaction_type="debit")).toPandas()
+    assert len(set(zip(found.household_id % 4, found.segment_no))) == found.segment_no.nunique() == 4
+    assert found.distance.max() < 0.01
+
+
+@pytest.mark.parametrize("households", [0, 1, 2, 3])
+def test_a_few_households_get_a_segment_each(frame, households):
+    rows = [(household, f"Hobby {household}", 10) for household in range(households)]
+    found = spending_segments(frame(LEDGER, "household_id category amount", *rows, transaction_type="debit"))
+    assert_rows(found, "segment_no distance", *[(number, 0) for number in range(households)])
+
+
 def test_forecasts_beat_last_month_and_ignore_later_rows(spark, data_dir, ledger):
     forecasts = learned.learned_monthly_forecast(spark, data_dir)
     in_month = "coalesce(sum(amount) FILTER (strftime(transaction_date, '%Y-%m') = '{}'), 0)::DECIMAL(28,2)".format
@@ -154,6 +173,33 @@ def test_links_recover_which_bank_row_each_edited_row_was_made_from(frame, ledge
     assert linked.ledger_row_id.is_unique
 
 
+def test_several_charges_at_one_payee_and_double_charges_find_their_own_partners(frame):
+    # Made up for the test: history has each charge a day earlier, with a tip, and one bad date per household.
+    amounts = {household: [10 * 2**step for step in range((3, 6, 12)[household % 3])] for household in range(30)}
+    charges = [(100 * home + n, home, amount + home) for home in amounts for n, amount in enumerate(amounts[home])]
+    charges += [(5000, 50, 20), (5001, 50, 20)]
+    tipped = [(row_id, home, "2024-03-09", f"{amount * 1.1:.2f}") for row_id, home, amount in charges]
+    ends = [(-1, home, day, 1) for home in [*amounts, 50] for day in ("2024-01-01", "2024-06-01")]
+    bad_dates = [(-1, home, "2024-31-01", 1) for home in amounts]
+    names, shop = "row_id household_id transaction_date amount", {"original_description": "CORNER CAFE"}
+    history = frame(RAW_HISTORY, names, *tipped[:-1], tipped[-2], *ends, *bad_dates, **shop)
+    ledger = frame(LEDGER, names, *[(row_id, home, "2024-03-10", cost) for row_id, home, cost in charges], *ends, **shop)
+
+    links = link_leftovers(history, ledger)
+    assert_rows(links, "history_row_id ledger_row_id", *[(min(row_id, 5000), row_id) for row_id, *_ in charges])
+    assert_same_rows(link_leftovers(history.repartition(7), ledger.repartition(2)), links)
+
+
+def test_a_crowd_of_rivals_is_linked_one_to_one_but_with_doubt(frame):
+    names = "row_id transaction_date original_description"
+    ends = [(0, day, None) for day in ("2024-01-01", "2024-06-01")]
+    history = frame(RAW_HISTORY, names, *ends, *[(n, "2024-03-09", f"toll {n}") for n in range(1, 13)], amount=3)
+    ledger = frame(LEDGER, names, *ends, *[(n, "2024-03-10", f"TOLL #{n + 50}") for n in range(1, 13)], amount=3)
+    links = link_leftovers(history, ledger).toPandas()
+    assert sorted(links.ledger_row_id) == list(range(1, 13))
+    assert links.match_probability.median() < 0.3
+
+
 def test_a_mixed_purchase_follows_the_past_split_nearest_in_size(frame):
     history = frame(
         RAW_HISTORY,
@@ -196,6 +242,19 @@ def test_proposed_items_add_up_to_their_purchase(spark, data_dir):
     assert (purchases.subcategory.nunique() > 1).all()
 
 
+def test_the_split_rate_is_close_to_how_often_later_purchases_were_really_split(spark, data_root):
+    history = with_typed_dates(inputs.HISTORY.read(spark, str(data_root / "sf0.1"))).where(is_spending())
+    labels = F.count_distinct(F.when(F.col("itemized"), F.col("subcategory")))
+    charges = history.groupBy(*SPLIT_KEY).agg(F.sum("amount").alias("amount"), (labels > 1).alias("was_split"))
+    constants = {"row_id": F.xxhash64(*SPLIT_KEY), "transaction_type": F.lit("debit"), "itemized": F.lit(False)}
+    later = charges.where("transaction_date >= '2024-07-01'").withColumns(constants)
+    proposed = propose_items(history.where("transaction_date < '2024-07-01'"), later).where("item_no = 1")
+    scored = proposed.join(later.select("row_id", "was_split"), "row_id").toPandas()
+    assert len(scored) > 300
+    assert scored.split_rate.mean() == pytest.approx(scored.was_split.mean(), abs=0.025)
+    assert not scored.recommended.any()
+
+
 def test_proposed_splits_come_close_to_the_ones_people_made_later(frame):
     draw = random.Random(2)
     habits = {household: draw.sample(["Snacks", "Soap", "Toys", "Plants", "Wine"], 2) for household in range(20)}
@@ -214,5 +273,5 @@ def test_proposed_splits_come_close_to_the_ones_people_made_later(frame):
     proposed = propose_items(splits.where("transaction_date < '2024-09'"), ledger).toPandas()
     held_out = splits.where("transaction_date > '2024-09'").toPandas()
     both = held_out.merge(proposed, on=["row_id", "subcategory"])
-    assert len(both) == len(held_out) == len(proposed)
+    assert len(both) == len(held_out) == len(proposed) == proposed.recommended.sum()
     assert np.minimum(both.amount_x, both.amount_y).sum() / held_out.amount.sum() > 0.9
