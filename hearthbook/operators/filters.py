@@ -3,8 +3,10 @@
 import datetime
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import DEBIT, to_money
@@ -16,7 +18,25 @@ def date_window(rows: DataFrame, start: datetime.date, end: datetime.date) -> Da
     return rows.where(F.col("transaction_date").between(start, end))
 
 
-def since_start_of(batch: DataFrame, stored: DataFrame, column: str = "transaction_date") -> DataFrame:
+def in_months_of(batch: DataFrame, undated: bool = False) -> Column:
+    """A condition for the rows dated in a month that the batch has rows of and, if asked for, those without a date.
+
+    It consists of date ranges, one per run of months, so a scan skips the files of all other months.
+    The calendar bounds the list of months that is collected for it.
+    """
+    date = F.col("transaction_date")
+    months = batch.where(date.isNotNull()).select(F.unix_date(F.trunc(date, "month")), F.unix_date(F.last_day(date)))
+    runs: list[list[int]] = []
+    for first, last in sorted(months.distinct().collect()):
+        if runs and runs[-1][1] + 1 == first:
+            runs[-1][1] = last
+        else:
+            runs.append([first, last])
+    ranges = [date.between(*(F.date_from_unix_date(F.lit(day)) for day in run)) for run in runs]
+    return reduce(or_, ranges, date.isNull() if undated else F.lit(False))
+
+
+def since_start_of(batch: DataFrame, stored: DataFrame, column: str) -> DataFrame:
     """The ``stored`` rows from the batch's least value of a column on.
 
     Tables grow roughly in order of time, so this spares an incremental job most of their files.

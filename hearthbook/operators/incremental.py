@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.money import magnitude, total_or_zero
 from hearthbook.operators.corrections import apply_rule
-from hearthbook.operators.filters import since_start_of
+from hearthbook.operators.filters import in_months_of
 from hearthbook.operators.frames import stack, with_values
 from hearthbook.operators.joins import found_in, lookup, missing_from
 from hearthbook.operators.quality import date_coverage
@@ -30,7 +30,7 @@ def new_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str] = MAT
 
 def flag_new_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str] = MATCH_KEY) -> DataFrame:
     """All incoming rows, with ``is_new`` true on those that :func:`new_rows` returns."""
-    recent = since_start_of(incoming, existing) if "transaction_date" in keys else existing
+    recent = existing.where(in_months_of(incoming)) if "transaction_date" in keys else existing
     known = recent.select(*keys).distinct().withColumn("is_new", F.lit(False))
     return lookup(incoming, known, keys, "left").fillna(True, ["is_new"])
 
@@ -42,7 +42,7 @@ def flag_first_arrivals(incoming: DataFrame, ledger: DataFrame, loaded_before: D
     of the rows that earlier loads inserted, so this holds even if one arrival is split between loads.
     """
     stored = stack(ledger.select(*MATCH_KEY), loaded_before.select(*MATCH_KEY, F.col("loaded_at").alias("stored_at")))
-    contested = found_in(since_start_of(incoming, stored), incoming, MATCH_KEY)
+    contested = found_in(stored.where(in_months_of(incoming)), incoming, MATCH_KEY)
     sightings = stack(contested.withColumn("is_stored", F.lit(True)), incoming.select(*MATCH_KEY, "loaded_at"))
     first_at = F.when(F.bool_or("is_stored"), F.min("stored_at")).otherwise(F.min("loaded_at"))
     firsts = sightings.groupBy(*MATCH_KEY).agg(first_at.alias("_first_at"), F.lit(True).alias("_keyed"))
@@ -83,7 +83,7 @@ def missing_copies(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), F.max(F.struct(*ARRIVAL, *BANK_LABELS)).alias("latest")
     )
     short = (
-        stack(per_extract, since_start_of(incoming, ledger).select(*IDENTITY))
+        stack(per_extract, ledger.where(in_months_of(incoming)).select(*IDENTITY))
         .groupBy(*IDENTITY)
         .agg(
             F.max("copies").alias("bank_count"),
@@ -111,7 +111,8 @@ def repull_changes(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
     pulled = materialize(
         incoming.groupBy(*IDENTITY).agg(F.max_by(F.struct(*BANK_LABELS), F.struct(*ARRIVAL)).alias("pulled"))
     )
-    known = materialize(lookup(ledger.select("row_id", *IDENTITY, *BANK_LABELS), pulled, IDENTITY, null_safe=True))
+    reachable = ledger.where(in_months_of(pulled, undated=True)).select("row_id", *IDENTITY, *BANK_LABELS)
+    known = materialize(lookup(reachable, pulled, IDENTITY, null_safe=True))
     updated = known.where(~F.struct(*BANK_LABELS).eqNullSafe(F.col("pulled")))
     inserted = missing_from(pulled, known, IDENTITY, null_safe=True)
     return stack(
@@ -121,15 +122,21 @@ def repull_changes(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def apply_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ledger after :func:`repull_changes`, once those all have ids. Hand edits are untouched."""
-    updates = changes.where("change_kind = 'updated'").select("row_id", F.struct(*BANK_LABELS).alias("_pulled"))
+    """The ledger after :func:`repull_changes`, once those all have ids, with each row's ``change_kind``.
+
+    Hand edits are untouched. Rows of months without an update pass through without a join.
+    """
+    updates = changes.where("change_kind = 'updated'")
+    is_reachable = in_months_of(updates, undated=True)
+    ledger = ledger.withColumn("change_kind", F.lit("kept"))
+    pulled = updates.select("row_id", F.struct(*BANK_LABELS, "change_kind").alias("_pulled"))
     refreshed = apply_rule(
-        ledger.join(updates, "row_id", "left"),
+        ledger.where(is_reachable).join(pulled, "row_id", "left"),
         F.col("_pulled").isNotNull(),
-        {name: F.col("_pulled")[name] for name in BANK_LABELS},
+        {name: F.col("_pulled")[name] for name in (*BANK_LABELS, "change_kind")},
     )
-    inserted = changes.where("change_kind = 'inserted'").drop("change_kind").withColumn("itemized", F.lit(False))
-    return stack(refreshed.drop("_pulled"), inserted)
+    inserted = changes.where("change_kind = 'inserted'").withColumn("itemized", F.lit(False))
+    return stack(ledger.where(~is_reachable), refreshed.drop("_pulled"), inserted)
 
 
 def key_collisions(staged: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -137,7 +144,7 @@ def key_collisions(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     rows = staged.withColumns({"signed_amount": F.col("amount"), "amount": magnitude("amount")})
     wording = ["account_name", "description"]
     booked = ledger.select("row_id", *MATCH_KEY, "account_name", F.col("original_description").alias("description"))
-    blockers = materialize(found_in(since_start_of(rows, booked), rows, MATCH_KEY))
+    blockers = materialize(found_in(booked.where(in_months_of(rows)), rows, MATCH_KEY))
     per_key = blockers.groupBy(*MATCH_KEY).agg(
         F.count("*").alias("blocking_count"), F.min("row_id").alias("blocking_row_id")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import is_credit, is_debit
-from hearthbook.operators.filters import since_start_of
+from hearthbook.operators.filters import in_months_of
 from hearthbook.operators.frames import stack, with_values
 from hearthbook.operators.joins import found_in, lookup, pair_join
 from hearthbook.operators.sampling import top_per_group
@@ -70,8 +70,9 @@ def new_transfer_candidates(
     A debit is first matched to the accounts that received its amount, and only then to their rows.
     Pairs on one account, or of two earlier legs, are thus never formed only to be thrown away.
     """
-    reach = new_legs.withColumn("transaction_date", F.date_sub("transaction_date", max_days))
-    waiting = found_in(since_start_of(reach, earlier_legs), new_legs, _SAME_SUM)
+    days = F.sequence(F.date_sub("transaction_date", max_days), F.date_add("transaction_date", max_days))
+    reach = new_legs.select("transaction_date").distinct().select(F.explode(days).alias("transaction_date"))
+    waiting = found_in(earlier_legs.where(in_months_of(reach)), new_legs, _SAME_SUM)
     legs = materialize(stack(new_legs.withColumn("is_new", F.lit(True)), waiting.withColumn("is_new", F.lit(False))))
     arrival = [*_SAME_SUM, "credit_date"]
     receiver = [*arrival, "credit_account", "credit_is_new"]

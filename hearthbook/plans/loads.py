@@ -13,7 +13,7 @@ from hearthbook.operators.numbering import assign_row_ids, repeat_rows, slice_nu
 from hearthbook.operators.quality import check_row_ids, sign_violations
 from hearthbook.operators.silver import staging_to_silver
 from hearthbook.plans import tables
-from hearthbook.schemas import ARRIVAL, MATCH_KEY
+from hearthbook.schemas import ARRIVAL, HOUSEHOLD, MATCH_KEY, TEXT
 from hearthbook.sources.warehouse import Table, Warehouse
 
 
@@ -46,7 +46,7 @@ def load_backlog(warehouse: Warehouse, staged: DataFrame, loads: int, stop_after
     With ``stop_after``, only so many commits are made and a later run carries on. Returns their number.
     """
     settled_ledger(warehouse)
-    pending = missing_from(staged, warehouse.table(tables.LOAD_LOG).read(), ["extract_id", "loaded_at"])
+    pending = missing_from(staged, warehouse.table(tables.LOAD_LOG).read(), [*HOUSEHOLD, "extract_id", "loaded_at"])
     load_no, due = slice_number(pending, "loaded_at", loads)
     commits = due if stop_after is None else min(due, stop_after)
     for number in range(commits):
@@ -95,15 +95,15 @@ def backfill(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 def upsert_repull(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Refresh the bank's labels on known transactions and insert unknown ones, in a single commit.
 
-    Returns the whole ledger, with each row's ``change_kind``: 'inserted', 'updated' or 'kept'.
+    Returns the ledger, which gains the column ``change_kind``: 'inserted', 'updated' or 'kept'.
     """
     ledger = settled_ledger(warehouse)
     found = incremental.repull_changes(staging_to_silver(staged), ledger.read())
     inserted = F.col("change_kind") == "inserted"
     numbered = found.where(~inserted).unionByName(_with_new_ids(ledger, found.where(inserted)))
     changes = warehouse.report("repull_changes", numbered)
-    updated = ledger.update(lambda rows: incremental.apply_changes(rows, changes))
-    return updated.join(changes.select("row_id", "change_kind"), "row_id", "left").fillna("kept", ["change_kind"])
+    ledger.add_columns(change_kind=TEXT)
+    return ledger.update(lambda rows: incremental.apply_changes(rows, changes))
 
 
 def categorize_and_append(
@@ -120,11 +120,14 @@ def categorize_and_append(
 
 
 def _load(warehouse: Warehouse, flag: Callable[[DataFrame], DataFrame], label: str | None) -> DataFrame:
-    """Journal every offered row, with an id if ``flag`` finds it new to the ledger, and then apply the journal."""
+    """Journal the rows that ``flag`` finds new with their ids, and of the others only their arrival; then apply it."""
     ledger, journal = settled_ledger(warehouse), warehouse.table(tables.LOAD_JOURNAL)
 
     def decide() -> DataFrame:
-        return _with_new_ids(ledger, flag(ledger.read())).withColumn("row_id", F.when(F.col("is_new"), F.col("row_id")))
+        flagged, is_new = flag(ledger.read()), F.col("is_new")
+        details = [name for name in flagged.columns if name not in ("is_new", *HOUSEHOLD, *ARRIVAL)]
+        narrowed = flagged.withColumns({name: F.when(is_new, F.col(name)) for name in details})
+        return _with_new_ids(ledger, narrowed).withColumn("row_id", F.when(is_new, F.col("row_id")))
 
     decided = journal.append(decide, label or journal.next_label("load"))
     settled_ledger(warehouse)

@@ -47,7 +47,7 @@ SILVER = TableSpec("silver.transactions", schemas.SILVER)
 HISTORY = TableSpec("silver.historical_transactions", schemas.HISTORY)
 
 # Mart: the books.
-LEDGER = TableSpec("mart.transactions", schemas.LEDGER)
+LEDGER = TableSpec("mart.transactions", schemas.LEDGER, by_month=True)
 STITCHED_LEDGER = TableSpec("mart.stitched_transactions", STITCHED)
 TAXONOMY = TableSpec("mart.subcategories", schemas.TAXONOMY)
 STATS = TableSpec("mart.subcategory_stats", schemas.SUBCATEGORY_STATS)

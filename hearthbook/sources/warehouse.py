@@ -8,7 +8,11 @@ write goes into a new folder, and counts only once Spark has marked that folder
     mart/transactions/00000002.replace.loan-fix.77aa01f3/
 
 A failed write is thus invisible, a write with a label happens at most once, and earlier states stay
-readable. Nothing is ever deleted here. Each table expects one writer at a time.
+readable. Nothing is ever deleted here; :meth:`Table.superseded_paths` says what may be. Each table
+expects one writer at a time.
+
+A table of transactions is partitioned by month inside each folder, so a job that touches a few
+months reads only their files. Small appends are merged as they pile up, each row about once.
 """
 
 import json
@@ -18,18 +22,21 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from hearthbook.functions.columns import quoted
 from hearthbook.operators.frames import add_default_columns, require_columns, select_columns
-from hearthbook.schemas import layout
+from hearthbook.schemas import HOUSEHOLD, layout
 from hearthbook.scratch import scratch_path
 from hearthbook.storage import Location
 
 # Rows to write, or a function that makes them and is called only if the write is still due.
 Rows = DataFrame | Callable[[], DataFrame]
 
+FOLDERS_PER_MERGE = 32
+
 _DEFINITIONS = "_definition-*.json"
 _LABEL = re.compile(r"[\w-]+")
 
@@ -38,10 +45,11 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's ``namespace.name`` and the columns it starts with."""
+    """A table's ``namespace.name``, the columns it starts with, and whether it is laid out by month and household."""
 
     name: str
     schema: StructType
+    by_month: bool = False
 
 
 @dataclass(frozen=True)
@@ -114,17 +122,19 @@ class WriteSeries:
 class Table(WriteSeries):
     """A typed Parquet table. Get one from :meth:`Warehouse.table`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, opening: str | None, view: str | None):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, opening: str | None, view: str | None):
         super().__init__(spark, path)
         self._view = view
+        self._columns_in: dict[str, list[str]] = {}
         self._greatest: dict[str, tuple[list[str], int]] = {}
         if definitions := self.location.find(_DEFINITIONS):
             stored = json.loads(self.location.read_text(definitions[-1]))
             self.schema, self.opening = StructType.fromJson(stored["schema"]), stored["opening"]
+            self.by_month = stored.get("by_month", spec.by_month)
         else:
-            self.schema, self.opening = schema, opening
+            self.schema, self.opening, self.by_month = spec.schema, opening, spec.by_month
             self.read()  # A wrong opening path must fail before it is recorded.
-            self._define(schema)
+            self._define(spec.schema)
         self._publish()
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -145,6 +155,7 @@ class Table(WriteSeries):
 
     def append(self, rows: Rows, label: str = "") -> DataFrame:
         """Add rows by column name, with null for the columns they lack. Returns them as stored."""
+        self._merge_if_due()
         return self._write(rows, label, "append")
 
     def replace(self, rows: Rows, label: str = "") -> DataFrame:
@@ -157,7 +168,7 @@ class Table(WriteSeries):
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which is quicker to read than many small appends."""
-        self.replace(self.read())
+        self.replace(self._gathered(self.read()))
 
     def add_columns(self, **columns: DataType) -> None:
         """Add the columns that the table lacks. They are null in the rows it already holds."""
@@ -166,16 +177,46 @@ class Table(WriteSeries):
 
     def live_paths(self, before: str | None = None) -> list[str]:
         """The folders that make up the table. All others are earlier states or failed writes."""
-        paths = [self.opening] if self.opening else []
+        live = self._live_writes(before)
+        starts_at_opening = self.opening and not (live and live[0].mode == "replace")
+        return [self.opening] * bool(starts_at_opening) + [write.path for write in live]
+
+    def superseded_paths(self, keep: int = 1) -> list[str]:
+        """The folders of replacements that are older than the current one and the ``keep`` before it.
+
+        Their data files may be deleted. Their ``_SUCCESS`` markers must stay, as the record of their labels.
+        """
+        return [write.path for write in self.writes() if write.mode == "replace"][: -1 - keep]
+
+    def _live_writes(self, before: str | None = None) -> list[Write]:
+        live: list[Write] = []
         for write in self.writes():
             if write.label == before:
                 break
-            paths = [write.path] if write.mode == "replace" else [*paths, write.path]
-        return paths
+            if write.mode == "merge":
+                live = [earlier for earlier in live if earlier.mode != "append"]
+            live = [write] if write.mode == "replace" else [*live, write]
+        return live
+
+    def _merge_if_due(self) -> None:
+        live = self._live_writes()
+        appended = [write.path for write in live if write.mode == "append"]
+        if len(appended) <= FOLDERS_PER_MERGE:
+            return
+        if len(live) - len(appended) >= FOLDERS_PER_MERGE:
+            self.compact()
+        else:
+            self._write(self._scan(appended), "", "merge")
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each month's rows together. Adaptive execution splits a large month over tasks."""
+        if not self.by_month:
+            return rows
+        return rows.withColumn("month", _month()).hint("rebalance", "month").drop("month")
 
     def _define(self, schema: StructType) -> None:
         number = len(self.location.find(_DEFINITIONS)) + 1
-        definition = {"schema": schema.jsonValue(), "opening": self.opening}
+        definition = {"schema": schema.jsonValue(), "opening": self.opening, "by_month": self.by_month}
         self.location.write_text(f"_definition-{number:04d}.json", json.dumps(definition))
         self.schema = schema
 
@@ -185,14 +226,21 @@ class Table(WriteSeries):
         if paths[0] == self.opening and paths[1:]:
             # The opening data may be partitioned, and one scan cannot mix folder layouts.
             return self._scan(paths[:1]).union(self._scan(paths[1:]))
-        return select_columns(self.spark.read.schema(self.schema).parquet(*paths), self.schema.names)
+        reader = self.spark.read.schema(self.schema).options(recursiveFileLookup=paths[0] != self.opening)
+        return select_columns(reader.parquet(*paths), self.schema.names)
 
     def _write(self, rows: Rows, label: str, mode: str) -> DataFrame:
         def save(path: str) -> None:
             made = rows if isinstance(rows, DataFrame) else rows()
             if mode == "replace":
                 require_columns(made, self.schema.names)
-            add_default_columns(made, self.schema).write.parquet(path)
+            made = add_default_columns(made, self.schema)
+            if not self.by_month:
+                made.write.parquet(path)
+                return
+            # A replacement is mostly the table's own rows, which lie together already.
+            dated = (made if mode == "replace" else self._gathered(made)).withColumn("month", _month())
+            dated.sortWithinPartitions("month", *HOUSEHOLD).write.partitionBy("month").parquet(path)
 
         write = self.add(save, label, mode)
         self._publish()
@@ -210,12 +258,22 @@ class Table(WriteSeries):
                 for value, field in zip(values, self.schema, strict=True)
             )
 
-        parts = [
-            f"{select(self.spark.read.parquet(path).columns)} FROM parquet.{quoted(path)}" for path in self.live_paths()
-        ]
+        stored = {path: self._stored_columns(path) for path in self.live_paths()}
+        parts = [f"{select(present)} FROM parquet.{quoted(path)}" for path, present in stored.items() if present]
         query = " UNION ALL ".join(parts) or f"{select([])} WHERE false"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {query}")
 
+    def _stored_columns(self, path: str) -> list[str]:
+        """The columns in a folder's files, looked up once. A partitioned write of no rows leaves no file."""
+        if path not in self._columns_in:
+            is_empty = path != self.opening and not Location(self.spark, path).find("[^_.]*")
+            self._columns_in[path] = [] if is_empty else self.spark.read.parquet(path).columns
+        return self._columns_in[path]
+
+
+def _month() -> Column:
+    return F.year("transaction_date") * 100 + F.month("transaction_date")
+
 
 class Warehouse:
     """A root folder with one sub-folder per namespace, and in those one per table.
@@ -252,7 +310,7 @@ class Warehouse:
             if view:
                 namespace = self.path(spec.name.partition(".")[0]).replace("'", r"\'")
                 self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {view.partition('.')[0]} LOCATION '{namespace}'")
-            self._tables[spec.name] = Table(self.spark, self.path(spec.name), spec.schema, opening, view)
+            self._tables[spec.name] = Table(self.spark, self.path(spec.name), spec, opening, view)
         table = self._tables[spec.name]
         if opening and opening != table.opening:
             raise ValueError(f"{spec.name} exists already and did not start from {opening}")
@@ -260,9 +318,13 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The rows of any existing table, report or snapshot, by its dotted name."""
+        return self.existing(name).read()
+
+    def existing(self, name: str) -> Table:
+        """The table with this dotted name; ``KeyError`` if there is none."""
         if not Location(self.spark, self.path(name)).find(_DEFINITIONS):
             raise KeyError(f"{self.root} has no table {name}")
-        return self.table(TableSpec(name, StructType())).read()
+        return self.table(TableSpec(name, StructType()))
 
     def files(self, name: str) -> WriteSeries:
         """A series of exported folders, such as CSV."""

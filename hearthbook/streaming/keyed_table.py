@@ -10,7 +10,8 @@ from hearthbook.operators.sampling import top_per_group
 from hearthbook.schemas import BIGINT, layout
 from hearthbook.sources.warehouse import TableSpec, Warehouse
 
-MAX_REVISIONS = 32
+# Well below the number of folders at which a table merges its appends, stale revisions and all.
+MAX_REVISIONS = 16
 
 
 class KeyedTable:
@@ -43,6 +44,6 @@ class KeyedTable:
             self.table.replace(self.read().withColumn("revision", F.lit(0)))
 
     def _latest(self, revisions: DataFrame) -> DataFrame:
-        if len(self.table.live_paths()) > 1:
+        if len(self.table.writes()) > 1:
             revisions = top_per_group(revisions, self.keys, [F.desc("revision")], 1, "_age").drop("_age")
         return revisions.drop("revision")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hearthbook.functions.dates import week_start
 from hearthbook.functions.money import magnitude, total
 from hearthbook.operators.categories import Aliases, demote_category, recode_values
-from hearthbook.operators.filters import since_start_of
+from hearthbook.operators.filters import in_months_of
 from hearthbook.operators.frames import stack, with_values
 from hearthbook.operators.joins import found_in, lookup
 from hearthbook.operators.totals import ALL_TIME, gross_volume
@@ -36,7 +36,9 @@ _VOLUME = layout(household_id=BIGINT, subcategory=TEXT, **{ALL_TIME: MONEY_TOTAL
 
 OPENING_TOTALS = TableSpec("audit.opening_totals", _VOLUME)
 LIVE_TOTALS = TableSpec("mart.subcategory_totals", layout(_VOLUME, streamed_rows=BIGINT))
-FIRST_SIGHTINGS = TableSpec("audit.first_sightings", layout(STAGED_IDENTITY, seen_at=TIMESTAMP, instead_of=TIMESTAMP))
+FIRST_SIGHTINGS = TableSpec(
+    "audit.first_sightings", layout(STAGED_IDENTITY, seen_at=TIMESTAMP, instead_of=TIMESTAMP), by_month=True
+)
 WEEKLY_TOTALS = TableSpec(
     "mart.weekly_totals",
     layout(
@@ -127,7 +129,7 @@ def track_account_freshness(warehouse: Warehouse, staged: DataFrame, interval: s
 
 def _earlier_sightings(batch: DataFrame, known: DataFrame) -> DataFrame:
     identity = STAGED_IDENTITY.names
-    known = found_in(since_start_of(batch, known), batch, MATCH_KEY)
+    known = found_in(known.where(in_months_of(batch)), batch, MATCH_KEY)
     return (
         stack(batch.select(*identity, "loaded_at"), known.select(*identity, "seen_at"))
         .groupBy(*identity)

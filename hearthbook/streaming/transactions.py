@@ -11,6 +11,7 @@ from hearthbook.operators.transfers import LEGS, new_transfer_candidates, transf
 from hearthbook.plans import tables
 from hearthbook.plans.loads import load_arrivals
 from hearthbook.schemas import ARRIVAL, BANK_LABELS, BIGINT, DATE, INT, MONEY, STAGED_IDENTITY, TEXT, layout
+from hearthbook.scratch import materialize
 from hearthbook.sources.warehouse import TableSpec, Warehouse
 from hearthbook.streaming.keyed_table import KeyedTable
 from hearthbook.streaming.runner import run_stream
@@ -19,7 +20,7 @@ CURRENT_TRANSACTIONS = TableSpec(
     "silver.current_transactions",
     layout(STAGED_IDENTITY, **dict.fromkeys(BANK_LABELS, TEXT), last_extract_id=BIGINT, times_seen=BIGINT),
 )
-TRANSFER_LEGS = TableSpec("silver.transfer_legs", LEGS)
+TRANSFER_LEGS = TableSpec("silver.transfer_legs", LEGS, by_month=True)
 TRANSFER_MATCHES = TableSpec(
     "reports.transfer_matches",
     layout(debit_row_id=BIGINT, credit_row_id=BIGINT, household_id=BIGINT, amount=MONEY, debit_date=DATE, day_gap=INT),
@@ -31,7 +32,8 @@ def load_ledger(warehouse: Warehouse, staged: DataFrame, interval: str | None =
 
     def store(batch: DataFrame, label: str) -> None:
         offered_before = since_start_of(batch, warehouse.table(tables.LOAD_JOURNAL).read(), "loaded_at")
-        load_arrivals(warehouse, staging_to_silver(missing_from(batch, offered_before, ARRIVAL)), label)
+        unseen = missing_from(batch, offered_before, ["household_id", *ARRIVAL])
+        load_arrivals(warehouse, staging_to_silver(materialize(unseen)), label)
 
     return run_stream(warehouse, "ledger_load", staged, store, interval)
 
