@@ -43,10 +43,10 @@ def _arguments() -> dict[Callable, list[ArgumentParser]]:
         _argument("folder", "folder with one CSV file per sheet"),
         _argument("--owners", "Parquet table of account owners"),
     ]
-    loan = [
-        _argument("--loan-account", "exact name of the account whose credits are transfers", required=True),
-        _argument("--as-of", "date for corrected rows; today by default", type=datetime.date.fromisoformat),
-    ]
+    as_of = _argument("--as-of", "date for changed rows; today by default", type=datetime.date.fromisoformat)
+    loan = [_argument("--loan-account", "exact name of the account whose credits are transfers", required=True), as_of]
+    rules = _argument("--rules", "Parquet table of rules", required=True)
+    table = _argument("table", "a name such as mart.transactions")
     aliases = _argument("--aliases", "Parquet table of renamed labels")
     staged = _argument("--staged", "Parquet table of staged bank rows", required=True)
     target = _argument("--to", "new folder for the CSV files", required=True)
@@ -73,14 +73,14 @@ def _arguments() -> dict[Callable, list[ArgumentParser]]:
             _argument("--run-id", "name of this run; give it again to resume", required=True),
         ],
         commands.correct_loans: loan,
-        commands.apply_rules: [_argument("--rules", "Parquet table of rules", required=True)],
+        commands.apply_rules: [rules],
+        commands.clean_ledger: [rules, aliases],
         commands.refresh_stats: [],
         commands.export_ledger: [target],
+        commands.import_ledger: [_argument("folder", "folder of edited ledger exports"), as_of],
+        commands.old_versions: [table, _argument("--keep", "earlier states to spare", type=int, default=1)],
         commands.report: [_argument("name", "which report", choices=commands.LEDGER_REPORTS)],
-        commands.show: [
-            _argument("table", "a name such as mart.transactions"),
-            _argument("--where", "SQL condition on the rows", default="true"),
-        ],
+        commands.show: [table, _argument("--where", "SQL condition on the rows", default="true")],
     }
 
 

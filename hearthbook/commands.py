@@ -4,12 +4,12 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.operators import habits, incremental, quality, totals, transfers
+from hearthbook.operators import habits, incremental, quality, refunds, totals, transfers
 from hearthbook.operators.silver import staging_to_silver
 from hearthbook.plans import bank_flow, history_flow, loads, sheet_flow, tables, updates
 from hearthbook.queries.catalog import all_queries
 from hearthbook.sources.bank_csv import Framing
-from hearthbook.sources.spreadsheets import read_ledger_csv, read_sheet_export, write_ledger_csv
+from hearthbook.sources.spreadsheets import read_ledger_csv, write_ledger_csv
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.streaming import exports
 
@@ -25,6 +25,7 @@ LEDGER_REPORTS = {
     "partners": totals.partner_balances,
     "accounts": totals.account_running_net,
     "transfers": transfers.pair_transfers,
+    "refunds": refunds.match_refunds,
     "recurring": habits.recurring_payments,
     "unusual": habits.unusual_amounts,
     "duplicates": quality.duplicate_rows,
@@ -76,7 +77,7 @@ def load_sheets(spark: SparkSession, options: Namespace) -> DataFrame:
     """Take the new sheet downloads of a folder straight into the ledger, and refresh the stored totals."""
     warehouse = _warehouse(spark, options)
     owners, aliases = _optional_table(spark, options.owners), _optional_table(spark, options.aliases)
-    sheets, taxonomy = read_sheet_export(spark, options.folder), _taxonomy(warehouse)
+    sheets, taxonomy = sheet_flow.ingest_downloads(warehouse, options.folder), _taxonomy(warehouse)
     return sheet_flow.run_sheet_flow(warehouse, sheets, owners, taxonomy, aliases, options.loan_account, options.as_of)
 
 
@@ -123,6 +124,23 @@ def export_ledger(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_ledger_csv(spark, options.to)
 
 
+def import_ledger(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take edited ledger exports back into the ledger."""
+    return updates.import_edits(_warehouse(spark, options), options.folder, options.as_of)
+
+
+def clean_ledger(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Put the ledger's accounts, owners, directions, labels and typed text in order."""
+    warehouse, aliases = _warehouse(spark, options), _optional_table(spark, options.aliases)
+    return updates.clean_and_enrich(warehouse, spark.read.parquet(options.rules), _taxonomy(warehouse), aliases)
+
+
+def old_versions(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the folders of a table whose data files only hold an earlier state, and may be deleted."""
+    paths = _warehouse(spark, options).existing(options.table).superseded_paths(options.keep)
+    return spark.createDataFrame([(path,) for path in paths], "folder string")
+
+
 def report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Work out a report from the ledger."""
     return LEDGER_REPORTS[options.name](_warehouse(spark, options).read(tables.LEDGER.name))

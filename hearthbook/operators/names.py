@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.columns import commonest
+from hearthbook.functions.columns import commonest, prefer
 from hearthbook.functions.text import tidy
 from hearthbook.operators.components import with_group_name
 from hearthbook.operators.frames import stack, with_values
@@ -36,6 +36,14 @@ def account_dimension(ledger: DataFrame) -> DataFrame:
     )
 
 
+def with_usual_account(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Give each row the spelling that the account table has for its account and, if it has no owner, the owner."""
+    usual = accounts.selectExpr(*HOUSEHOLD, "account_key", "account_name AS _name", "transaction_owner AS _owner")
+    filled = {"account_name": prefer("_name", "account_name"), "transaction_owner": prefer("transaction_owner", "_owner")}
+    keyed = ledger.withColumn("account_key", tidy("account_name"))
+    return lookup(keyed, usual, [*HOUSEHOLD, "account_key"], "left").withColumns(filled).select(*ledger.columns)
+
+
 def account_links(history: DataFrame, ledger: DataFrame, min_witnesses: int = 2) -> DataFrame:
     """Pairs of a history account name (``one``) and a ledger account name (``other``) seen on the same transactions.
 

@@ -23,6 +23,11 @@ RULES_PER_PASS = 1_000
 def apply_category_rules(
     ledger: DataFrame, rules: DataFrame, taxonomy: DataFrame, rules_per_pass: int = RULES_PER_PASS
 ) -> DataFrame:
+    """:func:`label_by_rules`, with the category of each relabelled row refreshed."""
+    return apply_taxonomy(label_by_rules(ledger, rules, rules_per_pass), taxonomy, where=F.col("rule_no").isNotNull())
+
+
+def label_by_rules(ledger: DataFrame, rules: DataFrame, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
     """Relabel each row by its least matching rule, recorded in ``rule_no``. Itemized rows are spared.
 
     The rules become one conditional expression, so the ledger is neither shuffled nor multiplied by
@@ -35,12 +40,11 @@ def apply_category_rules(
     for number, page in enumerate(_pages(rules, rules_per_pass)):
         rows = (checkpoint(rows) if number else rows).withColumn("rule_no", prefer("rule_no", _first_match(page)))
     labels = rules.select("rule_no", F.col("subcategory").alias("_label"))
-    relabelled = (
+    return (
         rows.join(labels, "rule_no", "left")
         .withColumn("subcategory", prefer("_label", "subcategory"))
         .drop("_label", *MATCH_FIELDS.values())
     )
-    return apply_taxonomy(relabelled, taxonomy, where=F.col("rule_no").isNotNull())
 
 
 def mine_keyword_rules(

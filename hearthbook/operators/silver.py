@@ -1,6 +1,6 @@
 """From staged bank rows to the ledger's conventions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import CREDIT, DEBIT, direction, is_credit, is_debit, magnitude
@@ -29,17 +29,21 @@ def staging_to_silver(staged: DataFrame) -> DataFrame:
     return add_default_columns(restated, SILVER, {"itemized": False})
 
 
+def bank_direction() -> Column:
+    """Debit for what the bank calls expenses and credit for its income, in any case; otherwise null."""
+    bank_type = F.lower("source_transaction_type")
+    return F.when(bank_type == EXPENSES.lower(), DEBIT).when(bank_type == INCOME.lower(), CREDIT)
+
+
 def direction_from_bank_type(staged: DataFrame) -> DataFrame:
     """Type expenses as debits and income as credits, and only the rest by sign.
 
     The amount stays signed. ``sign_conflict`` names the rows where type and sign disagree.
     """
-    bank_type = F.lower("source_transaction_type")
-    typed = F.when(bank_type == EXPENSES.lower(), DEBIT).when(bank_type == INCOME.lower(), CREDIT)
     amount = F.col("amount")
     conflict = F.when(is_credit() & (amount < 0), "negative_credit").when(is_debit() & (amount > 0), "positive_debit")
     return (
         rename_columns(staged, {"transaction_type": "source_transaction_type"})
-        .withColumn("transaction_type", typed.otherwise(direction(amount)))
+        .withColumn("transaction_type", bank_direction().otherwise(direction(amount)))
         .withColumn("sign_conflict", conflict)
     )

@@ -3,10 +3,15 @@
 import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hearthbook.operators import corrections, names, rules, totals
+from hearthbook.functions.columns import prefer
+from hearthbook.functions.money import CREDIT, DEBIT, is_credit
+from hearthbook.operators import categories, corrections, edits, names, rules, silver, totals
 from hearthbook.plans import tables
-from hearthbook.schemas import BIGINT, BOOLEAN, TEXT
+from hearthbook.schemas import BIGINT, BOOLEAN, IDENTITY, TEXT
+from hearthbook.scratch import materialize
+from hearthbook.sources.sheet_files import read_ledger_uploads
 from hearthbook.sources.spreadsheets import read_taxonomy
 from hearthbook.sources.warehouse import Warehouse
 
@@ -43,6 +48,43 @@ def clean_typed_text(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(tables.LEDGER).update(corrections.clean_typed_text)
 
 
+def clean_and_enrich(
+    warehouse: Warehouse, category_rules: DataFrame, taxonomy: DataFrame, aliases: categories.Aliases
+) -> DataFrame:
+    """Tidy typed text, unify accounts, take directions from the bank's types, and relabel, in one commit.
+
+    Also rebuilds the account table, and reports ``direction_conflicts`` and ``unlabelled_rows``.
+    """
+    categories.check_taxonomy(taxonomy)
+    ledger = warehouse.table(tables.LEDGER)
+    rows = names.with_usual_account(corrections.clean_typed_text(ledger.read()), rebuild_accounts(warehouse))
+    direction = silver.bank_direction().otherwise(F.col("transaction_type"))
+    rows = rows.withColumns({"old_type": F.col("transaction_type"), "transaction_type": direction})
+    rows = rules.label_by_rules(rows, category_rules).withColumn("subcategory", prefer("subcategory", "source_subcategory"))
+    rows = materialize(categories.apply_taxonomy(categories.recode_values(rows, "subcategory", aliases), taxonomy))
+
+    was_reversed = F.lower("old_type").isin(CREDIT, DEBIT) & (F.lower("old_type") != F.lower("transaction_type"))
+    flags = {"is_negative_credit": is_credit() & (F.col("amount") < 0), "was_reversed": was_reversed}
+    flagged = rows.select("row_id", *IDENTITY, *[flag.eqNullSafe(True).alias(name) for name, flag in flags.items()])
+    warehouse.report("direction_conflicts", flagged.where(" OR ".join(flags)))
+    unlisted = rows.join(taxonomy, "subcategory", "left_anti")
+    warehouse.report("unlabelled_rows", unlisted.select("row_id", *IDENTITY, "subcategory"))
+    return ledger.replace(rows)
+
+
+def import_edits(warehouse: Warehouse, folder: str, as_of: datetime.date | None = None) -> DataFrame:
+    """Take a folder of edited ledger exports back into the ledger's hand-edited columns.
+
+    What cannot be taken is reported as ``unreadable_cells``, ``stray_records`` and ``uploads_without_ids``.
+    """
+    ledger = warehouse.table(tables.LEDGER)
+    found = materialize(edits.bind_edits(read_ledger_uploads(warehouse.spark, folder), ledger.read()))
+    warehouse.report("unreadable_cells", edits.unreadable_cells(found))
+    warehouse.report("stray_records", edits.stray_records(found))
+    warehouse.report("uploads_without_ids", edits.files_without_ids(found))
+    return ledger.update(lambda rows: edits.apply_edits(rows, found, as_of))
+
+
 def refresh_stats(warehouse: Warehouse, taxonomy: DataFrame) -> DataFrame:
     """Overwrite the stored all-time totals from the ledger."""
     ledger = warehouse.table(tables.LEDGER).read()

@@ -14,13 +14,17 @@ from hearthbook.queries import (
     lookups,
     reconciliation,
     reports,
+    sheet_files,
     sheets,
     streams,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (bank_exports, sheets, loading, reconciliation, curation, lookups, reports, inspection, streams, learned)
+MODULES = (
+    *(bank_exports, sheet_files, sheets, loading, reconciliation, curation),
+    *(lookups, reports, inspection, streams, learned),
+)
 
 
 def all_queries() -> dict[str, Query]:

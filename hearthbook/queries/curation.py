@@ -54,6 +54,14 @@ def ledger_text_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.clean_typed_text(open_books(spark, data_dir)).select(*_ROW, "merchant", "labels", "tags")
 
 
+def ledger_clean_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ledger after its accounts, owners, directions, labels and typed text have all been put in order."""
+    lists = [table.read(spark, data_dir) for table in (RULES, TAXONOMY, ALIASES)]
+    return updates.clean_and_enrich(open_books(spark, data_dir), *lists).select(
+        *_ROW, "account_name", "transaction_owner", "transaction_type", "amount", "category", "subcategory", "merchant"
+    )
+
+
 def account_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each household's table of accounts."""
     return updates.rebuild_accounts(open_books(spark, data_dir))

@@ -80,6 +80,23 @@ SELECT household_id, account_key, {_usual("account_name")} AS account_name,
        {_usual("transaction_owner")} AS transaction_owner, first_date, last_date, row_count
 FROM accounts a"""
 
+LEDGER_CLEAN_AND_ENRICH = f"""
+WITH directed AS (
+    SELECT l.* REPLACE (
+        coalesce(a.account_name, l.account_name) AS account_name,
+        coalesce(l.transaction_owner, a.transaction_owner) AS transaction_owner,
+        CASE lower(source_transaction_type) WHEN 'expenses' THEN 'debit' WHEN 'income' THEN 'credit'
+             ELSE transaction_type END AS transaction_type)
+    FROM ledger_transactions l
+    LEFT JOIN ({ACCOUNT_DIMENSION}) a ON a.household_id = l.household_id AND account_key = {tidy("l.account_name")}),
+ruled AS (WITH ledger_transactions AS (FROM directed) FROM ({RULE_CATEGORIZE}))
+SELECT row_id, l.household_id, account_name, transaction_owner, transaction_type, amount,
+       coalesce(t.category, t.subcategory, l.category) AS category,
+       coalesce(new_name, r.subcategory, source_subcategory) AS subcategory, {tidy("merchant")} AS merchant
+FROM directed l JOIN ruled r USING (row_id)
+LEFT JOIN subcategory_aliases ON old_name = coalesce(r.subcategory, source_subcategory)
+LEFT JOIN subcategories t ON t.subcategory = coalesce(new_name, r.subcategory, source_subcategory)"""
+
 # DuckDB's levenshtein counts bytes, so one edit of a code point is spelled out with slices.
 MERCHANT_SPELLING_GROUPS = f"""
 WITH RECURSIVE spellings AS (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import habits, totals
+from hearthbook.operators.refunds import match_refunds
 from hearthbook.operators.transfers import pair_transfers
 from hearthbook.plans import updates
 from hearthbook.queries.workspace import open_books
@@ -44,6 +45,11 @@ def transfer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_transfers(LEDGER.read(spark, data_dir))
 
 
+def refund_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every expense on which money came in, with the purchase that it refunds."""
+    return match_refunds(LEDGER.read(spark, data_dir))
+
+
 def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paychecks, rent and subscriptions, recognised by their steady rhythm."""
     return habits.recurring_payments(LEDGER.read(spark, data_dir))

@@ -9,8 +9,10 @@ import io
 import random
 
 from hearthbook.operators.corrections import HIDE_LABEL
+from hearthbook.operators.edits import EDITABLE
 from hearthbook.queries.defaults import LOAN_ACCOUNT
 from hearthbook.sources import inputs
+from hearthbook.sources.spreadsheets import SHEET_HEADERS
 from tests.support import USUAL_HEADER, export_text, write_input
 
 FIRST_DAY = datetime.date(2024, 3, 20)
@@ -67,7 +69,7 @@ BAD_AMOUNTS = ["(12.00)", "--", "5.", ".5", "1e3", " 5", "5\n", "−5.00", "$"]
 
 
 def write(folder, seed):
-    """Write all eleven input tables into ``folder``."""
+    """Write all the ledger's input tables into ``folder``."""
     draw = random.Random(seed)
     tables = {
         inputs.LEDGER: _ledger(draw),
@@ -89,6 +91,8 @@ def write(folder, seed):
     }
     for table, records in tables.items():
         write_input(folder, table, draw.sample(records, len(records)))
+    write_input(folder, inputs.SHEET_FILES, _sheet_files(draw))
+    write_input(folder, inputs.LEDGER_UPLOADS, _uploads(draw, tables[inputs.LEDGER]))
 
 
 def _day(draw, first=0, last=14):
@@ -252,6 +256,47 @@ def _downloads(draw):
     ]
 
 
+def _spreadsheet_file(draw, header, records):
+    """CSV with its columns in any order, and with short records, empty lines and a byte-order mark now and then."""
+    header, text = draw.sample(header, len(header)) + draw.choice([[], ["Notes", "Amount"]]), io.StringIO()
+    writer = csv.writer(text, lineterminator=draw.choice(["\n", "\r\n"]))
+    writer.writerow(header)
+    writer.writerows([record.get(name) for name in header][: draw.choice([0, 1, 5, *[99] * 9])] for record in records)
+    whole = draw.choice(["", "\ufeff", "\r\n"]) + text.getvalue()
+    return draw.choice([whole, whole.rstrip("\r\n")])
+
+
+def _sheet_files(draw):
+    headers = list(SHEET_HEADERS.values())
+
+    def records(count):
+        texts = [{name: draw.choice([*PAYEES, "null", "a\n\nb"]) for name in headers} for _ in range(count)]
+        return [cells | {"Account": draw.choice(ACCOUNTS), "Amount": draw.choice(AMOUNT_TEXTS)} for cells in texts]
+
+    texts = [_spreadsheet_file(draw, headers, _with_repeats(draw, records(count))) for count in (0, 0, 1, 9, 30, 30)]
+    texts += [_spreadsheet_file(draw, faulty, records(2)) for faulty in (headers[1:], ["date", *headers[1:]])]
+    texts += ["", "\ufeff", "\n\r\n", f"Notes,{','.join(headers)}", f"{','.join(headers)}\n,,,,,,,n/a\n,,,,,,,1"]
+    return [{"sheet_id": n - 2, "household_id": draw.choice([1, 2, -5]), "file_text": x} for n, x in enumerate(texts)]
+
+
+def _uploads(draw, ledger):
+    def edited(row):
+        typed = {name: draw.choice([*PAYEES, "TRUE", "false", "yes", "$1,234.505", "#VALUE!"]) for name in EDITABLE}
+        row_id = draw.choice([*[row["row_id"]] * 8, f"00{row['row_id']}", f"+{row['row_id']}", None, "9" * 20, "1E+3"])
+        return row | dict(draw.sample(list(typed.items()), draw.choice([0, 0, 1, 4]))) | {"row_id": row_id}
+
+    texts = [
+        _spreadsheet_file(draw, ["row_id", *draw.sample(EDITABLE, 7)], list(map(edited, draw.choices(ledger[:90], k=60))))
+        for _ in range(12)
+    ]
+    texts += ["", "row_id", _spreadsheet_file(draw, [" row_id", *EDITABLE], ledger[:5])]
+    return [
+        {"upload_id": number, "household_id": draw.choice([1, 1, 2]), "uploaded_at": draw.choice(ARRIVALS)}
+        | {"file_text": text}
+        for number, text in enumerate(texts)
+    ]
+
+
 def _rules(draw):
     tests = [
         ("original_description", "contains", "100% (A+B).*"),

@@ -51,7 +51,7 @@ def test_bank_exports_and_sheets_end_up_in_one_ledger(run, put, warehouse, tmp_p
 def test_a_review_file_is_loaded_once_with_its_edits(run, put, warehouse, tmp_path):
     put("sheets/january.csv", SHEET)
     run("review-sheets ~/sheets --to ~/review")
-    (exported,) = tmp_path.glob("review/*.csv")
+    (exported,) = tmp_path.glob("review/*/*.csv")
     put("edited.csv", exported.read_text().replace("Snacks", "Games").replace("\n", "\r\n"))
     for _ in range(2):
         run("load-review ~/edited.csv")
@@ -65,7 +65,7 @@ def test_an_empty_download_gives_no_review_file_and_a_lone_header_gives_a_header
     assert not (tmp_path / "review").exists()
     put("sheets/january.csv", SHEET_HEADER)
     run("review-sheets ~/sheets --to ~/review")
-    (exported,) = tmp_path.glob("review/*.csv")
+    (exported,) = tmp_path.glob("review/*/*.csv")
     assert [line.split(",")[0] for line in exported.read_text().splitlines()] == ["Owner"]
 
 
@@ -79,7 +79,11 @@ def test_staged_rows_are_loaded_corrected_and_reported(run, tmp_path, capsys):
     run("apply-rules --rules ~/category_rules.parquet")
     run("correct-loans --loan-account Loan")
     run("refresh-stats")
+    run("clean-ledger --rules ~/category_rules.parquet")
     run("export-ledger --to ~/ledger")
+    run("import-ledger ~/ledger")
+    run("old-versions mart.transactions --output ~/old")
+    assert len(pq.read_table(tmp_path / "old")) == 2
     run("report totals --output ~/totals")
     assert pq.read_table(tmp_path / "totals")["subcategory"].to_pylist() == ["Transfer to Loan Account", "Games"]
 

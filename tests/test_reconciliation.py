@@ -9,6 +9,7 @@ import pytest
 from hearthbook.operators import overlap
 from hearthbook.operators.matching import pair_near_dates
 from hearthbook.operators.quality import check_row_ids
+from hearthbook.operators.refunds import match_refunds
 from hearthbook.operators.transfers import pair_transfers
 from hearthbook.plans import history_flow, tables
 from hearthbook.queries import reconciliation, reconciliation_sql
@@ -126,3 +127,25 @@ def test_a_spot_check_draws_from_each_households_comparison(spark, awkward_dir):
     compared = duckdb_views(awkward_dir).sql(reconciliation_sql.OVERLAP_SIDE_BY_SIDE).fetchall()
     assert not Counter(map(tuple, drawn)) - Counter(compared)
     assert Counter(row[0] for row in drawn) == {row[0]: 3 for row in compared}
+
+
+def test_a_spot_check_is_uniform_and_repeatable_and_never_forms_the_pairs_of_a_crowded_key(frame):
+    names, day = "household_id row_id amount", {"transaction_date": "2024-04-01"}
+    crowd = [(-1, row_id, 5) for row_id in range(50_000)]
+    small = [(household, row_id, 5) for household in range(600) for row_id in (1, 2)]
+    history = frame(RAW_HISTORY, names, *crowd, *small, *[(household, 3, 9) for household in range(600)], **day)
+    ledger = frame(LEDGER, names, *crowd, *small, **day)
+    drawn, again = (overlap.spot_check(overlap.find_overlap(history.repartition(n), ledger), 2, seed=1) for n in (1, 3))
+    assert_same_rows(again, drawn)
+    assert drawn.distinct().count() == 2 * 601
+    pairs = Counter(values(drawn.where("household_id >= 0"), "row_id_enriched row_id_raw"))
+    assert list(pairs.values()) == pytest.approx([240] * 5, abs=45)
+
+
+def test_refunds_take_the_latest_purchase_that_is_still_free(frame):
+    kinds = ["credit", "debit", "debit", "credit", "debit", "credit", "credit", "credit"]
+    rows = [(row_id, kind, f"2024-04-0{row_id}") for row_id, kind in enumerate(kinds, 1)]
+    rows += [(10, "credit", "2024-05-01"), (11, "debit", "2024-05-01"), (12, "debit", "2024-05-01"), (13, "credit", None)]
+    charge = {"amount": 5, "original_description": "SHOP", "source_transaction_type": "Expenses"}
+    matched = match_refunds(frame(LEDGER, "row_id transaction_type transaction_date", *rows, **charge))
+    assert dict(values(matched, "row_id purchase_row_id")) == {1: None, 4: 3, 6: 5, 7: 2, 8: None, 10: 12, 13: None}
