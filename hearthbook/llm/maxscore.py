@@ -74,6 +74,10 @@ class Postings:
         self._keys = np.repeat(np.arange(len(starts)), counts) * size + self._rows
         self._least = np.minimum.reduceat(self._weights, starts)
         self._greatest = np.maximum.reduceat(self._weights, starts)
+        # A list that has most rows is also kept as an array by row, to be added and probed without a search.
+        self._by_row = {
+            number: self._probe(number, np.arange(size)) for number in np.flatnonzero(2 * counts > size).tolist()
+        }
         self.traversed = 0
 
     def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,24 +85,34 @@ class Postings:
         k = min(k, self._size)
         lists, weights, headroom = self._by_falling_bound(terms, weights)
         scores = np.zeros(self._size, np.int64)
-        threshold, essential = -math.inf, 0
+        threshold, essential, next_look = -math.inf, 0, 1
         while essential < len(lists) and headroom[essential] >= threshold:
-            postings = self._lists[lists[essential]]
-            np.add.at(scores, self._rows[postings], weights[essential] * self._weights[postings])
-            self.traversed += postings.stop - postings.start
+            self._traverse(lists[essential], weights[essential], scores)
             essential += 1
-            if essential.bit_count() == 1:
+            # The threshold cannot end the traversal before some score has caught up with the headroom.
+            if essential >= next_look and essential < len(lists) and scores.max() > headroom[essential]:
+                next_look = 2 * essential
                 threshold = max(threshold, self._kth_of_leaders(scores, lists[essential:], weights[essential:], k))
 
         rows = np.arange(self._size)
         for term in range(essential, len(lists)):
             competitive = np.flatnonzero(scores >= threshold - headroom[term])
             rows = rows[competitive]
-            scores = scores[competitive] + weights[term] * self._probe(lists[term], rows)
+            by_row = self._by_row.get(lists[term])
+            found = self._probe(lists[term], rows) if by_row is None else by_row[rows]
+            scores = scores[competitive] + weights[term] * found
         contenders = np.flatnonzero(scores >= threshold)
         best = contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
         return rows[best], scores[best]
 
+    def _traverse(self, number: int, weight: int, scores: np.ndarray) -> None:
+        postings = self._lists[number]
+        if number in self._by_row:
+            scores += weight * self._by_row[number]
+        else:
+            scores[self._rows[postings]] += weight * self._weights[postings]
+        self.traversed += postings.stop - postings.start
+
     def _by_falling_bound(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
         """The query's lists and weights, and from each on, the most that all remaining ones can add."""
         lists = find_sorted(self._terms, terms)
