@@ -90,7 +90,7 @@ class InvertedFiles:
         cuts = np.searchsorted(nearest_pivots.ravel()[order], np.arange(1, pivots))
         self._sum_type = np.min_scalar_type(self._prefix_length * (self._prefix_length + 1))
         self._rows = np.split(order // self._prefix_length, cuts)
-        self._leads = np.split((self._prefix_length - order % self._prefix_length).astype(self._sum_type), cuts)
+        self._leads = np.split(self._prefix_length - order % self._prefix_length, cuts)
 
     def footrule_distances(self, query_pivots: np.ndarray) -> np.ndarray:
         """Queries by vectors: the summed rank differences, with absent pivots ranked just after the prefix.
@@ -101,8 +101,11 @@ class InvertedFiles:
         query_leads = np.zeros((len(self._rows), len(query_pivots)), self._sum_type)
         query_leads[query_pivots, np.arange(len(query_pivots))[:, None]] = np.arange(self._prefix_length, 0, -1)
         shared = np.zeros((self._size, len(query_pivots)), self._sum_type)
+        all_leads = np.arange(self._prefix_length + 1, dtype=self._sum_type)[:, None]
         for pivot in np.unique(query_pivots):
-            shared[self._rows[pivot]] += np.minimum(self._leads[pivot][:, None], query_leads[pivot])
+            sums = np.minimum(all_leads, query_leads[pivot]).take(self._leads[pivot], axis=0)
+            sums += shared.take(self._rows[pivot], axis=0)
+            shared[self._rows[pivot]] = sums
         return self._prefix_length * (self._prefix_length + 1) - 2 * np.ascontiguousarray(shared.T)
 
 
