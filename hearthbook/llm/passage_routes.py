@@ -27,8 +27,9 @@ SEGMENT_WINDOWS = 64
 BUCKET_TEXT_BYTES = 4 << 20
 FAN_OUT = 1024
 
+_BUCKETS_PER_TASK = 3
 _ROUTE_COLUMNS = ("doc_id", "segment", "source_id", "source_segment")
-_BLOCK = "bucket long, fingerprints binary, doc_steps binary, segments binary, routes binary"
+_BLOCK = "bucket int, fingerprints binary, doc_steps binary, segments binary, routes binary"
 
 
 class _Windows(NamedTuple):
@@ -60,7 +61,8 @@ def find_routes(
         salted = blocks.withColumn("salt", F.pmod(F.xxhash64("fingerprints", "doc_steps", "routes"), F.lit(split)))
         blocks = map_groups(salted, ["bucket", "salt"], partial(_split_blocks, buckets=finer), _BLOCK)
     schema = ", ".join(f"{name} long" for name in _ROUTE_COLUMNS)
-    return map_groups(blocks, ["bucket"], _routes_of_bucket, schema).distinct()
+    in_turn = blocks.repartitionById(parts_for(levels[-1], _BUCKETS_PER_TASK), "bucket")
+    return map_groups(in_turn, ["bucket"], _routes_of_bucket, schema).distinct()
 
 
 def _blocks_of_texts(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[Columns]:
