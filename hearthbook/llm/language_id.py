@@ -9,6 +9,7 @@ the number of hash slots.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ _SLOT_BITS = 18
 _LONGEST_NGRAM = 4
 _SNIPPET_CHARACTERS = (6, 10, 16, 30, 100)
 _CALIBRATE_ON_EVERY = 5
-_TEMPERATURES = np.geomspace(0.02, 20, 121)
+_TEMPERATURES = np.geomspace(0.2, 20, 81)
 
 Example = tuple[str, int]
 
@@ -105,8 +106,10 @@ def fit_language_model(
     shuffled = [decoded[place] for place in generator.permutation(len(decoded)) if _has_letter(decoded[place][0])]
     languages = sorted({label for _, label in shuffled})
     training, calibration = _split([(text, languages.index(label)) for text, label in shuffled])
-    model = LanguageModel(languages, idf, ftrl.fit(_with_snippets(training, generator), idf, len(languages)))
-    return replace(model, temperature=_best_temperature(model, _with_snippets(calibration, generator)))
+    snippets = [_snippet(example, generator.choice(_SNIPPET_CHARACTERS), generator) for example in training]
+    model = LanguageModel(languages, idf, ftrl.fit(list(chain(*zip(training, snippets))), idf, len(languages)))
+    calibration += [_snippet(example, length, generator) for example in calibration for length in _SNIPPET_CHARACTERS]
+    return replace(model, temperature=_best_temperature(model, calibration))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -165,21 +168,18 @@ def _split(examples: list[Example]) -> tuple[list[Example], list[Example]]:
     return training, calibration
 
 
-def _with_snippets(examples: list[Example], generator: np.random.Generator) -> list[Example]:
-    enlarged = []
-    for text, label in examples:
-        length = generator.choice(_SNIPPET_CHARACTERS)
-        start = generator.integers(max(len(text) - length, 0) + 1)
-        enlarged += [(text, label), (text[start : start + length], label)]
-    return enlarged
+def _snippet(example: Example, length: int, generator: np.random.Generator) -> Example:
+    text, label = example
+    start = generator.integers(max(len(text) - length, 0) + 1)
+    return text[start : start + length], label
 
 
 def _best_temperature(model: LanguageModel, examples: list[Example]) -> float:
-    """The temperature of least log loss. As in Platt scaling, targets stop short of certainty."""
+    """The temperature of least log loss on the examples that would get a prediction."""
+    examples = [example for example in examples if _has_letter(example[0])]
     if not examples:
         return 1.0
     logits = np.array([model.logits(text) for text, _ in examples], np.float64)
-    doubt = 1 / (len(examples) + 2)
-    targets = np.eye(len(model.languages))[[label for _, label in examples]] * (1 - doubt) + doubt / logits.shape[1]
-    losses = [-(targets * np.log(_softmax(logits / temperature) + 1e-300)).sum() for temperature in _TEMPERATURES]
+    margins = logits - logits[np.arange(len(examples)), [label for _, label in examples]][:, None]
+    losses = [np.logaddexp.reduce(margins / temperature, axis=1).sum() for temperature in _TEMPERATURES]
     return float(_TEMPERATURES[np.argmin(losses)])
