@@ -49,7 +49,7 @@ def find_routes(
     Every window that also occurs in a document with a smaller id has a route to such an occurrence.
     A corpus that needs more than ``fan_out`` buckets is split in several steps, so blocks stay large.
     """
-    buckets = parts_for(text_volume(texts), bucket_text_bytes)
+    buckets = parts_for(texts.agg(text_volume()).first()[0], bucket_text_bytes)
     steps = max(1, math.ceil(math.log(buckets, fan_out)))
     split = math.ceil(buckets ** (1 / steps))
     levels = [split**step for step in range(1, steps + 1)]

@@ -101,13 +101,16 @@ def sum_counts(values: DataFrame, slots_of: Callable[[Any], np.ndarray], slots:
         firsts = [first for first in range(0, slots, _STRIPE_SLOTS) if counts[first : first + _STRIPE_SLOTS].any()]
         yield {"first": firsts, "counts": [compress(counts[first : first + _STRIPE_SLOTS]) for first in firsts]}
 
-    def add(stripes: pa.Table) -> Iterator[Columns]:
-        total = sum(decompress(frame.as_py(), np.int64) for frame in stripes["counts"])
-        yield {"first": [stripes["first"][0].as_py()], "counts": [compress(total)]}
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for first, frame in zip(*batch.to_pydict().values()):
+                sums[first] = sums.get(first, 0) + decompress(frame, np.int64)
+        yield {"first": list(sums), "counts": list(map(compress, sums.values()))}
 
     schema = "first int, counts binary"
     totals = np.zeros(slots, np.int64)
-    for first, frame in map_groups(map_batches(values, count, schema), ["first"], add, schema).collect():
+    for first, frame in map_batches(map_batches(values, count, schema).repartition("first"), add, schema).collect():
         totals[first : first + _STRIPE_SLOTS] = decompress(frame, np.int64)
     return totals
 
@@ -136,9 +139,9 @@ def parts_for(total: float | None, per_part: float) -> int:
     return max(1, math.ceil((total or 0) / per_part))
 
 
-def text_volume(docs: DataFrame) -> int:
-    """The bytes that the ``text`` column takes in tasks, counting a little for every row."""
-    return docs.agg(F.sum(F.octet_length(utf8("text")) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+def text_volume() -> Column:
+    """Aggregate: the bytes that the ``text`` column takes in tasks, counting a little for every row."""
+    return F.sum(F.octet_length(utf8("text")) + _ROW_OVERHEAD_BYTES)
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -82,13 +82,13 @@ def write_token_store(
     """Tokenize ``docs``, close each with ``end_id`` and store them by ascending ``doc_id`` in a new folder.
 
     A null or empty text is stored as the end id alone, and a text longer than a shard enlarges its
-    shard. Every row is stored: null ids come first, and rows with equal ids are ordered by text.
+    shard. Every row is stored: null ids come first, and a hash of the text orders equal ids.
     Other columns are ignored. No rows give an empty store.
     """
     ordered = (
         docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .repartitionByRange("doc_id", F.xxhash64("text"))
+        .sortWithinPartitions("doc_id", F.xxhash64("text"))
         .withColumn("part", F.spark_partition_id())
     )
     encode = partial(_encode_shards, vocabulary_file=vocabulary_file, end_id=end_id, shard_text_bytes=shard_text_bytes)

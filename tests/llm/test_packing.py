@@ -59,6 +59,14 @@ def test_sequences_hold_exactly_the_pieces_of_all_rows(spark, plain_ids):
     assert_same_rows(packed(1), packed(3).drop("ids"))
 
 
+def test_the_copies_of_one_row_are_shared_among_the_pools(spark):
+    copies = documents(spark, [(7, " a" * 15)] * 400)
+    pieces = pack_documents(copies, default_vocabulary(), 0, 64, pool_text_bytes=10_000)
+    pools = Counter(piece.sequence_id >> 32 for piece in pieces.collect())
+    assert pools.total() == 400
+    assert max(pools.values()) < 110
+
+
 def test_no_rows_give_no_pieces(spark):
     assert pack_documents(documents(spark, []), default_vocabulary(), 0).isEmpty()
 
