@@ -80,9 +80,9 @@ def fit_tagger(examples: Sequence[Example]) -> Tagger:
         label_by_byte.append(labels[_code_point_places(text)])
 
     tokens = Tokens(encoded)
-    labels = np.array([label_by_byte[text][tokens.byte_range(token)[0]] for token, text in enumerate(tokens.texts)], int)
-    sightings = sorted({(tokens.core(token).lower(), tokens.texts[token]) for token in np.flatnonzero(labels == OUTSIDE)})
-    common = Counter(word for word, _ in sightings).most_common(_VOCABULARY_WORDS)
+    labels = np.array([label_by_byte[text][tokens.byte_range(token)[0]] for token, text in enumerate(tokens.texts)])
+    sightings = {(tokens.core(token).lower(), tokens.texts[token]) for token in np.flatnonzero(labels == OUTSIDE)}
+    common = Counter(word for word, _ in sorted(sightings)).most_common(_VOCABULARY_WORDS)
     vocabulary = {word: number for number, (word, count) in enumerate(common, 1) if count >= _LEAST_EXAMPLES_PER_WORD}
     description = tokens.describe(vocabulary)
     hints = description.learn_hints(labels, _LABELS)
@@ -93,8 +93,8 @@ def fit_tagger_to_corpus(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, seed:
     """Train without annotations, on entities planted in short excerpts of at most ``sample_rows`` texts."""
     order = F.xxhash64("doc_id", "text", F.lit(seed))
     start = F.pmod(order, F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(1))).cast("int") + 1
-    excerpts = docs.where("text != ''").select(order, F.substring("text", start, EXCERPT_CHARACTERS)).toDF("order", "text")
-    sample = [row.text for row in excerpts.orderBy("order").limit(sample_rows).collect()]
+    excerpts = docs.where("text != ''").select(order.alias("order"), F.substring("text", start, EXCERPT_CHARACTERS))
+    sample = [excerpt for _, excerpt in excerpts.orderBy("order").limit(sample_rows).collect()]
     return fit_tagger(planted_examples(list(dict.fromkeys(sample)), max(_EXAMPLES, sample_rows), seed))
 
 

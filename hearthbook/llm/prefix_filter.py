@@ -82,8 +82,8 @@ def member_pairs(meetings: DataFrame, postings: DataFrame, threshold: Fraction)
     """
 
     def with_members(rows: DataFrame, side: str, name: str) -> DataFrame:
-        members = postings.select("shingle", "component_id", F.struct("doc_id", "size", "reach", "parities").alias(name))
-        return lookup(rows.withColumn("component_id", F.col(side)["component_id"]), members, ["shingle", "component_id"])
+        keys, member = ["shingle", "component_id"], F.struct("doc_id", "size", "reach", "parities").alias(name)
+        return lookup(rows.withColumn("component_id", rows[side]["component_id"]), postings.select(*keys, member), keys)
 
     visitors = with_members(meetings, "small", "one").where(_in_reach("one", "large"))
     differing = F.expr(" + ".join(f"bit_count(one.parities[{n}] ^ other.parities[{n}])" for n in range(_PARITY_WORDS)))

@@ -70,7 +70,8 @@ class Encoder:
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], known_ids.type))
             self._cache.store(keys[places], parts[-1])
-        return pa.concat_arrays(parts).take(np.argsort(np.concatenate([np.flatnonzero(is_known), unseen]), kind="stable"))
+        origins = np.concatenate([np.flatnonzero(is_known), unseen])
+        return pa.concat_arrays(parts).take(np.argsort(origins, kind="stable"))
 
 
 class _FragmentCache:

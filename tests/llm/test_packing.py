@@ -51,7 +51,8 @@ def test_sequences_hold_exactly_the_pieces_of_all_rows(spark, plain_ids):
     def packed(partitions):
         return pack_documents(documents(spark, rows, partitions), default_vocabulary(), 0, 64, pool_text_bytes=120_000)
 
-    pieces, sequences = packed(3).collect(), {row.sequence_id: row.ids for row in assemble_sequences(packed(3)).collect()}
+    pieces = packed(3).collect()
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed(3)).collect()}
     found = [(p.doc_id, p.piece, p.start, tuple(sequences[p.sequence_id][p.offset :][: p.length])) for p in pieces]
     assert Counter(found) == Counter(expected)
     assert max(map(len, sequences.values())) == 64

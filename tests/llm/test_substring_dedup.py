@@ -44,7 +44,8 @@ def collage(count):
         start = chance.randrange(140)
         return " ".join(chance.choice(passages)[start : start + chance.choice((5, 12, 13, 14, 90))])
 
-    texts = ["\n".join([cut(), prose(chance.randrange(70), n + 10), cut()] * chance.choice((1, 3))) for n in range(count)]
+    fillers = [prose(chance.randrange(70), number + 10) for number in range(count)]
+    texts = ["\n".join([cut(), filler, cut()] * chance.choice((1, 3))) for filler in fillers]
     return list(zip(chance.sample(range(500), count), texts))
 
 
@@ -82,7 +83,8 @@ def test_spans_are_maximal_and_the_layout_of_the_rest_stays(spark):
 def test_routing_in_several_steps_reaches_every_repeated_segment(spark):
     rows = collage(40)
     routes = find_routes(documents(spark, rows).withColumn("text", utf8("text")), 13, bucket_text_bytes=2000, fan_out=3)
-    expected = {(doc, start // SEGMENT_WINDOWS) for doc, _, starts in repeated_window_starts(rows, 13) for start in starts}
+    repeats = repeated_window_starts(rows, 13)
+    expected = {(doc, start // SEGMENT_WINDOWS) for doc, _, starts in repeats for start in starts}
     assert set(values(routes, "doc_id segment")) == expected
 
 

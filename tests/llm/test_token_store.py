@@ -35,7 +35,8 @@ def expected_documents(rows, plain_ids):
 @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join), min_size=1, max_size=4))
 def test_cached_fragments_give_the_ids_of_whole_texts(plain_ids, texts):
     ids, lengths = load_encoder(default_vocabulary()).encode([text.encode() for text in texts], 2)
-    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == [[*plain_ids(text), 2] for text in texts]
+    by_text = np.split(ids, np.cumsum(lengths)[:-1])
+    assert [part.tolist() for part in by_text] == [[*plain_ids(text), 2] for text in texts]
 
 
 def test_another_kind_of_tokenizer_gets_its_texts_uncut():

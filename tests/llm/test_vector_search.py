@@ -13,6 +13,7 @@ from hearthbook.llm.permutation_index import InvertedFiles, build_index
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows, duckdb_views, values
 
+SMALL_MATRICES = arrays(np.int64, st.tuples(st.integers(1, 40), st.integers(1, 6)), elements=st.integers(-4, 4))
 UNUSABLE = [(90, None), (91, [1.0, None]), (92, [math.nan, 1.0]), (93, [-math.inf, 1.0]), (None, [1.0, 1.0])]
 
 
@@ -81,7 +82,7 @@ def test_among_many_copies_the_smallest_ids_win(spark):
 
 
 @settings(deadline=None, max_examples=300)
-@given(arrays(np.int64, st.tuples(st.integers(1, 40), st.integers(1, 6)), elements=st.integers(-4, 4)), st.integers(1, 5))
+@given(SMALL_MATRICES, st.integers(1, 5))
 def test_maxscore_is_exact_with_ties_zeros_and_negative_weights(matrix, k):
     rows, scores = postings_of(matrix).best(np.arange(matrix.shape[1]), matrix[-1], k)
     expected = np.argsort(-(matrix @ matrix[-1]), kind="stable")[:k]
