@@ -186,7 +186,8 @@ def _weigh(pairs: DataFrame) -> DataFrame:
     for side in PAIR:
         rivalled = lookup(rivalled, pairs.groupBy(side).agg(F.sum("weight").alias(f"{side}_weight")), [side])
     share = F.try_divide("weight", F.greatest(*[f"{side}_weight" for side in PAIR]))
-    return materialize(rivalled.select(*pairs.columns, F.round(F.col("probability") * share, 6).alias("match_probability")))
+    doubted = F.round(F.col("probability") * share, 6)
+    return materialize(rivalled.select(*pairs.columns, doubted.alias("match_probability")))
 
 
 def _one_to_one(pairs: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def account_dimension(ledger: DataFrame) -> DataFrame:
 def with_usual_account(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Give each row the spelling that the account table has for its account and, if it has no owner, the owner."""
     usual = accounts.selectExpr(*HOUSEHOLD, "account_key", "account_name AS _name", "transaction_owner AS _owner")
-    filled = {"account_name": prefer("_name", "account_name"), "transaction_owner": prefer("transaction_owner", "_owner")}
+    owner = prefer("transaction_owner", "_owner")
+    filled = {"account_name": prefer("_name", "account_name"), "transaction_owner": owner}
     keyed = ledger.withColumn("account_key", tidy("account_name"))
     return lookup(keyed, usual, [*HOUSEHOLD, "account_key"], "left").withColumns(filled).select(*ledger.columns)
 

@@ -60,7 +60,8 @@ def clean_and_enrich(
     rows = names.with_usual_account(corrections.clean_typed_text(ledger.read()), rebuild_accounts(warehouse))
     direction = silver.bank_direction().otherwise(F.col("transaction_type"))
     rows = rows.withColumns({"old_type": F.col("transaction_type"), "transaction_type": direction})
-    rows = rules.label_by_rules(rows, category_rules).withColumn("subcategory", prefer("subcategory", "source_subcategory"))
+    rows = rules.label_by_rules(rows, category_rules)
+    rows = rows.withColumn("subcategory", prefer("subcategory", "source_subcategory"))
     rows = materialize(categories.apply_taxonomy(categories.recode_values(rows, "subcategory", aliases), taxonomy))
 
     was_reversed = F.lower("old_type").isin(CREDIT, DEBIT) & (F.lower("old_type") != F.lower("transaction_type"))

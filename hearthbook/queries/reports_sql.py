@@ -115,7 +115,8 @@ WHERE amount > q3_amount + 3 * (q3_amount - q1_amount)"""
 
 REFUND_PURCHASE_MATCH = """
 WITH RECURSIVE expenses AS (
-    SELECT *, CASE WHEN transaction_date IS NOT NULL THEN household_id || '/' || amount || '/' || original_description END AS charge
+    SELECT *, CASE WHEN transaction_date IS NOT NULL
+                   THEN household_id || '/' || amount || '/' || original_description END AS charge
     FROM ledger_transactions WHERE source_transaction_type = 'Expenses'),
 purchases AS (
     SELECT charge, list({id: row_id, day: transaction_date} ORDER BY transaction_date DESC, row_id DESC) AS offers
@@ -127,7 +128,8 @@ choices(charge, turn, refund, taken) AS (
     SELECT charge, 0::BIGINT, NULL::BIGINT, []::BIGINT[] FROM purchases
     UNION ALL
     SELECT charge, r.turn, r.row_id,
-           list_append(taken, [p.id FOR p IN offers IF p.day <= r.transaction_date AND NOT list_contains(taken, p.id)][1])
+           list_append(taken,
+                       [p.id FOR p IN offers IF p.day <= r.transaction_date AND NOT list_contains(taken, p.id)][1])
     FROM choices c JOIN purchases USING (charge) JOIN refunds r USING (charge) WHERE r.turn = c.turn + 1)
 SELECT r.row_id, r.household_id, r.transaction_date, r.amount, p.row_id AS purchase_row_id,
        p.subcategory AS purchase_subcategory, (r.transaction_date - p.transaction_date)::INT AS days_to_refund

@@ -16,12 +16,14 @@ texts AS (SELECT {key}, regexp_replace(file_text, '^' || chr(65279), '') || chr(
 matches AS (
     SELECT {key}, regexp_extract_all(text, '{_CELL_AND_ENDING}', 1) AS raws,
            regexp_extract_all(text, '{_CELL_AND_ENDING}', 2) AS endings FROM texts),
-pieces AS (SELECT {key}, unnest(raws) AS raw, unnest(endings) AS ending, generate_subscripts(raws, 1) AS n FROM matches),
+pieces AS (
+    SELECT {key}, unnest(raws) AS raw, unnest(endings) AS ending, generate_subscripts(raws, 1) AS n FROM matches),
 placed AS (
     SELECT *, nullif(if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), raw), '') AS cell,
            count(*) FILTER (ending != ',') OVER (PARTITION BY {key} ORDER BY n DESC) AS lines_left FROM pieces),
 lines AS (
-    SELECT {key}, row_number() OVER (PARTITION BY {key} ORDER BY lines_left DESC) AS row_no, list(cell ORDER BY n) AS cells
+    SELECT {key}, row_number() OVER (PARTITION BY {key} ORDER BY lines_left DESC) AS row_no,
+           list(cell ORDER BY n) AS cells
     FROM placed GROUP BY {key}, lines_left HAVING count(*) > 1 OR max(raw) != ''),
 records AS (SELECT *, first(cells) OVER (PARTITION BY {key} ORDER BY row_no) AS header FROM lines)"""
 
@@ -78,7 +80,8 @@ FROM sheet_files LEFT JOIN (FROM records WHERE row_no = 1) USING (sheet_id) LEFT
 LEDGER_SHEET_IMPORT = f"""
 WITH {_records("edited_ledger_sheets", "upload_id")},
 edits AS (
-    SELECT household_id, TRY_CAST({_cell("row_id")} AS BIGINT) AS row_id, {", ".join(map(_last_edit, IMPORTED_COLUMNS))},
+    SELECT household_id, TRY_CAST({_cell("row_id")} AS BIGINT) AS row_id,
+           {", ".join(map(_last_edit, IMPORTED_COLUMNS))},
            sum({" + ".join(f"{_unreadable(name)}::INT" for name in IMPORTED_COLUMNS)}) AS unreadable_cells
     FROM records JOIN edited_ledger_sheets USING (upload_id)
     WHERE row_no > 1 AND regexp_full_match({_cell("row_id")}, '[0-9]+') GROUP BY 1, 2)

@@ -71,4 +71,5 @@ def _split_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _one_row_per_record(files: DataFrame) -> DataFrame:
     records = files.select("*", F.posexplode_outer("records").alias("record_no", "record"))
-    return records.withColumns({"record_no": F.zeroifnull("record_no").cast("bigint"), "fields": split_fields("record")})
+    record_no = F.zeroifnull("record_no").cast("bigint")
+    return records.withColumns({"record_no": record_no, "fields": split_fields("record")})

@@ -39,7 +39,8 @@ def watch_exports(
     def store(batch: DataFrame, label: str) -> None:
         # Empty and oversized files set off a batch, but bring no rows into it.
         paths = files_of_batch(warehouse, label).select(relative_path(spark, folder, "uri").alias("path"))
-        stage_exports(warehouse, with_unscanned(batch, describe_files(paths, folder), folder, framing), skip_copies=True)
+        lines = with_unscanned(batch, describe_files(paths, folder), folder, framing)
+        stage_exports(warehouse, lines, skip_copies=True)
         _summarize_intakes(warehouse)
 
     return run_stream(warehouse, "exports", stream_bank_csv(spark, folder, files_per_batch, framing), store, interval)

@@ -285,10 +285,8 @@ def _uploads(draw, ledger):
         row_id = draw.choice([*[row["row_id"]] * 8, f"00{row['row_id']}", f"+{row['row_id']}", None, "9" * 20, "1E+3"])
         return row | dict(draw.sample(list(typed.items()), draw.choice([0, 0, 1, 4]))) | {"row_id": row_id}
 
-    texts = [
-        _spreadsheet_file(draw, ["row_id", *draw.sample(EDITABLE, 7)], list(map(edited, draw.choices(ledger[:90], k=60))))
-        for _ in range(12)
-    ]
+    uploads = [list(map(edited, draw.choices(ledger[:90], k=60))) for _ in range(12)]
+    texts = [_spreadsheet_file(draw, ["row_id", *draw.sample(EDITABLE, 7)], records) for records in uploads]
     texts += ["", "row_id", _spreadsheet_file(draw, [" row_id", *EDITABLE], ledger[:5])]
     return [
         {"upload_id": number, "household_id": draw.choice([1, 1, 2]), "uploaded_at": draw.choice(ARRIVALS)}

@@ -29,8 +29,8 @@ def year_of_rows(frame, warehouse):
 
 
 def batch_of(frame, *dates):
-    lines = frame(STAGED, "line_no transaction_date", *enumerate(dates), amount=5, loaded_at="2025-01-01", category="New")
-    return staging_to_silver(lines)
+    constants = {"amount": 5, "loaded_at": "2025-01-01", "category": "New"}
+    return staging_to_silver(frame(STAGED, "line_no transaction_date", *enumerate(dates), **constants))
 
 
 def test_one_old_row_adds_only_its_own_month_to_the_scan(frame, warehouse):

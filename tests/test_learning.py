@@ -183,7 +183,8 @@ def test_several_charges_at_one_payee_and_double_charges_find_their_own_partners
     bad_dates = [(-1, home, "2024-31-01", 1) for home in amounts]
     names, shop = "row_id household_id transaction_date amount", {"original_description": "CORNER CAFE"}
     history = frame(RAW_HISTORY, names, *tipped[:-1], tipped[-2], *ends, *bad_dates, **shop)
-    ledger = frame(LEDGER, names, *[(row_id, home, "2024-03-10", cost) for row_id, home, cost in charges], *ends, **shop)
+    booked = [(row_id, home, "2024-03-10", amount) for row_id, home, amount in charges]
+    ledger = frame(LEDGER, names, *booked, *ends, **shop)
 
     links = link_leftovers(history, ledger)
     assert_rows(links, "history_row_id ledger_row_id", *[(min(row_id, 5000), row_id) for row_id, *_ in charges])

@@ -145,7 +145,8 @@ def test_a_spot_check_is_uniform_and_repeatable_and_never_forms_the_pairs_of_a_c
 def test_refunds_take_the_latest_purchase_that_is_still_free(frame):
     kinds = ["credit", "debit", "debit", "credit", "debit", "credit", "credit", "credit"]
     rows = [(row_id, kind, f"2024-04-0{row_id}") for row_id, kind in enumerate(kinds, 1)]
-    rows += [(10, "credit", "2024-05-01"), (11, "debit", "2024-05-01"), (12, "debit", "2024-05-01"), (13, "credit", None)]
+    rows += [(10, "credit", "2024-05-01"), (11, "debit", "2024-05-01"), (12, "debit", "2024-05-01")]
+    rows += [(13, "credit", None)]
     charge = {"amount": 5, "original_description": "SHOP", "source_transaction_type": "Expenses"}
     matched = match_refunds(frame(LEDGER, "row_id transaction_type transaction_date", *rows, **charge))
     assert dict(values(matched, "row_id purchase_row_id")) == {1: None, 4: 3, 6: 5, 7: 2, 8: None, 10: 12, 13: None}

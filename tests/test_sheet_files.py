@@ -34,8 +34,9 @@ def inbox(tmp_path):
 
 
 def test_downloads_bind_by_header_and_every_file_gets_a_status(warehouse, inbox):
+    records = '2024-01-05," two\r\nlines ",Bank,12,Snacks,No,No,-$4.50,ignored\n\n01/06/2024\n,'
     files = {
-        "a_household=3.csv": f'{HEADER},Notes\n2024-01-05," two\r\nlines ",Bank,12,Snacks,No,No,-$4.50,x\n\n01/06/2024\n,',
+        "a_household=3.csv": f"{HEADER},Notes\n{records}",
         "_b.csv": f'\ufeff{",".join(reversed(HEADERS))}\r\n9.00,12" Yes\r\n',
         "c.csv": ",".join(["Notes", *HEADERS]),
         "d.csv": HEADER,
@@ -95,8 +96,10 @@ def test_an_import_lists_what_it_cannot_take_and_a_failed_one_changes_nothing(mo
     assert_same_rows(ledger.read(), before)
 
     after = updates.import_edits(warehouse, folder, datetime.date(2024, 5, 1))
-    assert_rows(after, "tags shared amount date_updated", (None, False, "5.00", "2024-05-01"), ("old", False, "5.00", None))
-    assert_rows(warehouse.read("reports.unreadable_cells"), "upload_id row_id column_name text", (7, 1, "shared", "yes"))
+    rows = (None, False, "5.00", "2024-05-01"), ("old", False, "5.00", None)
+    assert_rows(after, "tags shared amount date_updated", *rows)
+    unreadable = warehouse.read("reports.unreadable_cells")
+    assert_rows(unreadable, "upload_id row_id column_name text", (7, 1, "shared", "yes"))
     assert_rows(warehouse.read("reports.stray_records"), "record_no row_id_text", (2, "2"), (3, "1E+0"))
     assert_rows(warehouse.read("reports.uploads_without_ids"), "upload_id", (8,))
 

@@ -21,7 +21,7 @@ def test_negative_credits_are_reported(spark, data_root, query_warehouse):
     ("query", "snapshot"),
     [(lookups.ledger_date_window, "ledger_window"), (reconciliation.overlap_side_by_side, "overlap_side_by_side")],
 )
-def test_a_result_is_kept_as_a_snapshot_that_the_next_run_replaces(spark, awkward_dir, query_warehouse, query, snapshot):
+def test_a_result_is_a_snapshot_that_the_next_run_replaces(spark, awkward_dir, query_warehouse, query, snapshot):
     first = query(spark, awkward_dir)
     query(spark, awkward_dir)
     assert_same_rows(query_warehouse.read(f"snapshots.{snapshot}"), first)
