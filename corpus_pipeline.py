@@ -4,6 +4,8 @@ Toxic documents go, one of each group of near copies stays, personal data is red
 are mixed to their weights, and the mix is packed. Each stage reads what the one before it wrote.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from hearthbook.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, read_table,
 from hearthbook.llm.tasks import stored
 from hearthbook.llm.tokenizer import default_vocabulary
 from hearthbook.llm.toxicity import drop_toxic, fit_toxicity_model
+from hearthbook.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +63,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
 def _recount(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
