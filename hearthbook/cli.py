@@ -80,6 +80,7 @@ def _arguments() -> dict[Callable, list[ArgumentParser]]:
         commands.import_ledger: [_argument("folder", "folder of edited ledger exports"), as_of],
         commands.old_versions: [table, _argument("--keep", "earlier states to spare", type=int, default=1)],
         commands.report: [_argument("name", "which report", choices=commands.LEDGER_REPORTS)],
+        commands.profile: [table, _argument("--order-by", "columns that order the rows", nargs="+", required=True)],
         commands.show: [table, _argument("--where", "SQL condition on the rows", default="true")],
     }
 

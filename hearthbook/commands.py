@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.operators import habits, incremental, quality, refunds, totals, transfers
+from hearthbook.operators import habits, incremental, profiling, quality, refunds, totals, transfers
 from hearthbook.operators.silver import staging_to_silver
 from hearthbook.plans import bank_flow, history_flow, loads, sheet_flow, tables, updates
 from hearthbook.queries.catalog import all_queries
@@ -146,6 +146,14 @@ def report(spark: SparkSession, options: Namespace) -> DataFrame:
     return LEDGER_REPORTS[options.name](_warehouse(spark, options).read(tables.LEDGER.name))
 
 
+def profile(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Profile a stored table. Each part goes into a report named after the table; the columns are shown."""
+    warehouse = _warehouse(spark, options)
+    prefix = options.table.replace(".", "_")
+    parts = profiling.profile_table(warehouse.read(options.table), options.order_by)
+    return {name: warehouse.report(f"{prefix}_{name}", rows) for name, rows in parts.items()}["columns"]
+
+
 def show(spark: SparkSession, options: Namespace) -> DataFrame:
     """Look at a stored table, report or snapshot."""
     return _warehouse(spark, options).read(options.table).where(options.where)

@@ -87,7 +87,8 @@ def test_staged_rows_are_loaded_corrected_and_reported(run, tmp_path, capsys):
     run("report totals --output ~/totals")
     assert pq.read_table(tmp_path / "totals")["subcategory"].to_pylist() == ["Transfer to Loan Account", "Games"]
 
-    capsys.readouterr()
+    run("profile mart.subcategories --order-by subcategory")
+    assert "non_null_count" in capsys.readouterr().out
     run("show mart.subcategory_stats --where \"subcategory = 'Games'\"")
     assert "3.00" in capsys.readouterr().out
 

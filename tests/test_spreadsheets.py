@@ -12,7 +12,7 @@ from hearthbook.operators.sheets import map_owner, normalize_sheet
 from hearthbook.plans import sheet_flow, tables, updates
 from hearthbook.queries.sheets import sheet_normalize_export
 from hearthbook.schemas import ALIASES, BIGINT, REVIEW, SHEET, SUBCATEGORY_STATS, TAXONOMY, TEXT, layout
-from hearthbook.sources import inputs, spreadsheets
+from hearthbook.sources import spreadsheets
 from tests.support import REVIEW_HEADER, assert_rows, assert_same_rows, run_with_stops, values
 
 
