@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from hearthbook.operators.categories import Aliases
 from hearthbook.operators.frames import require_columns, stack
 from hearthbook.operators.joins import missing_from
+from hearthbook.operators.numbering import with_position
 from hearthbook.operators.quality import row_count
 from hearthbook.operators.sheets import (
     Owners,
@@ -64,7 +65,8 @@ def export_downloads(warehouse: Warehouse, folder: str, owners: Owners, path: st
 
 def load_edited_files(warehouse: Warehouse, path: str, taxonomy: DataFrame, aliases: Aliases) -> None:
     """Append review files that were edited by hand. Sheets that are already in the ledger are passed over."""
-    _queue_for_loading(warehouse, read_review_csv(warehouse.spark, path, line_ending=None))
+    edited = with_position(read_review_csv(warehouse.spark, path, line_ending=None))
+    _queue_for_loading(warehouse, edited.withColumnRenamed("position", "row_no"))
     load_review_files(warehouse, taxonomy, aliases)
 
 
