@@ -20,6 +20,7 @@ from hearthbook.llm.tokenizer import default_vocabulary
 from hearthbook.llm.toxicity import fit_toxicity_model, score_toxicity
 from hearthbook.llm.words import words_of
 from hearthbook.scratch import scratch_path
+from hearthbook.storage import Location
 
 SEQUENCE_TOKENS = 2048
 SEQUENCE_END_ID = 0
@@ -55,6 +56,7 @@ def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents' token ids, and report each one's place and checksum from the files."""
     docs = read_table(spark, data_dir, "documents")
     store = write_token_store(docs, scratch_path(spark, "tokens"), default_vocabulary(), STORE_END_ID)
+    Location(spark, store.path).expire_on_exit()
     return store.documents(with_ids=False)
 
 

@@ -2,6 +2,7 @@
 
 import io
 import math
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from importlib import resources
@@ -28,6 +29,7 @@ BROADCAST_IDS = 2_000_000
 _ROW_OVERHEAD_BYTES = 64
 _STRIPE_SLOTS = 4096
 _ARCHIVE = "hearthbook-sources.zip"
+_SHIPPING = threading.Lock()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -170,17 +172,17 @@ def id_list(ids: DataFrame) -> DataFrame:
 
 def _ship_library(spark: SparkSession) -> None:
     """Make the library importable in tasks, also where it is not installed on the executors."""
-    context = spark.sparkContext
-    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(resources.files("hearthbook"), "hearthbook"):
-            archive.writestr(name, source)
-    folder = Location(spark, scratch_path(spark, "library"))
-    folder.write_bytes(_ARCHIVE, content.getvalue())
-    folder.expire_on_exit()
-    context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
+    with _SHIPPING:
+        if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, source in _sources(resources.files("hearthbook"), "hearthbook"):
+                archive.writestr(name, source)
+        folder = Location(spark, scratch_path(spark, "library"))
+        folder.write_bytes(_ARCHIVE, content.getvalue())
+        folder.expire_on_exit()
+        spark.sparkContext.addPyFile(f"{folder.uri}/{_ARCHIVE}")
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
