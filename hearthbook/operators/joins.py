@@ -58,7 +58,12 @@ def key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def pair_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", tile_rows: int = TILE_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    tile_rows: int = TILE_ROWS,
+    suspects: DataFrame | None = None,
 ) -> DataFrame:
     """An ``inner`` or ``full`` join for keys that repeat on both sides.
 
@@ -66,11 +71,15 @@ def pair_join(
     small compared with what repeated keys make of it. So keys are counted first. Those with more
     than ``tile_rows`` rows on a side are joined in tiles spread over the cluster or, if they have no
     partner, passed through without a shuffle. The result is that of the plain join.
+
+    A caller who knows where crowded keys can be, say in which households, passes those values of
+    some key columns as ``suspects``. Only their rows are then counted.
     """
     if how not in ("inner", "full"):
         raise ValueError(f"how must be 'inner' or 'full', not {how!r}")
     keys = list(keys)
-    crowded = materialize(key_counts(left, right, keys).where(F.greatest("left_rows", "right_rows") > tile_rows))
+    counted = [side if suspects is None else found_in(side, suspects, suspects.columns) for side in (left, right)]
+    crowded = materialize(key_counts(*counted, keys).where(F.greatest("left_rows", "right_rows") > tile_rows))
     if crowded.isEmpty():
         return left.join(right, keys, how)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.columns import prefer, prefer_when
 from hearthbook.operators.frames import add_default_columns, sort_rows, stack
 from hearthbook.operators.history import has_bad_date, history_date, with_typed_dates
-from hearthbook.operators.joins import found_in, key_counts, lookup, missing_from, pair_join
+from hearthbook.operators.joins import TILE_ROWS, found_in, key_counts, lookup, missing_from, pair_join
 from hearthbook.operators.numbering import number_copies, with_position
 from hearthbook.operators.sampling import distinct_draws, random_copies
 from hearthbook.schemas import BIGINT, HISTORY, HOUSEHOLD, LEDGER, MATCH_KEY, TEXT, layout
@@ -60,21 +60,7 @@ def overlap_windows(
 
     History may be raw or typed. A household with a bad history date counts as having no history.
     """
-    dates = stack(
-        ledger.select(*HOUSEHOLD, F.col("transaction_date").alias("ledger_date")),
-        history.select(*HOUSEHOLD, history_date(history).alias("history_date"), has_bad_date(history).alias("is_bad")),
-    )
-    usable = F.count_if("is_bad") == 0
-    coverage = dates.groupBy(*HOUSEHOLD).agg(
-        F.min("ledger_date").alias("ledger_first"),
-        F.max("ledger_date").alias("ledger_last"),
-        F.when(usable, F.min("history_date")).alias("history_first"),
-        F.when(usable, F.max("history_date")).alias("history_last"),
-    )
-    first = F.greatest("ledger_first", "history_first", F.lit(start))
-    last = F.least("ledger_last", "history_last", F.lit(end))
-    shared = F.isnotnull("ledger_first") & F.isnotnull("history_first") & (first <= last)
-    return coverage.withColumns({"window_start": F.when(shared, first), "window_end": F.when(shared, last)})
+    return _windows_and_sizes(history, ledger, start, end).drop("row_count")
 
 
 def find_overlap(
@@ -199,10 +185,31 @@ def stitch(history: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def _windows_and_sizes(
+    history: DataFrame, ledger: DataFrame, start: datetime.date | None, end: datetime.date | None
+) -> DataFrame:
+    dates = stack(
+        ledger.select(*HOUSEHOLD, F.col("transaction_date").alias("ledger_date")),
+        history.select(*HOUSEHOLD, history_date(history).alias("history_date"), has_bad_date(history).alias("is_bad")),
+    )
+    usable = F.count_if("is_bad") == 0
+    coverage = dates.groupBy(*HOUSEHOLD).agg(
+        F.min("ledger_date").alias("ledger_first"),
+        F.max("ledger_date").alias("ledger_last"),
+        F.when(usable, F.min("history_date")).alias("history_first"),
+        F.when(usable, F.max("history_date")).alias("history_last"),
+        F.count("*").alias("row_count"),
+    )
+    first = F.greatest("ledger_first", "history_first", F.lit(start))
+    last = F.least("ledger_last", "history_last", F.lit(end))
+    shared = F.isnotnull("ledger_first") & F.isnotnull("history_first") & (first <= last)
+    return coverage.withColumns({"window_start": F.when(shared, first), "window_end": F.when(shared, last)})
+
+
 def _shared_windows(
     history: DataFrame, ledger: DataFrame, start: datetime.date | None = None, end: datetime.date | None = None
 ) -> DataFrame:
-    return materialize(overlap_windows(history, ledger, start, end).where("window_start IS NOT NULL"))
+    return materialize(_windows_and_sizes(history, ledger, start, end).where("window_start IS NOT NULL"))
 
 
 def _with_window_flag(rows: DataFrame, windows: DataFrame) -> DataFrame:
@@ -237,7 +244,8 @@ def _compared(pairs: DataFrame) -> DataFrame:
 
 
 def _paired(overlap: Overlap) -> DataFrame:
-    return _with_chosen(pair_join(*_suffixed_sides(overlap), MATCH_KEY, "full"))
+    large = overlap.windows.where(F.col("row_count") > TILE_ROWS).select(*HOUSEHOLD)
+    return _with_chosen(pair_join(*_suffixed_sides(overlap), MATCH_KEY, "full", suspects=large))
 
 
 def _suffixed_sides(overlap: Overlap) -> tuple[DataFrame, DataFrame]:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
 from hearthbook.functions.columns import quoted
+from hearthbook.operators.frames import stack
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.quality import row_count
 from hearthbook.operators.quantiles import values_at
 from hearthbook.operators.sampling import head_rows, random_rows, tail_rows
+from hearthbook.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -41,7 +43,8 @@ def column_info(rows: DataFrame) -> DataFrame:
 def describe_columns(rows: DataFrame, columns: Sequence[str] | None = None, per: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact interpolated quartiles of numbers and dates.
 
-    Dates are described as days since 1970-01-01, without a deviation.
+    Dates are described as days since 1970-01-01, without a deviation. The rows are read once, into a
+    count per column and value.
     """
     types = {field.name: field.dataType for field in rows.schema if field.name not in per}
     columns = columns or [name for name, kind in types.items() if isinstance(kind, NumericType | DateType)]
@@ -49,28 +52,22 @@ def describe_columns(rows: DataFrame, columns: Sequence[str] | None = None, per:
     numbers = {name: F.unix_date(quoted(name)) if name in dates else F.col(quoted(name)) for name in columns}
     numbers = {name: F.nanvl(number.cast("double"), F.lit(None)) for name, number in numbers.items()}
 
-    def summary(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(numbers[name]).alias("value_count"),
-            F.avg(numbers[name]).alias("mean_value"),
-            F.when(F.lit(name not in dates), F.stddev_samp(numbers[name])).alias("std_value"),
-            F.min(numbers[name]).alias("min_value"),
-            F.max(numbers[name]).alias("max_value"),
-        )
-
     keys = [*per, "column_name"]
-    summaries = rows.groupBy(*per).agg(F.array(*map(summary, columns)).alias("summaries"))
-    moments = summaries.select(*per, F.inline("summaries"))
+    cells = _cells(rows, per, numbers)
+    if not per:
+        # A null cell for each column gives an empty table its rows too.
+        cells = stack(cells, rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name")))
+    counted = materialize(cells.groupBy(*keys, "value").agg(F.count("value").alias("copies")))
     positions, quartiles = {}, []
     for name, fraction in QUARTILES.items():
         offset = (F.col("value_count") - 1) * fraction
         positions |= {f"{name}_below": F.floor(offset) + 1, f"{name}_above": F.ceil(offset) + 1}
         below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
         quartiles.append((below + (above - below) * (offset - F.floor(offset))).alias(name))
-    neighbours = values_at(_cells(rows, per, numbers), keys, "value", positions).drop("value_count")
-    return lookup(moments, neighbours, keys, "left", null_safe=True).select(
-        *keys, "value_count", "mean_value", "std_value", "min_value", *quartiles, "max_value"
+    neighbours = values_at(counted, keys, "value", positions, copies="copies").drop("value_count")
+    deviation = F.when(~F.col("column_name").isin(dates), F.col("std_value")).alias("std_value")
+    return lookup(_moments(counted, keys), neighbours, keys, "left", null_safe=True).select(
+        *keys, "value_count", "mean_value", deviation, "min_value", *quartiles, "max_value"
     )
 
 
@@ -103,6 +100,17 @@ def profile_table(rows: DataFrame, order_by: Sequence[str], seed: int = 0) -> di
     return parts
 
 
+def _moments(counted: DataFrame, keys: list[str]) -> DataFrame:
+    means = counted.groupBy(*keys).agg(
+        F.sum("copies").alias("value_count"),
+        F.expr("try_divide(sum(copies * value), sum(copies)) AS mean_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    deviation = "sqrt(try_divide(sum(copies * pow(value - mean_value, 2)), value_count - 1)) AS std_value"
+    return lookup(counted, means, keys, null_safe=True).groupBy(*means.columns).agg(F.expr(deviation))
+
+
 def _cells(rows: DataFrame, per: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
     """One row per input row and named value."""
     wide = rows.select(*per, *[value.alias(name) for name, value in values.items()])

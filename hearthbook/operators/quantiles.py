@@ -19,16 +19,23 @@ BANDS_PER_E_FOLD = 1_000
 
 
 def values_at(
-    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Column], min_rows: int = 1
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    positions: Mapping[str, Column],
+    min_rows: int = 1,
+    copies: str | None = None,
 ) -> DataFrame:
     """Per key, the values at given positions in ascending order.
 
     ``positions`` maps an output column to a position from 1, written in terms of the column
     ``value_count``, which is returned too. Null values are ignored, a null key is a group, and
-    groups of fewer than ``min_rows`` values are left out.
+    groups of fewer than ``min_rows`` values are left out. A row may stand for several ``copies``.
     """
     band = (F.signum(value) * F.floor(F.log1p(F.abs(value)) * BANDS_PER_E_FOLD)).try_cast("bigint")
-    values = rows.where(F.col(value).isNotNull()).select(*keys, value, band.alias("band"))
+    weight = (F.col(copies) if copies else F.lit(1)).alias("weight")
+    values = rows.where(F.col(value).isNotNull()).select(*keys, value, weight, band.alias("band"))
+    count = F.sum("weight").alias("count")
 
     def holds(position: Column) -> Column:
         return position.between(F.col("through") - F.col("count") + 1, F.col("through"))
@@ -36,7 +43,7 @@ def values_at(
     group = Window.partitionBy(*keys)
     wanted_bands = (
         values.groupBy(*keys, "band")
-        .count()
+        .agg(count)
         .withColumns({"through": F.sum("count").over(group.orderBy("band")), "value_count": F.sum("count").over(group)})
         .where((F.col("value_count") >= min_rows) & reduce(or_, map(holds, positions.values())))
         .select(*keys, "band", "value_count", (F.col("through") - F.col("count")).alias("before"))
@@ -45,7 +52,7 @@ def values_at(
     return (
         lookup(values, wanted_bands, [*keys, "band"], null_safe=True)
         .groupBy(*keys, "band", "value_count", "before", value)
-        .count()
+        .agg(count)
         .withColumn("through", F.col("before") + F.sum("count").over(within_band))
         .groupBy(*keys, "value_count")
         .agg(*[F.max(F.when(holds(position), F.col(value))).alias(name) for name, position in positions.items()])
