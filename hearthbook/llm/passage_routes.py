@@ -27,6 +27,7 @@ SEGMENT_WINDOWS = 64
 BUCKET_TEXT_BYTES = 4 << 20
 FAN_OUT = 1024
 
+_CHUNK_BYTES = 2 << 20
 _BUCKETS_PER_TASK = 3
 _ROUTE_COLUMNS = ("doc_id", "segment", "source_id", "source_segment")
 _BLOCK = "bucket int, fingerprints binary, doc_steps binary, segments binary, routes binary"
@@ -66,7 +67,7 @@ def find_routes(
 
 
 def _blocks_of_texts(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[Columns]:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
         hashes = [word_hashes(text) for text in chunk["text"].to_pylist()]
         lengths = np.array([len(words) for words in hashes])
         rows, places = run_places(lengths)

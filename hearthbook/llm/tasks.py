@@ -23,13 +23,15 @@ from hearthbook.storage import Location
 
 Columns = Mapping[str, Any]
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
+ARROW_BATCH_BYTES = 8 << 20
 BROADCAST_IDS = 2_000_000
 
 _ROW_OVERHEAD_BYTES = 64
 _STRIPE_SLOTS = 4096
 _ARCHIVE = "hearthbook-sources.zip"
 _SHIPPING = threading.Lock()
+_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -37,7 +39,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its output as columns by name."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +53,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``applyInArrow`` for such a function. The caller chooses keys that bound the size of a group."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +68,7 @@ def text_function(spark: SparkSession, function: Callable[..., Sequence], return
 
     ``function`` gets a list of UTF-8 texts, with ``b""`` for null, and a list for each further argument.
     """
-    _ship_library(spark)
+    _prepare(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def run(*columns: pa.Array) -> pa.Array:
@@ -170,6 +172,17 @@ def id_list(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Get a session ready for Python tasks on texts.
+
+    Spark's default batch is 10,000 rows, which for documents is so large that its copies on both
+    sides take more memory than the work. A size that the session has set itself is left alone.
+    """
+    if spark.conf.get(_ARROW_BATCH, None) is None:
+        spark.conf.set(_ARROW_BATCH, ARROW_BATCH_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make the library importable in tasks, also where it is not installed on the executors."""
     with _SHIPPING:

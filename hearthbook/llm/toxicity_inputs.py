@@ -4,11 +4,12 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from hearthbook.llm.arrays import find_sorted, ngram_hashes, offsets_of, run_places
 from hearthbook.llm.words import code_points, word_hashes
@@ -20,6 +21,8 @@ STRIDE_WORDS = 96
 _SEPARATORS = b'!"#%&()+,-./:;<=>?[\\]^_`{|}~'
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _NGRAM_LENGTHS = range(3, 9)
+_WORDS_PER_STEP = 8192
+_HASH_PARTS = 16
 _SIEVE_SHIFT = np.uint64(64 - 18)
 
 _COMMON_WORDS = 300
@@ -59,9 +62,9 @@ class Windows:
     def __init__(self, texts: Sequence[bytes], vocabulary: Vocabulary):
         by_text = pc.ascii_split_whitespace(pa.array([_normalize(text) or b"." for text in texts], pa.string()))
         encoded = by_text.flatten().dictionary_encode()
-        spellings = b" ".join(encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False))
-        whole_words = vocabulary.find(word_hashes(spellings))
-        hits = [(owners, vocabulary.find(hashes)) for owners, hashes in _ngrams(spellings)]
+        spellings = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        whole_words = vocabulary.find(word_hashes(b" ".join(spellings)))
+        hits = ((owners, vocabulary.find(hashes)) for owners, hashes in _ngrams(spellings))
         parts = np.concatenate([(owners[places], rows) for owners, (places, rows) in hits], axis=1)
 
         known = np.union1d(whole_words[0], parts[0])
@@ -74,9 +77,10 @@ class Windows:
         counts = 1 + -(-np.maximum(np.diff(bounds) - WINDOW_WORDS, 0) // STRIDE_WORDS)
         self.texts, turns = run_places(counts)
         self.firsts = offsets_of(counts)[:-1]
-        places = (bounds[self.texts] + turns * STRIDE_WORDS)[:, None] + np.arange(WINDOW_WORDS)
-        words = numbers[encoded.indices.to_numpy()]
-        self.words = np.where(places < bounds[1:][self.texts, None], words.take(places, mode="clip"), 0)
+        starts = bounds[self.texts] + turns * STRIDE_WORDS
+        words = np.pad(numbers[encoded.indices.to_numpy()], (0, WINDOW_WORDS))
+        self.words = sliding_window_view(words, WINDOW_WORDS)[starts]
+        self.words *= np.arange(WINDOW_WORDS) < (bounds[1:][self.texts] - starts)[:, None]
 
     def highest(self, scores: np.ndarray) -> np.ndarray:
         """Each text's window with the highest score."""
@@ -93,9 +97,8 @@ def choose_vocabulary(toxic: Sequence[bytes], clean: Sequence[bytes]) -> tuple[V
     by_label = [_word_uses(texts) for texts in (toxic, clean)]
     words = sorted(set().union(*by_label))
     uses = np.array([[counts[word] for word in words] for counts in by_label], np.float64)
-    spellings = b" ".join(words)
-    whole_words = word_hashes(spellings)
-    strengths = _telling_features(chain([(np.arange(len(words)), whole_words)], _ngrams(spellings)), uses)
+    whole_words = word_hashes(b" ".join(words))
+    strengths = _telling_features((_features(words, whole_words, part) for part in range(_HASH_PARTS)), uses)
     common = whole_words[np.argsort(-uses.sum(axis=0), kind="stable")[:_COMMON_WORDS]]
     keys = np.union1d(np.array(list(strengths), np.uint64), common)
     return Vocabulary(keys), np.array([strengths.get(key, 0) for key in keys.tolist()], np.float32)
@@ -103,12 +106,20 @@ def choose_vocabulary(toxic: Sequence[bytes], clean: Sequence[bytes]) -> tuple[V
 
 def _word_uses(texts: Sequence[bytes]) -> Counter:
     """How many different contexts each word has, so that repeated lines and near copies count once."""
-    seen, uses = set(), Counter()
-    for text in map(_normalize, texts):
-        for word, context in zip(text.split(), ngram_hashes(np.pad(word_hashes(text), 1), 3).tolist()):
-            uses[word] += context not in seen
-            seen.add(context)
-    return uses
+    texts = list(map(_normalize, texts))
+    contexts = np.concatenate([ngram_hashes(np.pad(word_hashes(text), 1), 3) for text in texts])
+    is_first = np.zeros(len(contexts), bool)
+    is_first[np.unique(contexts, return_index=True)[1]] = True
+    return Counter(compress(chain.from_iterable(map(bytes.split, texts)), is_first))
+
+
+def _features(words: Sequence[bytes], whole_words: np.ndarray, part: int) -> tuple[np.ndarray, ...]:
+    """The word numbers and hashes of the words and n-grams in one part of the hash range."""
+    found = []
+    for owners, hashes in chain([(np.arange(len(words), dtype=np.int32), whole_words)], _ngrams(words)):
+        in_part = np.flatnonzero(hashes // np.uint64(2**64 // _HASH_PARTS) == part)
+        found.append((owners[in_part], hashes[in_part]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _telling_features(features: Iterable[tuple[np.ndarray, np.ndarray]], uses: np.ndarray) -> dict[int, float]:
@@ -151,13 +162,14 @@ def _normalize(text: bytes) -> bytes:
     return text.decode(errors="replace").lower().encode().translate(_TO_SPACES).strip()
 
 
-def _ngrams(words: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the word numbers and hashes of the n-grams of single-spaced words, borders included."""
-    characters = code_points(f" {words.decode()} ")
-    owners = np.cumsum(characters == ord(" ")) - 1
-    hashes = np.ones(len(characters) + 1, np.uint64)
-    for length in range(1, min(_NGRAM_LENGTHS.stop, len(characters) + 1)):
-        hashes = (hashes[:-1] ^ characters[length - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
-        if length in _NGRAM_LENGTHS:
-            inside = np.flatnonzero(owners[: len(hashes)] == owners[length - 2 : -1])
-            yield owners[inside], hashes[inside]
+def _ngrams(words: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word numbers and hashes of the words' n-grams, borders included, a small part at a time."""
+    for first in range(0, len(words), _WORDS_PER_STEP):
+        characters = code_points(f" {b' '.join(words[first : first + _WORDS_PER_STEP]).decode()} ")
+        owners = first + np.cumsum(characters == ord(" "), dtype=np.int32) - 1
+        hashes = np.ones(len(characters) + 1, np.uint64)
+        for length in range(1, min(_NGRAM_LENGTHS.stop, len(characters) + 1)):
+            hashes = (hashes[:-1] ^ characters[length - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
+            if length in _NGRAM_LENGTHS:
+                inside = np.flatnonzero(owners[: len(hashes)] == owners[length - 2 : -1])
+                yield owners[inside], hashes[inside]
