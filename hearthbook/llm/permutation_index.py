@@ -26,6 +26,8 @@ from hearthbook.llm.tasks import Columns, map_batches, stored
 SHARD_VECTORS = 8192
 
 _BANDS_PER_DOUBLING = 4
+# Footrule distances that differ by less than this share of the greatest possible one are as good as tied.
+_BLUR = 0.06
 _QUERIES_PER_STEP = 128
 _VECTORS_PER_STEP = 2048
 
@@ -52,7 +54,8 @@ class PermutationIndex:
         Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact inner product in
         double precision. Ties go to the smaller id, and a query gets fewer rows only if there are
         fewer vectors. Of every shard, ``rerank_share`` but at least ``min_reranked`` vectors are
-        scored exactly. Unusable and repeated queries are treated as in :func:`build_index`.
+        scored exactly, and more where many are close. Unusable and repeated queries are treated as in
+        :func:`build_index`.
         """
         described = _describe(_usable(queries), self.pivots, self.prefix_length).withColumnRenamed("vec_id", "query_id")
         search = partial(_search, k=k, pivots=len(self.pivots), share=rerank_share, least=max(min_reranked, k + 1))
@@ -92,6 +95,17 @@ class InvertedFiles:
         self._rows = np.split(order // self._prefix_length, cuts)
         self._leads = np.split(self._prefix_length - order % self._prefix_length, cuts)
 
+    def nearest(self, query_pivots: np.ndarray, count: int, k: int) -> list[np.ndarray]:
+        """For each query, the ``count`` rows nearest by footrule and all that are about as near as the ``k``-th.
+
+        In a dense cluster, the orders differ too little to rank by. All of it is then returned.
+        """
+        distances = self.footrule_distances(query_pivots)
+        ordered = np.sort(distances, axis=1).astype(np.int64)
+        blur = _BLUR * self._prefix_length * (self._prefix_length + 1)
+        limits = np.maximum(ordered[:, :count][:, -1], ordered[:, : k + 1][:, -1] + int(blur))
+        return [np.flatnonzero(row <= limit) for row, limit in zip(distances, limits.tolist())]
+
     def footrule_distances(self, query_pivots: np.ndarray) -> np.ndarray:
         """Queries by vectors: the summed rank differences, with absent pivots ranked just after the prefix.
 
@@ -118,11 +132,17 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _choose_pivots(usable: DataFrame, pivots: int) -> np.ndarray:
-    """Different directions from a sample, so that a much-copied vector is one pivot at most."""
+    """Directions from a sample, each the farthest from those before it.
+
+    Taken at random, many pivots would lie in one dense cluster and say the same about every vector.
+    """
     sample = usable.orderBy(F.xxhash64("vec_id", "embedding")).limit(4 * pivots).toArrow()
-    directions, _ = _normalize(_matrix(sample["embedding"]))
-    _, firsts = np.unique(directions, axis=0, return_index=True)
-    return directions[np.sort(firsts)[:pivots]] if len(firsts) else np.ones((1, 1))
+    directions = np.unique(_normalize(_matrix(sample["embedding"]))[0], axis=0)
+    chosen, closeness = [], np.full(len(directions), -np.inf)
+    for _ in range(min(pivots, len(directions))):
+        chosen.append(directions[closeness.argmin()])
+        closeness = np.maximum(closeness, directions @ chosen[-1])
+    return np.array(chosen or [[1.0]])
 
 
 def _describe(usable: DataFrame, pivots: np.ndarray, prefix_length: int) -> DataFrame:
@@ -162,10 +182,9 @@ def _search(shard: pa.Table, block: pa.Table, k: int, pivots: int, share: float,
     files = InvertedFiles(_matrix(shard["nearest_pivots"]), pivots)
     reranked, width = max(least, math.ceil(share * len(shard))), vectors.shape[1]
     for step in block.to_batches(_QUERIES_PER_STEP):
-        by_footrule = np.argsort(files.footrule_distances(_matrix(step["nearest_pivots"])), axis=1, kind="stable")
+        candidates = files.nearest(_matrix(step["nearest_pivots"]), reranked, k)
         hits: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
-        for query_id, query, rows in zip(step["query_id"].to_pylist(), _matrix(step["embedding"], width), by_footrule):
-            rows = np.sort(rows[:reranked])
+        for query_id, query, rows in zip(step["query_id"].to_pylist(), _matrix(step["embedding"], width), candidates):
             rows = rows[vec_ids[rows] != query_id]
             # Unlike a matrix product, this adds in one order for every row, so copies tie exactly.
             scores = np.einsum("ij,j->i", vectors[rows], query[:width])

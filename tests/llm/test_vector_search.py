@@ -58,6 +58,16 @@ def test_recall_is_high_over_many_shards_and_unequal_lengths(spark, spread_of_le
     assert recall(values(found), best_hits(matrix, range(0, 9000, 100), 20)) >= 0.9
 
 
+def test_recall_holds_inside_a_cluster_of_a_third_of_all_vectors(spark):
+    generator = np.random.default_rng(5)
+    matrix = generator.normal(size=(6000, 48))
+    matrix[:2000] = matrix[0] + 0.05 * matrix[:2000]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = vectors_of(spark, list(enumerate(matrix.tolist())))
+    found = build_index(vectors).search(vectors.where("vec_id % 20 = 0"), 20)
+    assert recall(values(found), best_hits(matrix, range(0, 6000, 20), 20)) >= 0.9
+
+
 def test_the_neighbour_query_reaches_its_recall_on_the_given_vectors(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     expected = duckdb_views(data_dir).sql(queries_sql.LARGEST_INNER_PRODUCTS).fetchall()
