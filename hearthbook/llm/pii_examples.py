@@ -60,6 +60,8 @@ def _mentions(kind: str, cue: str, chance: random.Random) -> list[_Mention]:
     mentions += [_Mention("", _value(kind, chance), None)] * chance.choice((1, 1, 2, 3, 9))
     if chance.random() < 0.4 and not cue.rstrip(' "').endswith(("=", ":")):
         mentions.append(_Mention(cue, _word(chance), None))
+    if cue.endswith((" is ", " number ")):
+        mentions.append(_Mention(f"{cue.split()[-1]} ", _value(kind, chance), None))
     if chance.random() < 0.1:
         key = chance.choice(KEY_PREFIXES) + _string(string.ascii_uppercase + string.digits, 16, chance)
         mentions.append(_Mention("", key, "secret"))

@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from hearthbook.llm.arrays import equal_runs, offsets_of
+from hearthbook.llm.arrays import equal_runs, offsets_of, run_places
 from hearthbook.llm.skip_chain import OUTSIDE, TokenGraph
 
 Shape = IntEnum("Shape", "NONE OTHER LOWER TITLE UPPER NUMBER LONG_NUMBER MIXED LONG_MIXED ACCESS_KEY", start=0)
@@ -22,7 +22,7 @@ _TRAILERS = _SEPARATORS + ".!?"
 _IS_SEPARATOR = bytes(chr(byte) in _SEPARATORS for byte in range(256))
 _UNKNOWN_WORD = 0
 _SHORTEST_TIED = 3
-_SIGHTINGS_BY_CHANCE = 3
+_SIGHTINGS_BY_CHANCE = 6
 
 
 class Tokens:
@@ -103,16 +103,22 @@ class Description:
     group_sizes: np.ndarray
 
     def learn_hints(self, labels: np.ndarray, label_count: int) -> np.ndarray:
-        """For both distances, the label that most mentions after each cue have."""
+        """For both distances, the label that most mentions after each cue have. Repeats count once."""
         counts = np.zeros((len(self.cues), self.words * len(Gap), label_count), int)
-        counts[..., OUTSIDE] = _SIGHTINGS_BY_CHANCE
-        np.add.at(counts, (np.arange(len(self.cues))[:, None], self.cues[:, self.tied], labels[self.tied]), 1)
+        groups, _ = run_places(self.group_sizes)
+        for by_cue, cues in zip(counts, self.cues):
+            cue, label, _ = np.unique([cues[self.tied], labels[self.tied], groups], axis=1)
+            np.add.at(by_cue, (cue, label), 1)
         counts[:, : len(Gap)] = 0
+        # Entities also follow ordinary words now and then, so a cue needs a clear lead.
+        counts[..., OUTSIDE] = 3 * counts[..., OUTSIDE] + _SIGHTINGS_BY_CHANCE
         return counts.argmax(axis=2)
 
     def graph(self, hints: np.ndarray, label_count: int) -> TokenGraph:
         """Skip edges join successive mentions, and all mentions share the hint that any one's context gives."""
         hint = np.take_along_axis(hints, self.cues, axis=1).max(axis=0)
+        continues = (self.chain[:-1] >= 0) & (self.shape[:-1] == Shape.TITLE) & (self.shape[1:] == Shape.TITLE)
+        hint[1:] = np.maximum(hint[1:], hint[:-1] * continues)
         bounds = offsets_of(self.group_sizes)
         hint[self.tied] = np.repeat(np.maximum.reduceat(hint[self.tied], bounds[:-1]), self.group_sizes)
         skip = np.full(len(hint), -1)
@@ -122,7 +128,6 @@ class Description:
             (self.shape * label_count + hint, len(Shape) * label_count),
             (self.shape * len(Gap) + self.gap_before, len(Shape) * len(Gap)),
             (self.word, self.words),
-            *[(cue, self.words * len(Gap)) for cue in self.cues],
         ]
         firsts = offsets_of([size for _, size in templates])
         features = np.stack([values + first for (values, _), first in zip(templates, firsts)])
