@@ -24,7 +24,7 @@ from hearthbook.storage import Location
 Columns = Mapping[str, Any]
 
 CHUNK_BYTES = 1 << 20
-ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 4 << 20
 BROADCAST_IDS = 2_000_000
 
 _ROW_OVERHEAD_BYTES = 64
@@ -43,8 +43,7 @@ def map_batches(
     layout = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batches):
-            yield pa.RecordBatch.from_pydict(columns, layout)
+        return _as_batches(function(batches), layout)
 
     return rows.mapInArrow(run, schema)
 
@@ -57,8 +56,7 @@ def map_groups(
     layout = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(pa.Table.from_batches(batches)):
-            yield pa.RecordBatch.from_pydict(columns, layout)
+        return _as_batches(function(pa.Table.from_batches(batches)), layout)
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
@@ -172,6 +170,13 @@ def id_list(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
+def _as_batches(outputs: Iterable[Columns], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for columns in outputs:
+        yield pa.RecordBatch.from_pydict(columns, layout)
+    # The process lives on for other tasks, and Arrow would keep this one's memory.
+    pa.default_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession) -> None:
     """Get a session ready for Python tasks on texts.
 
