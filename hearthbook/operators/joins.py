@@ -78,7 +78,9 @@ def pair_join(
     if how not in ("inner", "full"):
         raise ValueError(f"how must be 'inner' or 'full', not {how!r}")
     keys = list(keys)
-    counted = [side if suspects is None else found_in(side, suspects, suspects.columns) for side in (left, right)]
+    counted = [left, right]
+    if suspects is not None:
+        counted = [side.join(suspects, suspects.columns, "left_semi") for side in counted]
     crowded = materialize(key_counts(*counted, keys).where(F.greatest("left_rows", "right_rows") > tile_rows))
     if crowded.isEmpty():
         return left.join(right, keys, how)
