@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,11 +22,12 @@ from hearthbook.functions.columns import quoted
 from hearthbook.llm.lsh_forest import Forest
 from hearthbook.llm.prefix_filter import component_meetings, leader_pairs, member_pairs, rare_prefixes
 from hearthbook.llm.shingle_sets import confirm, full_sets, shingle_set
-from hearthbook.llm.tasks import Columns, id_list, map_batches, stored, text_chunks, utf8
+from hearthbook.llm.tasks import Columns, id_list, map_batches, parts_for, stored, text_chunks, utf8
 from hearthbook.operators.components import with_group_name
 from hearthbook.operators.joins import found_in, lookup
 
 DEFAULT_FOREST = Forest()
+LINKS_PER_TASK = 500_000
 
 _SIGNED = "doc_id long, n_shingles long, digest binary, signature binary"
 
@@ -89,7 +91,8 @@ def _link(signed: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fr
     sets = stored(full_sets(texts.join(id_list(involved), "doc_id", "left_semi"), shingle_words))
 
     alone = sets.select("doc_id", F.col("doc_id").alias("component_id")).distinct()
-    components = _merge(alone, confirm(_first_candidates(findings, forest), sets, threshold))
+    links = stored(confirm(_first_candidates(findings, forest), sets, threshold))
+    components = _join_components(alone, links, links.count())
     divided = (
         in_crowds.join(components, "doc_id")
         .groupBy("crowded_region")
@@ -135,9 +138,32 @@ def _settle(components: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
 def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
     """The components after adding links between documents."""
     links = stored(links)
-    if links.isEmpty():
+    if not (count := links.count()):
         return components
     for side in ("one", "other"):
         links = lookup(links, components.toDF(side, "root"), [side]).withColumn(side, F.col("root")).drop("root")
-    merged = with_group_name(components, "component_id", links)
+    return _join_components(components, links, count)
+
+
+def _join_components(components: DataFrame, links: DataFrame, link_count: int) -> DataFrame:
+    """The components after adding links between component ids.
+
+    Each task first reduces a bounded share of the links to stars, which spares most distributed passes.
+    """
+    stars = map_batches(links.repartition(parts_for(link_count, LINKS_PER_TASK)), _stars, "one long, other long")
+    merged = with_group_name(components, "component_id", stars)
     return stored(merged.select("doc_id", F.col("group_name").alias("component_id")))
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Link every id to the least one that these links connect it with."""
+    if not (links := [np.stack(batch.columns) for batch in batches]):
+        return
+    ids, ends = np.unique(np.hstack(links), return_inverse=True)
+    roots = np.arange(len(ids))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    yield {"one": ids, "other": ids[roots]}

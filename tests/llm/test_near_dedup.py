@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from hearthbook.llm import queries, queries_sql
+from hearthbook.llm import near_dedup, queries, queries_sql
 from hearthbook.llm.lsh_forest import Forest
 from hearthbook.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from hearthbook.llm.shingle_sets import shingle_set
@@ -54,7 +54,8 @@ def test_crowds_on_the_edge_of_the_threshold_lose_no_link(spark):
     assert_rows(near_duplicate_groups(documents(spark, rows), shingle_words=2), None, *brute_force(rows, 2))
 
 
-def test_chains_exact_ties_and_odd_rows(spark):
+def test_chains_exact_ties_and_odd_rows(monkeypatch, spark):
+    monkeypatch.setattr(near_dedup, "LINKS_PER_TASK", 8)
     words = prose(400, "chain").split()
     rows = [(50 - step, " ".join(words[10 * step :][:94])) for step in range(25)]
     rows += [(60, " ".join(words[251:][:94])), (61, "ONE"), (62, "Éa b"), (63, "éa b"), (64, f"{LONG_TEXT} more")]
