@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from hearthbook.llm.arrays import list_array, run_places
 from hearthbook.llm.sharded_search import BLOCK_QUERIES, one_row_per_id, search_shards
 from hearthbook.llm.tasks import Columns, map_batches, stored
+from hearthbook.llm.training_sample import hash_sample
 
 SHARD_VECTORS = 8192
 
@@ -136,7 +137,7 @@ def _choose_pivots(usable: DataFrame, pivots: int) -> np.ndarray:
 
     Taken at random, many pivots would lie in one dense cluster and say the same about every vector.
     """
-    sample = usable.orderBy(F.xxhash64("vec_id", "embedding")).limit(4 * pivots).toArrow()
+    sample = hash_sample(usable, F.xxhash64("vec_id"), 4 * pivots).toArrow()
     directions = np.unique(_normalize(_matrix(sample["embedding"]))[0], axis=0)
     chosen, closeness = [], np.full(len(directions), -np.inf)
     for _ in range(min(pivots, len(directions))):

@@ -22,6 +22,7 @@ from hearthbook.llm.pii_patterns import Span, pattern_spans
 from hearthbook.llm.pii_tokens import Tokens
 from hearthbook.llm.skip_chain import OUTSIDE, Beliefs, fit_weights
 from hearthbook.llm.tasks import text_function
+from hearthbook.llm.training_sample import hash_sample
 
 LEARNED_KINDS = tuple(CUES)
 SAMPLE_ROWS = 700
@@ -91,11 +92,11 @@ def fit_tagger(examples: Sequence[Example]) -> Tagger:
 
 def fit_tagger_to_corpus(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 0) -> Tagger:
     """Train without annotations, on entities planted in short excerpts of at most ``sample_rows`` texts."""
-    order = F.xxhash64("doc_id", "text", F.lit(seed))
-    start = F.pmod(order, F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(1))).cast("int") + 1
-    excerpts = docs.where("text != ''").select(order.alias("order"), F.substring("text", start, EXCERPT_CHARACTERS))
-    sample = [excerpt for _, excerpt in excerpts.orderBy("order").limit(sample_rows).collect()]
-    return fit_tagger(planted_examples(list(dict.fromkeys(sample)), max(_EXAMPLES, sample_rows), seed))
+    lot = F.xxhash64("doc_id", F.lit(seed))
+    start = F.pmod(lot, F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(1))).cast("int") + 1
+    sample = hash_sample(docs.select("doc_id", F.substring("text", start, EXCERPT_CHARACTERS)), lot, sample_rows)
+    excerpts = sorted({excerpt for _, excerpt in sample.collect() if excerpt})
+    return fit_tagger(planted_examples(excerpts, max(_EXAMPLES, sample_rows), seed))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:

@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already has, by matching statistics on suffix automata.
 
 1. ``passage_routes`` finds the segments that later documents may repeat. These passages are dealt
-   into reference shards of bounded size, and each shard becomes a suffix automaton.
+   into shards of bounded size, and each shard becomes a suffix automaton.
 2. Documents are streamed through the automata that they are routed to. This gives, at every word,
    the length of the longest match in an earlier document.
 3. Matches of at least the threshold are merged into maximal spans and cut out.

@@ -1,15 +1,18 @@
-"""The bounded sample of labelled texts that a classifier is fitted on."""
+"""The bounded samples that models are fitted on."""
 
 from collections.abc import Hashable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm.tasks import stored, utf8
 from hearthbook.operators.joins import lookup
 
+# Rows are thinned to about this many times a sample's size first, or every task would offer a full sample.
+_OVERSUPPLY = 8
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -20,6 +23,12 @@ class Sample:
     label_rows: dict[Hashable, int]
 
 
+def hash_sample(rows: DataFrame, row_hash: Column, size: int) -> DataFrame:
+    """At most ``size`` rows, chosen by a 64-bit hash and so alike under any partitioning."""
+    one_in = max(1, rows.agg(F.approx_count_distinct(row_hash)).first()[0] // (_OVERSUPPLY * size))
+    return rows.where(F.pmod(row_hash, F.lit(one_in)) == 0).orderBy(row_hash).limit(size)
+
+
 def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:
     """At most ``max_rows`` different texts, of at most ``max_bytes`` together, balanced over the labels.
 
@@ -34,8 +43,9 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: in
     offers = lookup(labelled.where(F.col("size") <= max_bytes).distinct(), totals, ["label"])
     # A text's hash times its label's size estimates its turn, without sorting any label in one task.
     turn = (F.col("text_hash") / 2.0**64 + 0.5) * (F.col("label_rows") - 1)
+    early = offers.where(turn <= _OVERSUPPLY * max_rows)
     chosen, room = [], max_bytes
-    for offer in offers.orderBy(turn, "text_hash", "label").limit(max_rows).collect():
+    for offer in early.orderBy(turn, "text_hash", "label").limit(max_rows).collect():
         if offer.size <= room:
             chosen.append(offer)
             room -= offer.size
