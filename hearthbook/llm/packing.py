@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.llm.arrays import list_array, offsets_of, run_places
 from hearthbook.llm.bin_search import pack
-from hearthbook.llm.tasks import Columns, chunk_slices, id_list, map_groups, parts_for, stored, text_volume, utf8
+from hearthbook.llm.tasks import Columns, chunk_slices, id_list, map_parts, parts_for, stored, text_volume, utf8
 from hearthbook.llm.tokenizer import checksums, load_encoder
 
 POOL_TEXT_BYTES = 12 << 20
@@ -48,9 +48,10 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    pools = _deal_into_pools(docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")), pool_text_bytes)
+    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    dealt, pools = _deal_into_pools(texts, pool_text_bytes)
     pack_pool = partial(_pack_pool, vocabulary_file=vocabulary_file, end_id=end_id, capacity=capacity)
-    return map_groups(pools, ["pool"], pack_pool, _PIECE + ", ids array<int>" * with_ids)
+    return map_parts(dealt, "pool", pools, pack_pool, _PIECE + ", ids array<int>" * with_ids)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -63,18 +64,20 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _deal_into_pools(texts: DataFrame, pool_text_bytes: int) -> DataFrame:
-    """Add each row's ``pool``, one per partition. A row with enough copies to swell a pool is dealt out in turn."""
+def _deal_into_pools(texts: DataFrame, pool_text_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with their ``pool``, and the number of pools. Copies enough to swell a pool are dealt out in turn."""
     keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
     volumes = stored(keyed.groupBy("key").agg(text_volume().alias("volume"), F.count("*").alias("copies")))
     pools = parts_for(volumes.agg(F.sum("volume")).first()[0], pool_text_bytes)
     swelling = volumes.where((F.col("copies") > 1) & (F.col("volume") > pool_text_bytes / 8)).select("key")
-    dealt = keyed.withColumn("pool", F.pmod("key", F.lit(pools)).cast("int"))
+    dealt = keyed.withColumn("pool", F.pmod("key", F.lit(pools)))
     if not swelling.isEmpty():
         swelling = id_list(swelling)
-        in_turn = keyed.join(swelling, "key", "left_semi").repartition(pools).withColumn("pool", F.spark_partition_id())
-        dealt = dealt.join(swelling, "key", "left_anti").unionByName(in_turn)
-    return dealt.drop("key").repartitionById(pools, "pool")
+        # A fixed order gives the copies the same turns in a task that is run again.
+        copies = keyed.join(swelling, "key", "left_semi").sortWithinPartitions("key")
+        turn = F.pmod(F.hash(F.spark_partition_id()) + F.monotonically_increasing_id(), F.lit(pools))
+        dealt = dealt.join(swelling, "key", "left_anti").unionByName(copies.withColumn("pool", turn))
+    return dealt.drop("key"), pools
 
 
 def _pack_pool(pool: pa.Table, vocabulary_file: str, end_id: int, capacity: int) -> Iterator[Columns]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm.arrays import compress, decompress, equal_runs, ngram_hashes, run_places
-from hearthbook.llm.tasks import Columns, map_batches, map_groups, parts_for, text_chunks, text_volume
+from hearthbook.llm.tasks import Columns, map_batches, map_groups, map_parts, parts_for, text_chunks, text_volume
 from hearthbook.llm.words import word_hashes
 
 SEGMENT_WINDOWS = 64
@@ -62,8 +62,7 @@ def find_routes(
         salted = blocks.withColumn("salt", F.pmod(F.xxhash64("fingerprints", "doc_steps", "routes"), F.lit(split)))
         blocks = map_groups(salted, ["bucket", "salt"], partial(_split_blocks, buckets=finer), _BLOCK)
     schema = ", ".join(f"{name} long" for name in _ROUTE_COLUMNS)
-    in_turn = blocks.repartitionById(parts_for(levels[-1], _BUCKETS_PER_TASK), "bucket")
-    return map_groups(in_turn, ["bucket"], _routes_of_bucket, schema).distinct()
+    return map_parts(blocks, "bucket", levels[-1], _routes_of_bucket, schema, _BUCKETS_PER_TASK).distinct()
 
 
 def _blocks_of_texts(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[Columns]:

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthbook.llm.tasks import Columns, map_groups, parts_for
+from hearthbook.llm.tasks import Columns, map_parts, parts_for
 
 BLOCK_QUERIES = 8192
 
@@ -42,10 +42,9 @@ def search_shards(
         if len(shard) and len(block):
             yield from search(shard, block)
 
-    # One task per tile: a tile is little data but much work, and adaptive execution would merge them.
-    tiles = tiles.withColumn("tile", (F.col("shard") * blocks + F.col("block")).cast("int"))
-    schema = f"query_id long, vec_id long, score {score_type}"
-    hits = map_groups(tiles.repartitionById(shards * blocks, "tile"), ["tile"], search_tile, schema)
+    # Consecutive tiles share their queries, so a task that takes several passes on only k hits for each.
+    tiles = tiles.withColumn("tile", F.col("block").cast("long") * shards + F.col("shard"))
+    hits = map_parts(tiles, "tile", shards * blocks, search_tile, f"query_id long, vec_id long, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

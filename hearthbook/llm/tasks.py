@@ -26,6 +26,7 @@ Columns = Mapping[str, Any]
 CHUNK_BYTES = 1 << 20
 ARROW_BATCH_BYTES = 4 << 20
 BROADCAST_IDS = 2_000_000
+MAX_TASKS = 100_000
 
 _ROW_OVERHEAD_BYTES = 64
 _STRIPE_SLOTS = 4096
@@ -61,6 +62,24 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def map_parts(
+    rows: DataFrame,
+    part: str,
+    parts: int,
+    function: Callable[[pa.Table], Iterable[Columns]],
+    schema: str,
+    parts_per_task: int = 1,
+) -> DataFrame:
+    """:func:`map_groups` for groups that the column ``part`` numbers from 0 up to ``parts``.
+
+    A part is little data but much work, so the number of tasks is fixed and adaptive execution cannot
+    merge them. Where that would exceed ``MAX_TASKS``, each task takes more consecutive parts, one at a time.
+    """
+    parts_per_task = max(parts_per_task, parts_for(parts, MAX_TASKS))
+    dealt = rows.withColumn("task", F.expr(f"CAST({part} DIV {parts_per_task} AS INT)"))
+    return map_groups(dealt.repartitionById(parts_for(parts, parts_per_task), "task"), ["task", part], function, schema)
+
+
 def text_function(spark: SparkSession, function: Callable[..., Sequence], returns: str) -> Callable[..., Column]:
     """A column function of a text and any further arguments, evaluated a chunk of rows at a time.
 
