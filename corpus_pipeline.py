@@ -2,6 +2,9 @@
 
 Toxic documents go, one of each group of near copies stays, personal data is redacted, the sources
 are mixed to their weights, and the mix is packed. Each stage reads what the one before it wrote.
+
+Every stage works on whole texts of any length and gives no rows for no rows. All but the last return
+the columns that they were given, whatever the names of extra ones; the last ignores them.
 """
 
 from argparse import ArgumentParser
@@ -20,28 +23,40 @@ from hearthbook.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents rejects."""
+    """Drop the documents that a model of the folder's labelled documents rejects.
+
+    Rows are judged one by one and by their text alone. A null or empty text scores like one without a known word.
+    """
     model = fit_toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80 percent similarity of five-word shingles."""
+    """Keep the smallest id of each group linked by 80 percent similarity of five-word shingles.
+
+    Texts without words and rows with a null id are linked with nothing. A repeated id comes out once.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers. No document goes."""
+    """Replace personal data by markers. No row goes, and null and empty texts stay as they are."""
     return _recount(redact_personal_data(docs, fit_tagger_to_corpus(docs)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document once for every epoch of its source that takes it, with the words taken."""
+    """Give each document once for every epoch of its source that takes it, with the words taken.
+
+    A null source is a source of its own, texts without words are never taken, and repeated rows count once.
+    """
     return _recount(standard_mix(docs).documents())
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every piece of every row with its token ids and its place in a sequence."""
+    """Return every piece of every row with its token ids and its place in a sequence.
+
+    A document that the mix repeats is packed each time. A null or empty text is the end id alone.
+    """
     return pack_documents(docs, default_vocabulary(), SEQUENCE_END_ID, SEQUENCE_TOKENS)
 
 

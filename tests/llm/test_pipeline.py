@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS
+from tests.llm.corpus import ODD_ROWS, with_clashing_columns
 from tests.support import values
 
 ORIGINAL, COPY, NEAR_COPY, TOXIC, PRIVATE = range(5000, 5005)
@@ -31,7 +31,7 @@ def stages(spark, corpus_dir, tmp_path_factory):
     rows += [{"doc_id": doc_id and 6000 + doc_id % 1000, "text": text} for doc_id, text in ODD_ROWS]
     folder = tmp_path_factory.mktemp("corpus")
     data_dir = write_tables(folder, pa.concat_tables([given, pa.Table.from_pylist(rows, given.schema)]), corpus_dir)
-    outputs = {"input": (docs := spark.read.parquet(f"{data_dir}/documents.parquet"))}
+    outputs = {"input": (docs := with_clashing_columns(spark.read.parquet(f"{data_dir}/documents.parquet")))}
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, data_dir).write.parquet(str(folder / name))
         outputs[name] = docs = spark.read.parquet(str(folder / name))
