@@ -8,6 +8,7 @@ import math
 import re
 import uuid
 from collections import deque
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,6 +27,8 @@ LISTING = layout(path=TEXT, size=BIGINT, modified_millis=BIGINT)
 
 FOLDERS_TO_SHARE_OUT = 64
 FILES_PER_TASK = 1_000
+# Writing a small file is mostly waiting for the store, so a task keeps several under way.
+WRITES_AT_ONCE = 4
 
 _COPY_CHUNK_BYTES = 8 * 1024 * 1024
 _LOOK_AHEAD_BYTES = 4096
@@ -149,17 +152,20 @@ def _store(rows: DataFrame, folder: str, open_content) -> int:
     store, base = _open(rows.sparkSession, folder)
     store.create_dir(base)
 
+    def write(parent: str, target: str, content) -> None:
+        draft = f"{parent}/.draft-{uuid.uuid4().hex}"
+        with open_content(content) as reader, store.open_output_stream(draft, compression=None) as writer:
+            while chunk := reader.read_buffer(_COPY_CHUNK_BYTES):
+                writer.write(chunk)
+        store.move(draft, target)
+
     def write_batches(batches):
         for batch in batches:
-            for path, content in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                target = f"{base}/{path}"
-                parent = target.rpartition("/")[0]
-                draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-                store.create_dir(parent)
-                with open_content(content) as reader, store.open_output_stream(draft, compression=None) as writer:
-                    while chunk := reader.read_buffer(_COPY_CHUNK_BYTES):
-                        writer.write(chunk)
-                store.move(draft, target)
+            targets = [f"{base}/{path}" for path in batch["path"].to_pylist()]
+            parents = [target.rpartition("/")[0] for target in targets]
+            with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+                list(pool.map(store.create_dir, set(parents)))
+                list(pool.map(write, parents, targets, batch[1].to_pylist()))
             yield pa.record_batch({"files": [batch.num_rows]})
 
     return rows.mapInArrow(write_batches, "files bigint").agg(F.sum("files")).first()[0] or 0
