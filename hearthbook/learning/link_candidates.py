@@ -1,56 +1,34 @@
-"""Finding the records of the other side that a record might be, without pairing a whole crowd.
+"""Finding every record of the other side that a record might be.
 
-A queue is one side's records of one household and day that share a trait: the amount, the text or
-a word. A record visits every queue of the other side within ``SEARCH_DAYS`` that has any of its
-traits, and meets the members nearest to it in amount. Short queues are thus met in full.
+Two records of one household are candidates if they lie within ``SEARCH_DAYS`` of each other and
+share a trait: the amount, the text or a word. Nearness in amount rules nobody out, since the text or
+the account may speak for a farther row. Crowds with one trait are paired in tiles by many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.learning.clues import clue
-from hearthbook.operators.frames import stack
-from hearthbook.operators.joins import lookup
-from hearthbook.operators.numbering import id_block, running_total
+from hearthbook.operators.joins import TILE_ROWS, pair_join
 from hearthbook.schemas import HOUSEHOLD
-from hearthbook.scratch import checkpoint
+from hearthbook.scratch import materialize
 
 SEARCH_DAYS = 14
-NEIGHBOURS = 2
 
 PAIR = ["history_id", "ledger_id"]
 
-_TRAIT = [*HOUSEHOLD, "trait", "is_history"]
-_QUEUE = [*_TRAIT, "day"]
+_MEETING = [*HOUSEHOLD, "trait", "period"]
 
 
-def candidate_pairs(records: DataFrame) -> DataFrame:
-    """Distinct ``PAIR``s, with ``has_more`` true if a queue they met in holds further members that were not met."""
+def candidate_pairs(records: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Each ``PAIR`` of candidates, once."""
     whole = F.array_compact(F.array(F.when(F.isnotnull("amount"), clue("amount", "amount")), "text"))
-    members = records.withColumn("trait", F.explode(F.concat(whole, "words"))).select(*_QUEUE, "id", "amount", "text")
-    lined_up = checkpoint(stack(members.withColumn("step", F.lit(1)), _visits(members).withColumn("step", F.lit(0))))
-    # Counting only the members numbers them, and tells each visitor how many stand before it.
-    block = F.struct(id_block("amount"))
-    lined_up = checkpoint(running_total(lined_up, _QUEUE, block, ["amount", "text", "id"], F.col("step")))
-
-    before, size = F.col("running_total"), F.col("group_total")
-    places = F.sequence(F.greatest(before - NEIGHBOURS + 1, F.lit(1)), F.least(before + NEIGHBOURS, size))
-    wanted = lined_up.where("step = 0").select(*_QUEUE, "id", F.explode(places), F.size(places) < size)
-    numbered = lined_up.where("step = 1").selectExpr(*_QUEUE, "running_total AS place", "id AS found")
-    return (
-        lookup(wanted.toDF(*_QUEUE, "id", "place", "has_more"), numbered.hint("merge"), [*_QUEUE, "place"])
-        .selectExpr("if(is_history, found, id) AS history_id", "if(is_history, id, found) AS ledger_id", "has_more")
-        .groupBy(*PAIR)
-        .agg(F.bool_or("has_more").alias("has_more"))
-    )
-
-
-def _visits(members: DataFrame) -> DataFrame:
-    """Each member once for every nearby queue of the other side that has its trait."""
-    period = F.floor(F.col("day") / SEARCH_DAYS)
-    queues = members.select(*_QUEUE).distinct().withColumn("period", period)
-    visitors = members.withColumns({"is_history": ~F.col("is_history"), "own_day": F.col("day")}).withColumn(
-        "period", F.explode(F.sequence(period - 1, period + 1))
-    )
-    visits = lookup(visitors.drop("day"), queues.hint("merge"), [*_TRAIT, "period"])
-    return visits.where(F.abs(F.col("day") - F.col("own_day")) <= SEARCH_DAYS).select(*members.columns)
+    members = records.withColumn("trait", F.explode(F.concat(whole, "words")))
+    members = members.withColumn("period", F.floor(F.col("day") / SEARCH_DAYS))
+    members = materialize(members.select(*_MEETING, "is_history", "id", "day"))
+
+    ours = members.where("is_history").selectExpr(*_MEETING, "id AS history_id", "day AS history_day")
+    ours = ours.withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
+    banks = members.where("NOT is_history").selectExpr(*_MEETING, "id AS ledger_id", "day AS ledger_day")
+    pairs = pair_join(ours, banks, _MEETING, tile_rows=tile_rows)
+    return pairs.where(F.abs(F.col("ledger_day") - F.col("history_day")) <= SEARCH_DAYS).select(*PAIR).distinct()

@@ -15,7 +15,7 @@ from hearthbook.learning.clues import clue
 from hearthbook.learning.link_candidates import PAIR, SEARCH_DAYS, candidate_pairs
 from hearthbook.operators.frames import stack
 from hearthbook.operators.history import with_typed_dates
-from hearthbook.operators.joins import found_in, lookup, missing_from
+from hearthbook.operators.joins import lookup, missing_from
 from hearthbook.operators.names import account_links
 from hearthbook.operators.numbering import number_copies, with_position
 from hearthbook.operators.overlap import overlap_windows
@@ -101,22 +101,10 @@ def _as_records(rows: DataFrame) -> DataFrame:
 
 
 def _link(records: DataFrame, known_accounts: DataFrame, min_probability: float) -> DataFrame:
-    """Links between records, each for a number of their copies.
-
-    Records that stay free although a long queue had more to offer search again among the other free
-    ones, until a search links nothing more.
-    """
+    """Links between records, each for a number of their copies."""
     compared = materialize(_compare(candidate_pairs(records), records, known_accounts))
     probabilities = materialize(_probabilities(compared).where(F.col("probability") >= min_probability))
-    found = []
-    while True:
-        found.append(_one_to_one(_weigh(lookup(compared, probabilities, [*_LIKENESS, "distance"]))))
-        records = _without_used(records, "id", "copies", _used_copies(found[-1]))
-        unsated = compared.where("has_more").select(F.explode(F.array(*PAIR)).alias("id"))
-        records = materialize(found_in(records, found_in(records, unsated, ["id"]), HOUSEHOLD))
-        if found[-1].isEmpty() or records.isEmpty():
-            return stack(*found)
-        compared = materialize(_compare(candidate_pairs(records), records, known_accounts))
+    return _one_to_one(_weigh(lookup(compared, probabilities, [*_LIKENESS, "distance"])))
 
 
 def _compare(pairs: DataFrame, records: DataFrame, known_accounts: DataFrame) -> DataFrame:
@@ -151,7 +139,6 @@ def _compare(pairs: DataFrame, records: DataFrame, known_accounts: DataFrame) ->
     grades = zip(_LIKENESS, (amounts, texts, accounts), strict=True)
     return lookup(pairs, aliases, [*HOUSEHOLD, "one", "other"], "left").select(
         *PAIR,
-        "has_more",
         F.col("h.copies").alias("history_copies"),
         F.col("l.copies").alias("ledger_copies"),
         day_gap.alias("day_gap"),

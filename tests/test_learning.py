@@ -12,6 +12,7 @@ from hearthbook.functions.money import is_spending
 from hearthbook.learning import merchants
 from hearthbook.learning.forecast import forecast_month
 from hearthbook.learning.itemize import propose_items
+from hearthbook.learning.link_candidates import SEARCH_DAYS, candidate_pairs
 from hearthbook.learning.linkage import link_leftovers
 from hearthbook.learning.segments import spending_segments
 from hearthbook.operators.history import with_typed_dates
@@ -191,6 +192,39 @@ def test_several_charges_at_one_payee_and_double_charges_find_their_own_partners
     assert_same_rows(link_leftovers(history.repartition(7), ledger.repartition(2)), links)
 
 
+@pytest.mark.parametrize("tiling", [{}, {"tile_rows": 10}])
+def test_candidates_are_those_of_comparing_all_pairs(spark, tiling):
+    draw = random.Random(3)
+
+    def record(number):
+        amount, text = draw.choice([None, 5, *range(1000, 1030)]), draw.choice([None, 1, 2, 3])
+        day, words = draw.choice([-15, -14, -1, 0, 13, 14, 28]), draw.sample(range(10, 14), draw.randint(0, 2))
+        return number, number % 2 == 0, draw.randint(1, 2), day, amount, text, words
+
+    def are_candidates(ours, bank):
+        is_near = ours.household_id == bank.household_id and abs(ours.day - bank.day) <= SEARCH_DAYS
+        has_equal = any(ours[name] is not None and ours[name] == bank[name] for name in ("amount", "text"))
+        return ours.is_history and not bank.is_history and is_near and (has_equal or {*ours.words} & {*bank.words})
+
+    schema = "id long, is_history boolean, household_id long, day int, amount long, text long, words array<long>"
+    records = spark.createDataFrame([record(number) for number in range(400)], schema)
+    expected = [(ours.id, bank.id) for ours, bank in product(records.collect(), repeat=2) if are_candidates(ours, bank)]
+    assert_rows(candidate_pairs(records, **tiling), "history_id ledger_id", *expected)
+
+
+def test_a_partner_is_found_behind_nearer_amounts_on_another_account(frame):
+    # Made up for the test: history has a charge with a tip, and twelve other charges lie nearer to that amount.
+    homes, names = range(20), "row_id household_id transaction_date amount account_name"
+    ends = [(-1, home, day, 1, "Card") for home in homes for day in ("2024-01-01", "2024-06-01")]
+    tipped = [(100 * home, home, "2024-03-09", "23.00", "Card") for home in homes]
+    booked = [(100 * home, home, "2024-03-10", "20.00", "Card") for home in homes]
+    nearer = [f"{22.45 + step / 10:.2f}" for step in range(12)]
+    others = [(100 * home + n, home, "2024-03-10", near, "Joint") for home in homes for n, near in enumerate(nearer, 1)]
+    history = frame(RAW_HISTORY, names, *tipped, *ends, original_description="CORNER CAFE")
+    ledger = frame(LEDGER, names, *booked, *others, *ends, original_description="CORNER CAFE")
+    assert_rows(link_leftovers(history, ledger), "history_row_id ledger_row_id", *[(100 * home,) * 2 for home in homes])
+
+
 def test_a_crowd_of_rivals_is_linked_one_to_one_but_with_doubt(frame):
     names = "row_id transaction_date original_description"
     ends = [(0, day, None) for day in ("2024-01-01", "2024-06-01")]
