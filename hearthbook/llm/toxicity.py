@@ -4,6 +4,7 @@ A word enters the network as its own embedding next to the sum of its character
 embeddings, so unseen spellings of a known stem are recognised. Every overlapping window of a text
 is scored, and the text gets the score of its worst one: an insult counts the same at the end of a
 book as in a one-line post. Training follows that rule, and learns from each text's worst window.
+Every word and n-gram has a trainable embedding, however rare it is.
 
 The network is trained in numpy on a bounded sample. Scoring is a map with the model broadcast;
 its size is bounded by that of the vocabulary.
@@ -31,6 +32,7 @@ _EMBEDDING, _HIDDEN = 6, 12
 _PACE_BY_EPOCH = (1.0, 0.7, 0.25)
 _STEPS_PER_EPOCH, _WINDOWS_PER_STEP = 50, 64
 _WINDOWS_PER_PASS = 512
+_SHARED_RATE = 0.003
 
 
 @dataclass(frozen=True)
@@ -76,31 +78,38 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def train(sample: Sample, generator: np.random.Generator) -> ToxicityModel:
-    """Fit all weights by Adam on the log loss of each text's worst window."""
+    """Fit all weights to the log loss of each text's worst window."""
     weights = new_network(len(_INPUTS) * _EMBEDDING, _HIDDEN, generator)
     toxic, clean = ([text for text, label in zip(sample.texts, sample.labels) if label == x] for x in (True, False))
     if not toxic or not clean:
         weights["bias"] += 7 if toxic else -7
-        weights |= {name: np.zeros((0, _EMBEDDING), np.float32) for name in _INPUTS}
-        return ToxicityModel(Vocabulary(np.empty(0, np.uint64)), weights)
+        vocabulary = Vocabulary(np.empty(0, np.uint64))
+        weights |= {name: np.zeros((vocabulary.size, _EMBEDDING), np.float32) for name in _INPUTS}
+        return ToxicityModel(vocabulary, weights)
 
     vocabulary, strengths = choose_vocabulary(toxic, clean)
-    weights |= {name: np.pad(strengths[:, None] / 4, ((0, 0), (0, _EMBEDDING - 1))) for name in _INPUTS}
+    padding = (0, vocabulary.size - len(strengths)), (0, _EMBEDDING - 1)
+    weights |= {name: np.pad(strengths[:, None] / 4, padding) for name in _INPUTS}
     # A strength starts out meaning the same whether a whole word or a part of it carries it.
     weights["input"][..., _EMBEDDING] = weights["input"][..., 0]
 
     windows = Windows(sample.texts, vocabulary)
     targets = np.array(sample.labels, np.float32)[windows.texts]
-    suspicion = _embed(weights, windows).sum(axis=1)[windows.words].sum(axis=1)
-    # Embeddings move slowly, or the common words alone would be enough to memorise a small sample.
-    of_network, of_embeddings = Adam(weights, rate=0.03), Adam(weights, rate=0.001, floor=0.1)
+    suspicion = _embed(weights, windows, np.arange(windows.spellings)).sum(axis=1)[windows.words].sum(axis=1)
+    own, shared = slice(len(strengths)), slice(len(strengths), None)
+    # Own rows move slowly, or the common words alone would be enough to memorise a small sample.
+    of_embeddings = Adam({name: weights[name][own] for name in _INPUTS}, rate=0.001, floor=0.1)
+    of_network = Adam(weights, rate=0.03)
     for epoch, pace in enumerate(_PACE_BY_EPOCH):
         worst = windows.highest(_window_logits(weights, windows) if epoch else suspicion)
         # Every window of a clean text is clean, so ordinary ones can be shown as well.
         lessons = np.concatenate([worst, generator.choice(np.flatnonzero(targets == 0), len(clean) // 2)])
         for batch in generator.choice(lessons, (_STEPS_PER_EPOCH, _WINDOWS_PER_STEP)):
             gradients = _gradients(weights, windows, batch, targets[batch])
-            of_embeddings.step({name: gradients.pop(name) for name in _INPUTS}, pace)
+            # Plain descent moves a rare word only as far as its texts are misjudged; Adam would move all alike.
+            for name in _INPUTS:
+                weights[name][shared] -= pace * _SHARED_RATE * gradients[name][shared]
+            of_embeddings.step({name: gradients.pop(name)[own] for name in _INPUTS}, pace)
             of_network.step(gradients, pace)
     weights["bias"] += np.log(sample.label_rows[True] / len(toxic)) - np.log(sample.label_rows[False] / len(clean))
     return ToxicityModel(vocabulary, weights)
@@ -111,10 +120,13 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     return text_function(spark, lambda texts: shared.value.score(texts), "double")("text")
 
 
-def _embed(weights: Parameters, windows: Windows) -> np.ndarray:
-    """The input vector of each spelling."""
-    parts = [_sum_by(words, weights[name][rows], windows.spellings) for name, (words, rows) in windows.features.items()]
-    return np.hstack(parts)
+def _embed(weights: Parameters, windows: Windows, numbers: np.ndarray) -> np.ndarray:
+    """The input vector of each of the spellings with these numbers."""
+    parts = {name: np.zeros((len(numbers), _EMBEDDING), np.float32) for name in _INPUTS}
+    for name, places, rows in windows.features(numbers):
+        firsts = np.flatnonzero(np.diff(places, prepend=-1))
+        parts[name][places[firsts]] += np.add.reduceat(weights[name].take(rows, axis=0), firsts)
+    return np.hstack(list(parts.values()))
 
 
 def _sum_by(groups: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarray:
@@ -126,16 +138,18 @@ def _inputs(embedded: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _window_logits(weights: Parameters, windows: Windows) -> np.ndarray:
-    embedded = np.asfortranarray(_embed(weights, windows))
+    embedded = np.asfortranarray(_embed(weights, windows, np.arange(windows.spellings)))
     batches = np.split(windows.words, range(_WINDOWS_PER_PASS, len(windows.words), _WINDOWS_PER_PASS))
     return np.concatenate([ForwardPass(weights, _inputs(embedded, words)).logits for words in batches])
 
 
 def _gradients(weights: Parameters, windows: Windows, batch: np.ndarray, targets: np.ndarray) -> Parameters:
-    words = windows.words[batch]
-    forward = ForwardPass(weights, _inputs(_embed(weights, windows), words), for_training=True)
+    numbers, words = np.unique(windows.words[batch], return_inverse=True)
+    forward = ForwardPass(weights, _inputs(_embed(weights, windows, numbers), words), for_training=True)
     gradients, d_inputs = forward.backward((sigmoid(forward.logits) - targets) / len(batch))
-    d_embedded = _sum_by(words.ravel(), d_inputs.transpose(2, 0, 1).reshape(words.size, -1), windows.spellings)
-    for (name, (spellings, rows)), d_part in zip(windows.features.items(), np.hsplit(d_embedded, len(_INPUTS))):
-        gradients[name] = _sum_by(rows, d_part[spellings], len(weights[name]))
+    d_embedded = _sum_by(words.ravel(), d_inputs.transpose(2, 0, 1).reshape(words.size, -1), len(numbers))
+    d_parts = dict(zip(_INPUTS, np.hsplit(d_embedded, len(_INPUTS))))
+    gradients |= {name: np.zeros_like(weights[name]) for name in _INPUTS}
+    for name, places, rows in windows.features(numbers):
+        np.add.at(gradients[name], rows, d_parts[name][places])
     return gradients

@@ -23,7 +23,10 @@ _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _NGRAM_LENGTHS = range(3, 9)
 _WORDS_PER_STEP = 8192
 _HASH_PARTS = 16
-_SIEVE_SHIFT = np.uint64(64 - 18)
+_SHARED_BITS = 18
+_SHARED_SHIFT = np.uint64(64 - _SHARED_BITS)
+# What stands in for an empty text. Being a separator, it is never a word.
+_NO_WORD = b"."
 
 _COMMON_WORDS = 300
 _TELLING_FEATURES = 2_000
@@ -35,43 +38,48 @@ _LEAST_EVIDENCE = 10.0
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ascending 64-bit hashes of the words and n-grams that have an embedding."""
+    """The embedding row of any word or n-gram.
+
+    Those whose 64-bit hash is among the ascending ``keys`` have a row of their own. All others share
+    the remaining rows by the high bits of their hash.
+    """
 
     keys: np.ndarray
 
+    @property
+    def size(self) -> int:
+        """The number of rows."""
+        return len(self.keys) + (1 << _SHARED_BITS)
+
     @cached_property
     def _sieve(self) -> np.ndarray:
-        sieve = np.zeros(1 << (64 - int(_SIEVE_SHIFT)), bool)
-        sieve[self.keys >> _SIEVE_SHIFT] = True
+        sieve = np.zeros(1 << _SHARED_BITS, bool)
+        sieve[self.keys >> _SHARED_SHIFT] = True
         return sieve
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the known hashes, and their rows. Most others fail a cheap test of their high bits."""
-        places = np.flatnonzero(self._sieve.take((hashes >> _SIEVE_SHIFT).view(np.int64)))
-        rows = find_sorted(self.keys, hashes[places])
-        return places[rows >= 0], rows[rows >= 0]
+    def rows(self, hashes: np.ndarray) -> np.ndarray:
+        """The row of each hash. Only those with the high bits of a key are searched for."""
+        high_bits = (hashes >> _SHARED_SHIFT).astype(np.int32)
+        places = np.flatnonzero(self._sieve.take(high_bits))
+        own = find_sorted(self.keys, hashes[places])
+        rows = high_bits + len(self.keys)
+        rows[places[own >= 0]] = own[own >= 0]
+        return rows
 
 
 class Windows:
     """Texts cut into overlapping windows that cover every word. An empty text has one empty window.
 
-    Words are numbered by spelling; number 0 stands for padding and for words with nothing known about them.
-    ``features`` has, for the word and the character input, pairs of a word's number and a vocabulary row.
+    Words are numbered by spelling; number 0 stands for padding.
     """
 
     def __init__(self, texts: Sequence[bytes], vocabulary: Vocabulary):
-        by_text = pc.ascii_split_whitespace(pa.array([_normalize(text) or b"." for text in texts], pa.string()))
+        by_text = pc.ascii_split_whitespace(pa.array([_normalize(text) or _NO_WORD for text in texts], pa.string()))
         encoded = by_text.flatten().dictionary_encode()
         spellings = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        whole_words = vocabulary.find(word_hashes(b" ".join(spellings)))
-        hits = ((owners, vocabulary.find(hashes)) for owners, hashes in _ngrams(spellings))
-        parts = np.concatenate([(owners[places], rows) for owners, (places, rows) in hits], axis=1)
-
-        known = np.union1d(whole_words[0], parts[0])
-        numbers = np.zeros(len(encoded.dictionary), np.int32)
-        numbers[known] = np.arange(1, len(known) + 1)
-        self.spellings = len(known) + 1
-        self.features = {"word": (numbers[whole_words[0]], whole_words[1]), "character": (numbers[parts[0]], parts[1])}
+        numbers = np.arange(1, len(spellings) + 1, dtype=np.int32) * (spellings != _NO_WORD)
+        self._vocabulary, self._spellings = vocabulary, spellings
+        self.spellings = len(spellings) + 1
 
         bounds = by_text.offsets.to_numpy()
         counts = 1 + -(-np.maximum(np.diff(bounds) - WINDOW_WORDS, 0) // STRIDE_WORDS)
@@ -82,6 +90,14 @@ class Windows:
         self.words = sliding_window_view(words, WINDOW_WORDS)[starts]
         self.words *= np.arange(WINDOW_WORDS) < (bounds[1:][self.texts] - starts)[:, None]
 
+    def features(self, numbers: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """For these words, in small parts: the input's name, places in ``numbers``, and their vocabulary rows."""
+        places = np.flatnonzero(numbers)
+        words = self._spellings[numbers[places] - 1]
+        yield "word", places, self._vocabulary.rows(word_hashes(b" ".join(words)))
+        for owners, hashes in _ngrams(words):
+            yield "character", places[owners], self._vocabulary.rows(hashes)
+
     def highest(self, scores: np.ndarray) -> np.ndarray:
         """Each text's window with the highest score."""
         return np.lexsort((-scores, self.texts))[self.firsts]
@@ -92,18 +108,41 @@ def choose_vocabulary(toxic: Sequence[bytes], clean: Sequence[bytes]) -> tuple[V
 
     A label is for a whole text, of which a word or two may be to blame. A network that starts from
     nothing memorises such texts before it finds those words, so its embeddings start from these
-    strengths, which are logarithms of rate ratios.
+    strengths, which are logarithms of rate ratios. The shared rows of all other features start from zero.
     """
     by_label = [_word_uses(texts) for texts in (toxic, clean)]
     words = sorted(set().union(*by_label))
     uses = np.array([[counts[word] for word in words] for counts in by_label], np.float64)
     whole_words = word_hashes(b" ".join(words))
-    strengths = _telling_features((_features(words, whole_words, part) for part in range(_HASH_PARTS)), uses)
     common = whole_words[np.argsort(-uses.sum(axis=0), kind="stable")[:_COMMON_WORDS]]
+
+    def telling(uses: np.ndarray) -> dict[int, float]:
+        return _telling_features((_features(words, whole_words, part) for part in range(_HASH_PARTS)), uses)
+
+    strengths = telling(uses)
+    # A rare insult is lost among all toxic texts, but stands out among those that no frequent one explains.
+    insults = _strong_words(words, whole_words, *_with_rows(strengths, common))
+    if unexplained := [text for text in toxic if insults.isdisjoint(_normalize(text).split())]:
+        once_per_text = Counter(word for text in unexplained for word in set(_normalize(text).split()))
+        counts = _word_uses(unexplained) & once_per_text
+        strengths = telling(np.array([[counts[word] for word in words], uses[1]])) | strengths
+    return _with_rows(strengths, common)
+
+
+def _with_rows(strengths: dict[int, float], common: np.ndarray) -> tuple[Vocabulary, np.ndarray]:
     keys = np.union1d(np.array(list(strengths), np.uint64), common)
     return Vocabulary(keys), np.array([strengths.get(key, 0) for key in keys.tolist()], np.float32)
 
 
+def _strong_words(words: list[bytes], whole_words: np.ndarray, vocabulary: Vocabulary, strengths: np.ndarray) -> set:
+    """The words whose features together are as strong as a telling one."""
+    by_row = np.pad(strengths, (0, vocabulary.size - len(strengths)))
+    totals = by_row[vocabulary.rows(whole_words)]
+    for owners, hashes in _ngrams(words):
+        np.add.at(totals, owners, by_row[vocabulary.rows(hashes)])
+    return set(compress(words, totals >= np.log(_LEAST_RATE_RATIO)))
+
+
 def _word_uses(texts: Sequence[bytes]) -> Counter:
     """How many different contexts each word has, so that repeated lines and near copies count once."""
     texts = list(map(_normalize, texts))

@@ -7,7 +7,8 @@ import pytest
 
 from hearthbook.llm import queries
 from hearthbook.llm.attention_gru import ForwardPass, new_network
-from hearthbook.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from hearthbook.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity, train
+from hearthbook.llm.training_sample import Sample
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
@@ -50,6 +51,19 @@ def test_an_insult_is_caught_at_every_place_and_in_an_unseen_form(model):
     assert model.score([text.encode() for text in texts]).min() >= 0.3
 
 
+def test_an_insult_with_few_examples_is_learned_too():
+    chance, words = random.Random(2), prose(500, "pool").split()
+
+    def texts(count, *insults):
+        drawn = (chance.choices(words, k=30) + list(insults) for _ in range(count))
+        return [" ".join(chance.sample(text, len(text))).encode() for text in drawn]
+
+    examples = texts(192, "snorkwit") + texts(8, "vomtrump") + texts(200)
+    model = train(Sample(examples, [True] * 200 + [False] * 200, {True: 200, False: 200}), np.random.default_rng(0))
+    assert (model.score(texts(100, "vomtrump")) >= 0.3).mean() > 0.9
+    assert (model.score(texts(100, "teapot")) >= 0.3).mean() < 0.05
+
+
 def test_a_score_does_not_depend_on_the_other_texts(model):
     texts = [b"a vomtrump", b"", prose(500, 7).encode()]
     assert model.score(texts) == pytest.approx([model.score([text])[0] for text in texts], rel=1e-4)
