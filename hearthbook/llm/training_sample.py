@@ -38,11 +38,13 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: in
     """
     texts = docs.select("doc_id", utf8("text").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     sizes = texts.select("doc_id", "text_hash", F.octet_length("text").alias("size"))
-    labelled = stored(sizes.join(labels.select("doc_id", "label").dropna(), "doc_id").drop("doc_id"))
-    totals = labelled.groupBy("label").agg(F.count("*").alias("label_rows"))
-    offers = lookup(labelled.where(F.col("size") <= max_bytes).distinct(), totals, ["label"])
-    # A text's hash times its label's size estimates its turn, without sorting any label in one task.
-    turn = (F.col("text_hash") / 2.0**64 + 0.5) * (F.col("label_rows") - 1)
+    labelled = sizes.join(labels.select("doc_id", "label").dropna(), "doc_id").drop("doc_id")
+    copies = stored(labelled.groupBy(*labelled.columns).agg(F.count("*").alias("copies")))
+    fits = F.col("size") <= max_bytes
+    totals = copies.groupBy("label").agg(F.sum("copies").alias("label_rows"), F.count_if(fits).alias("label_offers"))
+    offers = lookup(copies.where(fits), totals, ["label"])
+    # A text's hash times its label's number of offers estimates its turn, without sorting any label in one task.
+    turn = (F.col("text_hash") / 2.0**64 + 0.5) * (F.col("label_offers") - 1)
     early = offers.where(turn <= _OVERSUPPLY * max_rows)
     chosen, room = [], max_bytes
     for offer in early.orderBy(turn, "text_hash", "label").limit(max_rows).collect():
