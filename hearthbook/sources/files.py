@@ -8,7 +8,11 @@ import math
 import re
 import uuid
 from collections import deque
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -125,6 +129,50 @@ def write_files(files: DataFrame, folder: str) -> int:
     return _store(rows, folder, pa.BufferReader)
 
 
+def write_lines(lines: DataFrame, folder: str, order: Sequence[str], header: str) -> int:
+    """Store at each ``path`` the header, then every ``line`` that is not null by ``order``. Returns the file count.
+
+    Spark's sort spills to disk, and a long file is written as its lines arrive, so none is held whole.
+    """
+    store, base = _open(lines.sparkSession, folder)
+    store.create_dir(base)
+
+    def write(path: str, chunks) -> None:
+        target = f"{base}/{path}"
+        store.create_dir(target.rpartition("/")[0])
+        with _drafted(store, target) as writer:
+            writer.write(header.encode())
+            for _, chunk in chunks:
+                writer.write(chunk)
+
+    def chunks_of(batches):
+        for batch in batches:
+            for path, rows in groupby(zip(batch["path"].to_pylist(), batch["line"].to_pylist()), itemgetter(0)):
+                yield path, b"".join(line for _, line in rows if line)
+
+    def write_batches(batches):
+        files, under_way = 0, deque()
+        with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+            for path, chunks in groupby(chunks_of(batches), itemgetter(0)):
+                first = list(islice(chunks, 2))
+                if len(first) == 1:
+                    under_way.append(pool.submit(write, path, first))
+                else:
+                    write(path, chain(first, chunks))
+                if len(under_way) > WRITES_AT_ONCE:
+                    under_way.popleft().result()
+                files += 1
+        for pending in under_way:
+            pending.result()
+        yield pa.record_batch({"files": [files]})
+
+    # A fixed partition count keeps adaptive execution from giving thousands of small files to one task.
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = lines.repartition(partitions, "path").sortWithinPartitions("path", *order)
+    counts = in_order.select("path", F.col("line").cast("binary")).mapInArrow(write_batches, "files bigint")
+    return counts.agg(F.sum("files")).first()[0] or 0
+
+
 def copy_files(files: DataFrame, source_folder: str, folder: str) -> int:
     """Copy each row's ``source`` byte for byte to its ``path``. Returns the number of files."""
     source_store, source_base = _open(files.sparkSession, source_folder)
@@ -152,12 +200,10 @@ def _store(rows: DataFrame, folder: str, open_content) -> int:
     store, base = _open(rows.sparkSession, folder)
     store.create_dir(base)
 
-    def write(parent: str, target: str, content) -> None:
-        draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-        with open_content(content) as reader, store.open_output_stream(draft, compression=None) as writer:
+    def write(target: str, content) -> None:
+        with open_content(content) as reader, _drafted(store, target) as writer:
             while chunk := reader.read_buffer(_COPY_CHUNK_BYTES):
                 writer.write(chunk)
-        store.move(draft, target)
 
     def write_batches(batches):
         for batch in batches:
@@ -165,12 +211,21 @@ def _store(rows: DataFrame, folder: str, open_content) -> int:
             parents = [target.rpartition("/")[0] for target in targets]
             with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
                 list(pool.map(store.create_dir, set(parents)))
-                list(pool.map(write, parents, targets, batch[1].to_pylist()))
+                list(pool.map(write, targets, batch[1].to_pylist()))
             yield pa.record_batch({"files": [batch.num_rows]})
 
     return rows.mapInArrow(write_batches, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
+@contextmanager
+def _drafted(store: fs.FileSystem, target: str) -> Iterator[pa.NativeFile]:
+    """A stream to a draft, which becomes the target once it is complete."""
+    draft = f"{target.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    with store.open_output_stream(draft, compression=None) as writer:
+        yield writer
+    store.move(draft, target)
+
+
 def _open(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = Location(spark, folder).uri.partition(":")
     if scheme == "file":

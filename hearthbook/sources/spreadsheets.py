@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from hearthbook.operators.categories import check_taxonomy
 from hearthbook.schemas import BIGINT, HISTORY, NORMALIZED_SHEET, TAXONOMY, TEXT, layout
-from hearthbook.sources.files import write_files
+from hearthbook.sources.files import write_lines
 from hearthbook.sources.paths import household_file, household_piece, number_piece
 from hearthbook.storage import Location
 
@@ -103,13 +103,9 @@ def write_review_csv(normalized: DataFrame, path: str, rows_per_file: int | None
     part = F.floor(F.zeroifnull("row_no") / rows_per_file) if rows_per_file else F.lit(0)
     options = {**{name: str(value) for name, value in _DIALECT.items()}, "emptyValue": '""'}
     line = F.concat(F.to_csv(F.struct(*REVIEW_HEADERS), options), F.lit("\n"))
-    in_order = F.array_sort(F.collect_list(F.when(F.isnotnull("row_no"), F.struct("row_no", "line"))))
-    content = F.concat(F.lit(",".join(REVIEW_HEADERS.values()) + "\n"), F.array_join(in_order["line"], ""))
     name = household_file("sheet=%d_part=%d", "sheet_id", part).alias("path")
-    # A fixed partition count keeps adaptive execution from giving thousands of small files to one task.
-    partitions = int(normalized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = normalized.select(name, "row_no", line.alias("line")).repartition(partitions, "path")
-    write_files(lines.groupBy("path").agg(content.alias("content")), path)
+    lines = normalized.select(name, "row_no", F.when(F.isnotnull("row_no"), line).alias("line"))
+    write_lines(lines, path, ["row_no", "line"], ",".join(REVIEW_HEADERS.values()) + "\n")
     folder = Location(normalized.sparkSession, path)
     if not folder.find("_SUCCESS"):
         folder.write_text("_SUCCESS", "")

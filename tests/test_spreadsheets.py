@@ -13,7 +13,7 @@ from hearthbook.plans import sheet_flow, tables, updates
 from hearthbook.queries.sheets import sheet_normalize_export
 from hearthbook.schemas import ALIASES, BIGINT, REVIEW, SHEET, SUBCATEGORY_STATS, TAXONOMY, TEXT, layout
 from hearthbook.sources import spreadsheets
-from tests.support import REVIEW_HEADER, assert_rows, assert_same_rows, run_with_stops, values
+from tests.support import REVIEW_HEADER, assert_rows, assert_same_rows, run_with_stops, session_settings, values
 
 
 def records_in(folder):
@@ -56,6 +56,27 @@ def test_a_long_sheet_is_written_in_order_over_several_files(frame, tmp_path):
     assert [int(record["Original Description"]) for record in records_in(tmp_path)] == list(range(2, 26))
 
 
+def test_an_uncut_sheet_reaches_its_file_without_being_gathered(monkeypatch, spark, frame, tmp_path):
+    lengths = {1: 3, 2: 500, 3: 3}
+    lines = [(sheet, number, str(number)) for sheet, length in lengths.items() for number in range(length, 1, -1)]
+    normalized = normalize_sheet(frame(SHEET, "sheet_id row_no description", *lines), {})
+    map_in_arrow = type(normalized).mapInArrow
+
+    def with_small_batches(rows, function, schema):
+        def checked(batch):
+            if batch.nbytes > 4000:
+                raise MemoryError(f"a task was handed {batch.nbytes} bytes at once")
+            return batch
+
+        return map_in_arrow(rows, lambda batches: function(map(checked, batches)), schema)
+
+    monkeypatch.setattr(type(normalized), "mapInArrow", with_small_batches)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        spreadsheets.write_review_csv(normalized, str(tmp_path), rows_per_file=None)
+    assert len(list(tmp_path.rglob("*.csv"))) == 3
+    assert [int(record["Original Description"]) for record in records_in(tmp_path)] == [2, 3, *range(2, 501), 2, 3]
+
+
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
