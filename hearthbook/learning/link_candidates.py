@@ -2,14 +2,18 @@
 
 Two records of one household are candidates if they lie within ``SEARCH_DAYS`` of each other and
 share a trait: the amount, the text or a word. Nearness in amount rules nobody out, since the text or
-the account may speak for a farther row. Crowds with one trait are paired in tiles by many tasks.
+the account may speak for a farther row.
+
+Pairs can far outnumber records, so only records are shuffled, and they bring their fields along. A
+small household's records meet by period. A busy one's meet by period and trait, where a pair counts
+only at the first trait it shares. Crowds with one trait are paired in tiles by many tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.learning.clues import clue
-from hearthbook.operators.joins import TILE_ROWS, pair_join
+from hearthbook.operators.joins import TILE_ROWS, lookup, pair_join
 from hearthbook.schemas import HOUSEHOLD
 from hearthbook.scratch import materialize
 
@@ -19,16 +23,45 @@ PAIR = ["history_id", "ledger_id"]
 
 _MEETING = [*HOUSEHOLD, "trait", "period"]
 
+# Places in a record's list of traits.
+_AMOUNT, _TEXT, _FIRST_WORD = range(3)
+
 
 def candidate_pairs(records: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Each ``PAIR`` of candidates, once."""
-    whole = F.array_compact(F.array(F.when(F.isnotnull("amount"), clue("amount", "amount")), "text"))
-    members = records.withColumn("trait", F.explode(F.concat(whole, "words")))
-    members = members.withColumn("period", F.floor(F.col("day") / SEARCH_DAYS))
-    members = materialize(members.select(*_MEETING, "is_history", "id", "day"))
+    """Each ``PAIR`` of candidates, once, with the other fields of its two records as the structs ``h`` and ``l``."""
+    fields = F.struct(*records.drop("id", "is_history", *HOUSEHOLD).columns)
+    # If one side is broadcast, pairs are made where the other is read, so households must not lie together.
+    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    records = materialize(records.repartition(partitions, F.xxhash64("id")))
+    busy = materialize(records.groupBy(*HOUSEHOLD).agg((F.count("*") > tile_rows).alias("is_busy")).where("is_busy"))
+    traits = F.concat(F.array(F.when(F.isnotnull("amount"), clue("amount", "amount")), "text"), "words")
+    members = (
+        lookup(records, busy, HOUSEHOLD, "left")
+        .select("*", F.posexplode(F.when(F.col("is_busy"), traits).otherwise(F.lit([0]))).alias("place", "trait"))
+        .where("trait IS NOT NULL")
+        .withColumn("period", F.floor(F.col("day") / SEARCH_DAYS))
+        .withColumn("fields", fields)
+    )
 
-    ours = members.where("is_history").selectExpr(*_MEETING, "id AS history_id", "day AS history_day")
+    ours = members.where("is_history").selectExpr(*_MEETING, "is_busy", "place", "id AS history_id", "fields AS h")
     ours = ours.withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
-    banks = members.where("NOT is_history").selectExpr(*_MEETING, "id AS ledger_id", "day AS ledger_day")
+    banks = members.where("NOT is_history").selectExpr(*_MEETING, "id AS ledger_id", "fields AS l")
     pairs = pair_join(ours, banks, _MEETING, tile_rows=tile_rows)
-    return pairs.where(F.abs(F.col("ledger_day") - F.col("history_day")) <= SEARCH_DAYS).select(*PAIR).distinct()
+    is_near = F.abs(F.col("l.day") - F.col("h.day")) <= SEARCH_DAYS
+    return pairs.where(is_near & _counts_here()).select(*PAIR, "h", "l")
+
+
+def _counts_here() -> Column:
+    """Whether two records that have met share a trait and, if they met by one, no earlier one."""
+    same_amount, same_text = (F.expr(f"(h.{name} = l.{name}) IS TRUE") for name in ("amount", "text"))
+    place = F.col("place")
+
+    def share_any(words: Column) -> Column:
+        return same_amount | same_text | F.arrays_overlap(words, "l.words")
+
+    return (
+        F.when(F.isnull("is_busy"), share_any(F.col("h.words")))
+        .when(place == _AMOUNT, True)
+        .when(place == _TEXT, ~same_amount)
+        .otherwise(~share_any(F.slice("h.words", 1, place - _FIRST_WORD)))
+    )

@@ -15,7 +15,7 @@ from hearthbook.learning.clues import clue
 from hearthbook.learning.link_candidates import PAIR, SEARCH_DAYS, candidate_pairs
 from hearthbook.operators.frames import stack
 from hearthbook.operators.history import with_typed_dates
-from hearthbook.operators.joins import lookup, missing_from
+from hearthbook.operators.joins import found_in, key_counts, lookup, sift
 from hearthbook.operators.names import account_links
 from hearthbook.operators.numbering import number_copies, with_position
 from hearthbook.operators.overlap import overlap_windows
@@ -41,12 +41,13 @@ def link_leftovers(history: DataFrame, ledger: DataFrame, min_probability: float
     """
     history = with_typed_dates(history)
     periods = materialize(overlap_windows(history, ledger).select(*HOUSEHOLD, "window_start", "window_end"))
-    leftovers = materialize(_with_entry(_leftovers(history, ledger, periods)))
+    unmatched = materialize(_unmatched_keys(history, ledger, periods))
+    leftovers = materialize(_with_entry(_leftovers(history, unmatched)))
     described = ["transaction_type", "account_name", "original_description", "description", "merchant", "content"]
     entries = leftovers.groupBy("entry", *HOUSEHOLD, "transaction_date").agg(
         total("amount").alias("amount"), *[F.min(name).alias(name) for name in described]
     )
-    bank_rows = _leftovers(ledger, history, periods).withColumn("content", F.xxhash64("row_id"))
+    bank_rows = _leftovers(ledger, unmatched).withColumn("content", F.xxhash64("row_id"))
     copies = materialize(number_copies(_as_records(stack(entries, bank_rows)), ["id"], "content"))
     records = copies.where("place = 1").selectExpr("id", "record.*", "group_rows AS copies")
 
@@ -66,11 +67,18 @@ def link_leftovers(history: DataFrame, ledger: DataFrame, min_probability: float
     )
 
 
-def _leftovers(rows: DataFrame, other_side: DataFrame, periods: DataFrame) -> DataFrame:
+def _unmatched_keys(history: DataFrame, ledger: DataFrame, periods: DataFrame) -> DataFrame:
     near = F.col("transaction_date").between(
         F.date_sub("window_start", MAX_SHIFT_DAYS), F.date_add("window_end", MAX_SHIFT_DAYS)
     )
-    return missing_from(lookup(rows, periods, HOUSEHOLD).where(near), other_side, MATCH_KEY).select(*rows.columns)
+    unmatched = key_counts(history, ledger, MATCH_KEY).where("NOT matched")
+    return lookup(unmatched, periods, HOUSEHOLD).where(near).select(*MATCH_KEY)
+
+
+def _leftovers(rows: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """The rows with one of these keys. Most have none, and are sifted out before the shuffle."""
+    likely, _ = sift(rows, unmatched, MATCH_KEY)
+    return found_in(likely, unmatched, MATCH_KEY, null_safe=True)
 
 
 def _with_entry(history: DataFrame) -> DataFrame:
@@ -101,24 +109,45 @@ def _as_records(rows: DataFrame) -> DataFrame:
 
 
 def _link(records: DataFrame, known_accounts: DataFrame, min_probability: float) -> DataFrame:
-    """Links between records, each for a number of their copies."""
-    compared = materialize(_compare(candidate_pairs(records), records, known_accounts))
+    """Links between records, each for a number of their copies.
+
+    The candidates are too many to store. They are made twice: to be counted, and to pick the probable ones.
+    """
+    compared = _compare(candidate_pairs(_with_aliases(records, known_accounts)))
     probabilities = materialize(_probabilities(compared).where(F.col("probability") >= min_probability))
-    return _one_to_one(_weigh(lookup(compared, probabilities, [*_LIKENESS, "distance"])))
+    near = compared.where(F.col("distance") <= MAX_SHIFT_DAYS)
+    # Grades and short distances have only a few hundred combinations.
+    return _one_to_one(_weigh(near.join(F.broadcast(probabilities), [*_LIKENESS, "distance"])))
+
+
+def _with_aliases(records: DataFrame, known_accounts: DataFrame) -> DataFrame:
+    """Replace each record's account name by a code, ``account``, and list ``aliases`` of it on the other side.
+
+    Of two linked names, only the one with fewer links lists the other. A name that stands for many
+    accounts thus does not carry them all on each of its records.
+    """
+    links = known_accounts
+    for side in ("one", "other"):
+        name = [*HOUSEHOLD, side]
+        links = lookup(links, known_accounts.groupBy(*name).agg(F.count("*").alias(f"{side}_links")), name)
+    lists = (
+        links.withColumn("is_history", F.expr("one_links <= other_links"))
+        .groupBy(*HOUSEHOLD, "is_history", F.expr("if(is_history, one, other)").alias("account_name"))
+        .agg(F.collect_list(clue("account", F.expr("if(is_history, other, one)"))).alias("aliases"))
+    )
+    account = F.when(F.isnotnull("account_name"), clue("account", "account_name"))
+    listed = lookup(records, lists, [*HOUSEHOLD, "is_history", "account_name"], "left")
+    return listed.withColumn("account", account).drop("account_name")
 
 
-def _compare(pairs: DataFrame, records: DataFrame, known_accounts: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame) -> DataFrame:
     """Each pair's distance in days, and its likeness as one of a few grades per field.
 
     Pairs of opposite directions are dropped. The two sides of a transfer are close in time and equal
     in amount without being one transaction, and the calendar cannot teach that.
     """
-    fields = "struct(copies, day, amount, is_credit, text, words)"
-    ours = records.where("is_history").selectExpr("id AS history_id", *HOUSEHOLD, "account_name AS one", f"{fields} h")
-    banks = records.where("NOT is_history").selectExpr("id AS ledger_id", "account_name AS other", f"{fields} l")
-    pairs = lookup(lookup(pairs, ours, ["history_id"]), banks, ["ledger_id"])
     pairs = pairs.where("(h.is_credit != l.is_credit) IS NOT TRUE")
-    aliases = known_accounts.withColumn("is_alias", F.lit(True))
+    pairs = pairs.withColumn("common_words", F.size(F.array_intersect("h.words", "l.words")))
 
     change, day_gap = F.col("l.amount") - F.col("h.amount"), F.col("l.day") - F.col("h.day")
     amounts = (
@@ -126,18 +155,18 @@ def _compare(pairs: DataFrame, records: DataFrame, known_accounts: DataFrame) ->
         .when(change == 0, "equal")
         .when(F.abs(change) * 4 <= F.col("l.amount"), "close")
     )
-    common_words = F.size(F.array_intersect("h.words", "l.words"))
-    fewer_words = F.least(F.size("h.words"), F.size("l.words"))
+    common_words, fewer_words = F.col("common_words"), F.least(F.size("h.words"), F.size("l.words"))
     texts = (
         F.when(F.col("h.text") == F.col("l.text"), "equal")
         .when(fewer_words == 0, "unknown")
         .when(common_words == fewer_words, "contained")
         .when(common_words >= 2, "close")
     )
-    same_account = (F.col("one") == F.col("other")) | F.col("is_alias")
-    accounts = F.when(F.isnull("one") | F.isnull("other"), "unknown").when(same_account, "equal")
+    one, other = F.col("h.account"), F.col("l.account")
+    same_account = (one == other) | F.array_contains("h.aliases", other) | F.array_contains("l.aliases", one)
+    accounts = F.when(one.isNull() | other.isNull(), "unknown").when(same_account, "equal")
     grades = zip(_LIKENESS, (amounts, texts, accounts), strict=True)
-    return lookup(pairs, aliases, [*HOUSEHOLD, "one", "other"], "left").select(
+    return pairs.select(
         *PAIR,
         F.col("h.copies").alias("history_copies"),
         F.col("l.copies").alias("ledger_copies"),

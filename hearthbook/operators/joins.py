@@ -1,6 +1,6 @@
 """Equi-joins that hold up when a single key has a large share of the rows.
 
-No join here forces a broadcast. Spark broadcasts a side only if its size is under the session's
+No join here forces a broadcast of rows. Spark broadcasts a side only if its size is under the session's
 threshold, and each function says what happens to a hot key beyond that.
 """
 
@@ -17,6 +17,9 @@ from hearthbook.scratch import materialize
 TILE_ROWS = 2_000
 MAX_TILES_PER_SIDE = 65_536
 
+# The bitmap of :func:`sift` has at most this many 64-bit words, which is 16 MiB of bits.
+SIEVE_WORDS = 2**21
+
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
@@ -47,6 +50,23 @@ def missing_from(rows: DataFrame, other: DataFrame, keys: Sequence[str], null_sa
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti", null_safe)
 
 
+def sift(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], words: int = SIEVE_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those whose key may occur in ``other`` and those whose key does not.
+
+    The other side's keys, which must be of the same types, are hashed into a bitmap of bounded size,
+    and that is broadcast. The fuller it is, the more rows land in the first part without need.
+    """
+    code = F.xxhash64(*map(quoted, keys))
+    word = F.pmod(F.shiftright(code, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
+    bitmap = materialize(other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    may_occur = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return marked.where(may_occur).drop(*bitmap.columns), marked.where(~may_occur).drop(*bitmap.columns)
+
+
 def key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, ``left_rows``, ``right_rows`` and whether a join would have ``matched`` them."""
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))

@@ -2,6 +2,7 @@
 
 import datetime
 import io
+import re
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
@@ -106,14 +107,20 @@ def session_settings(spark, settings):
             spark.conf.set(key, value)
 
 
-def final_plan(rows):
+def final_plan(rows, mode="simple"):
     """The physical plan as it was really run."""
     rows.collect()
     with redirect_stdout(io.StringIO()) as output:
-        rows.explain()
+        rows.explain(mode)
     return output.getvalue().partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows):
+    """How many rows went through the shuffles of a plan as it was really run."""
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", final_plan(rows, "formatted"))
+    return sum(map(float, counts))
+
+
 class Stopped(Exception):
     """Stands for a job that dies."""
 
