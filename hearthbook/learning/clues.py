@@ -1,5 +1,6 @@
 """Facts about a transaction, as 64-bit codes under which a model keeps its statistics."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,10 +8,17 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import ColumnOrName
 from hearthbook.functions.text import keywords
+from hearthbook.operators.joins import lookup
+from hearthbook.scratch import materialize
 
 # Weights are stored as whole millionths, so that their sums do not depend on the order of rows.
 WEIGHT_UNIT = 1_000_000
 
+CLUES_PER_TASK = 1_000_000
+
+# A clue that would fill more than this share of a task is looked up where its rows are.
+_COMMON_SHARE = 0.1
+
 
 def clue(kind: str, *values: ColumnOrName) -> Column:
     """The code of one kind of fact with the given values."""
@@ -24,6 +32,22 @@ def one_row_per_clue(rows: DataFrame, clues: Sequence[Column]) -> DataFrame:
     return with_words.withColumn("clue", F.explode_outer(F.concat(F.array_compact(F.array(*clues)), of_words)))
 
 
+def look_up_clues(model: DataFrame, rows: DataFrame, clues: Sequence[Column], key: Sequence[str]) -> DataFrame:
+    """Each row's ``key`` with every ``clue`` it has and the model's columns for that clue, partitioned by the key.
+
+    A task sorts or sums about ``CLUES_PER_TASK`` of them, however many there are. Some clues are on
+    most rows, so those are kept out of the shuffle by clue and joined to their small part of the model.
+    """
+    found = materialize(one_row_per_clue(rows, clues).select(*key, "clue"))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(found.count() / CLUES_PER_TASK))
+    common = found.groupBy("clue").count().where(F.col("count") > CLUES_PER_TASK * _COMMON_SHARE).select("clue")
+    model = model.repartition(tasks, "clue")
+    common = materialize(common.join(model.hint("merge"), "clue", "left"))
+    rare = lookup(found, common, ["clue"], "left_anti").repartition(tasks, "clue")
+    known = lookup(found, common, ["clue"]).unionByName(rare.join(model.hint("merge"), "clue", "left"))
+    return known.repartition(tasks, *key)
+
+
 def size_band(amount: ColumnOrName) -> Column:
     """A rough size of an amount. All possible amounts fall into 74 bands."""
     return F.floor(F.log1p(F.abs(amount)) * 2)

@@ -7,8 +7,7 @@ clue weighs more the more rows it has been seen on, and the more one-sided they
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.learning.clues import WEIGHT_UNIT, clue, one_row_per_clue
-from hearthbook.operators.joins import lookup
+from hearthbook.learning.clues import WEIGHT_UNIT, clue, look_up_clues, one_row_per_clue
 from hearthbook.schemas import BIGINT, layout
 
 MODEL = layout(clue=BIGINT, weight=BIGINT, weight_for_shared=BIGINT)
@@ -35,7 +34,7 @@ def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
     row = ["row_id", "household_id"]
     probability = F.coalesce(F.sum("weight_for_shared") / F.sum("weight"), F.lit(0.5))
     return (
-        lookup(one_row_per_clue(rows, _clues()), model, ["clue"], "left")
+        look_up_clues(model, rows, _clues(), row)
         .groupBy(*row)
         .agg(probability.alias("shared_probability"), (probability >= 0.5).alias("predicted_shared"))
     )

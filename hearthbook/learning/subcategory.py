@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import commonest
-from hearthbook.learning.clues import WEIGHT_UNIT, clue, one_row_per_clue, size_band
-from hearthbook.operators.joins import lookup
+from hearthbook.learning.clues import WEIGHT_UNIT, clue, look_up_clues, one_row_per_clue, size_band
 from hearthbook.schemas import BIGINT, TEXT, layout
 
 MODEL = layout(clue=BIGINT, label=TEXT, vote=BIGINT)
@@ -34,7 +33,7 @@ def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
     """Each row's ``predicted_subcategory`` and ``confidence``. Without any known clue it is the commonest label."""
     row = ["row_id", "household_id"]
     fallback = model.where(F.col("clue") == clue("any")).agg(F.min("label")).scalar()
-    votes = lookup(one_row_per_clue(rows, _clues()), model, ["clue"], "left")
+    votes = look_up_clues(model, rows, _clues(), row)
     confidence = F.max("votes") / (F.sum("votes") + _DOUBT)
     return (
         votes.groupBy(*row, "label")

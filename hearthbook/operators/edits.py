@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.csv_fields import field_named
 from hearthbook.functions.dates import audit_date
 from hearthbook.functions.money import try_parse_currency
-from hearthbook.operators.joins import lookup
+from hearthbook.operators.joins import lookup, sift
 
 UPLOAD = ["upload_id", "household_id", "path"]
 
@@ -60,6 +60,7 @@ def apply_edits(ledger: DataFrame, edits: DataFrame, as_of: datetime.date | None
     """The ledger with the last readable cell of each row and column. Rows that end up different are dated.
 
     An empty cell clears a value, but leaves empty text as it is, since CSV cannot tell the two apart.
+    Rows that no record names are sifted out before the join, so the ledger is not shuffled whole.
     """
     order = F.struct("uploaded_at", "upload_id", "record_no")
 
@@ -72,10 +73,14 @@ def apply_edits(ledger: DataFrame, edits: DataFrame, as_of: datetime.date | None
         stays = edit.isNull() | (edit["value"].isNull() & (F.col(name).cast("string") == ""))
         return F.when(stays, F.col(name)).otherwise(edit["value"]).alias(name)
 
-    latest = edits.where("applies").groupBy("row_id").agg(F.struct(*map(last_readable, EDITABLE)).alias("_edit"))
-    edited = ledger.join(latest, "row_id", "left").withColumn("_edit", F.struct(*map(outcome, EDITABLE)))
+    applying = edits.where("applies")
+    named, untouched = sift(ledger, applying, ["row_id"])
+    latest = applying.groupBy("row_id").agg(F.struct(*map(last_readable, EDITABLE)).alias("_edit"))
+    # Edits compress so well that their files say little about the size of a broadcast.
+    edited = named.join(latest.hint("merge"), "row_id", "left").withColumn("_edit", F.struct(*map(outcome, EDITABLE)))
     dated = F.when(F.col("_edit") == F.struct(*EDITABLE), F.col("date_updated")).otherwise(audit_date(as_of))
-    return edited.withColumns({name: F.col("_edit")[name] for name in EDITABLE} | {"date_updated": dated}).drop("_edit")
+    edited = edited.withColumns({name: F.col("_edit")[name] for name in EDITABLE} | {"date_updated": dated})
+    return edited.drop("_edit").unionByName(untouched)
 
 
 def _has_column(name: str) -> Column:

@@ -20,10 +20,10 @@ def stage_exports(warehouse: Warehouse, lines: DataFrame, skip_copies: bool = Fa
     household has sent the same bytes before.
     """
     landing = warehouse.table(tables.EXPORT_LINES)
-    _finish_intakes(warehouse, skip_copies)
+    finish_intakes(warehouse, skip_copies)
     unseen = exports.without_files(lines, warehouse.table(tables.EXPORTS).read())
     landing.append(exports.bind_fields(unseen), landing.next_label("intake"))
-    _finish_intakes(warehouse, skip_copies)
+    finish_intakes(warehouse, skip_copies)
 
 
 def ingest_bank_exports(warehouse: Warehouse, folder: str, framing: Framing = USUAL_FRAMING) -> DataFrame:
@@ -90,7 +90,7 @@ def _accepted(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return exports.without_files(lines, rejected)
 
 
-def _finish_intakes(warehouse: Warehouse, skip_copies: bool) -> None:
+def finish_intakes(warehouse: Warehouse, skip_copies: bool) -> None:
     landing, manifests, staged = map(warehouse.table, (tables.EXPORT_LINES, tables.EXPORTS, tables.STAGED))
     for label in landing.labels_missing_from(staged):
         lines = landing.written(label)

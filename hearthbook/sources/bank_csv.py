@@ -22,10 +22,19 @@ from hearthbook.operators.joins import lookup
 from hearthbook.operators.numbering import number_within
 from hearthbook.schemas import BIGINT, TEXT, layout
 from hearthbook.scratch import materialize
-from hearthbook.sources.files import LISTING, copy_files, list_files, read_files, relative_path, write_files
+from hearthbook.sources.files import (
+    LISTING,
+    copy_files,
+    list_files,
+    read_files,
+    relative_path,
+    stream_listings,
+    write_files,
+)
 from hearthbook.sources.paths import household_file, household_piece, number_piece, time_piece, time_stamp
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# The names under which Hadoop's tools keep files and folders that are not finished.
+_UNFINISHED = r"(^|/)(_[^/=]*|[^/]*\._COPYING_)(/|\z)"
 _PIECES = "export=%d_downloaded=%s"
 _DIGEST_SEEDS = (1, 2)
 
@@ -51,22 +60,30 @@ def read_bank_csv(spark: SparkSession, folder: str, framing: Framing = USUAL_FRA
     one row with ``record_no`` 0 and no fields.
     """
     scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return with_unscanned(_frame_whole(scan, folder, framing), list_files(spark, folder), folder, framing)
+    small = scan.where(F.col("length") <= framing.whole_file_bytes).select(
+        relative_path(spark, folder, "path").alias("path"),
+        F.col("length").alias("size"),
+        F.unix_millis("modificationTime").alias("modified_millis"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+    )
+    lines = _frame_whole(small.where(~_has_hidden_part()), framing)
+    return with_unscanned(lines, list_files(spark, folder), folder, framing)
+
+
+def stream_bank_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream whose every batch lists the exports that have arrived so far, for :func:`read_listed_bank_csv`."""
+    return stream_listings(spark, folder).where(~F.col("path").rlike(_UNFINISHED))
 
 
-def stream_bank_csv(
-    spark: SparkSession, folder: str, files_per_batch: int, framing: Framing = USUAL_FRAMING
-) -> DataFrame:
-    """A stream of the lines of exports as they arrive. Each batch still needs :func:`with_unscanned`."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    scan = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _frame_whole(scan, folder, framing)
+def read_listed_bank_csv(files: DataFrame, folder: str, framing: Framing = USUAL_FRAMING) -> DataFrame:
+    """The rows of :func:`read_bank_csv` for the listed ``files`` only. Their names never leave the tasks."""
+    lines = _frame_whole(read_files(files.where(_is_scanned(framing)), folder), framing)
+    return with_unscanned(lines, files, folder, framing)
 
 
 def with_unscanned(lines: DataFrame, files: DataFrame, folder: str, framing: Framing = USUAL_FRAMING) -> DataFrame:
     """Add the lines of those of the listed ``files`` that a scan of whole files leaves out."""
-    is_scanned = F.col("size").between(1, framing.whole_file_bytes) & ~_has_hidden_part()
-    others = materialize(files.where(~is_scanned))
+    others = materialize(files.where(~_is_scanned(framing)))
     return lines if others.isEmpty() else stack(lines, _frame_in_blocks(others, folder, framing))
 
 
@@ -93,6 +110,10 @@ def _has_hidden_part() -> Column:
     return F.col("path").rlike("(^|/)_")
 
 
+def _is_scanned(framing: Framing) -> Column:
+    return F.col("size").between(1, framing.whole_file_bytes) & ~_has_hidden_part()
+
+
 def _split_lines(text: Column) -> Column:
     """Lines end in LF or CRLF, and a final ending starts no further line."""
     return F.regexp_extract_all(text, F.lit(r"(?!\z)((?:[^\r\n]++|\r(?!\n))*+)(?:\r?\n|\z)"), 1)
@@ -102,21 +123,14 @@ def _line_hash(seed: int, place: Column, line: Column) -> Column:
     return F.xxhash64(F.lit(seed), place.cast("bigint"), line)
 
 
-def _frame_whole(scan: DataFrame, folder: str, framing: Framing) -> DataFrame:
+def _frame_whole(texts: DataFrame, framing: Framing) -> DataFrame:
     def digest_part(seed: int) -> Column:
         hashes = F.transform("lines", lambda line, number: _line_hash(seed, number + 1, line))
         return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, one: so_far.bitwiseXOR(one))
 
     kept = F.greatest(F.size("lines") - framing.skip_head - framing.skip_foot, F.lit(0))
     files = (
-        scan.where(F.col("length") <= framing.whole_file_bytes)
-        .select(
-            relative_path(scan.sparkSession, folder, "path").alias("path"),
-            F.col("length").alias("size"),
-            F.unix_millis("modificationTime").alias("modified_millis"),
-            _split_lines(without_byte_order_mark(F.make_valid_utf8(F.col("content").cast("string")))).alias("lines"),
-        )
-        .where(~_has_hidden_part())
+        texts.withColumn("lines", _split_lines(without_byte_order_mark("content")))
         .withColumn("digest", F.concat_ws("/", "size", *map(digest_part, _DIGEST_SEEDS)))
         .withColumn("body", F.array_remove(F.slice("lines", framing.skip_head + 1, kept), ""))
         .withColumns({"header_line": F.get("body", 0), "record_count": F.greatest(F.size("body") - 1, F.lit(0))})

@@ -44,7 +44,22 @@ def list_files(spark: SparkSession, folder: str, share_out: int = FOLDERS_TO_SHA
 
     One task descends until it has ``share_out`` sub-folders before it, which many tasks then finish.
     """
-    store, base = _open(spark, folder)
+    return _listing(spark.range(1, numPartitions=1), folder, share_out)
+
+
+def stream_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream whose every batch is :func:`list_files` at that moment.
+
+    Spark's own file stream collects every file's status on the driver, several times per batch.
+    Here the names stay in the tasks.
+    """
+    clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return _listing(clock, folder, FOLDERS_TO_SHARE_OUT)
+
+
+def _listing(start: DataFrame, folder: str, share_out: int) -> DataFrame:
+    """List the folder, beginning in the task of the one partition that ``start`` has."""
+    store, base = _open(start.sparkSession, folder)
     schema = to_arrow_schema(LISTING)
 
     def described(entry: fs.FileInfo) -> dict:
@@ -65,25 +80,11 @@ def list_files(spark: SparkSession, folder: str, share_out: int = FOLDERS_TO_SHA
             yield batch.filter(batch["size"].is_valid())
             yield from descend(batch.filter(batch["size"].is_null()).to_pylist(), math.inf)
 
-    upper = spark.range(1, numPartitions=1).mapInArrow(lambda _: descend([{"path": ""}], share_out), LISTING)
+    upper = start.mapInArrow(lambda _: descend([{"path": ""}], share_out), LISTING)
     listed = _dealt_out(upper, "path").mapInArrow(finish, LISTING)
     return listed.where(F.substring_index("path", "/", -1) != "_SUCCESS")
 
 
-def describe_files(paths: DataFrame, folder: str) -> DataFrame:
-    """The ``LISTING`` of the files at the given relative paths, without listing any folder."""
-    store, base = _open(paths.sparkSession, folder)
-    schema = to_arrow_schema(LISTING)
-
-    def look_up(batches):
-        for batch in batches:
-            entries = store.get_file_info([f"{base}/{path}" for path in batch["path"].to_pylist()])
-            sizes, times = [entry.size for entry in entries], [(entry.mtime_ns or 0) // 10**6 for entry in entries]
-            yield pa.record_batch([batch["path"], sizes, times], schema=schema)
-
-    return paths.select("path").mapInArrow(look_up, LISTING).where("size IS NOT NULL")
-
-
 def read_files(files: DataFrame, folder: str, block_bytes: int | None = None) -> DataFrame:
     """Add the ``content`` of listed files, as valid UTF-8.
 

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthbook.operators.frames import stack
+from hearthbook.operators.numbering import assign_row_ids
 from hearthbook.plans import tables
-from hearthbook.plans.bank_flow import stage_exports
-from hearthbook.schemas import BIGINT, DATE, HOUSEHOLD, layout
-from hearthbook.sources.bank_csv import USUAL_FRAMING, Framing, stream_bank_csv, with_unscanned
-from hearthbook.sources.files import describe_files, relative_path
+from hearthbook.plans.bank_flow import finish_intakes, stage_exports
+from hearthbook.schemas import BIGINT, DATE, HOUSEHOLD, TEXT, layout
+from hearthbook.scratch import materialize
+from hearthbook.sources.bank_csv import USUAL_FRAMING, Framing, read_listed_bank_csv, stream_bank_csv
 from hearthbook.sources.warehouse import TableSpec, Warehouse
 from hearthbook.streaming.keyed_table import KeyedTable
-from hearthbook.streaming.runner import files_of_batch, run_stream
+from hearthbook.streaming.runner import run_stream
 
 _COUNTS = ["files_seen", "distinct_files", "rejected_files", "record_count"]
 
@@ -20,6 +21,8 @@ INTAKE_SUMMARY = TableSpec(
     "reports.intake_summary", layout(household_id=BIGINT, **dict.fromkeys(_COUNTS, BIGINT), last_date=DATE)
 )
 
+TAKEN_FILES = TableSpec("checkpoints.taken_exports", layout(path=TEXT))
+
 
 def intake_summary(warehouse: Warehouse) -> KeyedTable:
     """Per household, the files seen and what the distinct ones held."""
@@ -33,17 +36,28 @@ def watch_exports(
     files_per_batch: int = 200_000,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Stage each distinct export once, list the rejected ones, and keep the intake summary."""
-    spark = warehouse.spark
-
-    def store(batch: DataFrame, label: str) -> None:
-        # Empty and oversized files set off a batch, but bring no rows into it.
-        paths = files_of_batch(warehouse, label).select(relative_path(spark, folder, "uri").alias("path"))
-        lines = with_unscanned(batch, describe_files(paths, folder), folder, framing)
-        stage_exports(warehouse, lines, skip_copies=True)
+    """Stage each distinct export once, list the rejected ones, and keep the intake summary.
+
+    New files are taken oldest first, ``files_per_batch`` at a time. A file is recorded as taken only when
+    all else is stored. After a stop it is read again, and the manifest keeps it from being staged twice.
+    """
+    taken = warehouse.table(TAKEN_FILES)
+
+    def store(listing: DataFrame, _label: str) -> None:
+        finish_intakes(warehouse, skip_copies=True)
         _summarize_intakes(warehouse)
+        # Paths compress so well that their files say little about the size of a broadcast.
+        new = listing.join(taken.read().hint("merge"), "path", "left_anti")
+        if not new.count():
+            return
+        queue = assign_row_ids(materialize(new), order_by=["modified_millis", "path"])
+        for done in range(0, queue.count(), files_per_batch):
+            files = queue.where(F.col("row_id").between(done + 1, done + files_per_batch)).drop("row_id")
+            stage_exports(warehouse, read_listed_bank_csv(files, folder, framing), skip_copies=True)
+            _summarize_intakes(warehouse)
+            taken.append(files.select("path"))
 
-    return run_stream(warehouse, "exports", stream_bank_csv(spark, folder, files_per_batch, framing), store, interval)
+    return run_stream(warehouse, "export_listings", stream_bank_csv(warehouse.spark, folder), store, interval)
 
 
 def _summarize_intakes(warehouse: Warehouse) -> None:

@@ -13,10 +13,11 @@ from hearthbook.plans import sheet_flow, tables, updates
 from hearthbook.queries import sheet_files
 from hearthbook.queries.workspace import open_books
 from hearthbook.schemas import LEDGER
+from hearthbook.scratch import materialize
 from hearthbook.sources import inputs
-from hearthbook.sources.sheet_files import write_ledger_uploads
+from hearthbook.sources.sheet_files import read_ledger_uploads, write_ledger_uploads
 from hearthbook.sources.spreadsheets import SHEET_HEADERS, write_ledger_csv
-from tests.support import REVIEW_HEADER, assert_rows, assert_same_rows, values
+from tests.support import REVIEW_HEADER, assert_rows, assert_same_rows, session_settings, shuffled_rows, values
 
 HEADERS = list(SHEET_HEADERS.values())
 HEADER = ",".join(HEADERS)
@@ -115,3 +116,15 @@ def test_an_unedited_export_and_a_second_import_change_no_row(spark, awkward_dir
     once, twice = (updates.import_edits(books, str(tmp_path / "edited"), datetime.date(2030, 1, day)) for day in (1, 2))
     assert once.where("date_updated = '2030-01-01'").count() > 10
     assert_same_rows(twice, once)
+
+
+def test_rows_that_no_record_names_are_kept_without_being_shuffled(spark, frame, tmp_path):
+    ledger = materialize(frame(LEDGER, "row_id", *[(number,) for number in range(2000)], tags="old"))
+    (tmp_path / "household=1.csv").write_text("row_id,tags\n7,new\n8,old\n5000,new\n")
+    found = materialize(edits.bind_edits(read_ledger_uploads(spark, str(tmp_path)), ledger))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        edited = edits.apply_edits(ledger, found, datetime.date(2030, 1, 1))
+        assert 0 < shuffled_rows(edited) < 10
+    unchanged = [(number, "old", None) for number in range(2000) if number != 7]
+    assert edited.dtypes == ledger.dtypes
+    assert_rows(edited, "row_id tags date_updated", (7, "new", "2030-01-01"), *unchanged)
