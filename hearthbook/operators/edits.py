@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.csv_fields import field_named
 from hearthbook.functions.dates import audit_date
 from hearthbook.functions.money import try_parse_currency
+from hearthbook.operators.frames import stack
 from hearthbook.operators.joins import lookup, sift
 
 UPLOAD = ["upload_id", "household_id", "path"]
@@ -21,19 +22,21 @@ def bind_edits(records: DataFrame, ledger: DataFrame) -> DataFrame:
     """Give uploaded records the text of each editable cell, and say whether each ``applies``.
 
     A record applies if its row id is all digits and names a ledger row of the household that sent it.
+    Of its file's header it keeps only the ``missing_columns``, since the header can outweigh the cells.
     """
     id_text = field_named(F.lit("row_id"))
     bound = records.select(
         *UPLOAD,
         "uploaded_at",
         "record_no",
-        "header",
+        F.array_except(F.lit(["row_id", *EDITABLE]), "header").alias("missing_columns"),
         id_text.alias("row_id_text"),
         F.when(id_text.rlike(r"\A[0-9]+\z"), id_text.try_cast("bigint")).alias("row_id"),
         *[field_named(F.lit(name)).alias(name) for name in EDITABLE],
     )
     rows = ledger.select("row_id", "household_id", F.lit(True).alias("applies"))
-    return lookup(bound, rows, ["row_id", "household_id"], "left").fillna(False, ["applies"])
+    # Serial ids compress so well that their files say little about the size of a broadcast.
+    return lookup(bound, rows.hint("merge"), ["row_id", "household_id"], "left").fillna(False, ["applies"])
 
 
 def files_without_ids(edits: DataFrame) -> DataFrame:
@@ -56,6 +59,13 @@ def unreadable_cells(edits: DataFrame) -> DataFrame:
     return edits.where("applies").select(*UPLOAD, "record_no", "row_id", F.inline(F.array_compact(F.array(*cells))))
 
 
+def with_unreadable_counts(ledger: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add each row's number of ``unreadable_cells``. Few rows have any, and the others are not shuffled."""
+    named, others = sift(ledger, cells, ["row_id"])
+    counts = cells.groupBy("row_id").agg(F.count("*").alias("unreadable_cells"))
+    return stack(named.join(counts, "row_id", "left"), others).fillna(0, ["unreadable_cells"])
+
+
 def apply_edits(ledger: DataFrame, edits: DataFrame, as_of: datetime.date | None = None) -> DataFrame:
     """The ledger with the last readable cell of each row and column. Rows that end up different are dated.
 
@@ -84,7 +94,7 @@ def apply_edits(ledger: DataFrame, edits: DataFrame, as_of: datetime.date | None
 
 
 def _has_column(name: str) -> Column:
-    return F.array_contains("header", name).eqNullSafe(True)
+    return F.array_contains("missing_columns", name).eqNullSafe(False)
 
 
 def _value(name: str) -> Column:

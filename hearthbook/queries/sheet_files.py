@@ -3,8 +3,8 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from hearthbook.operators.edits import with_unreadable_counts
 from hearthbook.plans import sheet_flow, updates
 from hearthbook.queries.defaults import RUN_DATE
 from hearthbook.queries.workspace import open_books
@@ -45,10 +45,8 @@ def ledger_sheet_import(spark: SparkSession, data_dir: str, as_of: datetime.date
     warehouse, folder = open_books(spark, data_dir), scratch_path(spark, "uploads")
     write_ledger_uploads(LEDGER_UPLOADS.read(spark, data_dir), folder)
     ledger = updates.import_edits(warehouse, folder, as_of)
-    faults = warehouse.read("reports.unreadable_cells").groupBy("row_id").count()
-    return ledger.join(faults, "row_id", "left").select(
-        "row_id", *MATCH_KEY, *IMPORTED_COLUMNS, "date_updated", F.zeroifnull("count").alias("unreadable_cells")
-    )
+    counted = with_unreadable_counts(ledger, warehouse.read("reports.unreadable_cells"))
+    return counted.select("row_id", *MATCH_KEY, *IMPORTED_COLUMNS, "date_updated", "unreadable_cells")
 
 
 def _download_folder(spark: SparkSession, data_dir: str) -> str:

@@ -128,3 +128,22 @@ def test_rows_that_no_record_names_are_kept_without_being_shuffled(spark, frame,
     unchanged = [(number, "old", None) for number in range(2000) if number != 7]
     assert edited.dtypes == ledger.dtypes
     assert_rows(edited, "row_id tags date_updated", (7, "new", "2030-01-01"), *unchanged)
+
+
+def test_records_do_not_carry_their_files_header_into_the_join(spark, frame, tmp_path):
+    notes = ",".join(f"note {number}" for number in range(200))
+    (tmp_path / "household=1.csv").write_text(f"row_id,tags,{notes}\n7,new\n")
+    found = edits.bind_edits(read_ledger_uploads(spark, str(tmp_path)), frame(LEDGER, "row_id", (7,)))
+    assert_rows(found, "record_no row_id tags applies", (0, None, "tags", False), (1, 7, "new", True))
+    assert "note 199" not in str(found.collect())
+
+
+def test_unreadable_cells_are_counted_without_shuffling_the_other_rows(spark, frame, tmp_path):
+    folder, text = str(tmp_path), "row_id,shared,itemized\n7,maybe,2\n7,yes,\n8,true,\n5000,maybe,\n"
+    frame(LEDGER, "row_id", *[(number,) for number in range(2000)]).write.parquet(inputs.LEDGER.path(folder))
+    uploads = spark.createDataFrame([(1, 1, datetime.datetime(2024, 1, 1), text)], inputs.LEDGER_UPLOADS.schema)
+    uploads.write.parquet(inputs.LEDGER_UPLOADS.path(folder))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        imported = sheet_files.ledger_sheet_import(spark, folder)
+        assert 0 < shuffled_rows(imported) < 10
+    assert_rows(imported, "row_id unreadable_cells", *[(number, 3 if number == 7 else 0) for number in range(2000)])
