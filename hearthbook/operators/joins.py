@@ -17,6 +17,9 @@ from hearthbook.scratch import materialize
 TILE_ROWS = 2_000
 MAX_TILES_PER_SIDE = 65_536
 
+# This many tiles of one key in each shuffle partition are enough to even out the work.
+TILES_PER_PARTITION = 8
+
 # The bitmap of :func:`sift` has at most this many 64-bit words, which is 16 MiB of bits.
 SIEVE_WORDS = 2**21
 
@@ -116,13 +119,19 @@ def pair_join(
 
 
 def _tiles(rows: DataFrame, keys: list[str], side: str, other_side: str, tile_rows: int) -> DataFrame:
-    """Put each row in one slice of its own side, and copy it to every slice of the other side."""
+    """Put each row in one slice of its own side, and copy it to every slice of the other side.
+
+    Once a key has enough tiles for all partitions they grow in size instead of number, so the copies
+    stay in proportion to the rows and not to the pairs.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs_per_tile = F.col("left_rows") / (TILES_PER_PARTITION * partitions) * F.col("right_rows")
+    slice_rows = F.greatest(F.lit(tile_rows), F.sqrt(pairs_per_tile))
 
     def slices(of_side: str) -> Column:
-        return F.least(F.ceil(F.col(f"{of_side}_rows") / tile_rows), F.lit(MAX_TILES_PER_SIDE))
+        return F.least(F.ceil(F.col(f"{of_side}_rows") / slice_rows), F.lit(MAX_TILES_PER_SIDE))
 
     # A fixed partition count keeps adaptive execution from merging tiles that look small.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.where("matched")
         .withColumn(f"{side}_tile", F.pmod(F.xxhash64("position"), slices(side)))

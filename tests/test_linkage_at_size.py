@@ -62,3 +62,14 @@ def test_sifting_loses_no_row_however_full_the_bitmap_is(spark, size, most_likel
     assert sorted(likely + others) == values(rows, "id")
     assert all(number % 10 for (number,) in others)
     assert len(likely) <= most_likely
+
+
+def test_a_crowd_is_copied_in_proportion_to_its_rows_and_loses_no_pair(spark):
+    def copies(size):
+        left, right = (spark.range(size).selectExpr("id DIV 1000 AS key", f"id AS {name}") for name in "ab")
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            pairs = joins.pair_join(left, right, ["key"], tile_rows=10).agg(F.count("*"), F.expr("sum(a * b)"))
+            assert values(pairs) == [(size * size, sum(range(size)) ** 2)]
+            return shuffled_rows(pairs)
+
+    assert 0 < copies(800) <= 4 * copies(200)
