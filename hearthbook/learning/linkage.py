@@ -15,7 +15,7 @@ from hearthbook.learning.clues import clue
 from hearthbook.learning.link_candidates import PAIR, SEARCH_DAYS, candidate_pairs
 from hearthbook.operators.frames import stack
 from hearthbook.operators.history import with_typed_dates
-from hearthbook.operators.joins import found_in, key_counts, lookup, sift
+from hearthbook.operators.joins import key_counts, lookup, pick
 from hearthbook.operators.names import account_links
 from hearthbook.operators.numbering import number_copies, with_position
 from hearthbook.operators.overlap import overlap_windows
@@ -42,12 +42,13 @@ def link_leftovers(history: DataFrame, ledger: DataFrame, min_probability: float
     history = with_typed_dates(history)
     periods = materialize(overlap_windows(history, ledger).select(*HOUSEHOLD, "window_start", "window_end"))
     unmatched = materialize(_unmatched_keys(history, ledger, periods))
-    leftovers = materialize(_with_entry(_leftovers(history, unmatched)))
+    history_rows, bank_rows = pick([history, ledger], unmatched, MATCH_KEY)
+    leftovers = materialize(_with_entry(history_rows))
     described = ["transaction_type", "account_name", "original_description", "description", "merchant", "content"]
     entries = leftovers.groupBy("entry", *HOUSEHOLD, "transaction_date").agg(
         total("amount").alias("amount"), *[F.min(name).alias(name) for name in described]
     )
-    bank_rows = _leftovers(ledger, unmatched).withColumn("content", F.xxhash64("row_id"))
+    bank_rows = bank_rows.withColumn("content", F.xxhash64("row_id"))
     copies = materialize(number_copies(_as_records(stack(entries, bank_rows)), ["id"], "content"))
     records = copies.where("place = 1").selectExpr("id", "record.*", "group_rows AS copies")
 
@@ -75,12 +76,6 @@ def _unmatched_keys(history: DataFrame, ledger: DataFrame, periods: DataFrame) -
     return lookup(unmatched, periods, HOUSEHOLD).where(near).select(*MATCH_KEY)
 
 
-def _leftovers(rows: DataFrame, unmatched: DataFrame) -> DataFrame:
-    """The rows with one of these keys. Most have none, and are sifted out before the shuffle."""
-    likely, _ = sift(rows, unmatched, MATCH_KEY)
-    return found_in(likely, unmatched, MATCH_KEY, null_safe=True)
-
-
 def _with_entry(history: DataFrame) -> DataFrame:
     """Add an ``entry`` that the itemized parts of one charge share, and that any other row has to itself."""
     charge = F.sha1(F.to_json(F.struct("household_id", "transaction_date", "original_description")))

@@ -4,7 +4,8 @@ No join here forces a broadcast of rows. Spark broadcasts a side only if its siz
 threshold, and each function says what happens to a hot key beyond that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ TILES_PER_PARTITION = 8
 # The bitmap of :func:`sift` has at most this many 64-bit words, which is 16 MiB of bits.
 SIEVE_WORDS = 2**21
 
+# A key sets this many bits of one word. With a single bit, ten million keys would let 7 % of all others pass.
+_BITS_PER_KEY = 4
+
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
@@ -61,13 +65,22 @@ def sift(
     The other side's keys, which must be of the same types, are hashed into a bitmap of bounded size,
     and that is broadcast. The fuller it is, the more rows land in the first part without need.
     """
-    code = F.xxhash64(*map(quoted, keys))
-    word = F.pmod(F.shiftright(code, 6), F.lit(words))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
-    bitmap = materialize(other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    may_occur = F.zeroifnull("_bits").bitwiseAND(bit) != 0
-    return marked.where(may_occur).drop(*bitmap.columns), marked.where(~may_occur).drop(*bitmap.columns)
+    return _sieve(other, keys, words)(rows)
+
+
+def pick(
+    tables: Sequence[DataFrame], wanted: DataFrame, keys: Sequence[str], words: int = SIEVE_WORDS
+) -> list[DataFrame]:
+    """Of each table, the rows whose key is one of the distinct ``wanted`` keys. Nulls count as equal.
+
+    Only keys are shuffled, to find those that pass the bitmap of :func:`sift` by chance. They are far
+    fewer than the wanted ones, so the rows stay where they are long after those have outgrown a broadcast.
+    """
+    split = _sieve(wanted, keys, words)
+    likely = [split(rows)[0] for rows in tables]
+    passed = stack(*[rows.select(*keys) for rows in likely])
+    strays = materialize(lookup(passed, wanted, keys, "left_anti", null_safe=True).distinct())
+    return [lookup(rows, strays, keys, "left_anti", null_safe=True) for rows in likely]
 
 
 def key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -118,6 +131,21 @@ def pair_join(
     return stack(calm, tiled, *unmatched).select(*calm.columns)
 
 
+def _sieve(other: DataFrame, keys: Sequence[str], words: int) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    code = F.xxhash64(*map(quoted, keys))
+    word = F.pmod(F.shiftright(code, 6 * _BITS_PER_KEY), F.lit(words))
+    places = [F.shiftright(code, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places])
+    bitmap = materialize(other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    may_occur = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+        return marked.where(may_occur).drop(*bitmap.columns), marked.where(~may_occur).drop(*bitmap.columns)
+
+    return split
+
+
 def _tiles(rows: DataFrame, keys: list[str], side: str, other_side: str, tile_rows: int) -> DataFrame:
     """Put each row in one slice of its own side, and copy it to every slice of the other side.
 

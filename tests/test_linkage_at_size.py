@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from hearthbook.learning import linkage
 from hearthbook.learning.link_candidates import candidate_pairs
 from hearthbook.learning.linkage import link_leftovers
 from hearthbook.operators import joins
@@ -73,3 +74,33 @@ def test_a_crowd_is_copied_in_proportion_to_its_rows_and_loses_no_pair(spark):
             return shuffled_rows(pairs)
 
     assert 0 < copies(800) <= 4 * copies(200)
+
+
+def test_a_bitmap_with_four_keys_a_word_lets_few_other_rows_pass(spark):
+    likely, _ = joins.sift(spark.range(4_000, 104_000), spark.range(4_000), ["id"], words=1_000)
+    assert likely.count() < 1_000
+
+
+@pytest.mark.parametrize("size", [{}, {"words": 8}, {"words": 1}])
+def test_picking_is_exact_with_nulls_and_copies_however_full_the_bitmap_is(spark, size):
+    tables = [spark.range(count).selectExpr("id", "nullif(id % 1000, 0) AS key") for count in (2_000, 500)]
+    wanted = tables[0].where("id % 10 = 0").select("key").distinct()
+    for rows, picked in zip(tables, joins.pick(tables, wanted, ["key"], **size), strict=True):
+        assert values(picked, "id") == values(rows.where("id % 10 = 0"), "id")
+
+
+def test_leftover_rows_are_found_without_a_shuffle_when_their_keys_outgrow_a_broadcast(spark, frame, monkeypatch):
+    shuffled, with_entry = [], linkage._with_entry
+
+    def watched(rows):
+        shuffled.append(shuffled_rows(rows))
+        return with_entry(rows)
+
+    monkeypatch.setattr(linkage, "_with_entry", watched)
+    history, ledger = (
+        frame(schema, "row_id transaction_date amount", *[(n, "2024-01-01", n) for n in range(first, 2_000, 2)])
+        for first, schema in enumerate((RAW_HISTORY, LEDGER))
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert link_leftovers(history, ledger).count() == 1_000
+    assert shuffled == [0]
