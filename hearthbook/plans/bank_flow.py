@@ -8,20 +8,28 @@ from hearthbook.operators.joins import found_in, lookup
 from hearthbook.operators.profiling import describe_columns
 from hearthbook.plans import loads, tables
 from hearthbook.scratch import materialize
-from hearthbook.sources.bank_csv import USUAL_FRAMING, Framing, copy_to_archive, read_bank_csv
+from hearthbook.sources.bank_csv import USUAL_FRAMING, Framing, copy_to_archive, read_bank_csv, with_origin
 from hearthbook.sources.warehouse import Warehouse
 
 
-def stage_exports(warehouse: Warehouse, lines: DataFrame, skip_copies: bool = False) -> None:
+def stage_exports(
+    warehouse: Warehouse, lines: DataFrame, skip_copies: bool = False, listing: DataFrame | None = None
+) -> None:
     """Take in the exports that the warehouse has not seen, and stage the records of those that pass.
 
     The files are read once, into a table of lines. From there they are validated, listed in the
     manifest, and staged or listed as rejected. With ``skip_copies``, a file is not staged if its
     household has sent the same bytes before.
+
+    Given the ``listing`` that the lines come from, they are compared only with the earlier exports of
+    the same number and household. There are mostly none, so no lines are shuffled and no manifest is broadcast.
     """
     landing = warehouse.table(tables.EXPORT_LINES)
     finish_intakes(warehouse, skip_copies)
-    unseen = exports.without_files(lines, warehouse.table(tables.EXPORTS).read())
+    earlier = warehouse.table(tables.EXPORTS).read()
+    if listing is not None:
+        earlier = materialize(found_in(earlier.hint("merge"), with_origin(listing), ["export_id", "household_id"]))
+    unseen = exports.without_files(lines, earlier)
     landing.append(exports.bind_fields(unseen), landing.next_label("intake"))
     finish_intakes(warehouse, skip_copies)
 
@@ -102,10 +110,12 @@ def finish_intakes(warehouse: Warehouse, skip_copies: bool) -> None:
 
 
 def _flag_copies(manifest: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Every side here has a row per file. They are joined by shuffle, as a broadcast would collect them all."""
     content = ["household_id", "digest"]
     manifest = materialize(manifest)
     sightings = manifest.selectExpr(*content, "export_id", "false AS known").union(
-        found_in(earlier, manifest, content).selectExpr(*content, "export_id", "true")
+        found_in(earlier.hint("merge"), manifest, content).selectExpr(*content, "export_id", "true")
     )
     originals = sightings.groupBy(*content).agg(F.when(~F.bool_or("known"), F.min("export_id")).alias("original"))
-    return lookup(manifest, originals, content).withColumn("is_copy", ~F.col("export_id").eqNullSafe(F.col("original")))
+    flagged = lookup(manifest, originals.hint("merge"), content)
+    return flagged.withColumn("is_copy", ~F.col("export_id").eqNullSafe(F.col("original")))

@@ -81,6 +81,17 @@ def read_listed_bank_csv(files: DataFrame, folder: str, framing: Framing = USUAL
     return with_unscanned(lines, files, folder, framing)
 
 
+def with_origin(files: DataFrame) -> DataFrame:
+    """Add what a listing tells without opening a file: its ``export_id``, ``household_id`` and ``downloaded_at``."""
+    return files.withColumns(
+        {
+            "export_id": F.coalesce(number_piece("export"), F.xxhash64("path", "modified_millis")),
+            "household_id": household_piece(),
+            "downloaded_at": time_piece("downloaded"),
+        }
+    )
+
+
 def with_unscanned(lines: DataFrame, files: DataFrame, folder: str, framing: Framing = USUAL_FRAMING) -> DataFrame:
     """Add the lines of those of the listed ``files`` that a scan of whole files leaves out."""
     others = materialize(files.where(~_is_scanned(framing)))
@@ -169,14 +180,7 @@ def _file_rows(files: DataFrame) -> DataFrame:
 
 def _with_identity(files: DataFrame) -> DataFrame:
     """Add what is worked out once per file: whose it is, when it came, and its header's cells."""
-    return files.withColumns(
-        {
-            "export_id": F.coalesce(number_piece("export"), F.xxhash64("path", "modified_millis")),
-            "household_id": household_piece(),
-            "downloaded_at": time_piece("downloaded"),
-            "header": split_fields("header_line"),
-        }
-    )
+    return with_origin(files).withColumn("header", split_fields("header_line"))
 
 
 def _as_lines(rows: DataFrame) -> DataFrame:

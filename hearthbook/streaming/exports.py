@@ -53,7 +53,7 @@ def watch_exports(
         queue = assign_row_ids(materialize(new), order_by=["modified_millis", "path"])
         for done in range(0, queue.count(), files_per_batch):
             files = queue.where(F.col("row_id").between(done + 1, done + files_per_batch)).drop("row_id")
-            stage_exports(warehouse, read_listed_bank_csv(files, folder, framing), skip_copies=True)
+            stage_exports(warehouse, read_listed_bank_csv(files, folder, framing), skip_copies=True, listing=files)
             _summarize_intakes(warehouse)
             taken.append(files.select("path"))
 
@@ -73,5 +73,6 @@ def _summarize_intakes(warehouse: Warehouse) -> None:
             "last_date",
         )
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS]
-        households = stack(files, summary.touched_by(files)).groupBy(*HOUSEHOLD)
+        # A batch has nearly as many households as files, so they are not collected for a broadcast either.
+        households = stack(files, summary.touched_by(files.hint("merge"))).groupBy(*HOUSEHOLD)
         summary.upsert(households.agg(*sums, F.max("last_date").alias("last_date")), label)

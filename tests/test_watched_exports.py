@@ -1,10 +1,12 @@
 """How a watched folder's files are found and remembered. All exports are made up for the test."""
 
 import os
+import re
 
 from hearthbook.plans import tables
+from hearthbook.sources.warehouse import Table
 from hearthbook.streaming import exports
-from tests.support import assert_rows, export_text, values
+from tests.support import assert_rows, export_text, final_plan, values
 
 
 def deliver(inbox, name, seconds=1):
@@ -52,3 +54,28 @@ def test_a_running_watch_takes_later_files_and_writes_nothing_while_there_are_no
         query.stop()
     assert_rows(exports.intake_summary(warehouse).read(), None, (0, 2, 2, 0, 2, "2024-01-05"))
     assert len(warehouse.table(tables.EXPORTS).labels()) == 2
+
+
+def test_of_all_files_only_one_that_comes_again_is_broadcast(monkeypatch, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    append, broadcast_rows = Table.append, []
+
+    def count_broadcasts_and_append(table, rows, label=""):
+        counts = re.findall(r"BroadcastQueryStage .*rowCount=([\d.E+]+)", final_plan(rows, "formatted"))
+        broadcast_rows.extend(map(float, counts))
+        return append(table, rows, label)
+
+    for household in range(5):
+        deliver(inbox, f"household={household}_export=1.csv")
+    exports.watch_exports(warehouse, str(inbox))
+    for household in range(5):
+        deliver(inbox, f"household={household}_export=2.csv")
+    (inbox / "household=0_export=1_again.csv").write_bytes((inbox / "household=0_export=1.csv").read_bytes())
+    deliver(inbox, "household=0_export=1_with_other_records.csv")
+    monkeypatch.setattr(Table, "append", count_broadcasts_and_append)
+    exports.watch_exports(warehouse, str(inbox))
+
+    summary = exports.intake_summary(warehouse).read()
+    assert_rows(summary, "household_id distinct_files record_count", (0, 3, 3), *[(n, 2, 2) for n in range(1, 5)])
+    assert warehouse.table(tables.STAGED).read().count() == 11
+    assert sum(broadcast_rows) == 1
