@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import ColumnOrName
 from hearthbook.functions.text import keywords
-from hearthbook.operators.joins import lookup
 from hearthbook.scratch import materialize
 
 # Weights are stored as whole millionths, so that their sums do not depend on the order of rows.
@@ -19,6 +18,9 @@ CLUES_PER_TASK = 1_000_000
 # A clue that would fill more than this share of a task is looked up where its rows are.
 _COMMON_SHARE = 0.1
 
+# This bounds the broadcast of common clues. Any further ones are looked up by shuffle, like the rare ones.
+MAX_COMMON_CLUES = 100_000
+
 
 def clue(kind: str, *values: ColumnOrName) -> Column:
     """The code of one kind of fact with the given values."""
@@ -40,11 +42,12 @@ def look_up_clues(model: DataFrame, rows: DataFrame, clues: Sequence[Column], ke
     """
     found = materialize(one_row_per_clue(rows, clues).select(*key, "clue"))
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(found.count() / CLUES_PER_TASK))
-    common = found.groupBy("clue").count().where(F.col("count") > CLUES_PER_TASK * _COMMON_SHARE).select("clue")
+    common = found.groupBy("clue").count().where(F.col("count") > CLUES_PER_TASK * _COMMON_SHARE)
+    common = common.orderBy(F.desc("count"), "clue").limit(MAX_COMMON_CLUES).select("clue")
     model = model.repartition(tasks, "clue")
-    common = materialize(common.join(model.hint("merge"), "clue", "left"))
-    rare = lookup(found, common, ["clue"], "left_anti").repartition(tasks, "clue")
-    known = lookup(found, common, ["clue"]).unionByName(rare.join(model.hint("merge"), "clue", "left"))
+    common = F.broadcast(materialize(common.repartition(tasks, "clue").join(model.hint("merge"), "clue", "left")))
+    rare = found.join(common, "clue", "left_anti").repartition(tasks, "clue")
+    known = found.join(common, "clue").unionByName(rare.join(model.hint("merge"), "clue", "left"))
     return known.repartition(tasks, *key)
 
 

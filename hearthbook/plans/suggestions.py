@@ -1,6 +1,8 @@
 """Jobs that fit a model, store it with its suggestions, and report how well it does on later rows."""
 
 import datetime
+import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +10,14 @@ from pyspark.sql import functions as F
 from hearthbook.functions.text import tidy
 from hearthbook.learning import merchants, shared_flag, subcategory
 from hearthbook.learning.evaluation import accuracy, ranking_quality, split_at
+from hearthbook.session import wider_shuffles
 from hearthbook.sources.warehouse import TableSpec, Warehouse
 
 SUBCATEGORY_MODEL = TableSpec("models.subcategory", subcategory.MODEL)
 SHARED_FLAG_MODEL = TableSpec("models.shared_flag", shared_flag.MODEL)
 
+ROWS_PER_TASK = 500_000
+
 
 def suggest_subcategories(
     warehouse: Warehouse, ledger: DataFrame, taxonomy: DataFrame, cutoff: datetime.date
@@ -20,10 +25,11 @@ def suggest_subcategories(
     """Learn from the listed labels before ``cutoff``, and suggest one for every other row."""
     marked = ledger.join(taxonomy.selectExpr("subcategory", "subcategory AS listed_label"), "subcategory", "left")
     examples, others = split_at(marked, cutoff, F.isnotnull("listed_label"))
-    warehouse.table(SUBCATEGORY_MODEL).replace(subcategory.fit(examples))
-    suggestions = warehouse.report("subcategory_suggestions", apply_subcategory_model(warehouse, others))
-    scored = _with_truth(suggestions, others, "listed_label", cutoff)
-    warehouse.report("subcategory_accuracy", accuracy(scored, "listed_label", "predicted_subcategory"))
+    with _sized_for(ledger):
+        warehouse.table(SUBCATEGORY_MODEL).replace(subcategory.fit(examples))
+        suggestions = warehouse.report("subcategory_suggestions", apply_subcategory_model(warehouse, others))
+        scored = _with_truth(suggestions, others, "listed_label", cutoff)
+        warehouse.report("subcategory_accuracy", accuracy(scored, "listed_label", "predicted_subcategory"))
     return suggestions
 
 
@@ -35,10 +41,11 @@ def apply_subcategory_model(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 def suggest_shared_flags(warehouse: Warehouse, ledger: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Learn from the decided flags before ``cutoff``, and suggest one for every other row."""
     examples, others = split_at(ledger, cutoff, F.isnotnull("shared"))
-    model = warehouse.table(SHARED_FLAG_MODEL).replace(shared_flag.fit(examples))
-    suggestions = warehouse.report("shared_flag_suggestions", shared_flag.predict(model, others))
-    scored = _with_truth(suggestions, others, "shared", cutoff)
-    warehouse.report("shared_flag_quality", ranking_quality(scored, "shared", "shared_probability"))
+    with _sized_for(ledger):
+        model = warehouse.table(SHARED_FLAG_MODEL).replace(shared_flag.fit(examples))
+        suggestions = warehouse.report("shared_flag_suggestions", shared_flag.predict(model, others))
+        scored = _with_truth(suggestions, others, "shared", cutoff)
+        warehouse.report("shared_flag_quality", ranking_quality(scored, "shared", "shared_probability"))
     return suggestions
 
 
@@ -46,12 +53,18 @@ def suggest_merchants(warehouse: Warehouse, ledger: DataFrame, cutoff: datetime.
     """Learn from the merchants typed before ``cutoff``, and suggest one for every other row with a description."""
     described = ledger.where("original_description IS NOT NULL")
     examples, others = split_at(described, cutoff, F.col("merchant").rlike("[^ ]"))
-    suggestions = warehouse.report("merchant_suggestions", merchants.predict(merchants.fit(examples), others))
-    scored = _with_truth(suggestions, others.withColumn("merchant", tidy("merchant")), "merchant", cutoff)
-    warehouse.report("merchant_accuracy", accuracy(scored, "merchant", "predicted_merchant"))
+    with _sized_for(ledger):
+        suggestions = warehouse.report("merchant_suggestions", merchants.predict(merchants.fit(examples), others))
+        scored = _with_truth(suggestions, others.withColumn("merchant", tidy("merchant")), "merchant", cutoff)
+        warehouse.report("merchant_accuracy", accuracy(scored, "merchant", "predicted_merchant"))
     return suggestions
 
 
+def _sized_for(ledger: DataFrame) -> AbstractContextManager[None]:
+    """Models and suggestions grow with the ledger, so the number of tasks that group and join them does too."""
+    return wider_shuffles(ledger.sparkSession, math.ceil(ledger.count() / ROWS_PER_TASK))
+
+
 def _with_truth(suggestions: DataFrame, rows: DataFrame, truth: str, cutoff: datetime.date) -> DataFrame:
     later = rows.where((F.col("transaction_date") >= cutoff) & F.isnotnull(truth))
     return suggestions.join(later.select("row_id", truth), "row_id")

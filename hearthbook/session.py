@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +32,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def wider_shuffles(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Have the jobs that run inside shuffle into ``partitions`` tasks, if the session would give them fewer.
+
+    Unlike a repartition, this keeps the partial sums that Spark takes before the shuffle of a grouping.
+    """
+    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    is_wider = partitions > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    earlier = {key: spark.conf.get(key) for key in settings if is_wider}
+    try:
+        for key in earlier:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)

@@ -1,13 +1,16 @@
 """How the models that look up clues share that work out. All rows are made up for the test."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from hearthbook.learning import clues, shared_flag, subcategory
 from hearthbook.operators.joins import lookup
+from hearthbook.plans import suggestions
 from hearthbook.schemas import LEDGER
 from hearthbook.scratch import materialize
-from tests.support import assert_same_rows, shuffled_rows
+from tests.support import assert_same_rows, session_settings, shuffled_rows
 
 
 @pytest.fixture
@@ -36,3 +39,39 @@ def test_common_clues_skip_the_shuffle_by_clue_whether_the_model_knows_them_or_n
     found = clues.look_up_clues(model, ledger, own, ["row_id"])
     assert_same_rows(found, plain)
     assert shuffled_rows(found) == pytest.approx(plain.count() + 1000 + model.count(), rel=0.01)
+
+
+@pytest.mark.parametrize(("most_common", "left_to_shuffle"), [(2, 0), (1, 990)])
+def test_a_bounded_number_of_clues_is_broadcast_whatever_the_threshold_and_the_rest_are_still_found(
+    spark, monkeypatch, ledger, most_common, left_to_shuffle
+):
+    monkeypatch.setattr(clues, "MAX_COMMON_CLUES", most_common, raising=False)
+    model = materialize(shared_flag.fit(ledger))
+    plain = lookup(clues.one_row_per_clue(ledger, []).select("row_id", "clue"), model, ["clue"], "left")
+    without_words = 10
+    expected = plain.count() + without_words + left_to_shuffle + model.count()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = clues.look_up_clues(model, ledger, [], ["row_id"])
+        assert_same_rows(found, plain)
+        assert shuffled_rows(found) == pytest.approx(expected, rel=0.01)
+
+
+def test_a_large_ledger_is_fitted_and_scored_in_more_tasks_than_the_session_has(spark, monkeypatch, warehouse, ledger):
+    cutoff = datetime.date(2025, 10, 1)
+    dated = ledger.withColumn("transaction_date", F.date_add(F.lit(cutoff), F.col("row_id").cast("int") - 500))
+    expected = suggestions.suggest_shared_flags(warehouse, dated, cutoff)
+    score, scoring_tasks = suggestions.ranking_quality, []
+
+    def count_tasks_and_score(scored, *columns):
+        scoring_tasks.append(scored.rdd.getNumPartitions())
+        return score(scored, *columns)
+
+    monkeypatch.setattr(suggestions, "ranking_quality", count_tasks_and_score)
+    monkeypatch.setattr(suggestions, "ROWS_PER_TASK", 100, raising=False)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(suggestions.suggest_shared_flags(warehouse, dated, cutoff), expected)
+    assert len(warehouse.read("models.shared_flag").inputFiles()) == 10
+    assert scoring_tasks == [10]
+    assert warehouse.read("reports.shared_flag_quality").first().scored_rows == 500
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
